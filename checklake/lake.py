@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from checklake.schemas import SILVER_TABLES, Table
-from checklake.sources.bronze import Bronze
+from checklake.sources.bronze import Bronze, BronzeTable
 from checklake.sources.catalog import CatalogTables, create_database
 from checklake.sources.jdbc import DatabaseTables
 from checklake.sources.ledger import FileLedger, Progress
@@ -27,7 +27,8 @@ class Lake:
       appends the whole Silver history.
     * `BY_TRIGGER`: rows are stored by the trigger of the stream that loads them.
 
-    Serving tables are catalog tables too, unless `serving_url` names a JDBC database.
+    Serving tables are catalog tables too, unless `serving_url` names a JDBC database. To load
+    Silver from snapshots that lie elsewhere, pass those as `bronze`.
     """
 
     def __init__(
@@ -39,11 +40,12 @@ class Lake:
         tables: Sequence[Table] = SILVER_TABLES,
         serving_url: str | None = None,
         serving_options: dict[str, str] | None = None,
+        bronze: Bronze | BronzeTable | None = None,
     ):
         self.spark, self.root, self.name = spark, root.rstrip("/"), name
         self.tables = tuple(tables)
         self.raw = f"{self.root}/raw"
-        self.bronze = Bronze(spark, f"{self.root}/bronze")
+        self.bronze = bronze or Bronze(spark, f"{self.root}/bronze")
         self.silver = CatalogTables(spark, f"{name}_silver", f"{self.root}/silver", partition)
         self.serving: CatalogTables | DatabaseTables = (
             DatabaseTables(spark, serving_url, serving_options or {}, partition)
@@ -64,7 +66,7 @@ class Lake:
         return f"{self.name}_bronze"
 
     def declare_bronze(self) -> None:
-        create_database(self.spark, self.bronze_database, self.bronze.location)
+        create_database(self.spark, self.bronze_database, f"{self.root}/bronze")
 
     def declare_silver(self, folders: dict[str, str] | None = None) -> None:
         """Declare the Silver database and its tables, over `folders` where those are given."""

@@ -61,28 +61,32 @@ def check_signals(versions: DataFrame) -> DataFrame:
 
 def score_checks(signals: DataFrame) -> DataFrame:
     """Add a `score`, 0 for a plain check, and the signal that adds most to it as `main_reason`."""
-    grades = ", ".join(
-        f"struct('{name}' AS signal, int({GRADES_PER_DOUBLING} * log2(1 + {size})) AS grade)"
-        for name, size in SIGNALS.items()
+    graded = signals.selectExpr(
+        "*",
+        *(f"int({GRADES_PER_DOUBLING} * log2(1 + {size})) AS {n}" for n, size in SIGNALS.items()),
     )
-    graded = signals.withColumn("grades", F.expr(f"array({grades})"))
     histogram = summarize(
-        graded.selectExpr("locRef", "inline(grades)"), ["locRef", "signal", "grade"], n="count(*)"
+        graded.unpivot("locRef", list(SIGNALS), "signal", "grade"),
+        ["locRef", "signal", "grade"],
+        n="count(*)",
     )
     within = "PARTITION BY locRef, signal"
     rarity = f"log10(sum(n) OVER ({within}) / sum(n) OVER ({within} ORDER BY grade DESC))"
+    by_grade = "map_from_entries(collect_list(struct(grade, rarity)) FILTER (WHERE signal = '{}'))"
     stores = summarize(
-        histogram.selectExpr("locRef", "struct(signal, grade) AS place", f"{rarity} AS rarity"),
+        histogram.selectExpr("*", f"{rarity} AS rarity"),
         ["locRef"],
-        rarities="map_from_entries(collect_list(struct(place, rarity)))",
+        **{f"{name}_rarities": by_grade.format(name) for name in SIGNALS},
     )
-    rated = look_up(graded, materialize(stores, "rarities"), ["locRef"], CHECK_ID).withColumn(
-        "parts", F.expr("transform(grades, g -> struct(rarities[g] AS rarity, g.signal))")
+    rated = look_up(graded, materialize(stores, "rarities"), ["locRef"], CHECK_ID).selectExpr(
+        *signals.columns, *(f"{name}_rarities[{name}] AS {name}" for name in SIGNALS)
     )
+    rarest = f"greatest({', '.join(SIGNALS)})"
+    reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in SIGNALS)
     return rated.selectExpr(
         *signals.columns,
-        "aggregate(parts, 0d, (total, part) -> total + part.rarity) AS score",
-        "if(array_max(parts).rarity > 0, array_max(parts).signal, NULL) AS main_reason",
+        f"{' + '.join(SIGNALS)} AS score",
+        f"CASE {rarest} WHEN 0 THEN NULL {reasons} END AS main_reason",
     )
 
 

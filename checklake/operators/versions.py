@@ -41,12 +41,12 @@ def versions_table(*fields: str) -> Table:
 
 
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: str) -> DataFrame:
-    """Per key, the row that is greatest in `order`, nulls lowest.
+    """Per key, the row that is greatest in `order`, and then in its other columns; nulls lowest.
 
     `totals` are aggregates in SQL over all rows of the key. They replace columns of their name.
     """
-    others = ", ".join(name for name in rows.columns if name not in (*keys, *totals))
-    choice = f"max_by(struct({others}), struct({', '.join(order)}))"
+    others = [name for name in rows.columns if name not in (*keys, *order, *totals)]
+    choice = f"max(struct({', '.join([*order, *others])}))"
     return summarize(rows, keys, _newest=choice, **totals).selectExpr(*keys, "_newest.*", *totals)
 
 
@@ -70,7 +70,5 @@ def current_rows(history: DataFrame, key: str, updated: str, needed: Sequence[st
     one cannot change what is returned, so they are not read.
     """
     last = max(history.columns.index(name) for name in (key, updated, *needed))
-    compared = [name for name in history.columns[: last + 1] if name not in (key, updated)]
-    greatest = f"max(struct({updated}, {', '.join(compared)}))"
-    chosen = summarize(history.where(f"{key} IS NOT NULL"), [key], _newest=greatest)
-    return chosen.selectExpr(key, *(f"_newest.{name}" for name in needed))
+    identified_rows = history.where(f"{key} IS NOT NULL").select(history.columns[: last + 1])
+    return newest(identified_rows, [key], [updated]).select(key, *needed)

@@ -58,12 +58,16 @@ def load_batch(lake: Lake, key: str, after_landing: int = 0) -> BatchLoad:
 
 
 def backfill(lake: Lake, first: date = date.min, last: date = date.max) -> list[BatchLoad]:
-    """Load the snapshots from `first` to `last`, passing over days without one.
+    """Load the snapshots from `first` to `last`, passing over days without one."""
+    keys = [key for key in lake.bronze.batch_keys() if first <= batch_date(key) <= last]
+    return load_batches(lake, keys)
+
 
-    Rejected batches are reported in the result and do not hold up the others. However many days
-    there are, Bronze is read once to validate them and once per table.
+def load_batches(lake: Lake, keys: Sequence[str]) -> list[BatchLoad]:
+    """Load these snapshots. Rejected ones are reported in the result and do not stop the others.
+
+    However many there are, they are read once to be validated and once for each table.
     """
-    keys = [key for key in lake.bronze.batch_keys() if first <= batch_date(key) <= last]
     return load_documents(lake, lake.bronze.documents(keys), keys) if keys else []
 
 

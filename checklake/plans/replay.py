@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from checklake.functions.batch_keys import batch_key
 from checklake.functions.lists import sum_over
@@ -17,7 +18,7 @@ from checklake.lake import Lake
 from checklake.operators.stamping import count_children
 from checklake.plans.daily import StageFailed, run_daily_load
 from checklake.plans.landing import land_raw_files
-from checklake.plans.loading import BatchRejected, backfill
+from checklake.plans.loading import BatchRejected, backfill, load_batches
 from checklake.plans.previews import preview_serving
 from checklake.plans.publishing import publish_history, publish_tables, read_serving
 from checklake.quality.inventory import (
@@ -29,7 +30,14 @@ from checklake.quality.inventory import (
 from checklake.schemas import GUEST_CHECKS, MENU_ITEMS, SILVER_TABLES, TAXES, silver_table
 from checklake.session import report_frame, run_together, union_all
 from checklake.sources import files
-from checklake.sources.dataset import read_bronze, read_deliveries, read_silver, silver_folder
+from checklake.sources.catalog import CatalogTables
+from checklake.sources.dataset import (
+    open_bronze,
+    read_bronze,
+    read_deliveries,
+    read_silver,
+    silver_folder,
+)
 from checklake.sources.jdbc import DatabaseTables, embedded_database_url
 from checklake.sources.raw import read_json_documents, restore_raw_files, write_json_lines
 from checklake.sources.scratch import scratch_folder
@@ -44,11 +52,6 @@ def restore_raw(lake: Lake, data_dir: str) -> dict[date, str]:
     return {date.fromisoformat(day): f"{lake.raw}/arrival_date={day}" for day in days}
 
 
-def restore_bronze(lake: Lake, data_dir: str) -> None:
-    """Write the exported documents as one snapshot per batch."""
-    lake.bronze.replace_each(read_bronze(lake.spark, data_dir).whole())
-
-
 def land_deliveries(lake: Lake, data_dir: str) -> None:
     """Land every logged day. Their folders and snapshots are apart, so days land side by side."""
     folders = restore_raw(lake, data_dir)
@@ -74,15 +77,14 @@ def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_documents(lake.bronze.documents())
 
 
-def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all batches into empty tables; report the rows and the amount that each added."""
-    lake = Lake.scratch(spark, partition=None)
-    restore_bronze(lake, data_dir)
+def bronze_to_silver(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """Load one batch, or all, into empty tables; report the rows and the amount that each added."""
+    lake = Lake.scratch(spark, partition=None, bronze=open_bronze(spark, data_dir))
     report = [
         (load.batch_key, name, "loaded", load.n_rows.get(name, 0), load.amounts.get(name, 0.0))
         if load.loaded
         else (load.batch_key, name, "rejected", 0, 0.0)
-        for load in backfill(lake)
+        for load in load_batches(lake, [key] if key else lake.bronze.batch_keys())
         for name in (table.name for table in lake.tables)
     ]
     schema = "batch_key string, table_name string, status string, n_rows bigint, amount double"
@@ -93,12 +95,11 @@ def silver_backfill(
     spark: SparkSession, data_dir: str, first: date = date.min, last: date = date.max
 ) -> DataFrame:
     """Append the batches of a period to a copy of the Silver history, and count the outcome."""
-    lake = Lake.scratch(spark, partition=None)
+    lake = Lake.scratch(spark, partition=None, bronze=open_bronze(spark, data_dir))
     lake.declare()
     history = {table.name: read_silver(spark, data_dir, table) for table in lake.tables}
     run_together(spark, lambda name: lake.silver.append(name, history[name]), history)
     before = count_rows({name: lake.silver.read(name) for name in history})
-    restore_bronze(lake, data_dir)
     backfill(lake, first, last)
 
     def outcome(name: str) -> DataFrame:
@@ -179,15 +180,15 @@ def daily_load_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on plain tables for each day in turn; count each layer after each run."""
     lake = Lake.scratch(spark, partition=None)
     names = [table.name for table in lake.tables]
+
+    def count_layer(layer: CatalogTables) -> dict[str, int]:
+        return count_rows({name: layer.read_files(name, StructType()) for name in names})
+
     report = []
     for day, folder in restore_raw(lake, data_dir).items():
         status = "done" if try_daily_load(lake, folder, day) else "stopped"
-        silver, serving = run_together(
-            spark,
-            lambda layer: count_rows({n: layer.read(n) for n in names if layer.exists(n)}),
-            [lake.silver, lake.serving],
-        )
-        report += [(batch_key(day), n, status, silver.get(n, 0), serving.get(n, 0)) for n in names]
+        silver, serving = run_together(spark, count_layer, [lake.silver, lake.serving])
+        report += [(batch_key(day), name, status, silver[name], serving[name]) for name in names]
     schema = (
         "batch_key string, table_name string, status string, "
         "silver_rows bigint, serving_rows bigint"

@@ -18,6 +18,8 @@ from checklake.session import report_frame, union_all
 from checklake.sources.catalog import using_database
 from checklake.sources.documents import Documents
 
+COLUMNS_PER_SCAN = 10
+
 
 def describe_documents(documents: Documents, *keep: str) -> DataFrame:
     """One row per document: `keep`, its batch, store and time, and how much it holds.
@@ -45,8 +47,6 @@ def describe_documents(documents: Documents, *keep: str) -> DataFrame:
 
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows of several tables, found in one job."""
-    if not tables:
-        return {}
     tagged = union_all(rows.selectExpr(f"{literal(name)} AS name") for name, rows in tables.items())
     return dict.fromkeys(tables, 0) | dict(tagged.groupBy("name").count().collect())
 
@@ -120,7 +120,7 @@ def describe_catalog(lake: Lake) -> DataFrame:
 
 def describe_text_table(name: str, rows: DataFrame) -> DataFrame:
     """Per column of a serving table: its nulls, its total length and its extreme texts."""
-    columns = ", ".join(
+    totals = [
         f"""named_struct(
             'column_name', {literal(column)},
             'position', {position},
@@ -131,6 +131,11 @@ def describe_text_table(name: str, rows: DataFrame) -> DataFrame:
             'max_text', max({identifier(column)})
         )"""
         for position, column in enumerate(rows.columns, start=1)
+    ]
+    # Code for a wide aggregate grows too large to be compiled, and in a columnar table it costs
+    # nothing to read a few columns at a time.
+    summaries = (
+        rows.selectExpr(f"array({', '.join(totals[start : start + COLUMNS_PER_SCAN])}) AS totals")
+        for start in range(0, len(totals), COLUMNS_PER_SCAN)
     )
-    summary = rows.selectExpr(f"array({columns}) AS columns")
-    return summary.selectExpr(f"{literal(name)} AS table_name", "inline(columns)")
+    return union_all(summaries).selectExpr(f"{literal(name)} AS table_name", "inline(totals)")

@@ -53,9 +53,14 @@ def judge_files(files: DataFrame) -> DataFrame:
             "n_checks": sum_over("documents", f"array_size({checks.sql})"),
         }
     )
+    # Nearly every file parses under the declared types, which rules out a misfit in one cheap
+    # pass. Only the others are tested value by value, which accepts 2.0 as an int, for one.
+    strict = f"STRUCT<guestChecks: {DOCUMENT['guestChecks'].dataType.simpleString()}, _bad: STRING>"
+    options = "map('columnNameOfCorruptRecord', '_bad', 'allowNonNumericNumbers', 'false')"
     status = f"""CASE
         WHEN status <> '{READABLE}' THEN status
         WHEN n_checks = 0 THEN '{NO_CHECKS}'
+        WHEN from_json(body, '{strict}', {options})._bad IS NULL THEN '{OK}'
         WHEN exists(documents, item -> {convert(document, DOCUMENT).misfit}) THEN '{MISFIT}'
         ELSE '{OK}'
     END"""

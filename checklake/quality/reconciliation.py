@@ -58,12 +58,18 @@ def unbalanced_taxes(versions: DataFrame) -> DataFrame:
             F.expr("index + 1 AS tax_pos"),
             "entry.tax.taxNum",
             "entry.line_base",
-            F.expr("CAST(entry.tax.taxRate AS DECIMAL(19, 0)) AS rate"),
+            F.col("entry.tax.taxRate").alias("rate"),
             cents("entry.tax.txblSlsTtl").alias("taxable"),
             cents("entry.tax.taxCollTtl").alias("collected"),
         )
     )
-    expected = F.when(F.col("rate") >= 0, divide_rounded("taxable * rate", "100 + rate"))
+    # Decimals are slow to divide, so they are used only where 64 bits would overflow.
+    is_small, wide_rate = F.expr("(abs(taxable) + 1d) * rate < 1e18"), "CAST(rate AS DECIMAL(19))"
+    expected = (
+        F.when(F.expr("rate IS NULL OR rate < 0"), None)
+        .when(is_small, divide_rounded("taxable * rate", "100 + rate"))
+        .otherwise(divide_rounded(f"taxable * {wide_rate}", f"100 + {wide_rate}"))
+    )
     faulty = entries.withColumn("expected", expected).where(
         f"expected IS NULL OR abs(expected - collected) > {TOLERANCE_CENTS} "
         f"OR abs(line_base - taxable) > {TOLERANCE_CENTS}"

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from checklake.functions.batch_keys import batch_date, batch_key_of
+from checklake.functions.batch_keys import batch_date, batch_key, batch_key_of
 from checklake.sources import files
 from checklake.sources.documents import Documents
 
@@ -48,3 +48,27 @@ class Bronze:
     def read(self, key: str) -> DataFrame:
         """One batch's snapshot with all its fields."""
         return self.documents([key]).whole()
+
+
+@dataclass(frozen=True)
+class BronzeTable:
+    """Snapshots that were exported as one Parquet table, read like those of a lake.
+
+    A filter on `ingestion_date` reaches the scan, which passes over the row groups of other days.
+    """
+
+    spark: SparkSession
+    location: str
+
+    def batch_keys(self) -> list[str]:
+        """The batches that have documents, oldest first."""
+        return [batch_key(day) for day in self.documents().batch_dates()]
+
+    def documents(self, keys: Iterable[str] | None = None) -> Documents:
+        """The documents of these batches, or of all."""
+        documents = Documents.at(self.spark, self.location)
+        return documents if keys is None else documents.of_batches(list(map(batch_date, keys)))
+
+    def read(self, key: str) -> DataFrame:
+        """One batch's documents with all their fields."""
+        return self.documents([key]).whole()

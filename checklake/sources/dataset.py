@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from checklake.operators.versions import versions_table
 from checklake.schemas import Table
 from checklake.sources import files
-from checklake.sources.bronze import Bronze
+from checklake.sources.bronze import Bronze, BronzeTable
 from checklake.sources.documents import Documents
 
 BRONZE, DRIFTED = "bronze_docs", "bronze_drifted"
@@ -24,12 +24,17 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/raw_files.parquet")
 
 
-def read_bronze(spark: SparkSession, data_dir: str, name: str = BRONZE) -> Documents:
-    """The landed documents."""
+def open_bronze(spark: SparkSession, data_dir: str, name: str = BRONZE) -> Bronze | BronzeTable:
+    """The snapshots, to be read by batch key."""
     exported = f"{data_dir}/{name}.parquet"
     if name == BRONZE and not files.exists(spark, exported):
-        return Bronze(spark, f"{data_dir}/bronze").documents()
-    return Documents.at(spark, exported)
+        return Bronze(spark, f"{data_dir}/bronze")
+    return BronzeTable(spark, exported)
+
+
+def read_bronze(spark: SparkSession, data_dir: str, name: str = BRONZE) -> Documents:
+    """All landed documents."""
+    return open_bronze(spark, data_dir, name).documents()
 
 
 def silver_folder(spark: SparkSession, data_dir: str, table: Table) -> str:

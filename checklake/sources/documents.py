@@ -50,9 +50,11 @@ class Documents:
         """Only the documents whose `ingestion_date`, `doc_id` or `landing_no` meet a condition."""
         return replace(self, condition=f"{self.condition} AND ({condition})")
 
+    def of_batches(self, days: Collection[date]) -> Documents:
+        return self.where(_landed_on(days))
+
     def without_batches(self, days: Collection[date]) -> Documents:
-        listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
-        return self.where(f"ingestion_date NOT IN ({listed})") if days else self
+        return self.where(f"NOT {_landed_on(days)}")
 
     def whole(self) -> DataFrame:
         """Every field. Fields that only some folders have are null in the others."""
@@ -88,7 +90,7 @@ class Documents:
         days = self.batch_dates()
         size = max(1, -(-len(days) // periods))
         runs = [days[start : start + size] for start in range(0, len(days), size)]
-        return [self.where(f"ingestion_date BETWEEN '{run[0]}' AND '{run[-1]}'") for run in runs]
+        return [self.of_batches(run) for run in runs] or [self]
 
     def _narrowed(self, paths: Iterable[str], outlines: Iterable[str]) -> list[DataFrame]:
         paths, outlines = [*_ALWAYS_READ, *paths], list(outlines)
@@ -113,5 +115,10 @@ def source_paths(table: Table) -> tuple[list[str], list[str]]:
     return values, [level.path for level in table.levels]
 
 
+def _landed_on(days: Collection[date]) -> str:
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return f"(ingestion_date IN ({listed}))" if days else "false"
+
+
 def _reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", "true")

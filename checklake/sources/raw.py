@@ -2,10 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from checklake.sources import files
+
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 _DAY_IN_PATH = "/arrival_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
@@ -37,8 +45,9 @@ def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
     Spark does not list files of zero bytes, or whose names start with an underscore or a dot,
     so an upload that is still in progress can hide behind either.
     """
-    files = spark.read.load(folder, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
-    return describe_files(files)
+    return describe_files(
+        spark.read.load(folder, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+    )
 
 
 def describe_files(binary_files: DataFrame) -> DataFrame:
@@ -59,13 +68,29 @@ def describe_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def restore_raw_files(deliveries: DataFrame, folder: str, by_file_id: bool = False) -> None:
-    """Turn logged deliveries back into one JSON file each, in a folder per day of arrival.
+def restore_raw_files(deliveries: DataFrame, folder: str) -> None:
+    """Turn logged deliveries back into files, `arrival_date=<day>/<file_id>.json` under `folder`.
 
-    With `by_file_id`, each file lies in a folder `file_id=N`, so that it can be traced to its log
-    entry. A null body becomes a blank file.
+    Spark's writers cannot name their files, so each task writes its own through Arrow. A task that
+    runs again writes the same names. An empty body becomes a blank line, for Spark to list it.
     """
-    folders = ["arrival_date", "file_id"] if by_file_id else ["arrival_date"]
-    files = deliveries.withColumn("arrival_date", F.col("arrived_at").cast("date"))
-    writer = files.select(*folders, "body").write.option("maxRecordsPerFile", 1)
-    writer.mode("append").partitionBy(*folders).text(folder)
+    address = re.sub("^s3a:", "s3:", files.qualified(deliveries.sparkSession, folder))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = FileSystem.from_uri(quote(address, safe="/:@"))
+        for batch in batches:
+            for day in batch["day"].unique().to_pylist():
+                file_system.create_dir(f"{root}/arrival_date={day}")
+            for day, file_id, body in zip(*batch.columns, strict=True):
+                path = f"{root}/arrival_date={day.as_py()}/{file_id.as_py()}.json"
+                with file_system.open_output_stream(path) as file:
+                    file.write(body.as_py() or b"\n")
+            yield batch.select(["file_id"])
+
+    bodies = deliveries.selectExpr("date(arrived_at) AS day", "file_id", "binary(body) AS body")
+    bodies.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+
+
+def restored_file_id(path: str) -> Column:
+    """The `file_id` of the delivery that a restored file's path stands for."""
+    return F.expr(f"try_cast(regexp_extract({path}, '/([^/]+)[.]json$') AS BIGINT) AS file_id")

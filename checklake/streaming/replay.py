@@ -13,7 +13,7 @@ from checklake.lake import Lake
 from checklake.quality.inventory import describe_documents
 from checklake.sources.dataset import read_bronze, read_deliveries
 from checklake.sources.documents import source_paths
-from checklake.sources.raw import restore_raw_files
+from checklake.sources.raw import restore_raw_files, restored_file_id
 from checklake.sources.scratch import scratch_folder
 from checklake.streaming.ingest import watch_raw
 from checklake.streaming.live_tables import (
@@ -65,11 +65,11 @@ def stream_raw_ingest_once(spark: SparkSession, data_dir: str) -> DataFrame:
     first, last = deliveries.selectExpr("min(arrived_at)", "max(arrived_at)").first()
     is_early = F.expr(f"arrived_at <= TIMESTAMP_NTZ '{first + (last - first) / 2}'")
     for period in (is_early, ~is_early):
-        restore_raw_files(deliveries.where(period), lake.raw, by_file_id=True)
+        restore_raw_files(deliveries.where(period), lake.raw)
         watch_raw(lake).awaitTermination()
     landed = describe_documents(lake.bronze.documents(), "source_file", "doc_pos")
-    return landed.selectExpr(
-        "bigint(regexp_extract(source_file, '/file_id=(-?[0-9]+)/[^/]*$')) AS file_id",
+    return landed.select(
+        restored_file_id("source_file"),
         "doc_pos",
         "ingestion_date",
         "locRef",
