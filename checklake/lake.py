@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from checklake.schemas import SILVER_TABLES, Table
+from checklake.schemas import SILVER_TABLES, STRING, Table, map_scalars
 from checklake.sources.bronze import Bronze, BronzeTable
 from checklake.sources.catalog import CatalogTables, create_database
 from checklake.sources.jdbc import DatabaseTables
@@ -74,6 +74,11 @@ class Lake:
         for table in self.tables:
             self.silver.create(table.name, table.schema, (folders or {}).get(table.name))
 
+    def declare_serving(self) -> None:
+        """Declare the serving tables, for a session that reads them without having published."""
+        for table in self.tables:
+            self.serving.create(table.name, map_scalars(table.schema, lambda _: STRING))
+
     def declare(self, silver_folders: dict[str, str] | None = None) -> None:
         """Declare what is missing from the catalog. Safe at the start of every session."""
         self.declare_bronze()

@@ -17,6 +17,7 @@ from checklake.operators.aggregates import summarize
 from checklake.operators.lookup import look_up
 from checklake.operators.versions import CHECK_ID
 from checklake.reports.dining_room import VISIT_FIELDS, visits_of
+from checklake.session import report_frame
 from checklake.sources.dataset import read_check_versions
 from checklake.sources.scratch import materialize, scratch_folder
 
@@ -24,6 +25,8 @@ FIRST_SCORED_DAY = date(2025, 3, 31)
 
 HASHED_FEATURES = 1024
 RIDGE = 0.002
+# Counts as one check of unknown kind, so that a chain without history still gets a quote.
+PRIOR_MINUTES = 45.0
 # A store's correction is halved when it rests on this many checks.
 STORE_PRIOR_CHECKS = 20
 
@@ -52,9 +55,10 @@ class DurationModel:
 
     @classmethod
     def fit(cls, visits: DataFrame) -> DurationModel:
-        if visits.isEmpty():
-            raise ValueError("There are no closed checks to learn from")
-        examples = _with_categories(visits).withColumn("label", F.log1p("actual_minutes"))
+        prior = report_frame(visits.sparkSession, [(PRIOR_MINUTES,)], "actual_minutes double")
+        examples = _with_categories(visits.unionByName(prior, allowMissingColumns=True)).withColumn(
+            "label", F.log1p("actual_minutes")
+        )
         hasher = FeatureHasher(
             inputCols=list(_CATEGORIES), outputCol="features", numFeatures=HASHED_FEATURES
         )

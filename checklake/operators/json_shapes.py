@@ -139,6 +139,7 @@ def _values_by_kind(documents: DataFrame, by: str, routes: Sequence[Route]) -> D
     return (
         documents.selectExpr(by, f"posexplode(array({lists})) AS (route, found)")
         .selectExpr(by, "route", "explode(found) AS value")
+        .where("value IS NOT NULL")
         .withColumn("kind", F.expr("regexp_extract(schema_of_variant(value), '^[A-Z]+', 0)"))
     )
 

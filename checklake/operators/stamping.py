@@ -10,7 +10,9 @@ from checklake.functions.lists import list_length, sum_over
 from checklake.operators.json_documents import without_twins
 from checklake.schemas import CHECK_FIELDS, ITEM_FIELDS, LINE_FIELDS, TAX_FIELDS
 
-_ADDED = ("doc_id", "source_file", "doc_pos", "landing_no", "ingestion_date")
+STAMP_SCHEMA = "doc_id bigint, source_file string, doc_pos int, landing_no int, ingestion_date date"
+
+_ADDED = tuple(column.split()[0] for column in STAMP_SCHEMA.split(", "))
 _FOLDER_COLUMNS = ("batch_key", "trigger_id")
 _DECLARED = {*CHECK_FIELDS, *TAX_FIELDS, *LINE_FIELDS, *ITEM_FIELDS}
 

@@ -33,7 +33,7 @@ def _flat(table: str, source: str = "bronze_docs") -> str:
     WHERE ingestion_date NOT IN ({rejected_batches(table, source=source)})"""
 
 
-def _text(table: str) -> str:
+def table_as_text(table: str) -> str:
     columns = (f'{as_text(table, name)} AS "{name}"' for name in silver_table(table).column_names)
     return f"SELECT {', '.join(columns)} FROM silver_{table}"
 
@@ -51,6 +51,36 @@ def _typed(table: str) -> str:
     return f"SELECT {', '.join(columns)}, {' + '.join(unparsed)} AS n_unparsed FROM silver_{table} s"
 
 
+def _loaded(table: str) -> str:
+    return f"""
+    WITH {unnested()}
+    SELECT {typed_columns(table)} FROM {ORIGINS[table][0]}
+    WHERE ingestion_date NOT IN ({rejected_batches()})"""
+
+
+def _keyed(table: str, *keys: str) -> str:
+    relation, element, fields = ORIGINS[table]
+    own = (
+        f'{element}."{name}"' if name in fields else f"NULL::BIGINT AS {name}"
+        for name in silver_table(table).column_names
+        if not name.startswith("guestCheck")
+    )
+    position = {"checks": "", "taxes": "child_pos AS tax_pos,", "lines": "child_pos AS line_pos,"}
+    return f"""
+    WITH {unnested()}
+    SELECT doc_id, check_pos, {position[relation]} locRef, ingestion_date,
+           {", ".join(("c.guestCheckId", *keys, *own))}
+    FROM {relation}"""
+
+
+LOADED_GUEST_CHECKS = _loaded("guest_checks")
+LOADED_TAXES = _loaded("taxes")
+LOADED_DETAIL_LINES = _loaded("detail_lines")
+LOADED_MENU_ITEMS = _loaded("menu_items")
+KEYED_CHECKS = _keyed("guest_checks")
+KEYED_TAXES = _keyed("taxes")
+KEYED_LINES = _keyed("detail_lines", "l.guestCheckLineItemId")
+KEYED_ITEMS = _keyed("menu_items", "l.guestCheckLineItemId")
 FLAT_GUEST_CHECKS = _flat("guest_checks")
 FLAT_TAXES = _flat("taxes")
 FLAT_DETAIL_LINES = _flat("detail_lines")
@@ -62,9 +92,29 @@ LINES_OF_BOTH_SCHEMAS = _union(
 )
 TYPED_GUEST_CHECKS = _typed("guest_checks")
 TYPED_DETAIL_LINES = _typed("detail_lines")
-GUEST_CHECKS_AS_TEXT = _text("guest_checks")
-TAXES_AS_TEXT = _text("taxes")
-MENU_ITEMS_AS_TEXT = _text("menu_items")
+GUEST_CHECKS_AS_TEXT = table_as_text("guest_checks")
+TAXES_AS_TEXT = table_as_text("taxes")
+DETAIL_LINES_AS_TEXT = table_as_text("detail_lines")
+MENU_ITEMS_AS_TEXT = table_as_text("menu_items")
+TAXES_AS_TEXT_TWICE = _union([TAXES_AS_TEXT, TAXES_AS_TEXT])
+STORED_LINES = "SELECT * FROM silver_detail_lines"
+STORED_TAXES = "SELECT * FROM silver_taxes"
+
+STORED_DRIFTED_CHECKS = f"""
+WITH {unnested(_DRIFTED)}
+SELECT * EXCLUDE (taxes, detailLines) FROM (SELECT doc_id, check_pos, unnest(c) FROM checks)"""
+
+DRIFTED_CHECKS_THAT_FIT = f"""
+WITH {unnested(_DRIFTED)}
+SELECT {typed_columns("guest_checks", _DRIFTED)} FROM checks
+WHERE NOT {any_misfit("guest_checks", _DRIFTED)}"""
+
+LATEST_SNAPSHOT = f"""
+SELECT doc_id, {BATCH_KEY} AS batch_key, ingestion_date, locRef, curUTC,
+       coalesce(len(guestChecks), 0) AS n_checks,
+       coalesce(list_sum([len(c.taxes) FOR c IN guestChecks]), 0)::BIGINT AS n_taxes,
+       coalesce(list_sum([len(c.detailLines) FOR c IN guestChecks]), 0)::BIGINT AS n_lines
+FROM bronze_docs WHERE ingestion_date = (SELECT max(ingestion_date) FROM bronze_docs)"""
 
 ITEMS_WITH_LINE_KINDS = f"""
 WITH {unnested(_DRIFTED)},

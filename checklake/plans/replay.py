@@ -20,7 +20,7 @@ from checklake.plans.daily import StageFailed, run_daily_load
 from checklake.plans.landing import land_raw_files
 from checklake.plans.loading import BatchRejected, backfill, load_batches
 from checklake.plans.previews import preview_serving
-from checklake.plans.publishing import publish_history, publish_tables, read_serving
+from checklake.plans.publishing import Serving, publish_history, publish_tables, read_serving
 from checklake.quality.inventory import (
     count_rows,
     describe_catalog,
@@ -38,12 +38,10 @@ from checklake.sources.dataset import (
     read_silver,
     silver_folder,
 )
-from checklake.sources.jdbc import DatabaseTables, embedded_database_url
+from checklake.sources.jdbc import DatabaseTables, embedded_database_url, serving_settings
 from checklake.sources.raw import read_json_documents, restore_raw_files, write_json_lines
 from checklake.sources.scratch import scratch_folder
 
-SERVING_URL_SETTING = "spark.checklake.serving.url"
-
 
 def restore_raw(lake: Lake, data_dir: str) -> dict[date, str]:
     """Put the logged deliveries back into Raw, and return each day's folder, oldest first."""
@@ -126,28 +124,28 @@ def silver_catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_catalog(lake)
 
 
-def _published(spark: SparkSession, data_dir: str, *names: str) -> Lake:
-    lake = Lake.scratch(spark, partition=None)
-    tables = {name: read_silver(spark, data_dir, silver_table(name)) for name in names}
-    publish_tables(lake.serving, tables)
-    return lake
+def published(spark: SparkSession, data_dir: str, *names: str) -> Serving:
+    """New serving tables to which the named Silver tables have been published."""
+    serving = Lake.scratch(spark, partition=None).serving
+    publish_tables(serving, {n: read_silver(spark, data_dir, silver_table(n)) for n in names})
+    return serving
 
 
 def silver_to_serving(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the four Silver tables, and describe every column of the serving tables."""
     names = [table.name for table in SILVER_TABLES]
-    serving = _published(spark, data_dir, *names).serving
+    serving = published(spark, data_dir, *names)
     return union_all(describe_text_table(name, read_serving(serving, name)) for name in names)
 
 
 def serving_text_guest_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the checks, and return their serving table."""
-    return read_serving(_published(spark, data_dir, GUEST_CHECKS.name).serving, GUEST_CHECKS.name)
+    return read_serving(published(spark, data_dir, GUEST_CHECKS.name), GUEST_CHECKS.name)
 
 
 def serving_preview(spark: SparkSession, data_dir: str, table: str = MENU_ITEMS.name) -> DataFrame:
     """Publish a table, and return ten rows of its serving table."""
-    return preview_serving(_published(spark, data_dir, table).serving, table)
+    return preview_serving(published(spark, data_dir, table), table)
 
 
 def serving_database_publish(
@@ -159,10 +157,10 @@ def serving_database_publish(
     embedded database stands in if there is neither.
     """
     rows = read_silver(spark, data_dir, silver_table(table))
-    url = url or spark.conf.get(SERVING_URL_SETTING, None)
-    database = DatabaseTables(
-        spark, url or embedded_database_url(spark, scratch_folder(spark, "database"))
-    )
+    options = serving_settings(spark)
+    configured = options.pop("url", None)
+    url = url or configured or embedded_database_url(spark, scratch_folder(spark, "database"))
+    database = DatabaseTables(spark, url, options)
     publish_tables(database, {table: rows})
     return read_serving(database, table)
 

@@ -23,7 +23,8 @@ def unbalanced_checks(versions: DataFrame) -> DataFrame:
         (cents("payTtl") + cents("balDueTtl")).alias("settled"),
     )
     line_gap, payment_gap = "check_total - expected_total", "check_total - settled"
-    return checks.where(f"greatest(abs({line_gap}), abs({payment_gap})) > {TOLERANCE_CENTS}").select(
+    unbalanced = checks.where(f"greatest(abs({line_gap}), abs({payment_gap})) > {TOLERANCE_CENTS}")
+    return unbalanced.select(
         CHECK_ID,
         "locRef",
         money("check_total"),
@@ -46,22 +47,18 @@ def unbalanced_taxes(versions: DataFrame) -> DataFrame:
     """
     listed = "item.menuItem.activeTaxes"
     stripped = rf"regexp_replace({listed}, r'^ +| +\z| *(,) *', '$1')"
-    is_active = f"find_in_set(string(tax.taxNum), if(contains({listed}, ' '), {stripped}, {listed}))"
-    line_base = sum_over_sql("detailLines", f"if({is_active} > 0, {cents_sql('item.aggTtl')}, 0)")
-    with_bases = f"transform(taxes, tax -> struct(tax, {line_base} AS line_base)) AS entries"
+    pieces = f"if(contains({listed}, ' '), {stripped}, {listed})"
+    is_active = f"find_in_set(string(tax.taxNum), {pieces}) > 0"
+    line_base = sum_over_sql("detailLines", f"if({is_active}, {cents_sql('item.aggTtl')}, 0)")
+    entry = f"""struct(
+        tax IS NOT NULL AS is_entry, tax.taxNum, tax.taxRate AS rate, {line_base} AS line_base,
+        {cents_sql("tax.txblSlsTtl")} AS taxable, {cents_sql("tax.taxCollTtl")} AS collected
+    )"""
     entries = (
-        current_checks(versions, F.expr(with_bases))
+        current_checks(versions, F.expr(f"transform(taxes, tax -> {entry}) AS entries"))
         .selectExpr(CHECK_ID, "posexplode(entries) AS (index, entry)")
-        .where("entry.tax IS NOT NULL")
-        .select(
-            CHECK_ID,
-            F.expr("index + 1 AS tax_pos"),
-            "entry.tax.taxNum",
-            "entry.line_base",
-            F.col("entry.tax.taxRate").alias("rate"),
-            cents("entry.tax.txblSlsTtl").alias("taxable"),
-            cents("entry.tax.taxCollTtl").alias("collected"),
-        )
+        .selectExpr(CHECK_ID, "index + 1 AS tax_pos", "entry.*")
+        .where("is_entry")
     )
     # Decimals are slow to divide, so they are used only where 64 bits would overflow.
     is_small, wide_rate = F.expr("(abs(taxable) + 1d) * rate < 1e18"), "CAST(rate AS DECIMAL(19))"
@@ -71,7 +68,7 @@ def unbalanced_taxes(versions: DataFrame) -> DataFrame:
         .otherwise(divide_rounded(f"taxable * {wide_rate}", f"100 + {wide_rate}"))
     )
     faulty = entries.withColumn("expected", expected).where(
-        f"expected IS NULL OR abs(expected - collected) > {TOLERANCE_CENTS} "
+        f"(abs(expected - collected) <= {TOLERANCE_CENTS}) IS NOT TRUE "
         f"OR abs(line_base - taxable) > {TOLERANCE_CENTS}"
     )
     amounts = map(money, ("taxable", "line_base", "collected", "expected"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checklake.functions.clock import SECONDS_PER_HOUR, clock_time_at, epoch_seconds, valid_date
+from checklake.functions.clock import SECONDS_PER_DAY, clock_time_at, epoch_seconds, valid_date
 from checklake.functions.money import cents, money
 from checklake.operators.aggregates import summarize
 from checklake.operators.running import SLICE, Running, with_running
@@ -30,9 +30,9 @@ def visits_of(versions: DataFrame, *columns: Column | str) -> DataFrame:
     return checks.where("clsdFlag AND closed >= opened").drop("clsdFlag")
 
 
-def _by_hour(rows: DataFrame, seconds: str) -> DataFrame:
-    """Slice rows that are unique per second, so that no window holds more than an hour's."""
-    return rows.withColumn(SLICE, F.expr(f"{seconds} div {SECONDS_PER_HOUR}"))
+def _by_day(rows: DataFrame, seconds: str) -> DataFrame:
+    """Slice rows that are unique per second, so that no window holds more than 86,400 of them."""
+    return rows.withColumn(SLICE, F.expr(f"{seconds} div {SECONDS_PER_DAY}"))
 
 
 def peak_occupancy(versions: DataFrame) -> DataFrame:
@@ -47,13 +47,23 @@ def peak_occupancy(versions: DataFrame) -> DataFrame:
         .selectExpr(*day, "stack(2, opened, 1, closed, -1) AS (moment, step)")
     )
     moments = summarize(events, [*day, "moment"], step="sum(step)", opening="count_if(step > 0)")
-    levels = with_running(_by_hour(moments, "moment"), day, ["moment"], was=Running("sum", "step"))
+    rise = f"sum(step) OVER (PARTITION BY {', '.join(day)}, {SLICE} ORDER BY moment) AS rise"
+    slices = summarize(
+        _by_day(moments, "moment").selectExpr("*", rise),
+        [*day, SLICE],
+        opening="sum(opening)",
+        step="sum(step)",
+        rise="max(rise)",
+        moment="max_by(moment, struct(rise, -moment))",
+    )
+    # A slice's highest level is its highest rise on top of the checks that it starts with.
+    before = f"sum(step) OVER (PARTITION BY {', '.join(day)} ORDER BY {SLICE}) - step"
     peaks = summarize(
-        levels,
+        slices.selectExpr("*", f"{before} + rise AS level"),
         day,
         n_checks="sum(opening)",
-        peak_open="max(was + step)",
-        peak_at="max_by(moment, struct(was + step, -moment))",
+        peak_open="max(level)",
+        peak_at="max_by(moment, struct(level, -moment))",
     )
     return peaks.withColumn("peak_at", clock_time_at(F.col("peak_at")))
 
@@ -74,7 +84,7 @@ def turnover(versions: DataFrame) -> DataFrame:
 
     lengths = summarize(visits, [*table, F.expr("closed - opened AS seconds")], n="count(*)")
     ranked = with_running(
-        _by_hour(lengths, "seconds"),
+        _by_day(lengths, "seconds"),
         table,
         ["seconds"],
         shorter=Running("sum", "n"),
@@ -85,7 +95,7 @@ def turnover(versions: DataFrame) -> DataFrame:
 
     starts = summarize(visits, [*table, "opened"], closed="max(closed)")
     reached = with_running(
-        _by_hour(starts, "opened"), table, ["opened"], taken_until=Running("max", "closed")
+        _by_day(starts, "opened"), table, ["opened"], taken_until=Running("max", "closed")
     )
     added = reached.selectExpr(
         *table, "greatest(closed - greatest(opened, taken_until), 0) AS occupied"

@@ -47,15 +47,20 @@ def run_together(
     return [future.result() for future in futures]
 
 
-@contextmanager
-def case_sensitive(frame: DataFrame) -> Iterator[DataFrame]:
-    """The frame in a session of its own that tells names apart by case, for one block of work."""
-    spark = frame.sparkSession
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """A session like `spark` but for `settings`, so that the caller's own stays as it is."""
     private = spark.newSession()
-    for name, value in spark.conf.getAll.items():
+    for name, value in (spark.conf.getAll | settings).items():
         if private.conf.isModifiable(name):
             private.conf.set(name, value)
-    private.conf.set("spark.sql.caseSensitive", "true")
+    return private
+
+
+@contextmanager
+def case_sensitive(frame: DataFrame) -> Iterator[DataFrame]:
+    """The frame in a session that tells names apart by case, for one block of work."""
+    spark = frame.sparkSession
+    private = session_with(spark, {"spark.sql.caseSensitive": "true"})
     view = f"exact_{uuid4().hex}"
     frame.createGlobalTempView(view)
     try:

@@ -26,10 +26,9 @@ def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def open_bronze(spark: SparkSession, data_dir: str, name: str = BRONZE) -> Bronze | BronzeTable:
     """The snapshots, to be read by batch key."""
-    exported = f"{data_dir}/{name}.parquet"
-    if name == BRONZE and not files.exists(spark, exported):
+    if name == BRONZE and files.exists(spark, f"{data_dir}/bronze"):
         return Bronze(spark, f"{data_dir}/bronze")
-    return BronzeTable(spark, exported)
+    return BronzeTable(spark, f"{data_dir}/{name}.parquet")
 
 
 def read_bronze(spark: SparkSession, data_dir: str, name: str = BRONZE) -> Documents:

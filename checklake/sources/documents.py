@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 
 from checklake.functions.fields import prune, scalar_paths
 from checklake.operators.flatten import OnMisfit, flatten
+from checklake.operators.stamping import STAMP_SCHEMA
 from checklake.schemas import Table
-from checklake.session import run_together, union_all
+from checklake.session import empty_frame, run_together, union_all
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -37,7 +38,7 @@ class Documents:
     def at(cls, spark: SparkSession, *folders: str) -> Documents:
         """The documents in these Parquet folders. The files of one folder share a schema."""
         if not folders:
-            raise FileNotFoundError("There are no snapshots to read")
+            return cls.of(empty_frame(spark, STAMP_SCHEMA))
         schemas = run_together(spark, lambda folder: _reader(spark).parquet(folder).schema, folders)
         return cls(spark, dict(zip(folders, schemas, strict=True)))
 

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from checklake.functions.fields import identifier
 
 STAGING_ATTEMPTS = 3
+SETTINGS_PREFIX = "spark.checklake.serving."
 
 
 @dataclass(frozen=True)
@@ -134,6 +135,15 @@ def _checked(table: str) -> str:
     return table
 
 
+def serving_settings(spark: SparkSession) -> dict[str, str]:
+    """The JDBC `url` and options in the session's `spark.checklake.serving.*` settings."""
+    return {
+        name.removeprefix(SETTINGS_PREFIX): value
+        for name, value in spark.conf.getAll.items()
+        if name.startswith(SETTINGS_PREFIX)
+    }
+
+
 def embedded_database_url(spark: SparkSession, folder: str) -> str:
     """The address of a new Derby database in a local folder, for trying things out.
 

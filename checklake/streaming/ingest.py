@@ -76,8 +76,12 @@ def _reports(lake: Lake) -> str:
     return f"{lake.root}/control/unreadable"
 
 
-def watch_bronze(lake: Lake, schema: StructType, every: str | None = None) -> StreamingQuery:
-    """Load each new Bronze file, which has `schema`, into Silver and its quarantine, exactly once.
+def watch_bronze(
+    lake: Lake, schema: StructType | None = None, every: str | None = None
+) -> StreamingQuery:
+    """Load each new Bronze file into Silver and its quarantine, exactly once.
+
+    The files must all have `schema`, by default the latest snapshot's, as those of `watch_raw` do.
 
     Every table keeps a trigger's rows in a partition of their own. If a run stops between two
     tables, the repeated trigger replaces what the first attempt wrote.
@@ -89,5 +93,10 @@ def watch_bronze(lake: Lake, schema: StructType, every: str | None = None) -> St
         with persisted(arrived) as documents:
             load_with_quarantine(lake, Documents.of(documents), str(trigger_id))
 
+    if schema is None:
+        keys = lake.bronze.batch_keys()
+        if not keys:
+            raise FileNotFoundError("Bronze has no snapshot yet to take the schema from")
+        schema = lake.bronze.read(keys[-1]).schema
     stream = file_stream(lake.spark, schema).parquet(lake.bronze.location)
     return start(stream, load, f"{lake.root}/control/bronze_stream", every)

@@ -8,14 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from checklake.session import session_with
+
 OnTrigger = Callable[[DataFrame, int], None]
 
 MAX_BYTES_PER_TRIGGER = 256 * 2**30
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
     """A reader of the files that appear anywhere under a folder."""
-    return spark.readStream.schema(schema).options(
+    # Spark would otherwise start a task for each of a trigger's files just to look up its size.
+    listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
+    session = session_with(spark, {_LISTING_TASKS: listing_tasks})
+    return session.readStream.schema(schema).options(
         recursiveFileLookup=True,
         maxBytesPerTrigger=MAX_BYTES_PER_TRIGGER,
         # By default Spark ignores a file that is a week older than the newest it has seen.

@@ -55,7 +55,7 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
-    return [(f.name, "timestamp" if pa.types.is_timestamp(f.type) else str(f.type)) for f in table.schema]
+    return [(field.name, str(field.type).split("[")[0]) for field in table.schema]
 
 
 def _in_order(rows: Iterable[Sequence]) -> list[tuple]:
