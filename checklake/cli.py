@@ -21,7 +21,7 @@ from checklake.plans.steps import query_silver
 from checklake.schemas import DATED_TABLES, SILVER_TABLES
 from checklake.session import build_session
 from checklake.sources.jdbc import serving_settings
-from checklake.streaming.ingest import watch_bronze, watch_raw
+from checklake.streaming.ingest import unreadable_files, watch_bronze, watch_raw
 
 log = logging.getLogger("checklake")
 
@@ -84,7 +84,9 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _unreadable(spark: SparkSession, options: argparse.Namespace) -> None:
-    _deliver(_lake(spark, options).ledger.unreadable(), options)
+    lake = _lake(spark, options)
+    streamed = lake.silver.partition == BY_TRIGGER
+    _deliver(unreadable_files(lake) if streamed else lake.ledger.unreadable(), options)
 
 
 def _watch_raw(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -18,11 +18,11 @@ def as_text(rows: DataFrame) -> DataFrame:
     """The same rows and column names with every value as text."""
     row = Field.row(rows.schema)
     return rows.selectExpr(
-        *(f"{text_of(row.child(name))} AS {identifier(name)}" for name in row.type.names)
+        *(f"{_text_of(row.child(name))} AS {identifier(name)}" for name in row.type.names)
     )
 
 
-def text_of(field: Field) -> str:
+def _text_of(field: Field) -> str:
     """SQL for a value's text."""
     if isinstance(field.type, BooleanType):
         return f"CASE WHEN {field.sql} THEN 'True' WHEN NOT {field.sql} THEN 'False' END"

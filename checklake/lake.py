@@ -70,12 +70,13 @@ class Lake:
 
     def declare_silver(self, folders: dict[str, str] | None = None) -> None:
         """Declare the Silver database and its tables, over `folders` where those are given."""
-        create_database(self.spark, self.silver.database, self.silver.location)
+        self.silver.create_database()
         for table in self.tables:
             self.silver.create(table.name, table.schema, (folders or {}).get(table.name))
 
     def declare_serving(self) -> None:
         """Declare the serving tables, for a session that reads them without having published."""
+        self.serving.create_database()
         for table in self.tables:
             self.serving.create(table.name, map_scalars(table.schema, lambda _: STRING))
 

@@ -38,13 +38,17 @@ def forecast_sales(days: DataFrame, first_day: date, horizon: int = HORIZON_DAYS
             f"{tamed} AS sales",
             f"datediff(max(business_date) OVER ({store}), business_date) AS age",
         )
-        .selectExpr("*", f"pow(0.5, age / {HALF_LIFE_DAYS}) AS weight")
+        .selectExpr("*", f"greatest(pow(0.5, age / {HALF_LIFE_DAYS}), 1e-9) AS weight")
         .selectExpr(
             "*", f"sum(weight * sales) OVER ({store}) / sum(weight) OVER ({store}) AS level"
         )
     )
     weekdays = summarize(
-        past, ["locRef", "weekday"], level="max(level)", n="sum(weight)", sales="sum(weight * sales)"
+        past,
+        ["locRef", "weekday"],
+        level="max(level)",
+        n="sum(weight)",
+        sales="sum(weight * sales)",
     )
     chain = summarize(weekdays, ["weekday"], factor="sum(sales) / sum(n * level)")
     chain_rhythm = chain.selectExpr("map_from_entries(collect_list(struct(weekday, factor)))")

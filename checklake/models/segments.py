@@ -16,6 +16,8 @@ from checklake.sources.scratch import materialize
 SEGMENTS = 4
 MIN_CHECKS = 10
 MAX_STEPS = 1000
+# Sums taken in another order move a centre by far less than this, and a store by far more.
+STILL = 1e-10
 SEEDS = range(20)
 
 # Each feature is the share of a store's checks that meet a condition on local hour or order type.
@@ -48,10 +50,8 @@ def assign_segments(profiles: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     if k < 2:
         return profiles.withColumn("segment", F.lit(0))
     for seed in SEEDS:
-        kmeans = KMeans(
-            k=k, seed=seed, initSteps=k, tol=0.0, maxIter=MAX_STEPS, predictionCol="segment"
-        )
-        model = kmeans.fit(points)
+        kmeans = KMeans(k=k, seed=seed, initSteps=k, tol=STILL, maxIter=MAX_STEPS)
+        model = kmeans.setPredictionCol("segment").fit(points)
         if model.summary.numIter < MAX_STEPS and all(model.summary.clusterSizes):
             return model.transform(points).drop("features")
     raise RuntimeError(f"No start led to {k} stable segments")

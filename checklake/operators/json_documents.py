@@ -14,6 +14,9 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 READABLE, EMPTY, MALFORMED = "readable", "empty", "malformed"
 
+# JSON shrinks to about a tenth as Parquet.
+MIN_JSON_PER_TASK, MAX_JSON_PER_TASK = 4 * 2**20, 2**30
+
 
 def with_documents(files: DataFrame) -> DataFrame:
     """Add `documents`, the objects in `body` as variants, or null if the body is unreadable."""
@@ -58,6 +61,17 @@ def typed_documents(readable_files: DataFrame, schema: StructType, *keep: str) -
     return each_document(readable_files, F.from_json("body", ArrayType(schema)), *keep)
 
 
+def gathered(files: DataFrame, n_bytes: int) -> DataFrame:
+    """Files of `n_bytes` in all, in as few partitions as keep the cluster busy; no shuffle.
+
+    Spark gives a task some thirty files however small they are, and each task writes a file. Left
+    at that, a day of small deliveries would become thousands of tiny Parquet files.
+    """
+    per_core = n_bytes // files.sparkSession.sparkContext.defaultParallelism
+    per_task = min(max(per_core, MIN_JSON_PER_TASK), MAX_JSON_PER_TASK)
+    return files.coalesce(max(1, round(n_bytes / per_task)))
+
+
 def distinct_names(
     names: Sequence[str], preferred: Collection[str] = (), taken: Collection[str] = ()
 ) -> list[str]:

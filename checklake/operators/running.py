@@ -18,7 +18,7 @@ SLICE = "slice"
 
 
 class Running(NamedTuple):
-    """`function` of `value` over the rows of a group that come before, or after, the current one."""
+    """`function` of `value` over a group's rows that come before, or after, the current one."""
 
     function: Literal["sum", "min", "max"]
     value: str

@@ -48,9 +48,8 @@ def _tables(rows: DataFrame, shape: Shape, path: str, parent: str | None) -> Ite
 
     for place in places:
         if LIST in place.shape.kinds:
-            elements = rows.selectExpr(
-                "row_key AS parent_key", f"posexplode({place.value.as_list().sql}) AS (index, value)"
-            ).selectExpr(
+            items = f"posexplode({place.value.as_list().sql}) AS (index, value)"
+            elements = rows.selectExpr("row_key AS parent_key", items).selectExpr(
                 "concat_ws('/', parent_key, index + 1) AS row_key",
                 "parent_key",
                 "index + 1 AS position",

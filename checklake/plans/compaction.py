@@ -29,7 +29,7 @@ REPAIRABLE = (
 
 
 def without_repeats(rows: DataFrame, id_column: str) -> DataFrame:
-    """One of each set of equal rows. Rows without an id all stay, as they may be different sales."""
+    """One of each set of equal rows. Rows without an id all stay: they may be different sales."""
     identified = rows.where(f"{id_column} IS NOT NULL").distinct()
     return identified.unionByName(rows.where(f"{id_column} IS NULL"))
 

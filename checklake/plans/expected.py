@@ -48,7 +48,8 @@ def _typed(table: str) -> str:
         elif name.endswith("Ttl"):
             value = f"TRY_CAST({name}::VARCHAR AS DECIMAL(18, 6))"
         columns.append(f"{value} AS {name}")
-    return f"SELECT {', '.join(columns)}, {' + '.join(unparsed)} AS n_unparsed FROM silver_{table} s"
+    columns.append(f"{' + '.join(unparsed)} AS n_unparsed")
+    return f"SELECT {', '.join(columns)} FROM silver_{table} AS s"
 
 
 def _loaded(table: str) -> str:
@@ -156,7 +157,8 @@ ROWS_AFTER_BACKFILL = f"WITH {unnested()}, rejected AS ({rejected_batches()}) "
     FROM (
         SELECT *, false AS added FROM silver_{table}
         UNION ALL
-        SELECT {typed_columns(table)}, true FROM {relation} ANTI JOIN rejected USING (ingestion_date)
+        SELECT {typed_columns(table)}, true
+        FROM {relation} ANTI JOIN rejected USING (ingestion_date)
     )"""
     for table, (relation, _, _) in ORIGINS.items()
 )

@@ -13,6 +13,7 @@ from checklake.functions.batch_keys import batch_key
 from checklake.lake import Lake
 from checklake.operators.json_documents import (
     each_document,
+    gathered,
     readability,
     typed_documents,
     with_documents,
@@ -71,12 +72,15 @@ def land_raw_files(
         {"status": readability(), "n_docs": F.array_size("documents")}
     )
     with persisted(judged) as parsed:
-        counts = parsed.selectExpr("count(*)", "count_if(n_docs IS NULL)", "nvl(sum(n_docs), 0)")
-        landing = Landing(key, landed + 1, *counts.first())
+        *counts, n_bytes = parsed.selectExpr(
+            "count(*)", "count_if(n_docs IS NULL)", "coalesce(sum(n_docs), 0)", "sum(n_bytes)"
+        ).first()
+        landing = Landing(key, landed + 1, *counts)
         if not landing.n_files:
             return Landing(key, landed)
         schema = discover_shape(each_document(parsed, "documents")).struct_type
-        documents = typed_documents(parsed.where("n_docs > 0"), schema, "path", "landing_no")
+        readable = gathered(parsed.where("n_docs > 0"), n_bytes)
+        documents = typed_documents(readable, schema, "path", "landing_no")
         lake.bronze.replace(key, stamp_documents(documents, F.lit(day), day.toordinal()))
         lake.ledger.record(key, parsed.where(f"landing_no = {landing.landing_no}"))
     level = logging.WARNING if landing.n_unreadable else logging.INFO

@@ -6,14 +6,15 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from itertools import chain
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from checklake.functions.batch_keys import batch_date, batch_key, batch_key_of
 from checklake.lake import BY_BATCH, Lake
 from checklake.operators.flatten import batch_totals
 from checklake.schemas import INGESTION_DATE, Table
-from checklake.session import run_together, union_all
+from checklake.session import run_together
 from checklake.sources.catalog import CatalogTables
 from checklake.sources.documents import Documents
 
@@ -89,9 +90,12 @@ def inspect_batches(
     documents: Documents, tables: Sequence[Table], keys: Sequence[str] = ()
 ) -> list[BatchLoad]:
     """Row counts, control amounts and faults of the batches `keys` and of any other with rows."""
-    totals = union_all(documents.for_table(table.without_text(), batch_totals) for table in tables)
+
+    def totals_of(table: Table) -> list[Row]:
+        return documents.for_table(table.without_text(), batch_totals).collect()
+
     loads = {key: BatchLoad(key) for key in keys}
-    for row in totals.collect():
+    for row in chain.from_iterable(run_together(documents.spark, totals_of, tables)):
         key = batch_key(row.ingestion_date)
         load = loads.setdefault(key, BatchLoad(key))
         load.n_rows[row.table_name] = load.n_rows.get(row.table_name, 0) + row.n_rows

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from checklake.functions.fields import Field, literal
-from checklake.functions.text import text_of
+from checklake.functions.fields import identifier
+from checklake.functions.text import as_text
 from checklake.plans.publishing import Serving, read_serving
 from checklake.schemas import SILVER_TABLES
-from checklake.session import union_all
-from checklake.sources.dataset import BRONZE, read_bronze, read_silver
+from checklake.session import report_frame
+from checklake.sources.dataset import BRONZE, open_bronze, read_silver
 
 LAYER_ROWS, SERVING_ROWS, BRONZE_CELL_WIDTH = 20, 10, 20
 
@@ -19,29 +19,27 @@ def preview_serving(serving: Serving, table: str, n_rows: int = SERVING_ROWS) ->
     return read_serving(serving, table).limit(n_rows)
 
 
-def preview_cells(rows: DataFrame, n_rows: int = LAYER_ROWS, width: int | None = None) -> DataFrame:
-    """The first rows, one cell per result row, as text that is shortened to `width` if given."""
-    row = Field.row(rows.schema)
-    cells = ", ".join(f"{literal(name)}, {text_of(row.child(name))}" for name in rows.columns)
-    shown = "cell"
+def preview_rows(rows: DataFrame, n_rows: int = LAYER_ROWS, width: int | None = None) -> list[Row]:
+    """The first rows as text, shortened to `width` if given. Few files are opened to find them."""
+    text = as_text(rows)
     if width:
-        shown = f"if(length(cell) > {width}, left(cell, {width - 3}) || '...', cell)"
-    # After the limit, the few rows lie in one partition, where they are numbered consecutively.
-    numbered = rows.limit(n_rows).selectExpr(
-        "int(monotonically_increasing_id()) + 1 AS row_no", f"map({cells}) AS cells"
-    )
-    each_cell = numbered.selectExpr("row_no", "explode(cells) AS (column_name, cell)")
-    return each_cell.selectExpr("row_no", "column_name", f"{shown} AS cell")
+        shorten = f"if(length({{0}}) > {width}, left({{0}}, {width - 3}) || '...', {{0}}) AS {{0}}"
+        text = text.selectExpr(*(shorten.format(identifier(name)) for name in rows.columns))
+    return text.take(n_rows)
 
 
 def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first rows of the latest Bronze batch, shortened, and of each Silver table in full."""
-    documents = read_bronze(spark, data_dir)
-    days = documents.batch_dates()
-    latest = documents.where(f"ingestion_date = '{days[-1]}'") if days else documents
-    previews = {BRONZE: preview_cells(latest.whole(), width=BRONZE_CELL_WIDTH)}
+    bronze = open_bronze(spark, data_dir)
+    latest = bronze.documents(bronze.batch_keys()[-1:]).whole()
+    previews = {BRONZE: preview_rows(latest, width=BRONZE_CELL_WIDTH)}
     for table in SILVER_TABLES:
-        previews[f"silver_{table.name}"] = preview_cells(read_silver(spark, data_dir, table))
-    return union_all(
-        cells.selectExpr(f"{literal(name)} AS table_name", "*") for name, cells in previews.items()
-    )
+        previews[f"silver_{table.name}"] = preview_rows(read_silver(spark, data_dir, table))
+    cells = [
+        (name, row_no, column, cell)
+        for name, rows in previews.items()
+        for row_no, row in enumerate(rows, start=1)
+        for column, cell in row.asDict().items()
+    ]
+    schema = "table_name string, row_no int, column_name string, cell string"
+    return report_frame(spark, cells, schema)

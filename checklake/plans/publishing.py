@@ -32,6 +32,7 @@ def publish_tables(
 
     A missing serving table is created, and an existing one is never altered.
     """
+    serving.create_database()
     published: list[str] = []
     for name, rows in tables.items():
         try:

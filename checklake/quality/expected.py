@@ -61,8 +61,8 @@ covered AS (
     SELECT DISTINCT locRef, {day("c.opnBusDt")} AS d FROM checks
     WHERE locRef IS NOT NULL AND d IS NOT NULL
 ), calendar AS (
-    SELECT locRef, unnest(generate_series(min(d), (SELECT max(d) FROM covered), INTERVAL 1 DAY))::DATE
-           AS d
+    SELECT locRef,
+           unnest(generate_series(min(d), (SELECT max(d) FROM covered), INTERVAL 1 DAY))::DATE AS d
     FROM covered GROUP BY locRef
 ), uncovered AS (
     SELECT *, d - (row_number() OVER (PARTITION BY locRef ORDER BY d))::INT AS run
@@ -74,7 +74,9 @@ FROM uncovered GROUP BY locRef, run"""
 
 UNBALANCED_CHECKS = f"""
 WITH {CURRENT},
-line_totals AS (SELECT c.guestCheckId AS id, {total("l.aggTtl")} AS lines FROM current_lines GROUP BY 1)
+line_totals AS (
+    SELECT c.guestCheckId AS id, {total("l.aggTtl")} AS lines FROM current_lines GROUP BY 1
+)
 SELECT c.guestCheckId, locRef, {amount("c.chkTtl")} AS check_total,
        (coalesce(line_totals.lines, 0) + {amount("c.dscTtl")})::DECIMAL(18, 2) AS expected_total,
        (check_total - expected_total)::DECIMAL(18, 2) AS line_gap,

@@ -15,7 +15,7 @@ from checklake.operators.aggregates import summarize
 from checklake.operators.stamping import count_checks, count_children, count_filled
 from checklake.schemas import CHECK_LINES, CHECK_TAXES, STRING
 from checklake.session import report_frame, union_all
-from checklake.sources.catalog import using_database
+from checklake.sources.catalog import session_using
 from checklake.sources.documents import Documents
 
 COLUMNS_PER_SCAN = 10
@@ -70,8 +70,9 @@ def rows_per_day(lake: Lake) -> DataFrame:
     expected = days.withColumn("table_name", F.explode(F.lit(names)))
 
     def rows_of(table: str, table_name: str) -> DataFrame:
-        columns = ("ingestion_date", f"{table_name} AS table_name", f"{table != QUARANTINE} AS fits")
-        return lake.silver.read(table).selectExpr(*columns)
+        return lake.silver.read(table).selectExpr(
+            "ingestion_date", f"{table_name} AS table_name", f"{table != QUARANTINE} AS fits"
+        )
 
     set_aside = rows_of(QUARANTINE, "table_name")
     loaded = [rows_of(name, literal(name)) for name in names]
@@ -101,9 +102,8 @@ def compare_layers(lake: Lake) -> DataFrame:
 
 def describe_catalog(lake: Lake) -> DataFrame:
     """Every column that the catalog shows for Silver, with its table's number of rows."""
-    spark, names = lake.spark, [table.name for table in lake.tables]
-    with using_database(spark, lake.silver.database):
-        tables = {name: spark.table(identifier(name)) for name in names}
+    silver = session_using(lake.spark, lake.silver.database)
+    tables = {table.name: silver.table(table.name) for table in lake.tables}
     n_rows = count_rows(tables)
     columns = [
         (name, column.name, position, column.dataType.simpleString(), column.nullable, n_rows[name])
@@ -111,7 +111,7 @@ def describe_catalog(lake: Lake) -> DataFrame:
         for position, column in enumerate(rows.schema, start=1)
     ]
     return report_frame(
-        spark,
+        lake.spark,
         columns,
         "table_name string, column_name string, position int, data_type string, "
         "nullable boolean, n_rows bigint",

@@ -38,7 +38,7 @@ _DECLARED_KEYS = {
 }
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def with_verdicts(files: DataFrame) -> DataFrame:
     """Add each file's `status`, `n_bytes`, `n_docs` and `n_checks`. Files are judged alone.
 
     The status is the first that applies: empty, malformed, no_checks, misfit or ok.
@@ -68,12 +68,12 @@ def judge_files(files: DataFrame) -> DataFrame:
 
 
 def quarantine_files(files: DataFrame, location: str) -> DataFrame:
-    """Judge files in one pass and store the verdicts; return them as stored.
+    """Check files in one pass and store the verdicts; return them as stored.
 
     Files that cannot be loaded go, body unchanged, to `<location>/quarantined=true`. The verdicts
     on the others lie beside them without bodies.
     """
-    judged = judge_files(files).withColumn(
+    judged = with_verdicts(files).withColumn(
         "quarantined", F.col("status").isin(EMPTY, MALFORMED, MISFIT)
     )
     verdicts = judged.withColumn("body", F.expr("if(quarantined, body, NULL)"))

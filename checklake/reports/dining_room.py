@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from checklake.functions.batch_keys import batch_date
 from checklake.functions.clock import SECONDS_PER_DAY, clock_time_at, epoch_seconds, valid_date
 from checklake.functions.money import cents, money
 from checklake.operators.aggregates import summarize
 from checklake.operators.running import SLICE, Running, with_running
 from checklake.operators.versions import CHECK_ID, current_checks
 from checklake.session import union_all
-from checklake.sources.dataset import read_bronze, read_check_versions
+from checklake.sources.dataset import open_bronze, read_check_versions
 
 VISIT_FIELDS = ("clsdFlag", "opnBusDt", "opnUTC", "clsdUTC")
 
@@ -139,5 +140,5 @@ def open_checks(versions: DataFrame, as_of: Column) -> DataFrame:
 def open_check_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The checks that were never closed, as of the latest batch, and what is still due on them."""
     fields = ("clsdFlag", "empNum", "opnBusDt", "balDueTtl")
-    latest = max(read_bronze(spark, data_dir).batch_dates(), default=None)
+    latest = max(map(batch_date, open_bronze(spark, data_dir).batch_keys()), default=None)
     return open_checks(read_check_versions(spark, data_dir, *fields), F.lit(latest).cast("date"))

@@ -31,8 +31,8 @@ calendar AS (
 )
 SELECT calendar.locRef, today AS business_date, {total("sales", "d = today")} AS net_sales,
        {total("sales", "d BETWEEN today - 6 AND today")} AS sales_7d,
-       if(today - 7 < first_day, NULL, net_sales - {total("sales", "d = today - 7")})::DECIMAL(18, 2)
-           AS week_change,
+       if(today - 7 < first_day, NULL,
+          net_sales - {total("sales", "d = today - 7")})::DECIMAL(18, 2) AS week_change,
        {total("sales", "d BETWEEN date_trunc('month', today) AND today")} AS month_to_date
 FROM calendar JOIN days ON calendar.locRef IS NOT DISTINCT FROM days.locRef
 GROUP BY calendar.locRef, today, first_day"""
@@ -79,7 +79,8 @@ BEST_SELLERS = f"""
 WITH {CURRENT},
 items AS (
     SELECT locRef, l.menuItem.miNum, {total("l.aggTtl")} AS net_sales,
-           coalesce(sum(l.aggQty), 0)::BIGINT AS quantity, count(DISTINCT c.guestCheckId) AS n_checks
+           coalesce(sum(l.aggQty), 0)::BIGINT AS quantity,
+           count(DISTINCT c.guestCheckId) AS n_checks
     FROM current_lines
     WHERE c.clsdFlag AND l.menuItem.miNum IS NOT NULL AND l.menuItem.modFlag IS NOT TRUE
     GROUP BY 1, 2
@@ -120,7 +121,8 @@ SELECT miNum, count(*) AS n_lines,
        if(count(modFlag) = 0, NULL, count(*) FILTER (modFlag) > count(*) FILTER (NOT modFlag))
            AS is_modifier,
        min(prcLvl) AS min_price_level, max(prcLvl) AS max_price_level,
-       coalesce(array_to_string(list_sort(list_distinct(flatten(list(taxes)))), ','), '') AS tax_nums,
+       coalesce(array_to_string(list_sort(list_distinct(flatten(list(taxes)))), ','), '')
+           AS tax_nums,
        count(*) FILTER (len(taxes) = 0) AS n_untaxed
 FROM lines GROUP BY miNum"""
 

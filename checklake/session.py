@@ -19,16 +19,23 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # A daily load runs more different plans than the default cache holds compiled classes for.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each Column was made costs several calls to the JVM per operation.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
 ) -> SparkSession:
     """A session for the command line. Under spark-submit, leave `master` to the launcher."""
-    builder = SparkSession.builder.appName("checklake").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("checklake")
     if master:
         builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    return builder.config(map=DEFAULT_SETTINGS | (settings or {})).getOrCreate()
 
 
 def run_together(

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
-from contextlib import contextmanager
+from collections.abc import Collection
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from checklake.functions.fields import identifier, literal
+from checklake.session import session_with
 from checklake.sources import files
 
 
@@ -26,15 +26,11 @@ def create_database(spark: SparkSession, name: str, location: str) -> None:
         raise ValueError(f"Database {name} belongs to {found}, not to {location}")
 
 
-@contextmanager
-def using_database(spark: SparkSession, name: str) -> Iterator[None]:
-    """Let bare table names refer to `name`, and restore the current database afterwards."""
-    previous = spark.catalog.currentDatabase()
-    spark.catalog.setCurrentDatabase(name)
-    try:
-        yield
-    finally:
-        spark.catalog.setCurrentDatabase(previous)
+def session_using(spark: SparkSession, database: str) -> SparkSession:
+    """A session in which bare table names refer to `database`. The caller's is not changed."""
+    session = session_with(spark, {})
+    session.catalog.setCurrentDatabase(database)
+    return session
 
 
 @dataclass(frozen=True)
@@ -59,12 +55,13 @@ class CatalogTables:
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.full_name(table))
 
+    def create_database(self) -> None:
+        create_database(self.spark, self.database, self.location)
+
     def create(self, table: str, schema: StructType, folder: str | None = None) -> None:
         """Declare a table over its folder if it is missing. Tables and files stay as they are."""
         if self.exists(table):
             return
-        if not self.spark.catalog.databaseExists(identifier(self.database)):
-            create_database(self.spark, self.database, self.location)
         folder = files.qualified(self.spark, folder or self.folder(table))
         columns = ", ".join(
             f"{identifier(field.name)} {field.dataType.simpleString()}"

@@ -45,6 +45,9 @@ class DatabaseTables:
                 return False
         return True
 
+    def create_database(self) -> None:
+        """Nothing to do: the address names a database that its administrator has created."""
+
     def create(self, table: str, schema: StructType) -> None:
         """Create the table if it is missing. An existing table is never altered."""
         columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from urllib.parse import quote
+from pathlib import Path
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -69,28 +67,38 @@ def describe_files(binary_files: DataFrame) -> DataFrame:
 
 
 def restore_raw_files(deliveries: DataFrame, folder: str) -> None:
-    """Turn logged deliveries back into files, `arrival_date=<day>/<file_id>.json` under `folder`.
+    """Turn logged deliveries back into one file each, in a folder `arrival_date=<day>` per day.
 
-    Spark's writers cannot name their files, so each task writes its own through Arrow. A task that
-    runs again writes the same names. An empty body becomes a blank line, for Spark to list it.
+    Every body gets a final line end, so that Spark lists the file even if the body is empty.
     """
-    address = re.sub("^s3a:", "s3:", files.qualified(deliveries.sparkSession, folder))
+    bodies = deliveries.selectExpr("date(arrived_at) AS arrival_date", "file_id", "body")
+    address = files.qualified(deliveries.sparkSession, folder)
+    if address.startswith("file:"):
+        _write_named_files(bodies, address.removeprefix("file:"))
+    else:
+        _write_folder_per_file(bodies, address)
 
+
+def restored_file_id(path: str) -> Column:
+    """The `file_id` of the delivery that a restored file's path stands for."""
+    return F.expr(f"bigint(regexp_extract({path}, '.*/file_id=(-?[0-9]+)')) AS file_id")
+
+
+def _write_folder_per_file(bodies: DataFrame, folder: str) -> None:
+    # Spark's writers choose their files' names, so the id has to be the name of a folder.
+    bodies.write.mode("append").partitionBy("arrival_date", "file_id").text(folder)
+
+
+def _write_named_files(bodies: DataFrame, mounted_folder: str) -> None:
+    # On a mounted file system that detour is several times slower than writing from the tasks.
+    # A task that runs again writes the same names.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(quote(address, safe="/:@"))
         for batch in batches:
-            for day in batch["day"].unique().to_pylist():
-                file_system.create_dir(f"{root}/arrival_date={day}")
             for day, file_id, body in zip(*batch.columns, strict=True):
-                path = f"{root}/arrival_date={day.as_py()}/{file_id.as_py()}.json"
-                with file_system.open_output_stream(path) as file:
-                    file.write(body.as_py() or b"\n")
+                path = Path(mounted_folder, f"arrival_date={day}", f"file_id={file_id}.json")
+                path.parent.mkdir(parents=True, exist_ok=True)
+                path.write_bytes((body.as_py() or b"") + b"\n")
             yield batch.select(["file_id"])
 
-    bodies = deliveries.selectExpr("date(arrived_at) AS day", "file_id", "binary(body) AS body")
-    bodies.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
-
-
-def restored_file_id(path: str) -> Column:
-    """The `file_id` of the delivery that a restored file's path stands for."""
-    return F.expr(f"try_cast(regexp_extract({path}, '/([^/]+)[.]json$') AS BIGINT) AS file_id")
+    written = bodies.withColumn("body", F.col("body").cast("binary"))
+    written.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()

@@ -65,7 +65,7 @@ class VersionedStore:
             self._state = json.loads(files.read_text(spark, self._commit_file(self.version)))
 
     def has_applied(self, trigger_id: int) -> bool:
-        """Whether a stream's trigger is already part of the tables, as it is after some restarts."""
+        """Whether a stream's trigger is already part of the tables, as after some restarts."""
         return trigger_id <= self._state["last_trigger"]
 
     def read(self, table: BucketedTable, buckets: Collection[int] | None = None) -> DataFrame:

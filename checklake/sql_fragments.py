@@ -42,7 +42,8 @@ def unnested(source: str = "bronze_docs") -> str:
         SELECT *, generate_subscripts(c.taxes, 1)::INT AS child_pos, unnest(c.taxes) AS t
         FROM checks
     ), lines AS (
-        SELECT *, generate_subscripts(c.detailLines, 1)::INT AS child_pos, unnest(c.detailLines) AS l
+        SELECT *, generate_subscripts(c.detailLines, 1)::INT AS child_pos,
+               unnest(c.detailLines) AS l
         FROM checks
     )"""
 

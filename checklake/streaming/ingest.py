@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType, VariantType
 from checklake.lake import BY_TRIGGER, Lake
 from checklake.operators.json_documents import (
     READABLE,
+    gathered,
     readability,
     typed_documents,
     with_documents,
@@ -60,7 +61,8 @@ def watch_raw(
 
 
 def _land(lake: Lake, files: DataFrame, schema: StructType, trigger_id: int) -> None:
-    numbered = files.withColumn("landing_no", F.lit(trigger_id + 1))
+    (n_bytes,) = files.selectExpr("coalesce(sum(n_bytes), 0)").first()
+    numbered = gathered(files, n_bytes).withColumn("landing_no", F.lit(trigger_id + 1))
     parsed = typed_documents(numbered, schema, "path", "landing_no", "arrival_date")
     documents = stamp_documents(parsed, F.col("arrival_date"), trigger_id)
     # Each trigger has its own part of a day's folder, so a later one adds to the day.

@@ -130,7 +130,9 @@ class HourlySales(LiveTable):
     """
 
     source = versions_table("clsdFlag", "clsdUTC", "chkTtl")
-    checks = BucketedTable("checks", f"{_VERSION}, locRef string, hour bigint, total bigint", _BY_ID)
+    checks = BucketedTable(
+        "checks", f"{_VERSION}, locRef string, hour bigint, total bigint", _BY_ID
+    )
     hours = BucketedTable(
         "hours",
         "locRef string, hour bigint, n_checks bigint, total bigint",

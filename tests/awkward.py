@@ -95,9 +95,10 @@ def _bronze(draw: Draw) -> list[dict]:
     wide_check = document(check(1, chkNum=2**31), check(2))
     wide_item = document(check(3, detailLines=[line(menuItem=item(prcLvl=-(2**31) - 1))]))
     huge_rate = document(check(7, taxes=[tax(taxRate=2**62, txblSlsTtl=1e9)]))
+    no_checks = [document(), document(guestChecks=None)]
     return [
         *draw.documents(90),
-        *samples.landed(document(), document(guestChecks=None), day=date(2025, 1, 5), first_id=2000),
+        *samples.landed(*no_checks, day=date(2025, 1, 5), first_id=2000),
         *samples.landed(wide_check, huge_rate, day=date(2025, 1, 6), first_id=2010),
         *samples.landed(wide_item, day=date(2024, 12, 29), first_id=2020),
     ]
@@ -115,7 +116,8 @@ def _drifted() -> list[dict]:
     numbers = [2.5, 2.0**31, math.nan, math.inf, 1e300]
     bad_checks = [check(3, gstCnt=text, nonTxblSlsTtl=text) for text in texts]
     bad_checks += [check(4, dscTtl=number) for number in numbers]
-    bad_children = check(5, taxes=[None, tax(taxRate=7.5)], detailLines=[line(aggQty=0.5, dspQty=0.5)])
+    half_portion = line(aggQty=0.5, dspQty=0.5)
+    bad_children = check(5, taxes=[None, tax(taxRate=7.5)], detailLines=[half_portion])
     bad_kind = check(6, detailLines=[line(errorCode=2**40)])
     batches = [fitting, [*fitting, *bad_checks], [bad_children], [bad_kind]]
     return [

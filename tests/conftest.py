@@ -7,23 +7,22 @@ import pytest
 from pyspark.sql import SparkSession
 
 from checklake.lake import Lake
+from checklake.session import build_session
 from tests import awkward, samples
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "4g",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.sql.warehouse.dir": str(folder / "warehouse"),
         # A zone with daylight saving time shows up any result that depends on the session's.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .getOrCreate()
-    )
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
@@ -39,7 +38,7 @@ def typical_dir() -> str:
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    """An export with enough stores and checks to judge the models by."""
+    """An export with enough stores and checks to measure the models on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

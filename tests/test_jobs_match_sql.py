@@ -9,6 +9,7 @@ from checklake.plans import expected as plans
 from checklake.plans.steps import query_silver
 from checklake.quality import expected as quality
 from checklake.reports import expected as reports
+from checklake.session import run_together
 from checklake.streaming import expected as streaming
 from tests.compare import assert_matches_sql
 
@@ -80,8 +81,11 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("job", EXPECTED)
-def test_job_matches_sql(spark, data_dir, job):
-    assert_matches_sql(JOBS[job](spark, data_dir), EXPECTED[job], data_dir)
+def test_job_matches_sql(spark, typical_dir, awkward_dir, empty_dir, job):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(JOBS[job](spark, data_dir), EXPECTED[job], data_dir)
+
+    run_together(spark, compare, [typical_dir, awkward_dir, empty_dir])
 
 
 def test_silver_can_be_queried_through_temporary_views(spark, data_dir):

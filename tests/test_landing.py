@@ -13,8 +13,11 @@ from pyspark.errors import PySparkException
 from checklake.functions.batch_keys import batch_key
 from checklake.plans import landing
 from checklake.plans.landing import LandedFilesMissing, land_raw_files
+from checklake.session import report_frame
+from checklake.sources import raw
 from checklake.sources.bronze import Bronze
 from checklake.sources.raw import read_json_documents
+from tests.compare import assert_same_rows
 from tests.samples import DAY, bronze_frame, check, document, drop_file, files_under, landed
 
 KEY, NEXT_DAY = batch_key(DAY), DAY + timedelta(1)
@@ -53,7 +56,7 @@ def test_the_batch_date_defaults_to_today(lake):
 
 
 def test_unreadable_files_stay_in_raw_and_are_reported(lake):
-    drop_file(lake.raw, "good.json", "﻿" + json.dumps(document()))
+    drop_file(lake.raw, "good.json", "\ufeff" + json.dumps(document()))
     cut_off = drop_file(lake.raw, "cut.json", json.dumps(document(check()))[:-9])
     drop_file(lake.raw, "blank.json", " \n")
 
@@ -135,6 +138,16 @@ def test_replacing_snapshots_leaves_the_other_days_alone(lake):
     assert files_under(lake.bronze.folder(KEY)) == untouched
 
 
+@pytest.mark.parametrize("write", [raw._write_named_files, raw._write_folder_per_file])
+def test_restored_files_can_be_traced_to_their_delivery(spark, tmp_path, write):
+    rows = [(DAY, -1, "寿司\r\n{}"), (NEXT_DAY, 2**40, None)]
+    bodies = report_frame(spark, rows, "arrival_date date, file_id bigint, body string")
+    write(bodies, str(tmp_path))
+    files = raw.read_raw_files(spark, str(tmp_path))
+    restored = files.select("arrival_date", raw.restored_file_id("path"), "body")
+    assert_same_rows(restored, [(DAY, -1, "寿司\r\n{}\n"), (NEXT_DAY, 2**40, "\n")])
+
+
 def test_the_plain_reader_takes_json_lines_and_refuses_a_cut_file(spark, tmp_path):
     drop_file(tmp_path, "lines/all.json", '{"n": 1}\n{"n": 2}\n')
     assert read_json_documents(spark, str(tmp_path / "lines"), multiline=False).count() == 2

@@ -15,7 +15,7 @@ from checklake.plans.loading import BatchRejected, backfill, load_batch, load_ba
 from checklake.plans.quarantine import confirm_complete, load_with_quarantine
 from checklake.quality.inventory import count_rows, rows_per_batch
 from checklake.schemas import TAXES
-from checklake.sources.catalog import using_database
+from checklake.sources.catalog import session_using
 from tests.compare import assert_same_rows
 from tests.samples import DAY, check, document, drop_file, files_under, item, line, tax
 
@@ -109,10 +109,9 @@ def test_a_new_catalog_finds_the_stored_batches(spark, lake):
     reopened = Lake(spark, lake.root, name=f"{lake.name}_again")
     reopened.declare()
     reopened.declare()
-    before = spark.catalog.currentDatabase()
-    with using_database(spark, reopened.silver.database):
-        assert spark.sql("SELECT batch_key, taxNum FROM taxes").collect() == [(KEY, 11)]
-    assert spark.catalog.currentDatabase() == before
+    silver = session_using(spark, reopened.silver.database)
+    assert silver.sql("SELECT batch_key, taxNum FROM taxes").collect() == [(KEY, 11)]
+    assert spark.catalog.currentDatabase() == "default"
     assert files_under(lake.silver.location) == stored
 
 

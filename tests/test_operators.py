@@ -17,7 +17,7 @@ from checklake.operators.flatten import conform, flatten
 from checklake.operators.json_documents import distinct_names
 from checklake.operators.lookup import look_up
 from checklake.operators.running import SLICE, Running, sliced_by_range, with_running
-from checklake.schemas import DETAIL_LINES, GUEST_CHECKS, MENU_ITEMS, SILVER_TABLES, TAXES
+from checklake.schemas import GUEST_CHECKS, SILVER_TABLES, TAXES
 from checklake.session import report_frame
 from tests import by_hand
 from tests.compare import assert_same_rows
@@ -72,7 +72,7 @@ def test_conforming_matches_names_exactly(spark):
     assert conformed.collect() == [(None, None, None, 3, None)]
 
 
-@pytest.mark.parametrize("table", [GUEST_CHECKS, TAXES, DETAIL_LINES, MENU_ITEMS], ids=lambda t: t.name)
+@pytest.mark.parametrize("table", SILVER_TABLES, ids=lambda table: table.name)
 def test_flat_tables_need_no_shuffle_and_no_python(spark, typical_dir, table):
     plan = physical_plan(JOBS[f"flatten_{table.name}"](spark, typical_dir))
     assert not any(step in plan for step in ("Exchange", "Python", "ExistingRDD"))

@@ -95,7 +95,8 @@ def test_a_layer_preview_shows_whole_rows_and_shortens_only_bronze(spark, data_d
         stored = Counter(tuples(run_sql(expected.table_as_text(table.name), data_dir)))
         previewed = shown[f"silver_{table.name}"]
         assert sorted(previewed) == list(range(1, min(20, stored.total()) + 1))
-        assert Counter(tuple(row[n] for n in table.column_names) for row in previewed.values()) <= stored
+        in_order = (tuple(row[name] for name in table.column_names) for row in previewed.values())
+        assert Counter(in_order) <= stored
 
     documents = pq.read_table(f"{data_dir}/bronze_docs.parquet").to_pylist()
     last_day = max((doc["ingestion_date"] for doc in documents), default=None)
