@@ -27,6 +27,8 @@ log = logging.getLogger("checklake")
 
 LAYOUTS = {"by-batch": BY_BATCH, "plain": None, "by-trigger": BY_TRIGGER}
 
+_EXPECTED_FAILURES = (StageFailed, LandedFilesMissing, BatchRejected, PublishFailed, LookupError)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if it stopped, or passed over a rejected batch."""
@@ -39,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master, dict(pair.split("=", 1) for pair in options.conf))
     try:
         return options.command(spark, options) or 0
-    except (StageFailed, LandedFilesMissing, BatchRejected, PublishFailed) as failure:
+    except _EXPECTED_FAILURES as failure:
         log.error("%s", failure)
         return 1
 

@@ -17,7 +17,7 @@ _FOLDER_COLUMNS = ("batch_key", "trigger_id")
 _DECLARED = {*CHECK_FIELDS, *TAX_FIELDS, *LINE_FIELDS, *ITEM_FIELDS}
 
 # A doc_id is three numbers side by side: the delivery, the task and the row within the task.
-_TASK_BITS, _ROW_BITS = 20, 22
+_DELIVERY_BITS, _TASK_BITS, _ROW_BITS = 20, 17, 26
 
 
 def stamp_documents(parsed: DataFrame, day: Column, delivery_no: int) -> DataFrame:
@@ -26,6 +26,8 @@ def stamp_documents(parsed: DataFrame, day: Column, delivery_no: int) -> DataFra
     `parsed` has `path`, `landing_no`, `doc_pos` and the struct `document`. Ids are unique within
     a `delivery_no` and greater for a greater one; giving them out needs no shuffle.
     """
+    if delivery_no >= 2**_DELIVERY_BITS:
+        raise OverflowError(f"Documents cannot be numbered beyond delivery {2**_DELIVERY_BITS}")
     fields = without_twins(parsed.schema["document"].dataType, _DECLARED, _ADDED + _FOLDER_COLUMNS)
     numbered = parsed.select(
         F.expr("monotonically_increasing_id() AS serial"),

@@ -48,9 +48,16 @@ def run_together(
     items = list(items)
     if len(items) <= 1:
         return [job(item) for item in items]
+
+    def in_session(item: Item) -> Result:
+        # A new thread has no active session. Spark would then compare plans under its default
+        # settings, and miss frames that were persisted under the session's.
+        spark._jsparkSession.setActiveSession(spark._jsparkSession)
+        return job(item)
+
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
         # Wrapping once per item gives each thread its own copy of the caller's job properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+        futures = [pool.submit(inheritable_thread_target(spark)(in_session), i) for i in items]
     return [future.result() for future in futures]
 
 

@@ -63,6 +63,7 @@ class CatalogTables:
         if self.exists(table):
             return
         folder = files.qualified(self.spark, folder or self.folder(table))
+        files.ensure_exists(self.spark, folder)
         columns = ", ".join(
             f"{identifier(field.name)} {field.dataType.simpleString()}"
             for field in schema
@@ -73,7 +74,7 @@ class CatalogTables:
             f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({columns}) "
             f"USING PARQUET {partitioning} LOCATION {literal(folder)}"
         )
-        if self.partition and files.exists(self.spark, folder):
+        if self.partition and files.partition_values(self.spark, folder, self.partition):
             self.spark.catalog.recoverPartitions(self.full_name(table))
 
     def read(self, table: str) -> DataFrame:

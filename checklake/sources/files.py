@@ -26,6 +26,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def ensure_exists(spark: SparkSession, folder: str) -> None:
+    """Create the folder unless something is already there."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        file_system.mkdirs(location)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder has none."""
     file_system, location = _locate(spark, folder)

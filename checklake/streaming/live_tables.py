@@ -187,6 +187,7 @@ class StoreSilences(LiveTable):
 
     max_silence = 26 * SECONDS_PER_HOUR
     source = Table("answers", (), (STORE, TableColumn("curUTC", STRING, "curUTC")))
+    # Every trigger hears from most stores, and spells are few, so both tables are written whole.
     spells = BucketedTable("spells", "locRef string, since bigint, until bigint", "0")
     alerts = BucketedTable("alerts", "locRef string, since bigint, until bigint", "0")
 
@@ -205,18 +206,18 @@ class StoreSilences(LiveTable):
             .selectExpr("*", f"since - {heard} > {self.max_silence} AS after_silence")
             .selectExpr("*", f"count_if(after_silence) OVER ({in_order}) AS spell")
         )
-        joined = summarize(numbered, ["locRef", "spell"], since="min(since)", until="max(until)")
-        with persisted(joined) as spells:
-            gaps = spells.selectExpr("locRef", "until", f"lead(since) OVER ({in_order})")
-            alerts = gaps.toDF(*self.alerts.columns).where("until IS NOT NULL")
-            store.commit(
-                Change(self.spells, spells, replaced={0}),
-                Change(self.alerts, alerts, replaced={0}),
-                trigger_id=trigger_id,
-            )
+        spells = summarize(numbered, ["locRef", "spell"], since="min(since)", until="max(until)")
+        gaps = spells.selectExpr("locRef", "until", f"lead(since) OVER ({in_order})")
+        alerts = gaps.toDF(*self.alerts.columns).where("until IS NOT NULL")
+        store.commit(
+            Change(self.spells, spells, replaced={0}),
+            Change(self.alerts, alerts, replaced={0}),
+            trigger_id=trigger_id,
+        )
 
     def read(self) -> DataFrame:
-        return self.open().read(self.alerts).select(
+        alerts = self.open().read(self.alerts)
+        return alerts.select(
             "locRef",
             clock_time_at(F.col("since")).alias("silent_from"),
             clock_time_at(F.col("until")).alias("silent_to"),

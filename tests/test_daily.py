@@ -87,6 +87,7 @@ def test_the_command_line_loads_shows_and_reports_failure(spark, lake, capsys, t
     drop_file(lake.raw, "blank.json", " ")
     assert main(["daily-load", *where, "--date", str(DAY)]) == 0
     assert main(["preview", "guest_checks", "--lake", lake.root, "--name", f"{lake.name}_2"]) == 0
+    assert main(["preview", "tips", *where]) == 1
     assert main(["unreadable", *where]) == 0
     assert main(["sql", "SELECT max(taxNum) * 101 FROM temp_taxes", "--data", lake.root]) == 0
     assert main(["jobs"]) == 0

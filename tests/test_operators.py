@@ -14,11 +14,11 @@ from pyspark.errors import SparkRuntimeException
 from checklake.jobs import JOBS
 from checklake.operators.cooccurrence import count_cooccurrences
 from checklake.operators.flatten import conform, flatten
-from checklake.operators.json_documents import distinct_names
+from checklake.operators.json_documents import distinct_names, with_documents
 from checklake.operators.lookup import look_up
 from checklake.operators.running import SLICE, Running, sliced_by_range, with_running
 from checklake.schemas import GUEST_CHECKS, SILVER_TABLES, TAXES
-from checklake.session import report_frame
+from checklake.session import persisted, report_frame, run_together
 from tests import by_hand
 from tests.compare import assert_same_rows
 from tests.samples import bronze_frame, check, document, item, landed, line, tax
@@ -92,6 +92,15 @@ def test_versions_are_reduced_before_they_are_shuffled(spark, typical_dir):
     assert "partial_max" in plan.split("Exchange")[1]
 
 
+def test_jobs_that_run_together_do_not_parse_persisted_files_again(spark):
+    def reuses_parse(body: str) -> bool:
+        files = spark.range(1).selectExpr(f"'{body}' || id AS body")
+        with persisted(with_documents(files)) as parsed:
+            return "InMemoryTableScan" in physical_plan(parsed.select("documents"))
+
+    assert run_together(spark, reuses_parse, ["{}", "[]"]) == [True, True]
+
+
 @pytest.mark.parametrize("by_range", [False, True])
 def test_running_totals_carry_across_slices(spark, by_range):
     draw = random.Random(3)
