@@ -1,7 +1,7 @@
 """Unnesting documents into flat, typed tables.
 
-Every function here is a scan, one generator per list and a projection. None of them shuffles
-rows, and sibling lists are never unnested together, so taxes and lines cannot multiply.
+A table is a scan, one generator per list and a projection, so its rows are never shuffled.
+Sibling lists are never unnested together, so taxes and lines cannot multiply.
 """
 
 from __future__ import annotations
@@ -60,12 +60,12 @@ class Unnested:
     def has_misfit(self) -> str:
         return any_of([c.misfit for c in self.conversions.values()]) or "false"
 
-    def names_where(self, condition: str = "{}") -> str:
-        """SQL for the list of columns, in table order, whose misfit test meets `condition`."""
+    def bad_columns(self, in_any_row: bool = False) -> str:
+        """SQL for the columns, in table order, with a misfit in this row or in any of a group."""
         names = [
-            f"CASE WHEN {condition.format(conversion.misfit)} THEN {literal(name)} END"
-            for name, conversion in self.conversions.items()
-            if conversion.misfit
+            f"CASE WHEN {f'bool_or({misfit})' if in_any_row else misfit} THEN {literal(name)} END"
+            for name, (_, misfit) in self.conversions.items()
+            if misfit
         ]
         return f"array_compact(array({', '.join(names) or 'CAST(NULL AS STRING)'}))"
 
@@ -113,7 +113,7 @@ def misfit_rows(documents: DataFrame, table: Table) -> DataFrame:
         "doc_id",
         f"{check_pos} AS check_pos",
         f"{child_pos[0] if child_pos else 0} AS child_pos",
-        f"{unnested.names_where()} AS bad_columns",
+        f"{unnested.bad_columns()} AS bad_columns",
         f"to_json(named_struct({originals})) AS original_values",
     )
 
@@ -126,5 +126,5 @@ def batch_totals(documents: DataFrame, table: Table) -> DataFrame:
         F.expr(f"{literal(table.name)} AS table_name"),
         F.expr("count(*) AS n_rows"),
         F.expr(f"CAST(coalesce(sum({amount.value}), 0) AS DOUBLE) AS amount"),
-        F.expr(f"{unnested.names_where('bool_or({})')} AS bad_columns"),
+        F.expr(f"{unnested.bad_columns(in_any_row=True)} AS bad_columns"),
     )

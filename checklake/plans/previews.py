@@ -23,8 +23,12 @@ def preview_rows(rows: DataFrame, n_rows: int = LAYER_ROWS, width: int | None =
     """The first rows as text, shortened to `width` if given. Few files are opened to find them."""
     text = as_text(rows)
     if width:
-        shorten = f"if(length({{0}}) > {width}, left({{0}}, {width - 3}) || '...', {{0}}) AS {{0}}"
-        text = text.selectExpr(*(shorten.format(identifier(name)) for name in rows.columns))
+        text = text.selectExpr(
+            *(
+                f"if(length({c}) > {width}, left({c}, {width - 3}) || '...', {c}) AS {c}"
+                for c in map(identifier, rows.columns)
+            )
+        )
     return text.take(n_rows)
 
 

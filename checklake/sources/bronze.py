@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from checklake.functions.batch_keys import batch_date, batch_key, batch_key_of
 from checklake.sources import files
@@ -28,8 +29,9 @@ class Bronze:
         return files.partition_values(self.spark, self.location, "batch_key")
 
     def replace(self, key: str, documents: DataFrame) -> None:
-        """Write one batch's snapshot in place of its earlier one."""
-        documents.write.mode("overwrite").parquet(self.folder(key))
+        """Write one batch's snapshot, dated with the batch's day, in place of its earlier one."""
+        dated = documents.withColumn("ingestion_date", F.lit(batch_date(key)))
+        dated.write.mode("overwrite").parquet(self.folder(key))
 
     def replace_each(self, documents: DataFrame, within: str | None = None) -> None:
         """Replace, in one pass, the snapshot of every batch that `documents` has rows for.

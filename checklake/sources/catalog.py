@@ -62,6 +62,8 @@ class CatalogTables:
         """Declare a table over its folder if it is missing. Tables and files stay as they are."""
         if self.exists(table):
             return
+        if folder is None:
+            self._refuse_other_layout(table)
         folder = files.qualified(self.spark, folder or self.folder(table))
         files.ensure_exists(self.spark, folder)
         columns = ", ".join(
@@ -115,6 +117,15 @@ class CatalogTables:
         """The values of the partition column that have been written."""
         return files.partition_values(self.spark, self.folder(table), self.partition)
 
+    def _refuse_other_layout(self, table: str) -> None:
+        """A catalog forgets how a table was stored, and mixing layouts would make it unreadable."""
+        folder = self.folder(table)
+        if self.partition and files.has_match(self.spark, f"{folder}/{self.partition}=*"):
+            return
+        others = ["*=*", "*.parquet"] if self.partition else ["*=*"]
+        if any(files.has_match(self.spark, f"{folder}/{pattern}") for pattern in others):
+            raise ValueError(f"{folder} was written in another layout than the one asked for")
+
     def _in_table_order(self, table: str, rows: DataFrame) -> DataFrame:
         columns = self.spark.table(self.full_name(table)).columns
         if sorted(columns) != sorted(rows.columns):

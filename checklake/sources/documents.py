@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
@@ -89,7 +90,7 @@ class Documents:
     def split_by_date(self, periods: int) -> list[Documents]:
         """All documents, in up to `periods` runs of consecutive batches, oldest first."""
         days = self.batch_dates()
-        size = max(1, -(-len(days) // periods))
+        size = max(1, math.ceil(len(days) / periods))
         runs = [days[start : start + size] for start in range(0, len(days), size)]
         return [self.of_batches(run) for run in runs] or [self]
 

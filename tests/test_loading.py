@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from checklake.functions.batch_keys import batch_key
-from checklake.lake import QUARANTINE, Lake
+from checklake.lake import BY_BATCH, QUARANTINE, Lake
 from checklake.plans.keyed import KEYED_TABLES
 from checklake.plans.landing import land_raw_files
 from checklake.plans.loading import BatchRejected, backfill, load_batch, load_batches
@@ -121,6 +121,16 @@ def test_a_lake_cannot_take_the_database_of_another(spark, lake, tmp_path):
         Lake(spark, str(tmp_path), name=lake.name).declare()
 
 
+@pytest.mark.parametrize(("written", "opened"), [(BY_BATCH, None), (None, BY_BATCH)])
+def test_a_lake_cannot_be_opened_in_another_layout(spark, written, opened):
+    lake = Lake.scratch(spark, partition=written)
+    land(lake, document(check()))
+    load_batch(lake, KEY)
+    Lake(spark, lake.root, f"{lake.name}_same", written).declare()
+    with pytest.raises(ValueError, match="another layout"):
+        Lake(spark, lake.root, f"{lake.name}_other", opened).declare()
+
+
 def test_a_lake_may_lie_in_a_folder_with_spaces(spark, lake, tmp_path):
     spaced = Lake(spark, str(tmp_path / "it's my lake"), name=f"{lake.name}_spaced")
     land(spaced, document(check()))

@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 import statistics
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
 from checklake.models.anomalies import unusual_check_scores
 from checklake.models.durations import DurationModel, check_duration_model, read_visits
-from checklake.models.forecast import FIRST_FORECAST_DAY, store_sales_forecast
+from checklake.models.forecast import FIRST_FORECAST_DAY, forecast_sales, store_sales_forecast
 from checklake.models.segments import SHARES, assign_segments, store_segments
 from checklake.plans.steps import store_freshness
 from checklake.reports import expected
@@ -104,7 +104,7 @@ def daily_sales(data_dir: str) -> dict:
 def test_every_known_store_gets_a_week_of_forecasts(spark, any_dir):
     sales = daily_sales(any_dir)
     known = {store for store, business_date in sales if business_date < FIRST_FORECAST_DAY}
-    week = [date.fromordinal(FIRST_FORECAST_DAY.toordinal() + n) for n in range(7)]
+    week = [FIRST_FORECAST_DAY + timedelta(n) for n in range(7)]
     rows = store_sales_forecast(spark, any_dir).collect()
     actual = [(store, when, sales.get((store, when))) for store in known for when in week]
     assert_same_rows([row[:3] for row in rows], actual)
@@ -122,6 +122,24 @@ def test_the_forecast_beats_each_stores_mean_on_the_held_out_week(spark, large_d
     assert len(rows) >= 100 and error <= 0.85 * baseline
 
 
+def test_the_forecast_follows_a_planted_weekly_rhythm_despite_odd_days(spark):
+    def cents_on(when: date, level: int) -> int:
+        return level * (2 if when.weekday() >= 5 else 1)
+
+    levels, history = {"small": 10_000, "large": 900_000}, []
+    for store, level in levels.items():
+        for days_before in range(1, 43):
+            when = FIRST_FORECAST_DAY - timedelta(days_before)
+            history.append((store, when, cents_on(when, level)))
+    history.append(("refunds", FIRST_FORECAST_DAY - timedelta(2), -500))
+    history.append(("small", date(1900, 1, 1), 1))
+    days = report_frame(spark, history, "locRef string, business_date date, sales bigint")
+
+    for store, when, predicted in forecast_sales(days, FIRST_FORECAST_DAY).collect():
+        planted = cents_on(when, levels.get(store, 0)) / 100
+        assert predicted == pytest.approx(planted, rel=0.01, abs=0.02)
+
+
 def durations(data_dir: str) -> list[tuple]:
     opened, closed = moment("c.opnUTC"), moment("c.clsdUTC")
     sql = f"""WITH {CURRENT}
@@ -149,6 +167,20 @@ def test_the_saved_model_beats_the_median_on_held_out_days(spark, large_dir, tmp
     assert_same_rows(scored.select("guestCheckId", "actual_minutes", "predicted_minutes"), rows)
 
 
+def test_the_model_learns_planted_effects_of_order_type_and_store(spark):
+    minutes = {("A", 1): 40.0, ("B", 1): 60.0, ("A", 2): 10.0, (None, None): 25.0}
+    rows = [(n, *kind, None, None, None, 0, m) for kind, m in minutes.items() for n in range(400)]
+    visits = report_frame(
+        spark,
+        rows,
+        "guestCheckId bigint, locRef string, otNum bigint, rvcNum bigint, gstCnt bigint, "
+        "opened_local timestamp_ntz, n_lines bigint, actual_minutes double",
+    )
+    model = DurationModel.fit(visits.where("guestCheckId > 0"))
+    for row in model.predict(visits.where("guestCheckId = 0")).collect():
+        assert row.predicted_minutes == pytest.approx(row.actual_minutes, rel=0.03)
+
+
 def test_a_check_is_unusual_only_against_its_own_store(spark, tmp_path):
     def sale(check_id: int, **fields) -> dict:
         return check(check_id, payTtl=11.0, numChkPrntd=1) | fields

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter, defaultdict
+from datetime import datetime
 
 from checklake.plans import replay, steps
 from checklake.plans.schemaless import shred_nested_lists, write_flat_tables
@@ -10,7 +12,7 @@ from checklake.quality import raw_files
 from checklake.schemas import DOUBLE, ITEM_FIELDS
 from checklake.sources.dataset import read_deliveries
 from checklake.streaming.replay import stream_raw_ingest_once
-from tests import by_hand
+from tests import by_hand, samples
 from tests.by_hand import elements, member
 from tests.compare import assert_same_rows
 
@@ -39,6 +41,16 @@ def test_the_plain_json_reader_finds_the_same_documents(spark, typical_dir):
     assert_same_rows(steps.scan_json_documents(spark, typical_dir), expected)
 
 
+def test_the_plain_json_reader_is_not_given_unreadable_files(spark, tmp_path):
+    # The cut-off and blank bodies are made up for the test.
+    docs = [samples.document(None, samples.check(taxes=None)), {"status": 429}, {}]
+    bodies = [json.dumps(docs[0], indent=1), json.dumps(docs[1:]), '{"cut": ', "[]", " ", None]
+    arrived = datetime(2025, 3, 3)
+    log = [{"file_id": n, "arrived_at": arrived, "body": body} for n, body in enumerate(bodies)]
+    folder = samples.write_export(tmp_path, raw_files=log)
+    assert_same_rows(steps.scan_json_documents(spark, folder), map(_sizes, docs))
+
+
 def test_each_file_is_consumed_once_by_the_batch_of_its_day(spark, awkward_dir):
     expected = [
         (d.file_id, d.key, _status(d), None if d.documents is None else len(d.documents))
