@@ -18,9 +18,11 @@ from checklake.plans.loading import BatchRejected, backfill, load_batch
 from checklake.plans.previews import preview_serving
 from checklake.plans.publishing import PublishFailed, publish_batch, publish_history
 from checklake.plans.steps import query_silver
+from checklake.quality.raw_files import with_verdicts
 from checklake.schemas import DATED_TABLES, SILVER_TABLES
 from checklake.session import build_session
 from checklake.sources.jdbc import serving_settings
+from checklake.sources.raw import read_raw_files
 from checklake.streaming.ingest import unreadable_files, watch_bronze, watch_raw
 
 log = logging.getLogger("checklake")
@@ -91,6 +93,11 @@ def _unreadable(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(unreadable_files(lake) if streamed else lake.ledger.unreadable(), options)
 
 
+def _check_raw(spark: SparkSession, options: argparse.Namespace) -> None:
+    verdicts = with_verdicts(read_raw_files(spark, options.folder))
+    _deliver(verdicts.select("path", "status", "n_bytes", "n_docs", "n_checks"), options)
+
+
 def _watch_raw(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = _lake(spark, options)
     watch_raw(lake, every=options.every, archive=options.archive).awaitTermination()
@@ -159,13 +166,15 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--every", help='keep running, as in "5 minutes"; default: catch up')
 
     unreadable = command("unreadable", _unreadable, "list the raw files that could not be landed")
+    check = command("check-raw", _check_raw, "test raw files without landing them", layout=None)
+    check.add_argument("folder")
     run = command("run", _run, "run a report, audit or other job", layout=None)
     run.add_argument("job", choices=JOBS, metavar="JOB", help="see: checklake jobs")
     sql = command("sql", _sql, "query Silver, whose tables are temp_<table>", layout=None)
     sql.add_argument("statement")
     for sub in (run, sql):
         sub.add_argument("--data", required=True, help="a lake, or an export of one")
-    for sub in (unreadable, run, sql):
+    for sub in (unreadable, check, run, sql):
         sub.add_argument("--output", help="new Parquet folder for the result; default: show it")
     command("jobs", None, "list what `run` can run", layout=None)
     return parser

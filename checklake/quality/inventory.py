@@ -132,8 +132,7 @@ def describe_text_table(name: str, rows: DataFrame) -> DataFrame:
         )"""
         for position, column in enumerate(rows.columns, start=1)
     ]
-    # Code for a wide aggregate grows too large to be compiled, and in a columnar table it costs
-    # nothing to read a few columns at a time.
+    # A few columns at a time is faster than one wide aggregate, and reads no more of the table.
     summaries = (
         rows.selectExpr(f"array({', '.join(totals[start : start + COLUMNS_PER_SCAN])}) AS totals")
         for start in range(0, len(totals), COLUMNS_PER_SCAN)

@@ -33,14 +33,20 @@ class Bronze:
         dated = documents.withColumn("ingestion_date", F.lit(batch_date(key)))
         dated.write.mode("overwrite").parquet(self.folder(key))
 
-    def replace_each(self, documents: DataFrame, within: str | None = None) -> None:
-        """Replace, in one pass, the snapshot of every batch that `documents` has rows for.
+    def replace_each(self, documents: DataFrame) -> None:
+        """Replace, in one pass, the snapshot of every batch that `documents` has rows for."""
+        self._write_folders(documents.withColumn("batch_key", batch_key_of()), "batch_key")
 
-        With `within`, only the part of each snapshot for that column's value is replaced.
+    def add_trigger(self, documents: DataFrame, trigger_id: int) -> None:
+        """Add a trigger's documents to their days' snapshots, each in a folder of the trigger's.
+
+        Folders that an earlier attempt at the trigger has finished stay as they are, because a
+        stream that follows Bronze may have read them already.
         """
-        folders = ["batch_key", within] if within else ["batch_key"]
-        writer = documents.withColumn("batch_key", batch_key_of()).write.partitionBy(*folders)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.location)
+        finished = files.matches(self.spark, f"{self.location}/batch_key=*/trigger_id={trigger_id}")
+        keys = [folder.split("/")[-2].removeprefix("batch_key=") for folder in finished]
+        rows = documents.withColumns({"batch_key": batch_key_of(), "trigger_id": F.lit(trigger_id)})
+        self._write_folders(rows.where(~F.col("batch_key").isin(keys)), "batch_key", "trigger_id")
 
     def documents(self, keys: Iterable[str] | None = None) -> Documents:
         """The documents of these batches, or of all. No other folder is touched."""
@@ -51,6 +57,10 @@ class Bronze:
         """One batch's snapshot with all its fields."""
         return self.documents([key]).whole()
 
+    def _write_folders(self, documents: DataFrame, *columns: str) -> None:
+        writer = documents.write.partitionBy(*columns).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.location)
+
 
 @dataclass(frozen=True)
 class BronzeTable:

@@ -32,6 +32,12 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern."""
+    file_system, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+
+
 def ensure_exists(spark: SparkSession, folder: str) -> None:
     """Create the folder unless something is already there."""
     file_system, location = _locate(spark, folder)

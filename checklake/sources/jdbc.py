@@ -10,15 +10,19 @@ from urllib.parse import urlparse
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from checklake.functions.fields import identifier
+from checklake.schemas import SILVER_TABLES
 
 STAGING_ATTEMPTS = 3
 SETTINGS_PREFIX = "spark.checklake.serving."
 
+_AMOUNTS = [table.control_amount for table in SILVER_TABLES]
+
 
 @dataclass(frozen=True)
 class DatabaseTables:
@@ -28,7 +32,7 @@ class DatabaseTables:
     target. Readers never see part of a publish, and a task that runs twice cannot double rows.
 
     `options` go to Spark's JDBC source: `user`, `password`, `batchsize`, and `numPartitions`,
-    which limits the number of connections.
+    which limits the number of connections that write.
     """
 
     spark: SparkSession
@@ -37,11 +41,11 @@ class DatabaseTables:
     partition: str | None = None
 
     def exists(self, table: str) -> bool:
-        with self._connection() as connection:
-            try:
-                with closing(connection.createStatement()) as statement:
-                    statement.executeQuery(f"SELECT 1 FROM {_checked(table)} WHERE 1 = 0")
-            except Py4JJavaError:
+        try:
+            self._scan(_checked(table))
+        except (Py4JJavaError, PySparkException):
+            # A database that cannot be reached is an error, not a missing table.
+            with self._connection():
                 return False
         return True
 
@@ -57,10 +61,17 @@ class DatabaseTables:
         self._write(empty, table, "ignore")
 
     def read(self, table: str) -> DataFrame:
-        """A table by name."""
+        """A table by name, read over several connections at once.
+
+        It has no key to make ranges of, so rows are split by the last digit of their amount.
+        """
         if not self.exists(table):
             raise LookupError(f"There is no table {table!r} in the serving database")
-        return self.spark.read.jdbc(self.url, _checked(table), properties=self.options)
+        columns = self._scan(table).columns
+        amount = next((name for name in _AMOUNTS if name in columns), columns[0])
+        endings = [f"{self._quoted(amount)} LIKE '%{digit}'" for digit in range(10)]
+        others = f"{self._quoted(amount)} IS NULL OR NOT ({' OR '.join(endings)})"
+        return self._scan(table, [*endings, others])
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add all rows or, if anything fails, none."""
@@ -90,14 +101,13 @@ class DatabaseTables:
         raise RuntimeError(f"Could not stage exactly {expected} rows; nothing was published")
 
     def _commit(self, table: str, staging: str, columns: list[str], replaced: str | None) -> None:
-        quote = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
-        names = ", ".join(quote(column) for column in columns)
+        names = ", ".join(map(self._quoted, columns))
         with self._connection() as connection:
             connection.setAutoCommit(False)
             try:
                 if replaced is not None:
-                    delete = f"DELETE FROM {_checked(table)} WHERE {quote(self.partition)} = ?"
-                    _execute(connection, delete, replaced)
+                    match = f"{self._quoted(self.partition)} = ?"
+                    _execute(connection, f"DELETE FROM {_checked(table)} WHERE {match}", replaced)
                 insert = f"INSERT INTO {_checked(table)} ({names}) SELECT {names} FROM {staging}"
                 _execute(connection, insert)
                 connection.commit()
@@ -112,8 +122,16 @@ class DatabaseTables:
         writer.jdbc(self.url, _checked(table), properties=self.options)
 
     def _count(self, table: str) -> int:
-        query = f"(SELECT COUNT(*) AS n FROM {table}) counted"
-        return self.spark.read.jdbc(self.url, query, properties=self.options).first()[0]
+        return self._scan(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0]
+
+    def _scan(self, source: str, slices: list[str] | None = None) -> DataFrame:
+        # Without a fetch size, some databases send a whole result at once.
+        options = {"fetchsize": "10000"} | self.options
+        return self.spark.read.jdbc(self.url, source, predicates=slices, properties=options)
+
+    def _quoted(self, column: str) -> str:
+        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return dialect.quoteIdentifier(column)
 
     @contextmanager
     def _connection(self) -> Iterator:

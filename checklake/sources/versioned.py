@@ -20,7 +20,9 @@ from checklake.session import run_together
 from checklake.sources import files
 
 BUCKETS = 1024
-IDS_PER_RANGE = 1_000_000
+IDS_PER_RANGE = 10_000_000
+# Up to this many buckets, every task can write to each without making its files too small.
+FEW_BUCKETS = 4
 
 
 def id_ranges(column: str) -> str:
@@ -108,7 +110,9 @@ class VersionedStore:
     def _write(self, change: Change, write: str) -> list[str]:
         folder = f"{self.location}/{change.table.name}/{write}"
         rows = change.rows.selectExpr(*change.table.columns, f"{change.table.bucket} AS bucket")
-        rows.hint("rebalance", "bucket").write.parquet(folder, partitionBy="bucket")
+        if not 0 < len(change.replaced) <= FEW_BUCKETS:
+            rows = rows.hint("rebalance", "bucket")
+        rows.write.parquet(folder, partitionBy="bucket")
         return self._buckets_in(folder)
 
     def _buckets_in(self, folder: str) -> list[str]:

@@ -64,9 +64,7 @@ def _land(lake: Lake, files: DataFrame, schema: StructType, trigger_id: int) ->
     (n_bytes,) = files.selectExpr("coalesce(sum(n_bytes), 0)").first()
     numbered = gathered(files, n_bytes).withColumn("landing_no", F.lit(trigger_id + 1))
     parsed = typed_documents(numbered, schema, "path", "landing_no", "arrival_date")
-    documents = stamp_documents(parsed, F.col("arrival_date"), trigger_id)
-    # Each trigger has its own part of a day's folder, so a later one adds to the day.
-    lake.bronze.replace_each(documents.withColumn(BY_TRIGGER, F.lit(trigger_id)), within=BY_TRIGGER)
+    lake.bronze.add_trigger(stamp_documents(parsed, F.col("arrival_date"), trigger_id), trigger_id)
 
 
 def unreadable_files(lake: Lake) -> DataFrame:

@@ -46,7 +46,7 @@ class Draw(random.Random):
             moment = f"{self.choice(DATES[3:6])}T{self.choice(CLOCKS)}"
             return self.choice(BAD_TIMES) if odd else moment
         if name.startswith("guestCheck"):
-            return self.choice([-5, 2**62, *range(1, 4_000_000, 30_000)])
+            return self.choice([-5, 2**62, *range(1, 40_000_000, 300_000)])
         if kind == STRING:
             return self.choice(TAX_LISTS if name == "activeTaxes" else LABELS)
         if kind == DOUBLE:

@@ -99,6 +99,8 @@ def test_the_command_line_loads_shows_and_reports_failure(spark, lake, capsys, t
     assert spark.read.parquet(output).count() == 4
 
     drop_file(lake.raw, "two.json", document(check(chkNum=0.5)))
+    assert main(["check-raw", lake.raw]) == 0
+    assert "misfit" in capsys.readouterr().out
     assert main(["land", *where, "--date", str(NEXT_DAY)]) == 0
     assert main(["load", *where, "--date", str(NEXT_DAY)]) == 1
     assert main(["backfill", *where]) == 1

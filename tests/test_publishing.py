@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from checklake.lake import BY_BATCH, Lake
 from checklake.plans import expected
@@ -80,6 +83,24 @@ def test_rows_that_a_repeated_task_wrote_twice_do_not_reach_the_database(
     assert len(attempts) == 2 and not database.exists(attempts[0])
 
 
+def test_a_database_table_is_read_whole_by_several_tasks(spark, tmp_path):
+    database = DatabaseTables(spark, embedded_database_url(spark, str(tmp_path / "db")))
+    amounts = [None, math.nan, -math.inf, 5e-05, *(n / 100 for n in range(200))]
+    taxes = report_frame(spark, [(1, amount) for amount in amounts], "type int, taxCollTtl double")
+    publish_tables(database, {"taxes": taxes})
+
+    stored = database.read("taxes")
+    assert_same_rows(stored, [("1", None if a is None else repr(a)) for a in amounts])
+    per_task = stored.groupBy(F.spark_partition_id()).count().collect()
+    assert max(row["count"] for row in per_task) < len(amounts) / 5
+
+
+def test_a_database_out_of_reach_is_not_taken_for_a_missing_table(spark, tmp_path):
+    never_created = embedded_database_url(spark, str(tmp_path / "db")).removesuffix(";create=true")
+    with pytest.raises(Py4JJavaError, match="not found"):
+        DatabaseTables(spark, never_created).read("taxes")
+
+
 def test_a_serving_preview_has_ten_of_the_tables_rows(spark, data_dir):
     shown = Counter(tuples(serving_preview(spark, data_dir).toArrow()))
     published = Counter(tuples(run_sql(expected.MENU_ITEMS_AS_TEXT, data_dir)))

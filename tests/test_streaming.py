@@ -12,6 +12,7 @@ from checklake.lake import BY_TRIGGER, QUARANTINE, Lake
 from checklake.operators.flatten import flatten
 from checklake.quality.inventory import rows_per_day
 from checklake.schemas import DATED_TABLES
+from checklake.sources.bronze import Bronze
 from checklake.sources.catalog import CatalogTables
 from checklake.sql_fragments import unnested
 from checklake.streaming.ingest import unreadable_files, watch_bronze, watch_raw
@@ -87,6 +88,22 @@ def test_a_trigger_that_stopped_between_tables_is_repeated_without_doubling(stre
     assert_same_rows(streamed.silver.read("guest_checks").select("gstCnt"), [(2,), (None,)])
 
 
+def test_silver_gets_a_document_once_although_its_landing_is_repeated(streamed, monkeypatch):
+    add_trigger = Bronze.add_trigger
+
+    def stopping_afterwards(bronze, documents, trigger_id):
+        add_trigger(bronze, documents, trigger_id)
+        raise OSError("lost before the checkpoint")
+
+    drop_file(streamed.raw, f"{TODAYS_FOLDER}/one.json", document(check()))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Bronze, "add_trigger", stopping_afterwards)
+        watch_raw(streamed).awaitTermination()
+    for watch in (watch_bronze, watch_raw, watch_bronze):
+        watch(streamed).awaitTermination()
+    assert streamed.silver.read("guest_checks").count() == 1
+
+
 def test_a_repeated_trigger_counts_nothing_twice(spark, tmp_path):
     table = CurrentChecks(spark, str(tmp_path))
     newer = check(lastUpdatedUTC="2025-03-09T00:00:00", chkTtl=None)
