@@ -44,16 +44,22 @@ from checklake.sources.dataset import (
     read_silver,
 )
 from checklake.sources.documents import Documents
-from checklake.sources.raw import read_json_documents, restore_raw_files, restored_file_id
+from checklake.sources.raw import (
+    infer_document_schema,
+    read_json_documents,
+    restore_raw_files,
+    restored_file_id,
+)
 from checklake.sources.scratch import scratch_folder
 
 
 def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What Spark's own multi-line reader finds in the readable files, inferring their schema."""
+    """What Spark's own multi-line reader finds in the readable files, under an inferred schema."""
     folder = scratch_folder(spark, "readable")
     readable = with_documents(read_deliveries(spark, data_dir)).where("array_size(documents) > 0")
     restore_raw_files(readable, folder)
-    undated = read_json_documents(spark, folder).withColumn("ingestion_date", F.expr("date(NULL)"))
+    documents = read_json_documents(spark, folder, infer_document_schema(spark, folder))
+    undated = documents.withColumn("ingestion_date", F.expr("date(NULL)"))
     return describe_documents(Documents.of(undated)).drop("batch_key", "ingestion_date")
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from checklake.operators.json_documents import variant_documents
+from checklake.operators.json_shapes import discover_shape
 from checklake.sources import files
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -32,6 +34,15 @@ def read_json_documents(
     )
 
 
+def infer_document_schema(spark: SparkSession, folder: str) -> StructType:
+    """The schema that holds every document in the readable files under `folder`.
+
+    Spark's multi-line reader can infer it too, but gives one task up to 128 MB of files however
+    many they are, and is slow to open each. Here small files are spread over all cores.
+    """
+    return discover_shape(variant_documents(read_raw_files(spark, folder))).struct_type
+
+
 def write_json_lines(documents: DataFrame, location: str) -> None:
     """Write one line of JSON per document, null fields included. Such files can be split."""
     documents.write.json(location, ignoreNullFields=False)
@@ -72,6 +83,7 @@ def restore_raw_files(deliveries: DataFrame, folder: str) -> None:
     Every body gets a final line end, so that Spark lists the file even if the body is empty.
     """
     bodies = deliveries.selectExpr("date(arrived_at) AS arrival_date", "file_id", "body")
+    files.ensure_exists(deliveries.sparkSession, folder)
     address = files.qualified(deliveries.sparkSession, folder)
     if address.startswith("file:"):
         _write_named_files(bodies, address.removeprefix("file:"))

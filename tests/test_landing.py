@@ -48,6 +48,7 @@ def test_the_schema_is_the_one_that_sparks_reader_infers(lake):
     land_raw_files(lake, batch_date=DAY)
     inferred = read_json_documents(lake.spark, lake.raw)
     assert lake.bronze.read(KEY).select(inferred.columns).dtypes == inferred.dtypes
+    assert raw.infer_document_schema(lake.spark, lake.raw) == inferred.schema
 
 
 def test_the_batch_date_defaults_to_today(lake):

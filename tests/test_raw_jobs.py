@@ -36,9 +36,9 @@ def test_bronze_holds_every_document_of_every_readable_file(spark, data_dir):
     assert_same_rows(replay.raw_to_bronze(spark, data_dir), expected)
 
 
-def test_the_plain_json_reader_finds_the_same_documents(spark, typical_dir):
-    expected = [_sizes(doc) for _, _, doc in by_hand.documents(typical_dir)]
-    assert_same_rows(steps.scan_json_documents(spark, typical_dir), expected)
+def test_the_plain_json_reader_finds_the_same_documents(spark, data_dir):
+    expected = [_sizes(doc) for _, _, doc in by_hand.documents(data_dir)]
+    assert_same_rows(steps.scan_json_documents(spark, data_dir), expected)
 
 
 def test_the_plain_json_reader_is_not_given_unreadable_files(spark, tmp_path):
