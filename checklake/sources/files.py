@@ -69,14 +69,23 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a file that readers see whole or not at all. Fails if the name is taken."""
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a file under a name that is not taken."""
     file_system, location = _locate(spark, path)
-    draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f"_draft-{uuid4().hex}")
-    stream = file_system.create(draft, False)
+    stream = file_system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a file that readers see whole or not at all. Fails if the name is taken.
+
+    This is no lock: two writers that arrive at the same moment may both succeed.
+    """
+    file_system, location = _locate(spark, path)
+    draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f"_draft-{uuid4().hex}")
+    create_bytes(spark, draft.toString(), text.encode())
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run")
