@@ -74,5 +74,6 @@ class Forest(NamedTuple):
                 edges = self.edges[at]
                 skipped = np.bitwise_count(edges & too_near[distances])
                 followed = np.bitwise_count(edges & in_reach[distances]).astype(np.int64)
-                asking, at = np.repeat(asking, followed), ranges(first_child[at] + skipped, followed)
+                asking = np.repeat(asking, followed)
+                at = ranges(first_child[at] + skipped, followed)
             yield tuple(map(np.concatenate, zip(*found, strict=True)))

@@ -163,7 +163,7 @@ def _features(settings: Settings, texts: Texts) -> Features:
     firsts = np.flatnonzero(word_texts[:-1] == word_texts[1:])
     pairs = word_hashes[word_ids[firsts]] * GOLDEN + word_hashes[word_ids[firsts + 1]]
     pair_texts = word_texts[firsts]
-    # An average cannot see repetition, so a pair that its text has had before is one shared feature.
+    # An average cannot see repetition, so pairs that a text has had before share one feature.
     pairs[pd.Index(pairs ^ mix(pair_texts.astype(np.uint64))).duplicated()] = REPEATED_PAIR
 
     def buckets(values: np.ndarray) -> np.ndarray:

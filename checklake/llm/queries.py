@@ -8,12 +8,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from checklake.llm import classifier, packing, record_files, repetition, simhash
+from checklake.llm import (
+    chats,
+    classifier,
+    licenses,
+    packing,
+    piece_sampling,
+    record_files,
+    repetition,
+    simhash,
+    warc,
+)
+from checklake.llm.captures import assemble_captures
+from checklake.llm.skew import salted_lookup
 from checklake.llm.tokenizing import read_vocabulary
-from checklake.sources.scratch import scratch_folder
+from checklake.sources.scratch import materialize, scratch_folder
 
 RECORD_TOKENIZER, RECORD_END_ID = "byte_bpe_50k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
+PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE = packing.Capacity(tokens=2048)
 
 
@@ -21,6 +34,39 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page, and describe each capture as it is assembled from the archives.
+
+    A revisit has the payload's size and digest of the response that it refers to.
+    """
+    folder = scratch_folder(spark, "warc")
+    warc.write_archives(read_table(spark, data_dir, "pages"), folder)
+    captures = assemble_captures(warc.read_records(spark, folder, payloads=False))
+    notes = F.get("metadata", 0).payload.cast("string")
+    page_id = F.regexp_extract(notes, r"page-id: (-?\d+)", 1).try_cast("long")
+    described = ("record_type", "target_uri", "payload_bytes", "payload_digest")
+    pages = captures.select(
+        "capture_id",
+        page_id.alias("page_id"),
+        *(f"response.{name}" for name in described),
+        F.col("response.refers_to").alias("original"),
+        F.size("requests").alias("n_requests"),
+    )
+    pages = materialize(pages, "captures")
+    originals = pages.where("record_type = 'response'").selectExpr(
+        "capture_id AS original", "struct(page_id, payload_bytes, payload_digest) AS referred"
+    )
+    return salted_lookup(pages, originals, "original", "capture_id").selectExpr(
+        "page_id",
+        "coalesce(referred.payload_bytes, payload_bytes) AS payload_bytes",
+        "coalesce(referred.payload_digest, payload_digest) AS payload_digest",
+        "record_type",
+        "referred.page_id AS refers_to",
+        "target_uri",
+        "n_requests",
+    )
+
+
 def token_records(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Write every document's token ids as binary records, and describe each as it is read back."""
     folder = scratch_folder(spark, "token_records")
@@ -53,6 +99,17 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
+def sampled_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """A sampled segmentation of every document, and whether it decodes to the text."""
+    model = piece_sampling.PieceModel.load(read_vocabulary(PIECE_MODEL, tokenizers))
+    return piece_sampling.sample_pieces(read_table(spark, data_dir, "documents"), model)
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation that no longer one begins with, rendered for training."""
+    return chats.format_chats(read_table(spark, data_dir, "conversations"))
+
+
 def training_pieces(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """The documents' token ids, in pieces that fit a sequence."""
     vocabulary = read_vocabulary(PACKING_TOKENIZER, tokenizers)
@@ -65,6 +122,11 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = N
     return packing.pack_pieces(pieces.drop("ids"), SEQUENCE)
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names."""
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).drop("detections")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id in its group of near copies."""
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))

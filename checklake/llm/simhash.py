@@ -69,8 +69,8 @@ def near_duplicate_groups(
     """
     signed, leaders = _find_groups(documents, shingle_words, max_distance, shard_size)
     leaders = leaders.select("fingerprint", "component_id")
-    return salted_lookup(signed, leaders, "fingerprint", "row_hash").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+    return salted_lookup(signed, leaders, "fingerprint", "row_hash").selectExpr(
+        "doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id"
     )
 
 
@@ -157,7 +157,8 @@ def _find_groups(
     signed = documents.select("doc_id", _row_hash().alias("row_hash"), fingerprint)
     signed = materialize(signed, "fingerprints")
     rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row_hash", "fingerprint")
-    distinct = materialize(signed.groupBy("fingerprint").agg(F.min(rank).alias("first")), "distinct")
+    distinct = signed.groupBy("fingerprint").agg(F.min(rank).alias("first"))
+    distinct = materialize(distinct, "distinct")
 
     roots = connected_components(near_links(distinct, max_distance, shard_size))
     rooted = distinct.join(roots.toDF("fingerprint", "root"), "fingerprint", "left")
