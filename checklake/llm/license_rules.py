@@ -81,7 +81,7 @@ WORDINGS = (
     ("agpl", "cooperation", "ensure cooperation with the community in the case of network server"),
     ("gfdl", "gnu", "gnu org (?:licenses|copyleft) fdl"),
     ("gfdl", "invariant", "with no invariant sections (?:with )?no front cover texts"),
-    ("fsfap", "royalty", "with or without modification are permitted in any medium without royalty"),
+    ("fsfap", "royalty", "modification are permitted in any medium without royalty"),
     ("fsful", "unlimited", "free software foundation gives unlimited permission to copy"),
     ("classpath-exception", "independent", "to link this library with independent modules"),
     ("font-exception", "font", "exception if you create a document which uses this font"),
@@ -122,7 +122,7 @@ WORDINGS = (
     ("odbl", "opendatacommons", "opendatacommons org licenses odbl"),
     ("ogl-uk", "nationalarchives", "nationalarchives gov uk doc open government licence"),
     ("proprietary", "reproduced", r"no part of this \w+ may be reproduced"),
-    ("proprietary", "unauthorized unauthorised", r"unauthori[sz]ed copying(?: \w+){0,9} prohibited"),
+    ("proprietary", "unauthorized unauthorised", r"unauthori[sz]ed copying of this \w+"),
     ("proprietary", "rewritten", "may not be published broadcast rewritten or redistributed"),
     ("proprietary", "sold", "(?:software|product|application) is licensed not sold"),
     ("no-ai-training", "train", "not be used to train (?:ai|artificial intelligence)"),

@@ -13,7 +13,7 @@ from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -105,17 +105,13 @@ def read_records(spark: SparkSession, folder: str, payloads: bool = True) -> Dat
         found = spark.read.format("binaryFile").options(
             recursiveFileLookup="true", pathGlobFilter="*.{warc,warc.gz}"
         )
-        paths = found.load(folder).select(_unescaped(F.col("path")))
+        paths = found.load(folder).select("path")
     # Ranges give each archive a task of its own, which hashing would not.
     dealt = paths.toDF("path").repartitionByRange(max(paths.count(), 1), "path")
     schema = StructType.fromDDL(RECORDS)
     return dealt.mapInArrow(partial(_read_archives, to_arrow_schema(schema), payloads), schema)
 
 
-def _unescaped(uri: Column) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-
-
 def _record_id(key: str, role: int = 0) -> str:
     """A UUID of the application-defined version 8; its variant digit tells the role."""
     return f"<urn:uuid:{key[:8]}-{key[8:12]}-8{key[13:16]}-{8 + role:x}{key[17:20]}-{key[20:]}>"
