@@ -11,7 +11,7 @@ from checklake.functions.lists import sum_over
 def cents(amount: str) -> Column:
     """An amount in cents, halves rounded away from zero.
 
-    Null, NaN, infinite and amounts beyond decimal(18,2) count as 0.
+    Null, NaN and infinite amounts count as 0. A finite one beyond decimal(18,2) raises.
     """
     return F.expr(cents_sql(amount))
 
@@ -23,7 +23,11 @@ def cents_sql(amount: str) -> str:
     return f"""CASE
         WHEN abs({scaled}) < 1e13 AND abs({scaled} - rint({scaled})) < 0.4e0
             THEN CAST(rint({scaled}) AS BIGINT)
-        ELSE coalesce(CAST(try_cast({amount} AS DECIMAL(18, 2)) * 100 AS BIGINT), 0)
+        WHEN abs(CAST({amount} AS DOUBLE)) < double('inf') THEN coalesce(
+            CAST(try_cast({amount} AS DECIMAL(18, 2)) * 100 AS BIGINT),
+            raise_error('The amount ' || {amount} || ' is too large for decimal(18,2)')
+        )
+        ELSE 0
     END"""
 
 

@@ -29,7 +29,7 @@ BAD_DATES = ["", "2025-02-30", "0000-01-01", "2025-3-1", " 2025-03-01", "2025-03
 CLOCKS = ["00:00:00", "02:30:00", "02:45:00", "07:30:00", "12:00:00", "12:00:01", "23:59:59"]
 BAD_TIMES = ["", "2025-03-01T24:00:00", "2025-03-01 12:00:00", "2025-03-01T12:00:00Z", "é", "😀"]
 AMOUNTS = [0.0, 1.005, -1.005, 2.675, 0.125, 10.0, 11.0, 11.01, 11.02, -11.0, 5e-05, 0.0005, 1e7]
-BAD_AMOUNTS = [math.nan, math.inf, -math.inf, 1.5e16, 123456789012.345]
+BAD_AMOUNTS = [math.nan, math.inf, -math.inf, 1.5e14, 123456789012.345]
 LABELS = ["", "  ", "007", 'say "hi"', "a\tb\r\nc", "寿司😀", "é", "é", "None", "\\"]
 TAX_LISTS = ["1", "1,2", " 2 , 1 ", "", "01", "1 2", "x,1,1", "1234567890", "2\n"]
 STORES = ["A", "A", "A", "a", "A ", "B", None]

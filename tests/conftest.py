@@ -11,6 +11,12 @@ from checklake.session import build_session
 from tests import awkward, samples
 
 
+def exported(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     folder = tmp_path_factory.mktemp("spark")
@@ -33,13 +39,13 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def typical_dir() -> str:
     """An export with a few weeks of ordinary, ordinarily dirty data."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return exported("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """An export with enough stores and checks to measure the models on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return exported("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -102,8 +102,14 @@ def test_cents_round_halves_away_from_zero(spark):
     draw = random.Random(2)
     amounts = [draw.randint(-(10**n), 10**n) / 1000 for n in range(2, 18) for _ in range(300)]
     expected = [int(Decimal(repr(a)).scaleb(2).quantize(1, ROUND_HALF_UP)) for a in amounts]
-    rows = column_of(spark, "double", [*amounts, None, math.nan, -math.inf, 1e30])
-    assert values_of(rows.select(cents("v"))) == [*expected, 0, 0, 0, 0]
+    rows = column_of(spark, "double", [*amounts, None, math.nan, -math.inf])
+    assert values_of(rows.select(cents("v"))) == [*expected, 0, 0, 0]
+
+
+@pytest.mark.parametrize("amount", [1e16, -1e30])
+def test_an_amount_too_large_for_money_raises(spark, amount):
+    with pytest.raises(PySparkException, match="too large"):
+        column_of(spark, "double", [amount]).select(cents("v")).collect()
 
 
 def test_division_rounds_halves_away_from_zero(spark):
