@@ -11,25 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from checklake.functions.batch_keys import batch_key
 from checklake.jobs import GROUPS, JOBS
-from checklake.lake import BY_BATCH, BY_TRIGGER, Lake
+from checklake.lake import BY_BATCH, BY_DELIVERY, BY_TRIGGER, Lake
 from checklake.plans.daily import StageFailed, run_daily_load
-from checklake.plans.landing import LandedFilesMissing, land_raw_files
+from checklake.plans.landing import land_raw_files
 from checklake.plans.loading import BatchRejected, backfill, load_batch
-from checklake.plans.previews import preview_serving
+from checklake.plans.previews import preview_bronze, preview_serving
 from checklake.plans.publishing import PublishFailed, publish_batch, publish_history
 from checklake.plans.steps import query_silver
 from checklake.quality.raw_files import with_verdicts
 from checklake.schemas import DATED_TABLES, SILVER_TABLES
 from checklake.session import build_session
 from checklake.sources.jdbc import serving_settings
-from checklake.sources.raw import read_raw_files
+from checklake.sources.raw import list_raw_files
 from checklake.streaming.ingest import unreadable_files, watch_bronze, watch_raw
 
 log = logging.getLogger("checklake")
 
-LAYOUTS = {"by-batch": BY_BATCH, "plain": None, "by-trigger": BY_TRIGGER}
+LAYOUTS = {"by-batch": BY_BATCH, "by-delivery": BY_DELIVERY, "plain": None, "by-trigger": BY_TRIGGER}
 
-_EXPECTED_FAILURES = (StageFailed, LandedFilesMissing, BatchRejected, PublishFailed, LookupError)
+_EXPECTED_FAILURES = (StageFailed, BatchRejected, PublishFailed, LookupError)
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -56,11 +56,11 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
 
 
 def _daily_load(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(run_daily_load(_lake(spark, options), options.raw, options.date, options.replace))
+    print(run_daily_load(_lake(spark, options), options.raw, options.date))
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(land_raw_files(_lake(spark, options), options.raw, options.date, options.replace))
+    print(land_raw_files(_lake(spark, options), options.raw, options.date))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -87,6 +87,10 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     preview_serving(lake.serving, options.table).show(truncate=False)
 
 
+def _preview_bronze(spark: SparkSession, options: argparse.Namespace) -> None:
+    preview_bronze(_lake(spark, options).bronze, batch_key(options.date)).show(truncate=False)
+
+
 def _unreadable(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = _lake(spark, options)
     streamed = lake.silver.partition == BY_TRIGGER
@@ -94,7 +98,7 @@ def _unreadable(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _check_raw(spark: SparkSession, options: argparse.Namespace) -> None:
-    verdicts = with_verdicts(read_raw_files(spark, options.folder))
+    verdicts = with_verdicts(list_raw_files(spark, options.folder).files)
     _deliver(verdicts.select("path", "status", "n_bytes", "n_docs", "n_checks"), options)
 
 
@@ -148,10 +152,10 @@ def _parser() -> argparse.ArgumentParser:
     land = command("land", _land, "land new raw files as a Bronze snapshot")
     for sub in (daily, land):
         sub.add_argument("--raw", help="folder of JSON files; default: <lake>/raw")
-        sub.add_argument("--replace", action="store_true", help="allow losing earlier files' rows")
     load = command("load", _load, "load one snapshot into Silver")
     publish = command("publish", _publish, "publish one day or, from plain tables, all of Silver")
-    for sub in (daily, land, load, publish):
+    snapshot = command("preview-bronze", _preview_bronze, "show the first documents of a day")
+    for sub in (daily, land, load, publish, snapshot):
         sub.add_argument("--date", type=date.fromisoformat, help="batch date; default: today")
 
     period = command("backfill", _backfill, "load the snapshots of a period into Silver")

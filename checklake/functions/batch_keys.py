@@ -24,3 +24,8 @@ def batch_date(key: str) -> date:
 def batch_key_of(day: str = "ingestion_date") -> Column:
     """The key of a date column, or of the day of a zoneless time column."""
     return F.expr(f"replace(CAST(CAST({day} AS DATE) AS STRING), '-', '')")
+
+
+def delivery_key(key: str, landing_no: int) -> str:
+    """The name of one of a batch's deliveries, such as 20250414-2."""
+    return f"{key}-{landing_no}"

@@ -13,7 +13,7 @@ from checklake.sources.jdbc import DatabaseTables
 from checklake.sources.ledger import FileLedger, Progress
 from checklake.sources.scratch import scratch_folder
 
-BY_BATCH, BY_TRIGGER = "batch_key", "trigger_id"
+BY_BATCH, BY_DELIVERY, BY_TRIGGER = "batch_key", "delivery_key", "trigger_id"
 QUARANTINE = "quarantine"
 
 
@@ -23,6 +23,8 @@ class Lake:
     `partition` chooses the layout of the Silver and serving tables:
 
     * `BY_BATCH`: rows are stored by batch and a load replaces its batch, so it can be repeated.
+    * `BY_DELIVERY`: likewise, but each delivery of a batch is stored, loaded and published alone,
+      so a second one neither rewrites the first nor is held up by a misfit in it.
     * `None`: plain tables with just the declared columns. A load appends its rows, and a publish
       appends the whole Silver history.
     * `BY_TRIGGER`: rows are stored by the trigger of the stream that loads them.

@@ -2,6 +2,10 @@
 
 A file's body gives documents if it starts with a complete JSON object, or with an array of
 objects. Every other body is empty or malformed and gives none; it never fails the job.
+
+A document is held as a variant, and a variant holds at most 128 MB. The documents of a large file
+are therefore split into a `head` with an empty list of checks, and `checks`, a variant each. For
+all others the head is the whole document and `checks` is null.
 """
 
 from __future__ import annotations
@@ -12,26 +16,83 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from checklake.schemas import CHECKS
+from checklake.session import LENIENT_KEYS, under_settings
+
 READABLE, EMPTY, MALFORMED = "readable", "empty", "malformed"
 
+# As a variant, JSON can take up to three times its bytes.
+MAX_WHOLE_BYTES = 32 * 2**20
 # JSON shrinks to about a tenth as Parquet.
 MIN_JSON_PER_TASK, MAX_JSON_PER_TASK = 4 * 2**20, 2**30
 
+STRICT_JSON = "'allowNonNumericNumbers', 'false', 'allowSingleQuotes', 'false'"
+# SQL for the parts of the document `doc`: its head, then a document for each check split off.
+PARTS = f"""concat(array(doc.head), coalesce(transform(
+    doc.checks, check -> to_variant_object(named_struct('{CHECKS.path}', array(check)))
+), array()))"""
+
+_IS_OBJECT = r"body RLIKE r'^[ \t\r\n]*+\{'"
+
 
 def with_documents(files: DataFrame) -> DataFrame:
-    """Add `documents`, the objects in `body` as variants, or null if the body is unreadable."""
-    # Like Spark's JSON reader, take the last of two equal keys instead of refusing the file.
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    documents = r"""CASE
-        WHEN _json IS NULL THEN NULL
-        WHEN body RLIKE r'^[ \t\r\n]*+\{' THEN array(_json)
+    """Add `documents`, the objects in `body`, or null if the body is unreadable.
+
+    A file with a single check that is too large to hold fails the job, with its `path` if known.
+    """
+    whole = f"""transform(CASE
+        WHEN {_IS_OBJECT} THEN array(_json)
         WHEN forall(
             try_cast(_json AS ARRAY<VARIANT>), v -> try_cast(v AS MAP<STRING, VARIANT>) IS NOT NULL
         ) THEN try_cast(_json AS ARRAY<VARIANT>)
-    END"""
-    # Passing the parsed body through a generator keeps Spark from parsing it again for each use.
-    parsed = files.selectExpr("*", "explode(array(try_parse_json(body))) AS _json")
-    return parsed.withColumn("documents", F.expr(documents)).drop("_json")
+    END, head -> named_struct('head', head, 'checks', CAST(NULL AS ARRAY<VARIANT>)))"""
+    is_small = f"octet_length(body) <= {MAX_WHOLE_BYTES}"
+    split = _split_documents("path" if "path" in files.columns else "'a file'")
+    documents = f"CASE WHEN _json IS NOT NULL THEN {whole} WHEN NOT {is_small} THEN {split} END"
+    with under_settings(files, LENIENT_KEYS) as lenient:
+        # Passing the parsed body through a generator keeps Spark from parsing it for each use.
+        variant = f"try_parse_json({_with_signed_zeros('body')})"
+        parsed = f"explode(array(if({is_small}, {variant}, NULL))) AS _json"
+        with_json = lenient.selectExpr("*", parsed)
+        return with_json.withColumn("documents", F.expr(documents)).drop("_json")
+
+
+def _with_signed_zeros(json: str) -> str:
+    """SQL that writes the number -0.0 as -0e0, since a variant would make a decimal 0 of it."""
+    zero = r"0\.0++(?![0-9eE])"
+    up_to_next = rf'''\G((?:[^"-]++|"(?:[^"\\]++|\\.)*+"|-(?!{zero}))*+)-{zero}'''
+    rewritten = f"regexp_replace({json}, r'{up_to_next}', '$1-0e0')"
+    return f"if(contains({json}, '-0.0'), {rewritten}, {json})"
+
+
+def _split_documents(file_name: str) -> str:
+    """SQL that takes a large body apart with Spark's streaming parser, which has no size limit."""
+    checks = f"members['{CHECKS.path}']"
+    has_list = rf"""startswith({checks}, '[') AND text RLIKE r'"{CHECKS.path}"\s*:\s*\['"""
+    # The map holds a text member without its quotes, so only the document tells "12" from 12.
+    head = rf"""to_variant_object(transform_values(members, (name, value) -> CASE
+        WHEN name = '{CHECKS.path}' AND has_list THEN parse_json('[]')
+        WHEN text RLIKE r'"\Q' || name || r'\E"\s*:\s*"' THEN CAST(value AS VARIANT)
+        ELSE coalesce(try_parse_json({_with_signed_zeros('value')}), CAST(value AS VARIANT))
+    END))"""
+    too_large = f"raise_error('A check is too large to hold in ' || {file_name})"
+    variants = f"from_json({_with_signed_zeros(checks)}, 'ARRAY<VARIANT>')"
+    listed = f"if(has_list, coalesce({variants}, {too_large}), NULL)"
+    document = f"""transform(
+        array({has_list}), has_list -> named_struct('head', {head}, 'checks', {listed})
+    )[0]"""
+    last_of_each_name = """transform(
+        array(from_json(text, 'MAP<STRING, STRING>')),
+        found -> map_from_entries(filter(
+            map_entries(found),
+            (entry, i) -> NOT array_contains(slice(map_keys(found), i + 2, size(found)), entry.key)
+        ))
+    )"""
+    objects = f"from_json(body, 'ARRAY<STRUCT<`no such field`: STRING>>', map({STRICT_JSON}))"
+    return f"""CASE WHEN forall({objects}, object -> object IS NOT NULL) THEN transform(
+        if({_IS_OBJECT}, array(body), from_json(body, 'ARRAY<STRING>')),
+        text -> transform({last_of_each_name}, members -> {document})[0]
+    ) END"""
 
 
 def readability() -> Column:
@@ -45,20 +106,35 @@ def readability() -> Column:
     )
 
 
-def each_document(files: DataFrame, documents: Column | str, *keep: Column | str) -> DataFrame:
-    """One row per element of `documents`: `keep`, `doc_pos` from 1, and the `document`."""
-    rows = files.select(*keep, F.posexplode(documents).alias("doc_pos", "document"))
+def parsed_files(files: DataFrame) -> DataFrame:
+    """The files with `documents`, `status`, `n_docs` and `is_split` in place of their `body`."""
+    found = {
+        "status": readability(),
+        "n_docs": F.array_size("documents"),
+        "is_split": F.expr("exists(documents, doc -> doc.checks IS NOT NULL)"),
+    }
+    return with_documents(files).withColumns(found).drop("body")
+
+
+def each_document(parsed: DataFrame, *keep: Column | str) -> DataFrame:
+    """One row per element of `documents`: `keep`, `doc_pos` from 1, and `doc`."""
+    rows = parsed.select(*keep, F.posexplode("documents").alias("doc_pos", "doc"))
     return rows.withColumn("doc_pos", F.col("doc_pos") + 1)
 
 
-def variant_documents(files: DataFrame, *keep: Column | str) -> DataFrame:
-    """The documents of the readable files, as variants."""
-    return each_document(with_documents(files), "documents", *keep)
+def each_part(parsed: DataFrame, *keep: Column | str) -> DataFrame:
+    """Like `each_document`, with a variant `document` for each `part`.
+
+    Part 0 is the head, and part n holds just the n-th check of a split document. Together the parts
+    have the fields and the checks of the whole.
+    """
+    documents = each_document(parsed, *keep)
+    return documents.selectExpr("*", f"posexplode({PARTS}) AS (part, document)").drop("doc")
 
 
-def typed_documents(readable_files: DataFrame, schema: StructType, *keep: str) -> DataFrame:
-    """The documents of files that are known to be readable, as structs of `schema`."""
-    return each_document(readable_files, F.from_json("body", ArrayType(schema)), *keep)
+def variant_documents(files: DataFrame, *keep: Column | str) -> DataFrame:
+    """The parts of the documents of the readable files."""
+    return each_part(with_documents(files), *keep)
 
 
 def gathered(files: DataFrame, n_bytes: int) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql.types import (
 
 from checklake.functions.fields import Field
 from checklake.schemas import BIGINT, BOOLEAN, DOUBLE, STRING
-from checklake.session import case_sensitive
+from checklake.session import CASE_SENSITIVE, under_settings
 
 OBJECT, LIST = "struct", "list"
 
@@ -97,7 +97,7 @@ def discover_shapes(documents: DataFrame, by: str) -> dict[str, Shape]:
     """The shape of the objects in the variant column `document`, for each value of `by`."""
     shapes: dict[str, Shape] = {}
     # Unless told otherwise, Spark merges fields whose names differ only in case.
-    with case_sensitive(documents.select(by, "document")) as exact:
+    with under_settings(documents.select(by, "document"), CASE_SENSITIVE) as exact:
         routes: list[Route] = [()]
         values = exact.selectExpr(by, "0 AS route", f"'{OBJECT}' AS kind", "document AS value")
         while routes:

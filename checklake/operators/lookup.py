@@ -1,4 +1,4 @@
-"""Adding per-store values to a large table in which one store may hold most of the rows."""
+"""Adding the values of a smaller table to a large one, broadcasting only after a count."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 20_000
 SALTS = 64
+# Lists of up to this many paths, about 50 MB, are sent to the files instead of shuffling bodies.
+MAX_BROADCAST_FILES = 250_000
 
 
 def look_up(
@@ -33,3 +35,9 @@ def look_up(
     table = table.withColumnsRenamed({key: f"_{key}" for key in matched})
     same_key = F.expr(" AND ".join(f"{key} <=> _{key}" for key in matched))
     return rows.join(table, same_key, "left").drop("salt", *(f"_{key}" for key in matched))
+
+
+def join_files(files: DataFrame, listed: DataFrame, n_listed: int) -> DataFrame:
+    """The files that are among the `n_listed` rows, by path and time, with those rows' columns."""
+    small = n_listed <= MAX_BROADCAST_FILES
+    return files.join(F.broadcast(listed) if small else listed, ["path", "modified_at"])

@@ -6,11 +6,13 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
 from checklake.functions.fields import Field, identifier
 from checklake.operators.json_documents import distinct_names
 from checklake.operators.json_shapes import LIST, OBJECT, Route, Shape, dotted, scalar_type
+from checklake.session import union_all
 
 ROOT = "$"
 LINKS = ("row_key", "parent_key", "position")
@@ -25,15 +27,33 @@ class FlatTable(NamedTuple):
 
 
 def shred(documents: DataFrame, shape: Shape) -> list[FlatTable]:
-    """The flat tables of documents that have a unique text `row_key` and a variant `document`.
+    """The flat tables of the `part`s of documents that have a unique text `row_key`.
 
     Nested objects become columns named `outer_inner`. The scalars of a list lie in a column
     `value`. A child's key is its parent's followed by its position, so no join is needed to link.
+    A path that is reached both through a list and through an object gives one table, under the
+    nearest one that encloses it.
     """
     roots = documents.selectExpr(
-        "row_key", "string(NULL) AS parent_key", "int(NULL) AS position", "document AS value"
+        "row_key", "string(NULL) AS parent_key", "int(NULL) AS position", "part", "document value"
     )
-    return list(_tables(roots, shape, ROOT, None))
+    by_path: dict[str, list[FlatTable]] = {}
+    for table in _tables(roots, shape, ROOT, None):
+        by_path.setdefault(table.path, []).append(table)
+    return list(map(_merged, by_path.values()))
+
+
+def _merged(tables: list[FlatTable]) -> FlatTable:
+    kinds: dict[str, set[str]] = {}
+    for name, kind in (column for table in tables for column in table.rows.dtypes):
+        kinds.setdefault(name.lower(), set()).add(kind)
+
+    def alike(rows: DataFrame) -> DataFrame:
+        mixed = (name for name in rows.columns if len(kinds[name.lower()]) > 1)
+        return rows.withColumns({name: F.col(identifier(name)).cast("string") for name in mixed})
+
+    nearest = max(tables, key=lambda t: 0 if t.parent_path in (None, ROOT) else len(t.parent_path))
+    return nearest._replace(rows=union_all((alike(t.rows) for t in tables), fill_missing=True))
 
 
 def _tables(rows: DataFrame, shape: Shape, path: str, parent: str | None) -> Iterator[FlatTable]:
@@ -44,15 +64,18 @@ def _tables(rows: DataFrame, shape: Shape, path: str, parent: str | None) -> Ite
         f"{_scalar(place)} AS {identifier(name)}"
         for place, name in zip(scalars, names, strict=True)
     ]
-    yield FlatTable(path, parent, rows.selectExpr(*LINKS, *columns))
+    yield FlatTable(path, parent, rows.where("part = 0").selectExpr(*LINKS, *columns))
 
     for place in places:
         if LIST in place.shape.kinds:
             items = f"posexplode({place.value.as_list().sql}) AS (index, value)"
-            elements = rows.selectExpr("row_key AS parent_key", items).selectExpr(
-                "concat_ws('/', parent_key, index + 1) AS row_key",
+            # A later part holds only the element at its own position.
+            position = "index + greatest(part, 1)"
+            elements = rows.selectExpr("row_key AS parent_key", "part", items).selectExpr(
+                f"concat_ws('/', parent_key, {position}) AS row_key",
                 "parent_key",
-                "index + 1 AS position",
+                f"{position} AS position",
+                "0 AS part",
                 "value",
             )
             yield from _tables(elements, place.shape.element, _child_path(path, place.route), path)

@@ -4,46 +4,102 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
-from checklake.functions.fields import Field
+from checklake.functions.fields import Field, identifier
 from checklake.functions.lists import list_length, sum_over
-from checklake.operators.json_documents import without_twins
-from checklake.schemas import CHECK_FIELDS, ITEM_FIELDS, LINE_FIELDS, TAX_FIELDS
+from checklake.operators.json_documents import each_document, gathered, without_twins
+from checklake.operators.json_shapes import LIST, Shape
+from checklake.operators.running import SLICE, Running, with_running
+from checklake.schemas import BIGINT, BOOLEAN, CHECKS, DOCUMENT, STRING
 
 STAMP_SCHEMA = "doc_id bigint, source_file string, doc_pos int, landing_no int, ingestion_date date"
+FILE = ("path", "modified_at")
 
 _ADDED = tuple(column.split()[0] for column in STAMP_SCHEMA.split(", "))
-_FOLDER_COLUMNS = ("batch_key", "trigger_id")
-_DECLARED = {*CHECK_FIELDS, *TAX_FIELDS, *LINE_FIELDS, *ITEM_FIELDS}
+_FOLDER_COLUMNS = ("batch_key", "trigger_id", "landing")
 
-# A doc_id is three numbers side by side: the delivery, the task and the row within the task.
-_DELIVERY_BITS, _TASK_BITS, _ROW_BITS = 20, 17, 26
 
+def _names_in(kind: DataType) -> set[str]:
+    if isinstance(kind, ArrayType):
+        return _names_in(kind.elementType)
+    if not isinstance(kind, StructType):
+        return set()
+    return set(kind.names).union(*(_names_in(field.dataType) for field in kind))
 
-def stamp_documents(parsed: DataFrame, day: Column, delivery_no: int) -> DataFrame:
+
+# The names that jobs ask for. Among twins that differ only in case, these are never renamed.
+KNOWN_NAMES = _names_in(DOCUMENT) | {"tipTtl"}
+
+
+def lossless_schema(shape: Shape, any_split: bool = False) -> StructType:
+    """The schema of what was seen, but no declared field loses by being merged into one type.
+
+    An id that is sometimes written like 12.0 would become a double and lose digits beyond 2^53, and
+    a number like 5e-05 would no longer be one among texts. Such fields stay variants. The checks of
+    split documents cannot be held as one text, so with those the checks are always a list.
+    """
+    if any_split:
+        shape.members[CHECKS.path].kinds = {LIST}
+    return _lossless(shape, shape.struct_type, DOCUMENT)
+
+
+def _lossless(shape: Shape, seen: DataType, declared: DataType | None) -> DataType:
+    if isinstance(seen, ArrayType) and isinstance(declared, ArrayType):
+        return ArrayType(_lossless(shape.element, seen.elementType, declared.elementType))
+    if isinstance(seen, StructType) and isinstance(declared, StructType):
+        known = {field.name: field.dataType for field in declared}
+        kinds = (_lossless(shape.members[f.name], f.dataType, known.get(f.name)) for f in seen)
+        return StructType(list(map(StructField, seen.names, kinds)))
+    if "double" not in shape.kinds or declared in (None, BOOLEAN):
+        return seen
+    if declared == STRING:
+        return STRING
+    return VariantType() if declared == BIGINT or seen == STRING else seen
+
+
+def number_files(parsed: DataFrame, first_id: int) -> DataFrame:
+    """The files, without their documents, with the `first_doc_id` of each.
+
+    Ids go on from `first_id` in order of modification time, then path, then position in the file,
+    so they do not depend on how Spark deals the files out.
+    """
+    files = parsed.select(*FILE, "n_bytes", "status", "n_docs")
+    by_minute = files.withColumn(SLICE, F.expr("unix_seconds(modified_at) div 60"))
+    order = ["modified_at", "path"]
+    counted = with_running(
+        by_minute.withColumn("run", F.lit(0)), ["run"], order, before=Running("sum", "n_docs")
+    )
+    return counted.select(*files.columns, (F.col("before") + first_id).alias("first_doc_id"))
+
+
+def stamp_documents(
+    files: DataFrame, schema: StructType, landing_no: int, day: Column, n_bytes: int
+) -> DataFrame:
     """Bronze rows: each document's fields, with its origin, a `doc_id` and its `ingestion_date`.
 
-    `parsed` has `path`, `landing_no`, `doc_pos` and the struct `document`. Ids are unique within
-    a `delivery_no` and greater for a greater one; giving them out needs no shuffle.
+    `files` have `path`, `first_doc_id` and `documents`, and hold `n_bytes` of JSON. A value that is
+    no object or list where `schema` has one becomes null by itself, and its neighbours stay.
     """
-    if delivery_no >= 2**_DELIVERY_BITS:
-        raise OverflowError(f"Documents cannot be numbered beyond delivery {2**_DELIVERY_BITS}")
-    fields = without_twins(parsed.schema["document"].dataType, _DECLARED, _ADDED + _FOLDER_COLUMNS)
-    numbered = parsed.select(
-        F.expr("monotonically_increasing_id() AS serial"),
-        F.col("document").cast(fields).alias("document"),
+    stored = without_twins(schema, KNOWN_NAMES, _ADDED + _FOLDER_COLUMNS)
+    documents = each_document(
+        gathered(files, n_bytes), "path", "first_doc_id", day.alias("ingestion_date")
+    )
+    typed = documents.withColumn("head", F.col("doc.head").try_cast(schema).cast(stored))
+    fields = {name: F.col(f"head.{identifier(name)}") for name in stored.names}
+    if CHECKS.path in fields and isinstance(checks := schema[CHECKS.path].dataType, ArrayType):
+        split_off = F.transform("doc.checks", lambda check: check.try_cast(checks.elementType))
+        fields[CHECKS.path] = F.coalesce(
+            split_off.cast(stored[CHECKS.path].dataType), fields[CHECKS.path]
+        )
+    return typed.select(
+        F.expr("first_doc_id + doc_pos - 1 AS doc_id"),
+        *(value.alias(name) for name, value in fields.items()),
         F.col("path").alias("source_file"),
         "doc_pos",
-        "landing_no",
-        day.alias("ingestion_date"),
+        F.lit(landing_no).alias("landing_no"),
+        "ingestion_date",
     )
-    task, row = "shiftright(serial, 33)", f"(serial & {2**33 - 1})"
-    doc_id = f"""CASE
-        WHEN {task} < {2**_TASK_BITS} AND {row} < {2**_ROW_BITS}
-            THEN {delivery_no << (_TASK_BITS + _ROW_BITS)}L + shiftleft({task}, {_ROW_BITS}) + {row}
-        ELSE raise_error('Too many documents in one task, or too many tasks, to number them')
-    END"""
-    return numbered.selectExpr(f"{doc_id} AS doc_id", "document.*", *_ADDED[1:])
 
 
 def count_checks(documents: DataFrame) -> Column:

@@ -7,15 +7,15 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from checklake.functions.batch_keys import batch_key
-from checklake.lake import BY_BATCH, Lake
+from checklake.functions.batch_keys import batch_key, delivery_key
+from checklake.lake import BY_BATCH, BY_DELIVERY, Lake
 from checklake.plans.landing import Landing, land_raw_files
-from checklake.plans.loading import load_batch
+from checklake.plans.loading import BatchRejected, load_batch, load_delivery
 from checklake.plans.publishing import publish_batch, publish_history
 
 log = logging.getLogger(__name__)
 
-BRONZE, SILVER, SERVING = "bronze", "silver", "serving"
+BRONZE, SILVER, SERVING, REJECTED = "bronze", "silver", "serving", "rejected"
 
 
 class StageFailed(RuntimeError):
@@ -27,37 +27,62 @@ class StageFailed(RuntimeError):
 
 
 def run_daily_load(
-    lake: Lake, folder: str | None = None, batch_date: date | None = None, replace: bool = False
+    lake: Lake, folder: str | None = None, batch_date: date | None = None
 ) -> Landing:
     """Land the new files, load their batch and publish it. Missing tables are created.
 
     Each stage records what it has finished, so running the same date again picks up where the
     last run stopped, even if the raw files are gone, and does nothing if the day is complete.
-    In a lake stored by batch that is exact. With plain tables, a run that died while appending
-    leaves rows behind that the next run appends again.
+    In a lake stored by batch or by delivery that is exact. With plain tables, a run that died while
+    appending leaves rows behind that the next run appends again.
     """
     day = batch_date or date.today()
-    key = batch_key(day)
-    by_batch = lake.silver.partition == BY_BATCH
+    with _stage(batch_key(day), BRONZE):
+        landing = land_raw_files(lake, folder, day)
+    if lake.silver.partition == BY_DELIVERY:
+        _load_deliveries(lake, landing.batch_key, landing.landing_no)
+    else:
+        _load_whole_batch(lake, landing.batch_key, landing.landing_no)
+    return landing
 
-    with _stage(key, BRONZE):
-        landing = land_raw_files(lake, folder, day, replace)
 
+def _load_whole_batch(lake: Lake, key: str, landing_no: int) -> None:
+    by_batch = lake.silver.partition == BY_BATCH
     with _stage(key, SILVER):
         lake.declare_silver()
         loaded = lake.progress.finished(key, SILVER)
-        if loaded < landing.landing_no:
+        if loaded < landing_no:
             load_batch(lake, key, after_landing=0 if by_batch else loaded)
-            lake.progress.mark(key, SILVER, landing.landing_no)
+            lake.progress.mark(key, SILVER, landing_no)
 
     with _stage(key, SERVING):
-        if lake.progress.finished(key, SERVING) < landing.landing_no:
+        if lake.progress.finished(key, SERVING) < landing_no:
             if by_batch:
                 publish_batch(lake, key)
             else:
                 publish_history(lake)
-            lake.progress.mark(key, SERVING, landing.landing_no)
-    return landing
+            lake.progress.mark(key, SERVING, landing_no)
+
+
+def _load_deliveries(lake: Lake, key: str, landing_no: int) -> None:
+    """Finish the batch's open deliveries. One with a misfit is reported once, and not retried."""
+    settled = lake.progress.marked(key, SERVING) | lake.progress.marked(key, REJECTED)
+    rejection = None
+    for number in sorted(set(range(1, landing_no + 1)) - settled):
+        with _stage(key, SILVER):
+            try:
+                if number not in lake.progress.marked(key, SILVER):
+                    load_delivery(lake, key, number)
+                    lake.progress.mark(key, SILVER, number)
+            except BatchRejected as error:
+                lake.progress.mark(key, REJECTED, number)
+                rejection = error
+                continue
+        with _stage(key, SERVING):
+            publish_batch(lake, delivery_key(key, number))
+            lake.progress.mark(key, SERVING, number)
+    if rejection:
+        raise StageFailed(key, SILVER, rejection) from rejection
 
 
 @contextmanager

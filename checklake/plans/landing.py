@@ -1,41 +1,38 @@
-"""Raw to Bronze: land the JSON files that have arrived as one day's nested snapshot."""
+"""Raw to Bronze: land the JSON files that have arrived as part of one day's nested snapshot."""
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checklake.functions.batch_keys import batch_key
 from checklake.lake import Lake
-from checklake.operators.json_documents import (
-    each_document,
-    gathered,
-    readability,
-    typed_documents,
-    with_documents,
-)
+from checklake.operators.json_documents import each_part, parsed_files
 from checklake.operators.json_shapes import discover_shape
-from checklake.operators.stamping import stamp_documents
+from checklake.operators.lookup import join_files
+from checklake.operators.stamping import FILE, lossless_schema, number_files, stamp_documents
 from checklake.session import persisted
-from checklake.sources.raw import read_raw_files
+from checklake.sources import files
+from checklake.sources.ledger import Receipt
+from checklake.sources.raw import folder_day, list_raw_files
 
 log = logging.getLogger(__name__)
 
-# Lists of up to this many paths, about 50 MB, are sent to the files instead of shuffling bodies.
-MAX_BROADCAST_FILES = 250_000
-
-_FILE = ["path", "modified_at"]
+# A daily folder of Raw is still listed by the runs of this many later days, for late uploads.
+GRACE = timedelta(days=2)
+# A doc_id is the batch's day followed by this many bits that count the batch's documents.
+DOCUMENT_BITS = 40
 
 
 @dataclass(frozen=True)
 class Landing:
-    """What a batch's snapshot was made from. The counts are 0 if there was nothing new to land.
+    """What one run added to a batch. The counts are 0 if there was nothing new to land.
 
-    `landing_no` counts the times that the batch has been landed.
+    `landing_no` counts the deliveries that the batch has had.
     """
 
     batch_key: str
@@ -45,82 +42,77 @@ class Landing:
     n_documents: int = 0
 
 
-class LandedFilesMissing(RuntimeError):
-    """Landing a batch again would lose the documents of files that are no longer in Raw."""
-
-
 def land_raw_files(
-    lake: Lake, folder: str | None = None, batch_date: date | None = None, replace: bool = False
+    lake: Lake, folder: str | None = None, batch_date: date | None = None
 ) -> Landing:
-    """Write the snapshot of `batch_date`, today by default, from the files under `folder`.
+    """Add the files that are waiting in Raw to the snapshot of `batch_date`, today by default.
 
-    The schema is inferred, so every field is kept. Files are recorded as consumed only after the
-    snapshot is written. Unreadable ones are reported by `lake.ledger.unreadable()`.
+    The schema is inferred, so every field is kept. Files are recorded as consumed only after their
+    documents are written. Unreadable ones are reported by `lake.ledger.unreadable()`. What earlier
+    runs landed is neither read nor changed, and later documents get greater ids.
 
-    If more files arrive for a batch, its snapshot is made anew from the old files and the new.
-    Should old ones be gone or overwritten by then, `replace` must allow losing their documents.
+    Subfolders of Raw named `arrival_date=yyyy-MM-dd` are no longer listed after the second day that
+    follows theirs, so a run costs the same however old Raw is. A `folder` is listed in full, which
+    also picks up a file that was put into an old daily folder.
     """
     day = batch_date or date.today()
-    key = batch_key(day)
     lake.declare_bronze()
-    files = read_raw_files(lake.spark, folder or lake.raw)
-    files, landed = _files_of_batch(lake, files, key, replace)
-    if files is None:
-        return Landing(key, landed)
-
-    judged = with_documents(files).withColumns(
-        {"status": readability(), "n_docs": F.array_size("documents")}
-    )
-    with persisted(judged) as parsed:
-        *counts, n_bytes = parsed.selectExpr(
-            "count(*)", "count_if(n_docs IS NULL)", "coalesce(sum(n_docs), 0)", "sum(n_bytes)"
+    if folder:
+        return _land(lake, [folder], day)
+    closed = lake.ledger.closed_folders()
+    names = files.names_in(lake.spark, lake.raw)
+    days = {name: folder_day(name) for name in names if name not in closed}
+    is_dated = bool(closed) or any(days.values())
+    landing = _land(lake, [f"{lake.raw}/{name}" for name in days] if is_dated else [lake.raw], day)
+    for name, arrived in days.items():
+        if arrived and arrived + GRACE <= min(day, date.today()):
+            lake.ledger.close_folder(name)
+    return landing
+
+
+def _land(lake: Lake, folders: list[str], day: date) -> Landing:
+    key, receipts = batch_key(day), lake.ledger.receipts()
+    last = max((receipt for receipt in receipts if receipt.batch_key == key), default=Receipt(key))
+    waiting = _waiting_files(lake, folders, receipts)
+    if waiting is None:
+        return Landing(key, last.landing_no)
+
+    with persisted(parsed_files(waiting)) as parsed:
+        tally = parsed.selectExpr(
+            "count(*) AS n_files",
+            "count_if(n_docs IS NULL) AS n_unreadable",
+            "coalesce(sum(n_docs), 0) AS n_documents",
+            "sum(n_bytes) AS n_bytes",
+            "max(unix_micros(modified_at)) AS newest",
+            "bool_or(is_split) AS any_split",
         ).first()
-        landing = Landing(key, landed + 1, *counts)
-        if not landing.n_files:
-            return Landing(key, landed)
-        schema = discover_shape(each_document(parsed, "documents")).struct_type
-        readable = gathered(parsed.where("n_docs > 0"), n_bytes)
-        documents = typed_documents(readable, schema, "path", "landing_no")
-        lake.bronze.replace(key, stamp_documents(documents, F.lit(day), day.toordinal()))
-        lake.ledger.record(key, parsed.where(f"landing_no = {landing.landing_no}"))
-    level = logging.WARNING if landing.n_unreadable else logging.INFO
-    log.log(level, "%s", landing)
+        landing = Landing(key, last.landing_no + 1, *tally[:3])
+        first_id = (day.toordinal() << DOCUMENT_BITS) + last.n_numbered
+        schema = lossless_schema(discover_shape(each_part(parsed)), tally.any_split)
+        with persisted(number_files(parsed, first_id)) as numbered:
+            readable = join_files(parsed, numbered.select(*FILE, "first_doc_id"), tally.n_files)
+            documents = stamp_documents(
+                readable, schema, landing.landing_no, F.lit(day), tally.n_bytes
+            )
+            lake.bronze.add_landing(key, landing.landing_no, documents)
+            n_numbered = last.n_numbered + landing.n_documents
+            lake.ledger.record(Receipt(key, landing.landing_no, n_numbered, tally.newest), numbered)
+    log.log(logging.WARNING if landing.n_unreadable else logging.INFO, "%s", landing)
     return landing
 
 
-def _files_of_batch(
-    lake: Lake, files: DataFrame, key: str, replace: bool
-) -> tuple[DataFrame | None, int]:
-    """The batch's files with their `landing_no`, or None if none is new, and its last landing."""
-    if not lake.ledger.exists():
-        return files.withColumn("landing_no", F.lit(1)), 0
-
-    listed = files.selectExpr(*_FILE, "true AS in_raw")
-    known = listed.join(lake.ledger.read(), _FILE, "full")
-    own, new = f"batch_key = '{key}'", "batch_key IS NULL"
-    tally = known.selectExpr(
-        f"count_if({new}) AS n_new",
-        "count_if(in_raw) AS n_listed",
-        f"count_if(in_raw AND ({new} OR {own})) AS n_wanted",
-        f"count_if({own} AND in_raw IS NULL AND n_docs > 0) AS n_missing",
-        f"coalesce(max(landing_no) FILTER (WHERE {own}), 0) AS landed",
-        f"min(unix_micros(modified_at)) FILTER (WHERE {new} OR {own}) AS earliest",
-    ).first()
-    if not tally.n_new:
-        return None, tally.landed
-    if tally.n_missing and not replace:
-        raise LandedFilesMissing(
-            f"{tally.n_missing} files of batch {key} are gone or changed; restore them, "
-            "choose another batch date, or allow replacing the snapshot"
-        )
-    if tally.n_new == tally.n_listed:
-        return files.withColumn("landing_no", F.lit(tally.landed + 1)), tally.landed
-
-    wanted = known.where(f"in_raw AND ({new} OR {own})").selectExpr(
-        *_FILE, f"coalesce(landing_no, {tally.landed + 1}) AS landing_no"
-    )
-    if tally.n_wanted <= MAX_BROADCAST_FILES:
-        wanted = F.broadcast(wanted)
+def _waiting_files(lake: Lake, folders: list[str], receipts: list[Receipt]) -> DataFrame | None:
+    """The files that no landing has taken, or None if there are none."""
+    listed, n_listed, oldest = list_raw_files(lake.spark, *folders)
+    if not n_listed:
+        return None
+    # A landing whose newest file is older than all that are listed cannot have taken any of them.
+    recent = [receipt for receipt in receipts if receipt.newest >= oldest]
+    if not recent:
+        return listed
+    new = listed.select(*FILE).join(lake.ledger.read(recent), list(FILE), "anti")
+    n_new, oldest = new.selectExpr("count(*)", "min(unix_micros(modified_at))").first()
+    if n_new in (0, n_listed):
+        return listed if n_new else None
     # This filter reaches the scan, which then does not open the files of earlier days.
-    recent = files.where(f"modified_at >= timestamp_micros({tally.earliest})")
-    return recent.join(wanted, _FILE), tally.landed
+    return join_files(listed.where(f"modified_at >= timestamp_micros({oldest})"), new, n_new)

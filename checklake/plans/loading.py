@@ -10,7 +10,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, Row
 
-from checklake.functions.batch_keys import batch_date, batch_key, batch_key_of
+from checklake.functions.batch_keys import batch_date, batch_key, batch_key_of, delivery_key
 from checklake.lake import BY_BATCH, Lake
 from checklake.operators.flatten import batch_totals
 from checklake.schemas import INGESTION_DATE, Table
@@ -58,6 +58,21 @@ def load_batch(lake: Lake, key: str, after_landing: int = 0) -> BatchLoad:
     return load
 
 
+def load_delivery(lake: Lake, key: str, landing_no: int) -> BatchLoad:
+    """Load one delivery into a partition of its own, or raise `BatchRejected`."""
+    lake.declare_silver()
+    documents, partition = lake.bronze.landing(key, landing_no), delivery_key(key, landing_no)
+    (load,) = inspect_batches(documents, lake.tables, [key])
+    if not load.loaded:
+        raise BatchRejected(load)
+
+    def write(table: Table) -> None:
+        lake.silver.replace(table.name, documents.flatten(table), partition)
+
+    run_together(lake.spark, write, lake.tables)
+    return load
+
+
 def backfill(lake: Lake, first: date = date.min, last: date = date.max) -> list[BatchLoad]:
     """Load the snapshots from `first` to `last`, passing over days without one."""
     keys = [key for key in lake.bronze.batch_keys() if first <= batch_date(key) <= last]
@@ -116,7 +131,7 @@ def _write(
     if silver.partition is None:
         silver.append(table.name, documents.flatten(table))
     elif silver.partition != BY_BATCH:
-        raise ValueError(f"Tables stored by {silver.partition} are loaded by their stream")
+        raise ValueError(f"Tables stored by {silver.partition} are not loaded by whole batches")
     elif len(loads) == 1:
         silver.replace(table.name, documents.flatten(table), loads[0].batch_key)
     else:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from checklake.functions.fields import identifier
+from checklake.functions.batch_keys import batch_key
+from checklake.functions.conversion import convert
+from checklake.functions.fields import Field, identifier
 from checklake.functions.text import as_text
 from checklake.plans.publishing import Serving, read_serving
-from checklake.schemas import SILVER_TABLES
-from checklake.session import report_frame
+from checklake.schemas import DOCUMENT, SILVER_TABLES, STRING
+from checklake.session import empty_frame, report_frame
+from checklake.sources.bronze import Bronze, BronzeTable
 from checklake.sources.dataset import BRONZE, open_bronze, read_silver
 
 LAYER_ROWS, SERVING_ROWS, BRONZE_CELL_WIDTH = 20, 10, 20
@@ -23,20 +27,54 @@ def preview_rows(rows: DataFrame, n_rows: int = LAYER_ROWS, width: int | None =
     """The first rows as text, shortened to `width` if given. Few files are opened to find them."""
     text = as_text(rows)
     if width:
-        text = text.selectExpr(
-            *(
-                f"if(length({c}) > {width}, left({c}, {width - 3}) || '...', {c}) AS {c}"
-                for c in map(identifier, rows.columns)
-            )
-        )
+        cells = map(identifier, rows.columns)
+        text = text.selectExpr(*(f"{_shortened(cell, width)} AS {cell}" for cell in cells))
     return text.take(n_rows)
 
 
-def layer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first rows of the latest Bronze batch, shortened, and of each Silver table in full."""
+def preview_bronze(bronze: Bronze | BronzeTable, key: str, n_rows: int = LAYER_ROWS) -> DataFrame:
+    """A day's first documents by `doc_id`, as short text cells. A day without any is an error.
+
+    Only that day's snapshot is read, and only the chosen documents are turned into text.
+    """
+    if key not in bronze.batch_keys():
+        raise LookupError(f"Bronze has no snapshot for batch {key}")
+    documents = bronze.documents([key])
+    first = documents.only(()).select("doc_id").orderBy("doc_id").take(n_rows)
+    chosen = documents.where(f"doc_id <= {first[-1].doc_id}" if first else "false").whole()
+    row = Field.row(chosen.schema)
+    cells = {name: convert(row.child(name), STRING).value for name in DOCUMENT.names}
+    return chosen.selectExpr(
+        "doc_id",
+        f"'{key}' AS batch_key",
+        "ingestion_date",
+        *(f"{_shortened(cell, BRONZE_CELL_WIDTH)} AS {name}" for name, cell in cells.items()),
+    )
+
+
+def bronze_day_preview(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """The first documents of the batch `key`, by default of the day with the most documents."""
+    bronze = open_bronze(spark, data_dir)
+    if key is None:
+        days = bronze.documents().only(()).groupBy("ingestion_date").count()
+        busiest = days.orderBy(F.desc("count"), "ingestion_date").first()
+        if busiest is None:
+            cells = ", ".join(f"{name} string" for name in DOCUMENT.names)
+            columns = f"doc_id bigint, batch_key string, ingestion_date date, {cells}"
+            return empty_frame(spark, columns)
+        key = batch_key(busiest.ingestion_date)
+    return preview_bronze(bronze, key)
+
+
+def _shortened(text: str, width: int) -> str:
+    return f"if(length({text}) > {width}, left({text}, {width - 3}) || '...', {text})"
+
+
+def layer_preview(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
+    """The first rows of a Bronze batch, the latest by default, and of each Silver table."""
     bronze = open_bronze(spark, data_dir)
-    latest = bronze.documents(bronze.batch_keys()[-1:]).whole()
-    previews = {BRONZE: preview_rows(latest, width=BRONZE_CELL_WIDTH)}
+    snapshot = bronze.documents([key] if key else bronze.batch_keys()[-1:]).whole()
+    previews = {BRONZE: preview_rows(snapshot, width=BRONZE_CELL_WIDTH)}
     for table in SILVER_TABLES:
         previews[f"silver_{table.name}"] = preview_rows(read_silver(spark, data_dir, table))
     cells = [

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
 from checklake.functions.text import as_text
-from checklake.lake import BY_BATCH, Lake
+from checklake.lake import BY_BATCH, BY_DELIVERY, Lake
 from checklake.sources.catalog import CatalogTables
 from checklake.sources.jdbc import DatabaseTables
 
@@ -32,16 +32,32 @@ def publish_tables(
 
     A missing serving table is created, and an existing one is never altered.
     """
+    if batch_key is None:
+        _publish_each(serving, tables, serving.append)
+    else:
+        _publish_each(serving, tables, lambda name, text: serving.replace(name, text, batch_key))
+
+
+def publish_once(
+    database: DatabaseTables, tables: Mapping[str, DataFrame], publish_id: str
+) -> None:
+    """Append each table's rows as text, unless the database has them under this id already.
+
+    After a stop, call it again with the same id: it goes on with the first table not committed.
+    """
+    _publish_each(database, tables, lambda name, text: database.append(name, text, publish_id))
+
+
+def _publish_each(
+    serving: Serving, tables: Mapping[str, DataFrame], write: Callable[[str, DataFrame], None]
+) -> None:
     serving.create_database()
     published: list[str] = []
     for name, rows in tables.items():
         try:
             text = as_text(rows)
             serving.create(name, text.schema)
-            if batch_key is None:
-                serving.append(name, text)
-            else:
-                serving.replace(name, text, batch_key)
+            write(name, text)
         except Exception as error:
             raise PublishFailed(name, published) from error
         published.append(name)
@@ -57,12 +73,13 @@ def publish_history(lake: Lake) -> None:
 
 
 def publish_batch(lake: Lake, key: str) -> None:
-    """Make serving's rows of one batch equal Silver's. It costs one batch and can be repeated."""
-    if lake.silver.partition != BY_BATCH:
+    """Make serving's rows of one batch or delivery equal Silver's. It can be repeated."""
+    column = lake.silver.partition
+    if column not in (BY_BATCH, BY_DELIVERY):
         raise ValueError("These Silver tables do not record the batch; publish their history")
     lake.declare_silver()
     tables = {
-        table.name: lake.silver.read(table.name).where(f"{BY_BATCH} = '{key}'").drop(BY_BATCH)
+        table.name: lake.silver.read(table.name).where(f"{column} = '{key}'").drop(column)
         for table in lake.tables
     }
     publish_tables(lake.serving, tables, key)

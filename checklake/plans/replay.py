@@ -43,11 +43,16 @@ from checklake.sources.raw import read_json_documents, restore_raw_files, write_
 from checklake.sources.scratch import scratch_folder
 
 
+def restore_days(deliveries: DataFrame, folder: str) -> dict[date, str]:
+    """Turn logged deliveries back into files, and return each day's folder, oldest first."""
+    restore_raw_files(deliveries, folder)
+    days = files.partition_values(deliveries.sparkSession, folder, "arrival_date")
+    return {date.fromisoformat(day): f"{folder}/arrival_date={day}" for day in days}
+
+
 def restore_raw(lake: Lake, data_dir: str) -> dict[date, str]:
-    """Put the logged deliveries back into Raw, and return each day's folder, oldest first."""
-    restore_raw_files(read_deliveries(lake.spark, data_dir), lake.raw)
-    days = files.partition_values(lake.spark, lake.raw, "arrival_date")
-    return {date.fromisoformat(day): f"{lake.raw}/arrival_date={day}" for day in days}
+    """Put an export's deliveries back into Raw."""
+    return restore_days(read_deliveries(lake.spark, data_dir), lake.raw)
 
 
 def land_deliveries(lake: Lake, data_dir: str) -> None:
@@ -57,7 +62,7 @@ def land_deliveries(lake: Lake, data_dir: str) -> None:
     run_together(lake.spark, lambda day: land_raw_files(lake, folders[day], day), folders)
 
 
-def try_daily_load(lake: Lake, folder: str, day: date) -> bool:
+def try_daily_load(lake: Lake, folder: str | None, day: date) -> bool:
     """Run the daily job, and tell whether the day fitted Silver. Any other failure is raised."""
     try:
         run_daily_load(lake, folder, day)
@@ -148,21 +153,31 @@ def serving_preview(spark: SparkSession, data_dir: str, table: str = MENU_ITEMS.
     return preview_serving(published(spark, data_dir, table), table)
 
 
-def serving_database_publish(
-    spark: SparkSession, data_dir: str, url: str | None = None, table: str = TAXES.name
-) -> DataFrame:
-    """Publish a table to a relational database, and return it as read from there.
+def serving_database(spark: SparkSession, url: str | None = None) -> DatabaseTables:
+    """The database at `url` or at the setting `spark.checklake.serving.url`.
 
-    The JDBC address is `url` or the setting `spark.checklake.serving.url`. In local mode, an
-    embedded database stands in if there is neither.
+    In local mode, a new embedded database stands in if there is neither.
     """
-    rows = read_silver(spark, data_dir, silver_table(table))
     options = serving_settings(spark)
     configured = options.pop("url", None)
     url = url or configured or embedded_database_url(spark, scratch_folder(spark, "database"))
-    database = DatabaseTables(spark, url, options)
-    publish_tables(database, {table: rows})
-    return read_serving(database, table)
+    return DatabaseTables(spark, url, options)
+
+
+def serving_database_publish(
+    spark: SparkSession,
+    data_dir: str,
+    url: str | None = None,
+    table: str = TAXES.name,
+    predicates: list[str] | None = None,
+) -> DataFrame:
+    """Publish a table to a relational database, and return it as read from there.
+
+    Pass `predicates` that suit the database, such as ranges of row addresses, to read in parallel.
+    """
+    database = serving_database(spark, url)
+    publish_tables(database, {table: read_silver(spark, data_dir, silver_table(table))})
+    return database.read(table, predicates)
 
 
 def raw_to_serving_menu_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from checklake.sources.scratch import scratch_folder, write_table
 def write_flat_tables(files: DataFrame, location: str) -> list[FlatTable]:
     """Write a table per list in the bodies of files with a `file_id`, and return them as stored."""
     keyed = variant_documents(files, "file_id").selectExpr(
-        "concat_ws('/', file_id, doc_pos) AS row_key", "document"
+        "concat_ws('/', file_id, doc_pos) AS row_key", "part", "document"
     )
     with persisted(keyed) as documents:
         tables = shred(documents, discover_shape(documents))

@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from checklake.functions.batch_keys import batch_key, batch_key_of
+from checklake.functions.batch_keys import batch_date, batch_key, batch_key_of
 from checklake.functions.text import as_text
 from checklake.lake import Lake
 from checklake.operators.aggregates import summarize
 from checklake.operators.json_documents import with_documents
 from checklake.plans.landing import land_raw_files
-from checklake.plans.loading import backfill
+from checklake.plans.loading import inspect_batches
 from checklake.plans.publishing import publish_tables, read_serving
 from checklake.plans.replay import land_deliveries, published
 from checklake.quality.inventory import describe_documents
@@ -128,9 +128,13 @@ def keyed_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    lake = Lake.scratch(spark, partition=None, bronze=open_bronze(spark, data_dir))
+    """All four tables are validated, as in any load, but only the one asked for is written."""
+    documents = read_bronze(spark, data_dir)
+    rejected = [load for load in inspect_batches(documents, SILVER_TABLES) if not load.loaded]
+    fitting = documents.without_batches([batch_date(load.batch_key) for load in rejected])
+    lake = Lake.scratch(spark, partition=None, tables=[table])
     lake.declare_silver()
-    backfill(lake)
+    lake.silver.append(table.name, fitting.flatten(table))
     return lake.silver.read(table.name)
 
 

@@ -138,3 +138,14 @@ def describe_text_table(name: str, rows: DataFrame) -> DataFrame:
         for start in range(0, len(totals), COLUMNS_PER_SCAN)
     )
     return union_all(summaries).selectExpr(f"{literal(name)} AS table_name", "inline(totals)")
+
+
+def describe_copies(name: str, rows: DataFrame) -> DataFrame:
+    """For a serving table: how many different rows occur how often, and their total length."""
+    columns = list(map(identifier, rows.columns))
+    length = " + ".join(f"coalesce(length({column}), 0)" for column in columns)
+    copies = summarize(rows, columns, n_copies="count(*)")
+    counts = summarize(
+        copies, ["n_copies"], n_distinct="count(*)", n_chars=f"sum(n_copies * ({length}))"
+    )
+    return counts.selectExpr(f"{literal(name)} AS table_name", "*")

@@ -16,6 +16,7 @@ from checklake.operators.aggregates import summarize
 from checklake.operators.json_documents import (
     EMPTY,
     MALFORMED,
+    PARTS,
     READABLE,
     readability,
     variant_documents,
@@ -45,12 +46,14 @@ def with_verdicts(files: DataFrame) -> DataFrame:
     """
     document = Field("item", VariantType())
     checks = document.child("guestChecks").as_list()
-    counted = with_documents(files).withColumns(
+    parts = F.expr(f"flatten(transform(documents, doc -> {PARTS}))")
+    parsed = with_documents(files).withColumn("parts", parts)
+    counted = parsed.withColumns(
         {
             "status": readability(),
             "n_bytes": F.expr("bigint(coalesce(octet_length(body), 0))"),
             "n_docs": list_length("documents"),
-            "n_checks": sum_over("documents", f"array_size({checks.sql})"),
+            "n_checks": sum_over("parts", f"array_size({checks.sql})"),
         }
     )
     # Nearly every file parses under the declared types, which rules out a misfit in one cheap
@@ -61,10 +64,10 @@ def with_verdicts(files: DataFrame) -> DataFrame:
         WHEN status <> '{READABLE}' THEN status
         WHEN n_checks = 0 THEN '{NO_CHECKS}'
         WHEN from_json(body, '{strict}', {options})._bad IS NULL THEN '{OK}'
-        WHEN exists(documents, item -> {convert(document, DOCUMENT).misfit}) THEN '{MISFIT}'
+        WHEN exists(parts, item -> {convert(document, DOCUMENT).misfit}) THEN '{MISFIT}'
         ELSE '{OK}'
     END"""
-    return counted.withColumn("status", F.expr(status)).drop("documents")
+    return counted.withColumn("status", F.expr(status)).drop("documents", "parts")
 
 
 def quarantine_files(files: DataFrame, location: str) -> DataFrame:

@@ -19,7 +19,10 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
-DEFAULT_SETTINGS = {
+CASE_SENSITIVE = {"spark.sql.caseSensitive": "true"}
+# Like Spark's JSON reader, take the last of two equal keys instead of refusing the file.
+LENIENT_KEYS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+DEFAULT_SETTINGS = LENIENT_KEYS | {
     "spark.ui.enabled": "false",
     # A daily load runs more different plans than the default cache holds compiled classes for.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -71,11 +74,14 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
 
 
 @contextmanager
-def case_sensitive(frame: DataFrame) -> Iterator[DataFrame]:
-    """The frame in a session that tells names apart by case, for one block of work."""
+def under_settings(frame: DataFrame, settings: dict[str, str]) -> Iterator[DataFrame]:
+    """The frame in a session with these settings. The caller's session stays as it is."""
     spark = frame.sparkSession
-    private = session_with(spark, {"spark.sql.caseSensitive": "true"})
-    view = f"exact_{uuid4().hex}"
+    if all(spark.conf.get(name) == value for name, value in settings.items()):
+        yield frame
+        return
+    private = session_with(spark, settings)
+    view = f"shared_{uuid4().hex}"
     frame.createGlobalTempView(view)
     try:
         yield private.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")

@@ -33,6 +33,13 @@ class Bronze:
         dated = documents.withColumn("ingestion_date", F.lit(batch_date(key)))
         dated.write.mode("overwrite").parquet(self.folder(key))
 
+    def add_landing(self, key: str, landing_no: int, documents: DataFrame) -> None:
+        """Add a delivery to a batch, in a folder and with a schema of its own.
+
+        Only what an unfinished attempt at the same landing left behind is replaced.
+        """
+        documents.write.mode("overwrite").parquet(self._landing_folder(key, landing_no))
+
     def replace_each(self, documents: DataFrame) -> None:
         """Replace, in one pass, the snapshot of every batch that `documents` has rows for."""
         self._write_folders(documents.withColumn("batch_key", batch_key_of()), "batch_key")
@@ -51,12 +58,28 @@ class Bronze:
     def documents(self, keys: Iterable[str] | None = None) -> Documents:
         """The documents of these batches, or of all. No other folder is touched."""
         keys = self.batch_keys() if keys is None else keys
-        return Documents.at(self.spark, *map(self.folder, keys))
+        return Documents.at(self.spark, *(part for key in keys for part in self._parts(key)))
+
+    def landing(self, key: str, landing_no: int) -> Documents:
+        """The documents that one delivery added to a batch."""
+        return Documents.at(self.spark, self._landing_folder(key, landing_no))
 
     def read(self, key: str) -> DataFrame:
         """One batch's snapshot with all its fields."""
         return self.documents([key]).whole()
 
+    def _landing_folder(self, key: str, landing_no: int) -> str:
+        return f"{self.folder(key)}/landing={landing_no}"
+
+    def _parts(self, key: str) -> list[str]:
+        """The folders, or patterns, within which a batch's files share a schema."""
+        landings = sorted(map(int, files.partition_values(self.spark, self.folder(key), "landing")))
+        if not landings:
+            return [self.folder(key)]
+        replaced = f"{self.folder(key)}/*.parquet"
+        parts = [replaced] if files.has_match(self.spark, replaced) else []
+        return parts + [self._landing_folder(key, landing_no) for landing_no in landings]
+
     def _write_folders(self, documents: DataFrame, *columns: str) -> None:
         writer = documents.write.partitionBy(*columns).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.location)

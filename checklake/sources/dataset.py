@@ -1,9 +1,9 @@
 """The input of jobs that take a data folder.
 
 Such a folder is either the root of a lake, or an export of one with a Parquet table per layer:
-`raw_files.parquet` (the log of deliveries with their bodies), `bronze_docs.parquet`,
-`bronze_drifted.parquet` (snapshots with the schema after an ERP upgrade) and
-`silver_<table>.parquet`.
+`raw_files.parquet` (the log of deliveries with their bodies), `raw_second_files.parquet` (those of
+a standby collector), `bronze_docs.parquet`, `bronze_drifted.parquet` (snapshots with the schema
+after an ERP upgrade), `quarantine_fixes.parquet` and `silver_<table>.parquet`.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from checklake.sources.bronze import Bronze, BronzeTable
 from checklake.sources.documents import Documents
 
 BRONZE, DRIFTED = "bronze_docs", "bronze_drifted"
+FILES, SECOND_FILES = "raw_files", "raw_second_files"
 
 
-def read_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, data_dir: str, name: str = FILES) -> DataFrame:
     """The delivery log: `file_id`, `folder`, `file_name`, `arrived_at` in UTC, and `body`."""
-    return spark.read.parquet(f"{data_dir}/raw_files.parquet")
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def open_bronze(spark: SparkSession, data_dir: str, name: str = BRONZE) -> Bronze | BronzeTable:

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from checklake.functions.fields import prune, scalar_paths
+from checklake.functions.conversion import convert
+from checklake.functions.fields import Field, prune, scalar_paths
 from checklake.operators.flatten import OnMisfit, flatten
 from checklake.operators.stamping import STAMP_SCHEMA
-from checklake.schemas import Table
+from checklake.schemas import STRING, Table
 from checklake.session import empty_frame, run_together, union_all
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -59,8 +63,17 @@ class Documents:
         return self.where(f"NOT {_landed_on(days)}")
 
     def whole(self) -> DataFrame:
-        """Every field. Fields that only some folders have are null in the others."""
-        return union_all(self._frames(lambda schema: schema), fill_missing=True)
+        """Every field. Fields that only some folders have are null in the others.
+
+        If a field's kinds cannot be reconciled, the columns that differ are given as JSON text.
+        """
+        frames = self._frames(lambda schema: schema)
+        try:
+            return union_all(frames, fill_missing=True)
+        except AnalysisException:
+            kinds = {column for frame in frames for column in frame.dtypes}
+            differing = {name for name, n in Counter(name for name, _ in kinds).items() if n > 1}
+            return union_all((_as_json(frame, differing) for frame in frames), fill_missing=True)
 
     def only(self, paths: Iterable[str], outlines: Iterable[str] = ()) -> DataFrame:
         """The documents, still nested, with only `paths`."""
@@ -88,8 +101,15 @@ class Documents:
         return sorted(row.ingestion_date for row in days.collect())
 
     def split_by_date(self, periods: int) -> list[Documents]:
-        """All documents, in up to `periods` runs of consecutive batches, oldest first."""
+        """All documents, in up to `periods` runs of consecutive batches, oldest first.
+
+        A single batch is split in two by `doc_id` instead.
+        """
         days = self.batch_dates()
+        if len(days) == 1 and periods > 1:
+            first, last = self.only(()).selectExpr("min(doc_id)", "max(doc_id)").first()
+            middle = (first + last) // 2
+            return [self.where(f"doc_id <= {middle}"), self.where(f"doc_id > {middle}")]
         size = max(1, math.ceil(len(days) / periods))
         runs = [days[start : start + size] for start in range(0, len(days), size)]
         return [self.of_batches(run) for run in runs] or [self]
@@ -117,6 +137,12 @@ def source_paths(table: Table) -> tuple[list[str], list[str]]:
     return values, [level.path for level in table.levels]
 
 
+def _as_json(frame: DataFrame, names: set[str]) -> DataFrame:
+    row = Field.row(frame.schema)
+    texts = {n: F.expr(convert(row.child(n), STRING).value) for n in names & set(frame.columns)}
+    return frame.withColumns(texts)
+
+
 def _landed_on(days: Collection[date]) -> str:
     listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
     return f"(ingestion_date IN ({listed}))" if days else "false"

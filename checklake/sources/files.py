@@ -5,6 +5,7 @@ Nothing here deletes or overwrites: control files are written once, under a new
 
 from __future__ import annotations
 
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -21,6 +22,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def arrow_address(qualified_path: str) -> str:
+    """The URI under which Arrow's file systems, which executors can use, know a path."""
+    scheme, _, rest = qualified_path.partition(":")
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}"
+
+
+def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A file's bytes, and when it was last modified in milliseconds."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen(), status.getModificationTime()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)

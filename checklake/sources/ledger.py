@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +12,30 @@ from checklake.sources import files
 
 LEDGER_SCHEMA = (
     "path string, modified_at timestamp, n_bytes bigint, status string, n_docs int, "
-    "landing_no int, batch_key string"
+    "first_doc_id bigint, landing_no int, batch_key string"
 )
-_RECORDED = ("path", "modified_at", "n_bytes", "status", "n_docs", "landing_no")
+_RECORDED = ("path", "modified_at", "n_bytes", "status", "n_docs", "first_doc_id")
+
+
+class Receipt(NamedTuple):
+    """A finished landing: the batch's documents so far, and its newest file's time in micros.
+
+    It is all in a file's name, so one listing tells which parts of the ledger a run needs.
+    """
+
+    batch_key: str
+    landing_no: int = 0
+    n_numbered: int = 0
+    newest: int = 0
+
+    @classmethod
+    def parse(cls, name: str) -> Receipt:
+        key, *numbers = name.split("_")
+        return cls(key, *map(int, numbers))
+
+    @property
+    def name(self) -> str:
+        return "_".join(map(str, self))
 
 
 @dataclass(frozen=True)
@@ -27,35 +49,53 @@ class FileLedger:
     spark: SparkSession
     location: str
 
-    def read(self) -> DataFrame:
-        folders = [self.location] if self.exists() else []
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*folders)
+    def receipts(self) -> list[Receipt]:
+        return sorted(map(Receipt.parse, files.names_in(self.spark, f"{self.location}/receipts")))
 
-    def exists(self) -> bool:
-        return files.exists(self.spark, self.location)
+    def read(self, receipts: list[Receipt] | None = None) -> DataFrame:
+        """The files of these landings, or of all."""
+        folders = map(self._folder, self.receipts() if receipts is None else receipts)
+        return self.spark.read.schema(LEDGER_SCHEMA).parquet(*folders)
 
-    def record(self, key: str, seen: DataFrame) -> None:
-        """Add the files that a landing of batch `key` has dealt with."""
-        entries = seen.select(*_RECORDED).hint("rebalance")
-        entries.write.mode("append").parquet(f"{self.location}/batch_key={key}")
+    def record(self, receipt: Receipt, seen: DataFrame) -> None:
+        """Consume a landing's files, all at once: they count only when the receipt exists."""
+        entries = seen.select(
+            *_RECORDED,
+            F.lit(receipt.landing_no).alias("landing_no"),
+            F.lit(receipt.batch_key).alias("batch_key"),
+        )
+        entries.write.mode("overwrite").parquet(self._folder(receipt))
+        files.create_text(self.spark, f"{self.location}/receipts/{receipt.name}")
 
     def unreadable(self) -> DataFrame:
         """The files that gave no documents because they were empty or malformed."""
         return self.read().where(F.col("n_docs").isNull())
 
+    def closed_folders(self) -> set[str]:
+        """The names of Raw's daily folders that have been taken in full and are not listed again."""
+        return set(files.names_in(self.spark, f"{self.location}/closed"))
+
+    def close_folder(self, name: str) -> None:
+        files.create_text(self.spark, f"{self.location}/closed/{name}")
+
+    def _folder(self, receipt: Receipt) -> str:
+        return f"{self.location}/entries/{receipt.batch_key}_{receipt.landing_no}"
+
 
 @dataclass(frozen=True)
 class Progress:
-    """For each batch and stage, the last landing whose documents that stage has finished."""
+    """For each batch and stage, the landings whose documents that stage has finished."""
 
     spark: SparkSession
     location: str
 
+    def marked(self, key: str, stage: str) -> set[int]:
+        return set(map(int, files.names_in(self.spark, f"{self.location}/{key}/{stage}")))
+
     def finished(self, key: str, stage: str) -> int:
-        """The landing's number, or 0 if the stage has not finished any."""
-        markers = files.names_in(self.spark, f"{self.location}/{key}/{stage}")
-        return max(map(int, markers), default=0)
+        """The last such landing's number, or 0 if the stage has not finished any."""
+        return max(self.marked(key, stage), default=0)
 
     def mark(self, key: str, stage: str, landing_no: int) -> None:
-        if self.finished(key, stage) < landing_no:
+        if landing_no not in self.marked(key, stage):
             files.create_text(self.spark, f"{self.location}/{key}/{stage}/{landing_no}")

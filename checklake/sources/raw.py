@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
-from pathlib import Path
+from contextlib import suppress
+from datetime import date, datetime
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from checklake.operators.json_documents import variant_documents
+from checklake.operators.json_documents import variant_documents, without_twins
 from checklake.operators.json_shapes import discover_shape
+from checklake.operators.stamping import KNOWN_NAMES
+from checklake.session import CASE_SENSITIVE, report_frame, session_with
 from checklake.sources import files
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -27,11 +33,16 @@ def read_json_documents(
 
     A multi-line file holds one document or an array of them, and is read by one task. Pass
     `multiline=False` for JSON Lines, of which only the first line would be read otherwise.
-    A `schema` saves the pass that infers one, but drops the fields that it does not name.
+    A `schema` saves the pass that infers one, but drops the fields that it does not name. Of names
+    that differ only in case, all but one get an underscore added, as they do in Bronze.
     """
-    return spark.read.json(
+    documents = session_with(spark, CASE_SENSITIVE).read.json(
         path, schema, multiLine=multiline, mode="FAILFAST", recursiveFileLookup=True
     )
+    distinct = without_twins(documents.schema, KNOWN_NAMES)
+    if distinct.simpleString() == documents.schema.simpleString():
+        return documents
+    return documents.select(F.struct("*").cast(distinct).alias("document")).select("document.*")
 
 
 def infer_document_schema(spark: SparkSession, folder: str) -> StructType:
@@ -48,17 +59,67 @@ def write_json_lines(documents: DataFrame, location: str) -> None:
     documents.write.json(location, ignoreNullFields=False)
 
 
-def read_raw_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file under `folder`. A file is opened only if a query uses its `body`.
+class Listing(NamedTuple):
+    """Raw files, how many they are, and when the oldest was modified, in microseconds."""
 
-    Spark does not list files of zero bytes, or whose names start with an underscore or a dot,
-    so an upload that is still in progress can hide behind either.
+    files: DataFrame
+    n_files: int
+    oldest: int | None
+
+
+def read_raw_files(spark: SparkSession, *folders: str) -> DataFrame:
+    """One row per file under the folders. A file is opened only if a query uses its `body`.
+
+    Spark passes over files of zero bytes, for which there is `list_raw_files`, and over names that
+    start with an underscore or a dot, behind which an upload in progress can hide.
     """
+    plain = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in folders]
+    return describe_files(
+        spark.read.load(plain, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+    )
+
+
+def list_raw_files(spark: SparkSession, *folders: str) -> Listing:
+    """Like `read_raw_files`, with the files of zero bytes too."""
+
+    def tally(listed: DataFrame) -> Listing:
+        totals = listed.selectExpr("count(*)", "min(unix_micros(modified_at))")
+        return Listing(listed, *totals.first())
+
+    listing = tally(read_raw_files(spark, *folders))
+    # Spark's index of the folders has the empty files too. It goes to a table within the JVM.
+    indexed = listing.files._jdf.inputFiles()
+    if len(indexed) == listing.n_files:
+        return listing
+    addresses = spark._jsparkSession.createDataset(
+        spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(indexed),
+        spark._jvm.org.apache.spark.sql.Encoders.STRING(),
+    )
+    empty = empty_files(DataFrame(addresses.toDF(), spark), listing.files)
+    return tally(listing.files.unionByName(empty))
+
+
+def empty_files(addresses: DataFrame, scanned: DataFrame) -> DataFrame:
+    """Rows like those of `scanned`, for the files of zero bytes among a column of URIs."""
+    spark = addresses.sparkSession
+    path = "regexp_replace(url_decode(replace(address, '+', '%2B')), '^file:/+', 'file:/') AS path"
+    unscanned = addresses.toDF("address").selectExpr(path).join(scanned, "path", "anti")
+    described = [(row.path, *files.size_and_time(spark, row.path)) for row in unscanned.collect()]
+    found = report_frame(spark, described, "path string, length bigint, millis bigint")
     return describe_files(
-        spark.read.load(folder, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+        found.where("length = 0").selectExpr(
+            "path", "timestamp_millis(millis) AS modificationTime", "length", "X'' AS content"
+        )
     )
 
 
+def folder_day(name: str) -> date | None:
+    """The day that a folder `arrival_date=yyyy-MM-dd` is named for."""
+    with suppress(ValueError):
+        return datetime.strptime(name, "arrival_date=%Y-%m-%d").date()
+    return None
+
+
 def describe_files(binary_files: DataFrame) -> DataFrame:
     """Spark's binary file rows as `path`, `modified_at`, `arrival_date`, `n_bytes` and `body`.
 
@@ -80,37 +141,27 @@ def describe_files(binary_files: DataFrame) -> DataFrame:
 def restore_raw_files(deliveries: DataFrame, folder: str) -> None:
     """Turn logged deliveries back into one file each, in a folder `arrival_date=<day>` per day.
 
-    Every body gets a final line end, so that Spark lists the file even if the body is empty.
+    Spark's writers choose their files' names and cannot write an empty one, so the tasks write
+    through Arrow, to any store that it reaches. A task that runs again writes the same names.
     """
-    bodies = deliveries.selectExpr("date(arrived_at) AS arrival_date", "file_id", "body")
     files.ensure_exists(deliveries.sparkSession, folder)
-    address = files.qualified(deliveries.sparkSession, folder)
-    if address.startswith("file:"):
-        _write_named_files(bodies, address.removeprefix("file:"))
-    else:
-        _write_folder_per_file(bodies, address)
+    address = files.arrow_address(files.qualified(deliveries.sparkSession, folder))
 
-
-def restored_file_id(path: str) -> Column:
-    """The `file_id` of the delivery that a restored file's path stands for."""
-    return F.expr(f"bigint(regexp_extract({path}, '.*/file_id=(-?[0-9]+)')) AS file_id")
-
-
-def _write_folder_per_file(bodies: DataFrame, folder: str) -> None:
-    # Spark's writers choose their files' names, so the id has to be the name of a folder.
-    bodies.write.mode("append").partitionBy("arrival_date", "file_id").text(folder)
-
-
-def _write_named_files(bodies: DataFrame, mounted_folder: str) -> None:
-    # On a mounted file system that detour is several times slower than writing from the tasks.
-    # A task that runs again writes the same names.
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = fs.FileSystem.from_uri(address)
         for batch in batches:
+            for day in batch["day"].unique():
+                store.create_dir(f"{root}/arrival_date={day}")
             for day, file_id, body in zip(*batch.columns, strict=True):
-                path = Path(mounted_folder, f"arrival_date={day}", f"file_id={file_id}.json")
-                path.parent.mkdir(parents=True, exist_ok=True)
-                path.write_bytes((body.as_py() or b"") + b"\n")
+                name = f"{root}/arrival_date={day}/file_id={file_id}.json"
+                with store.open_output_stream(name) as file:
+                    file.write(body.as_buffer() or b"")
             yield batch.select(["file_id"])
 
-    written = bodies.withColumn("body", F.col("body").cast("binary"))
-    written.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+    bodies = deliveries.selectExpr("date(arrived_at) AS day", "file_id", "binary(body) AS body")
+    bodies.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+
+
+def restored_file_id(path: str) -> Column:
+    """The `file_id` of the delivery that a restored file's path stands for."""
+    return F.expr(f"bigint(regexp_extract({path}, '.*/file_id=(-?[0-9]+)')) AS file_id")

@@ -8,19 +8,15 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType, VariantType
 
 from checklake.lake import BY_TRIGGER, Lake
-from checklake.operators.json_documents import (
-    READABLE,
-    gathered,
-    readability,
-    typed_documents,
-    with_documents,
-)
-from checklake.operators.stamping import stamp_documents
+from checklake.operators.json_documents import EMPTY, READABLE, parsed_files
+from checklake.operators.lookup import join_files
+from checklake.operators.stamping import FILE, number_files, stamp_documents
 from checklake.plans.quarantine import load_with_quarantine
 from checklake.schemas import DOCUMENT, STRING, map_scalars
 from checklake.session import persisted
+from checklake.sources import files
 from checklake.sources.documents import Documents
-from checklake.sources.raw import FILE_SCHEMA, describe_files
+from checklake.sources.raw import FILE_SCHEMA, describe_files, empty_files
 from checklake.streaming.triggers import file_stream, start
 
 # The declared names and nesting. Numbers and flags keep the JSON type that they came with, so that
@@ -47,24 +43,38 @@ def watch_raw(
     reader = file_stream(lake.spark, FILE_SCHEMA).format("binaryFile")
     if archive:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
-
-    def land(files: DataFrame, trigger_id: int) -> None:
-        judged = with_documents(files).withColumn("status", readability()).drop("documents")
-        with persisted(judged) as arrived:
-            is_readable = F.col("status") == READABLE
-            _land(lake, arrived.where(is_readable), schema, trigger_id)
-            report = arrived.where(~is_readable).select(*_REPORT).hint("rebalance")
+    checkpoint = f"{lake.root}/control/raw_stream"
+
+    def land(arrived: DataFrame, trigger_id: int) -> None:
+        # Spark logs a trigger's files of zero bytes with the others, but makes no rows of them.
+        logged = arrived.sparkSession.read.schema("path string, batchId bigint").json(
+            f"{checkpoint}/sources/0/{{{trigger_id},{trigger_id}.compact}}"
+        )
+        addresses = logged.where(F.col("batchId") == trigger_id).select("path")
+        with persisted(parsed_files(arrived)) as parsed:
+            _land(lake, parsed, schema, trigger_id)
+            empty = empty_files(addresses, parsed).withColumn("status", F.lit(EMPTY))
+            report = parsed.where(F.col("status") != READABLE).select(*_REPORT)
+            report = report.unionByName(empty.select(*_REPORT)).hint("rebalance")
             report.write.mode("overwrite").parquet(f"{_reports(lake)}/{BY_TRIGGER}={trigger_id}")
 
-    stream = describe_files(reader.load(lake.raw))
-    return start(stream, land, f"{lake.root}/control/raw_stream", every)
-
-
-def _land(lake: Lake, files: DataFrame, schema: StructType, trigger_id: int) -> None:
-    (n_bytes,) = files.selectExpr("coalesce(sum(n_bytes), 0)").first()
-    numbered = gathered(files, n_bytes).withColumn("landing_no", F.lit(trigger_id + 1))
-    parsed = typed_documents(numbered, schema, "path", "landing_no", "arrival_date")
-    lake.bronze.add_trigger(stamp_documents(parsed, F.col("arrival_date"), trigger_id), trigger_id)
+    return start(describe_files(reader.load(lake.raw)), land, checkpoint, every)
+
+
+def _land(lake: Lake, parsed: DataFrame, schema: StructType, trigger_id: int) -> None:
+    """Write a trigger's documents, numbered on from those of the trigger before."""
+    counts = f"{lake.root}/control/documents_numbered"
+    before = f"{counts}/{trigger_id - 1}"
+    first_id = int(files.read_text(lake.spark, before)) if trigger_id else 0
+    totals = ("count(*)", "coalesce(sum(n_bytes), 0)", "coalesce(sum(n_docs), 0)")
+    n_files, n_bytes, n_documents = parsed.selectExpr(*totals).first()
+    numbers = number_files(parsed, first_id).select(*FILE, "first_doc_id")
+    documents = stamp_documents(
+        join_files(parsed, numbers, n_files), schema, trigger_id + 1, F.col("arrival_date"), n_bytes
+    )
+    lake.bronze.add_trigger(documents, trigger_id)
+    if not files.exists(lake.spark, f"{counts}/{trigger_id}"):
+        files.create_text(lake.spark, f"{counts}/{trigger_id}", str(first_id + n_documents))
 
 
 def unreadable_files(lake: Lake) -> DataFrame:

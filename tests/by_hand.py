@@ -49,8 +49,8 @@ class Delivery:
         return values if all(isinstance(v, dict) for v in values) else None
 
 
-def deliveries(data_dir: str) -> list[Delivery]:
-    rows = pq.read_table(f"{data_dir}/raw_files.parquet").to_pylist()
+def deliveries(data_dir: str, name: str = "raw_files") -> list[Delivery]:
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
     return [Delivery(row["file_id"], row["arrived_at"].date(), row["body"]) for row in rows]
 
 

@@ -116,15 +116,22 @@ def _drifted_check() -> StructType:
 
 
 BRONZE_SCHEMA = _bronze_schema(_changed(widened(CHECK), {}))
+DELIVERIES = pa.schema(
+    {
+        "file_id": pa.int64(),
+        "folder": pa.string(),
+        "file_name": pa.string(),
+        "arrived_at": pa.timestamp("us"),
+        "body": pa.string(),
+    }
+)
 EXPORT_SCHEMAS = {
-    "raw_files": pa.schema(
-        {
-            "file_id": pa.int64(),
-            "folder": pa.string(),
-            "file_name": pa.string(),
-            "arrived_at": pa.timestamp("us"),
-            "body": pa.string(),
-        }
+    "raw_files": DELIVERIES,
+    "raw_second_files": DELIVERIES,
+    "quarantine_fixes": pa.schema(
+        {"fix_id": pa.int64(), "fixed_on": pa.date32(), "table_name": pa.string()}
+        | {"doc_id": pa.int64(), "check_pos": pa.int32(), "child_pos": pa.int32()}
+        | {"column_name": pa.string(), "new_value": pa.string()}
     ),
     "bronze_docs": to_arrow_schema(BRONZE_SCHEMA),
     "bronze_drifted": to_arrow_schema(_bronze_schema(_drifted_check())),

@@ -11,14 +11,31 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from checklake.functions.batch_keys import batch_key
-from checklake.plans import landing
-from checklake.plans.landing import LandedFilesMissing, land_raw_files
-from checklake.session import report_frame
+from checklake.lake import Lake
+from checklake.operators import json_documents, lookup
+from checklake.operators.stamping import KNOWN_NAMES
+from checklake.plans.landing import land_raw_files
+from checklake.plans.loading import load_batch
+from checklake.quality.inventory import describe_documents
+from checklake.reports.sales import daily_store_sales
+from checklake.session import LENIENT_KEYS, report_frame, session_with
 from checklake.sources import raw
 from checklake.sources.bronze import Bronze
+from checklake.sources.documents import Documents
+from checklake.sources.ledger import FileLedger
 from checklake.sources.raw import read_json_documents
-from tests.compare import assert_same_rows
-from tests.samples import DAY, bronze_frame, check, document, drop_file, files_under, landed
+from tests.compare import assert_same_rows, tuples
+from tests.samples import (
+    DAY,
+    bronze_frame,
+    check,
+    document,
+    drop_file,
+    files_under,
+    item,
+    landed,
+    line,
+)
 
 KEY, NEXT_DAY = batch_key(DAY), DAY + timedelta(1)
 
@@ -60,16 +77,22 @@ def test_unreadable_files_stay_in_raw_and_are_reported(lake):
     drop_file(lake.raw, "good.json", "\ufeff" + json.dumps(document()))
     cut_off = drop_file(lake.raw, "cut.json", json.dumps(document(check()))[:-9])
     drop_file(lake.raw, "blank.json", " \n")
+    drop_file(lake.raw, "no bytes + 100%.json", "")
 
-    assert land_raw_files(lake, batch_date=DAY).n_unreadable == 2
+    assert land_raw_files(lake, batch_date=DAY).n_unreadable == 3
+    assert land_raw_files(lake, batch_date=NEXT_DAY).n_files == 0
     reported = {os.path.basename(r.path): r.status for r in lake.ledger.unreadable().collect()}
-    assert reported == {"cut.json": "malformed", "blank.json": "empty"}
+    assert reported == {
+        "cut.json": "malformed",
+        "blank.json": "empty",
+        "no bytes + 100%.json": "empty",
+    }
     assert stores(lake) == ["A"] and cut_off.exists()
 
 
 @pytest.mark.parametrize("max_broadcast", [0, 10])
 def test_a_consumed_file_is_not_landed_again(lake, monkeypatch, max_broadcast):
-    monkeypatch.setattr(landing, "MAX_BROADCAST_FILES", max_broadcast)
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_FILES", max_broadcast)
     drop_file(lake.raw, "one.json", document())
     land_raw_files(lake, batch_date=DAY)
     first = files_under(lake.bronze.folder(KEY))
@@ -92,19 +115,118 @@ def test_a_name_that_is_reused_every_day_is_landed_every_day(lake):
     assert (stores(lake), stores(lake, NEXT_DAY)) == (["A"], ["B"])
 
 
-def test_a_second_delivery_joins_the_first_unless_that_is_gone(lake):
-    first = drop_file(lake.raw, "one.json", document())
+def test_a_second_delivery_is_added_with_greater_ids_and_wins_ties(spark, lake):
+    first = drop_file(lake.raw, "one.json", document(check(1, chkTtl=10.0, promo=[{"n": 1}])))
     land_raw_files(lake, batch_date=DAY)
-    drop_file(lake.raw, "two.json", document(locRef="B"))
+    before = files_under(lake.bronze.folder(KEY))
+
+    first.write_text(json.dumps(document(check(1, chkTtl=20.0, promo="none"), note="x" * 9000)))
     assert land_raw_files(lake, batch_date=DAY).landing_no == 2
-    assert stores(lake) == ["A", "B"]
+    assert before.items() < files_under(lake.bronze.folder(KEY)).items()
+    rows = lake.bronze.read(KEY).orderBy("doc_id").collect()
+    assert [(row.doc_id - rows[0].doc_id, row.landing_no) for row in rows] == [(0, 1), (1, 2)]
+    assert daily_store_sales(spark, lake.root).first().net_sales == 20
+
+
+@pytest.mark.parametrize("max_partition_bytes", ["1k", "1g"])
+def test_ids_follow_arrival_whatever_the_sizes_and_tasks(spark, max_partition_bytes):
+    settings = {"spark.sql.files.maxPartitionBytes": max_partition_bytes}
+    lake = Lake.scratch(session_with(spark, settings))
+    arrivals = [("c", 5, 1), ("a", 4000, 3), ("b", 4000, 2), ("d", 70, 0), ("e", 71, 1)]
+    for name, second, size in arrivals:
+        content = [document(locRef=f"{name}{n}", note="x" * 900 * size) for n in range(size)]
+        os.utime(drop_file(lake.raw, f"{name}.json", content), (second, second))
+    land_raw_files(lake, batch_date=DAY)
+    rows = lake.bronze.read(KEY).orderBy("doc_id").collect()
+    assert [row.locRef for row in rows] == ["c0", "e0", "a0", "a1", "a2", "b0", "b1"]
+    assert [row.doc_id for row in rows] == [(DAY.toordinal() << 40) + n for n in range(7)]
+
+
+def test_a_run_lists_and_reads_only_the_last_days(lake, monkeypatch):
+    listed, ledgers = [], []
+    list_files, read_ledger = raw.read_raw_files, FileLedger.read
+    monkeypatch.setattr(raw, "read_raw_files", lambda s, *f: listed.append(f) or list_files(s, *f))
+    monkeypatch.setattr(FileLedger, "read", lambda s, r: ledgers.append(r) or read_ledger(s, r))
+    for day in (DAY + timedelta(n) for n in range(5)):
+        drop_file(lake.raw, f"arrival_date={day}/erp.json", document())
+        assert land_raw_files(lake, batch_date=day).n_documents == 1
+    assert list(map(len, listed)) == [1, 2, 3, 3, 3] and list(map(len, ledgers)) == [1, 2, 2, 2]
+
+    drop_file(lake.raw, f"arrival_date={DAY}/forgotten.json", document())
+    assert land_raw_files(lake, lake.raw, day).n_documents == 1
+
+
+def test_a_file_beyond_the_size_of_a_variant_lands_whole(lake):
+    checks = [check(number, tblName="x" * 100_000) for number in range(1400)]
+    assert drop_file(lake.raw, "chain.json", document(*checks)).stat().st_size > 140e6
+    assert land_raw_files(lake, batch_date=DAY).n_unreadable == 0
+    (described,) = describe_documents(lake.bronze.documents()).collect()
+    assert (described.locRef, described.n_checks, described.n_lines) == ("A", 1400, 1400)
+
+
+def test_split_documents_land_like_whole_ones(spark, monkeypatch):
+    odd = {"page": 3, "code": "12", "looks": '{"a": 1}', "paging": {"more": [1.5]}, "none": None}
+    bodies = [document(check(1), None, check(2, Taxes=1), **odd), [{}, document()], "[1]", '{"a": ']
+    landings = []
+    for max_whole_bytes in (json_documents.MAX_WHOLE_BYTES, 0):
+        monkeypatch.setattr(json_documents, "MAX_WHOLE_BYTES", max_whole_bytes)
+        lake = Lake.scratch(spark)
+        for number, body in enumerate(bodies):
+            drop_file(lake.raw, f"{number}.json", body)
+        assert land_raw_files(lake, batch_date=DAY).n_unreadable == 2
+        landings.append(lake.bronze.read(KEY).drop("source_file").orderBy("doc_id"))
+    whole, split = landings
+    assert whole.dtypes == split.dtypes and whole.collect() == split.collect()
+
+
+def test_twins_of_every_declared_name_leave_other_files_alone(spark, lake):
+    twins = {spelling(name): 1 for name in KNOWN_NAMES for spelling in (str.lower, str.upper)}
+    twins = {name: value for name, value in twins.items() if name not in KNOWN_NAMES}
+    stray_check = twins | {"taxes": [twins], "detailLines": [twins | {"menuItem": twins}]}
+    alone = Lake.scratch(spark)
+    for each in (alone, lake):
+        drop_file(each.raw, "good.json", document(check(tipTtl=1.0, tblName="7")))
+    drop_file(lake.raw, "stray.json", twins | {"guestChecks": [stray_check]})
+    for each in (alone, lake):
+        land_raw_files(each, batch_date=DAY)
+
+    for table in lake.tables:
+        expected = tuples(alone.bronze.documents().flatten(table).toArrow())
+        nulls = (None,) * len(table.columns)
+        assert_same_rows(lake.bronze.documents().flatten(table), [*expected, nulls])
+    scanned = read_json_documents(spark, lake.raw).selectExpr("*", "date(NULL) AS ingestion_date")
+    for documents in (lake.bronze.documents(), Documents.of(scanned)):
+        described = describe_documents(documents).select("locRef", "n_lines", "n_tipped")
+        assert_same_rows(described, [("A", 1, 1), (None, 1, 0)])
+
+
+def test_values_of_different_kinds_are_landed_without_loss(lake):
+    for name, check_id, amount in (("a", 2**53 + 1, 5e-05), ("b", 12.0, "1.5")):
+        lines = [line(menuItem=item(inclTax=amount))]
+        drop_file(lake.raw, f"{name}.json", document(check(check_id, detailLines=lines)))
+    land_raw_files(lake, batch_date=DAY)
+    load_batch(lake, KEY)
+    assert_same_rows(lake.silver.read("guest_checks").select("guestCheckId"), [(2**53 + 1,), (12,)])
+    assert_same_rows(lake.silver.read("menu_items").select("inclTax"), [(5e-05,), (1.5,)])
 
-    first.write_text(json.dumps(document(locRef="C")))
-    with pytest.raises(LandedFilesMissing):
-        land_raw_files(lake, batch_date=DAY)
-    assert stores(lake) == ["A", "B"]
-    land_raw_files(lake, batch_date=DAY, replace=True)
-    assert stores(lake) == ["B", "C"]
+
+@pytest.mark.parametrize("max_whole_bytes", [0, 10**6])
+def test_negative_zero_keeps_its_sign_and_texts_stay(lake, monkeypatch, max_whole_bytes):
+    monkeypatch.setattr(json_documents, "MAX_WHOLE_BYTES", max_whole_bytes)
+    label = 'a\\": -0.0, "-0.0'
+    drop_file(lake.raw, "one.json", document(check(tblName=label, subTtl=-0.05, chkTtl=-0.0)))
+    land_raw_files(lake, batch_date=DAY)
+    (found,) = lake.bronze.read(KEY).first().guestChecks
+    assert (found.tblName, found.subTtl, repr(found.chkTtl)) == (label, -0.05, "-0.0")
+
+
+def test_repeated_keys_are_read_without_changing_the_callers_session(spark):
+    strict = dict.fromkeys(LENIENT_KEYS, "false")
+    lake = Lake.scratch(session_with(spark, strict))
+    drop_file(lake.raw, "one.json", '{"locRef": "first", "locRef": "last"}')
+    land_raw_files(lake, batch_date=DAY)
+    assert stores(lake) == ["last"]
+    assert {name: lake.spark.conf.get(name) for name in strict} == strict
 
 
 def test_files_are_consumed_only_once_their_snapshot_is_written(lake, monkeypatch):
@@ -113,7 +235,7 @@ def test_files_are_consumed_only_once_their_snapshot_is_written(lake, monkeypatc
 
     drop_file(lake.raw, "one.json", document())
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(Bronze, "replace", full_disk)
+        patch.setattr(Bronze, "add_landing", full_disk)
         land_raw_files(lake, batch_date=DAY)
     assert lake.ledger.read().count() == 0
     assert land_raw_files(lake, batch_date=DAY).n_documents == 1
@@ -139,14 +261,13 @@ def test_replacing_snapshots_leaves_the_other_days_alone(lake):
     assert files_under(lake.bronze.folder(KEY)) == untouched
 
 
-@pytest.mark.parametrize("write", [raw._write_named_files, raw._write_folder_per_file])
-def test_restored_files_can_be_traced_to_their_delivery(spark, tmp_path, write):
+def test_restored_files_can_be_traced_to_their_delivery(spark, tmp_path):
     rows = [(DAY, -1, "寿司\r\n{}"), (NEXT_DAY, 2**40, None)]
-    bodies = report_frame(spark, rows, "arrival_date date, file_id bigint, body string")
-    write(bodies, str(tmp_path))
-    files = raw.read_raw_files(spark, str(tmp_path))
+    bodies = report_frame(spark, rows, "arrived_at date, file_id bigint, body string")
+    raw.restore_raw_files(bodies, str(tmp_path / "raw files"))
+    files = raw.list_raw_files(spark, str(tmp_path / "raw files")).files
     restored = files.select("arrival_date", raw.restored_file_id("path"), "body")
-    assert_same_rows(restored, [(DAY, -1, "寿司\r\n{}\n"), (NEXT_DAY, 2**40, "\n")])
+    assert_same_rows(restored, [(DAY, -1, "寿司\r\n{}"), (NEXT_DAY, 2**40, "")])
 
 
 def test_the_plain_reader_takes_json_lines_and_refuses_a_cut_file(spark, tmp_path):

@@ -6,6 +6,9 @@ import json
 from collections import Counter, defaultdict
 from datetime import datetime
 
+import pytest
+
+from checklake.operators import json_documents
 from checklake.plans import replay, steps
 from checklake.plans.schemaless import shred_nested_lists, write_flat_tables
 from checklake.quality import raw_files
@@ -14,7 +17,7 @@ from checklake.sources.dataset import read_deliveries
 from checklake.streaming.replay import stream_raw_ingest_once
 from tests import by_hand, samples
 from tests.by_hand import elements, member
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, tuples
 
 
 def _sizes(document: dict) -> tuple:
@@ -188,3 +191,25 @@ def test_shredded_rows_link_to_their_parents_and_keep_their_scalars(spark, awkwa
     assert_same_rows(tables["guestChecks.extra.list"].select("value"), [(1.0,), (2.5,)])
     warnings = tables["paging.warnings"].select("position", "value", "code")
     assert_same_rows(warnings, [(1, None, 1), (2, "slow", None)])
+
+
+def test_a_path_reached_through_an_object_and_a_list_is_one_table(spark, tmp_path):
+    bodies = ['{"a": {"b": [1, 2]}}', '{"a": [{"b": ["x"]}]}']
+    logged = [{"file_id": number, "body": body} for number, body in enumerate(bodies)]
+    tables = shred_nested_lists(spark, samples.write_export(tmp_path, raw_files=logged))
+    assert_same_rows(tables, [("$", None, 2, None), ("a", "$", 1, 1), ("a.b", "a", 3, 2)])
+
+
+@pytest.mark.parametrize(
+    "audit",
+    [
+        raw_files.raw_file_validation,
+        raw_files.json_schema_inference,
+        raw_files.raw_schema_drift,
+        shred_nested_lists,
+    ],
+)
+def test_audits_see_large_files_as_they_see_small_ones(spark, awkward_dir, monkeypatch, audit):
+    whole = tuples(audit(spark, awkward_dir).toArrow())
+    monkeypatch.setattr(json_documents, "MAX_WHOLE_BYTES", 0)
+    assert_same_rows(audit(spark, awkward_dir), whole)

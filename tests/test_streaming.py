@@ -9,7 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from checklake.lake import BY_TRIGGER, QUARANTINE, Lake
+from checklake.operators import json_documents
 from checklake.operators.flatten import flatten
+from checklake.operators.versions import versions_table
 from checklake.quality.inventory import rows_per_day
 from checklake.schemas import DATED_TABLES
 from checklake.sources.bronze import Bronze
@@ -141,3 +143,17 @@ def test_each_version_is_passed_on_once(spark, data_dir):
 
     assert_same_rows([row[:2] for row in emitted], {row[:2] for row in appearances})
     assert set(map(repr, emitted)) <= set(map(repr, appearances))
+
+
+def test_an_odd_element_spares_its_list_and_empty_files_are_reported(streamed, monkeypatch):
+    drop_file(streamed.raw, f"{TODAYS_FOLDER}/one.json", {"guestChecks": [1, {"guestCheckId": 2}]})
+    drop_file(streamed.raw, f"{TODAYS_FOLDER}/no bytes.json", "")
+    watch_raw(streamed).awaitTermination()
+    monkeypatch.setattr(json_documents, "MAX_WHOLE_BYTES", 0)
+    drop_file(streamed.raw, f"{TODAYS_FOLDER}/large.json", document(check(3), check(4)))
+    watch_raw(streamed).awaitTermination()
+
+    checks = streamed.bronze.documents().flatten(versions_table()).select("doc_id", "guestCheckId")
+    assert_same_rows(checks, [(0, None), (0, 2), (1, 3), (1, 4)])
+    (report,) = unreadable_files(streamed).collect()
+    assert (os.path.basename(report.path), report.status) == ("no bytes.json", "empty")
