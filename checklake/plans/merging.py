@@ -1,6 +1,6 @@
 """Tables with one current version per check, kept up to date as new versions arrive.
 
-Every merge reads and rewrites only the id ranges that its input touches, and is committed at
+Every merge reads and rewrites only the files that hold ids of its input, and is committed at
 once. Merging the same documents again, or older versions later, changes nothing.
 """
 
@@ -21,29 +21,28 @@ from checklake.session import persisted
 from checklake.sources.dataset import read_bronze, read_silver
 from checklake.sources.documents import Documents
 from checklake.sources.scratch import scratch_folder
-from checklake.sources.versioned import BucketedTable, Change, VersionedStore, id_ranges
+from checklake.sources.versioned import Change, KeyedTable, Region, VersionedStore
 
-_BY_ID = id_ranges(CHECK_ID)
 _CHECK_COLUMNS = ", ".join(f"{c.name} {c.type.simpleString()}" for c in GUEST_CHECKS.columns)
 
-CHECKS = BucketedTable(
-    "checks", f"{_CHECK_COLUMNS}, doc_id bigint, check_pos int, in_history boolean", _BY_ID
+CHECKS = KeyedTable(
+    "checks", f"{_CHECK_COLUMNS}, doc_id bigint, check_pos int, in_history boolean", CHECK_ID
 )
 # A check stays here when its current version has no children, to keep older versions out.
-VERSIONS = BucketedTable(
-    "versions", "guestCheckId bigint, lastUpdatedUTC string, doc_id bigint, check_pos int", _BY_ID
+VERSIONS = KeyedTable(
+    "versions", "guestCheckId bigint, lastUpdatedUTC string, doc_id bigint, check_pos int", CHECK_ID
 )
-LINES = BucketedTable(
+LINES = KeyedTable(
     "lines",
     "guestCheckId bigint, line_pos int, lastUpdatedUTC string, guestCheckLineItemId bigint, "
     "aggQty bigint, aggTtl double, miNum bigint",
-    _BY_ID,
+    CHECK_ID,
 )
-TAXES = BucketedTable(
+TAXES = KeyedTable(
     "taxes",
     "guestCheckId bigint, tax_pos int, lastUpdatedUTC string, taxNum bigint, txblSlsTtl double, "
     "taxCollTtl double, taxRate bigint, type bigint",
-    _BY_ID,
+    CHECK_ID,
 )
 
 _CHILD_FIELDS = (
@@ -61,7 +60,7 @@ def seed_checks(store: VersionedStore, history: DataFrame) -> None:
         raise ValueError(f"{store.location} already holds checks")
     current = current_rows(history, CHECK_ID, "lastUpdatedUTC", GUEST_CHECKS.column_names[1:])
     origin = ("bigint(NULL) AS doc_id", "int(NULL) AS check_pos", "true AS in_history")
-    store.commit(Change(CHECKS, current.selectExpr("*", *origin)))
+    store.commit(Change(Region(CHECKS, (), history.count()), current.selectExpr("*", *origin)))
 
 
 def merge_checks(store: VersionedStore, documents: Documents) -> None:
@@ -71,18 +70,18 @@ def merge_checks(store: VersionedStore, documents: Documents) -> None:
     """
     versions = documents.flatten(GUEST_CHECKS.with_columns(DOC_ID, CHECK_POS), on_misfit="skip")
     incoming = versions.where(f"{CHECK_ID} IS NOT NULL").selectExpr("*", "false AS in_history")
-    touched = CHECKS.buckets_of(_check_ids(documents))
-    candidates = store.read(CHECKS, touched).unionByName(incoming)
+    touched = store.region(CHECKS, _check_ids(documents))
+    candidates = store.read(touched).unionByName(incoming)
     merged = newest(candidates, [CHECK_ID], VERSION_ORDER, in_history="bool_or(in_history)")
-    store.commit(Change(CHECKS, merged, touched))
+    store.commit(Change(touched, merged))
 
 
 def merge_children(store: VersionedStore, documents: Documents) -> None:
     """Give each check with a newer version that version's lines and taxes, and only those."""
     versions = documents.flatten(versions_table(*_CHILD_FIELDS))
     incoming = identified(versions, "detailLines", "taxes").selectExpr("*", "false AS stored")
-    touched = VERSIONS.buckets_of(_check_ids(documents))
-    stored = store.read(VERSIONS, touched).selectExpr("*", "true AS stored")
+    touched = store.region(VERSIONS, _check_ids(documents))
+    stored = store.read(touched).selectExpr("*", "true AS stored")
     candidates = stored.unionByName(incoming, allowMissingColumns=True)
 
     with persisted(newest(candidates, [CHECK_ID], [*VERSION_ORDER, "stored"])) as current:
@@ -90,11 +89,12 @@ def merge_children(store: VersionedStore, documents: Documents) -> None:
         lines = _children(changed, "detailLines", "line_pos").selectExpr("*", "menuItem.miNum")
         taxes = _children(changed, "taxes", "tax_pos")
 
-        def swap(table: BucketedTable, rows: DataFrame) -> Change:
-            kept = store.read(table, touched).join(changed.select(CHECK_ID), CHECK_ID, "anti")
-            return Change(table, kept.unionByName(rows.selectExpr(*table.columns)), touched)
+        def swap(table: KeyedTable, rows: DataFrame) -> Change:
+            region = store.region(table, changed)
+            kept = store.read(region).join(changed.select(CHECK_ID), CHECK_ID, "anti")
+            return Change(region, kept.unionByName(rows.selectExpr(*table.columns)))
 
-        store.commit(Change(VERSIONS, current, touched), swap(LINES, lines), swap(TAXES, taxes))
+        store.commit(Change(touched, current), swap(LINES, lines), swap(TAXES, taxes))
 
 
 def _check_ids(documents: Documents) -> DataFrame:

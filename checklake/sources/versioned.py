@@ -1,58 +1,71 @@
 """Upserts on plain Parquet: new files are written beside the old ones and then committed.
 
-Each table is split into buckets. A change writes new files for only the buckets that it touches,
-then one small commit file that names the folders of every table. Until that file exists readers
-see the earlier state, so a change that stops midway has no effect and can simply be run again.
+A table's files are sorted by a key, and a commit records each file's range of keys. A change
+rewrites only the files whose range holds one of its keys, then writes one small commit file that
+names the files of every table. Until that file exists readers see the earlier state, so a change
+that stops midway has no effect and can simply be run again. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
+import math
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from checklake.session import run_together
 from checklake.sources import files
 
-BUCKETS = 1024
-IDS_PER_RANGE = 10_000_000
-# Up to this many buckets, every task can write to each without making its files too small.
-FEW_BUCKETS = 4
-
-
-def id_ranges(column: str) -> str:
-    """Buckets for ids that grow over time: a day's changes touch few, and any id has one."""
-    return f"pmod({column} div {IDS_PER_RANGE}, {BUCKETS})"
+ROWS_PER_FILE = 500_000
+# Files under a quarter full are merged by the next change once there are more than this many.
+MAX_SMALL_FILES = 8
 
 
 @dataclass(frozen=True)
-class BucketedTable:
-    """A table's name, its columns as DDL, and SQL for a row's bucket, below `BUCKETS`."""
+class KeyedTable:
+    """A table's name, its columns as DDL, and the whole-number column, never null, it is sorted by.
+
+    With a key that grows over time, such as an id, a day's changes touch only the last few files.
+    A table with few keys, such as days, can keep each `apart` in files of its own.
+    """
 
     name: str
     ddl: str
-    bucket: str
+    key: str
+    apart: bool = False
 
     @property
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.ddl).names
 
-    def buckets_of(self, rows: DataFrame) -> set[int]:
-        """The buckets that these rows fall into."""
-        return {row[0] for row in rows.selectExpr(self.bucket).distinct().collect()}
+
+class StoredFile(NamedTuple):
+    path: str
+    first: int
+    last: int
+    n_rows: int
+
+
+class Region(NamedTuple):
+    """The files of a table that a change replaces, and about how many rows it brings."""
+
+    table: KeyedTable
+    files: Sequence[StoredFile] = ()
+    n_incoming: int = 0
 
 
 class Change(NamedTuple):
-    """Rows to add to a table, after its `replaced` buckets have been emptied."""
+    """The rows that take the place of a region's."""
 
-    table: BucketedTable
+    region: Region
     rows: DataFrame
-    replaced: Collection[int] = ()
 
 
 class VersionedStore:
@@ -70,53 +83,83 @@ class VersionedStore:
         """Whether a stream's trigger is already part of the tables, as after some restarts."""
         return trigger_id <= self._state["last_trigger"]
 
-    def read(self, table: BucketedTable, buckets: Collection[int] | None = None) -> DataFrame:
-        """The table, or only some of its buckets."""
-        folders = [
-            f"{self.location}/{table.name}/{write}/bucket={bucket}"
-            for bucket, writes in self._state["tables"].get(table.name, {}).items()
-            if buckets is None or int(bucket) in buckets
-            for write in writes
-        ]
-        return self.spark.read.schema(table.ddl).parquet(*folders)
+    def whole(self, table: KeyedTable) -> Region:
+        return Region(table, [StoredFile(*f) for f in self._state["tables"].get(table.name, [])])
+
+    def region(self, table: KeyedTable, rows: DataFrame) -> Region:
+        """The files that may hold a key of these rows, and any that are due to be merged."""
+        stored = self.whole(table).files
+        edges = sorted({f.first for f in stored} | {f.last + 1 for f in stored} - {2**63})
+        counts = dict(rows.groupBy(_edges_passed(edges, table.key)).count().collect())
+        hit = sorted(counts)
+
+        def is_touched(file: StoredFile) -> bool:
+            first, last = bisect_right(edges, file.first), bisect_right(edges, file.last)
+            return bisect_left(hit, first) < bisect_right(hit, last)
+
+        small = {file for file in stored if file.n_rows < ROWS_PER_FILE / 4}
+        due = small if len(small) > MAX_SMALL_FILES and not table.apart else ()
+        return Region(table, [f for f in stored if f in due or is_touched(f)], sum(counts.values()))
+
+    def read(self, part: KeyedTable | Region) -> DataFrame:
+        """A table, or only a region of it."""
+        table, stored, _ = part if isinstance(part, Region) else self.whole(part)
+        paths = (f"{self.location}/{table.name}/{file.path}" for file in stored)
+        return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def commit(self, *changes: Change, trigger_id: int | None = None) -> None:
-        """Apply all changes at once. Fails if another writer has committed in the meantime."""
+        """Apply all changes at once. Fails if someone has committed since the store was opened."""
         write = f"{self.version + 1}-{uuid4().hex[:12]}"
         written = run_together(self.spark, lambda change: self._write(change, write), changes)
         tables = dict(self._state["tables"])
-        for change, buckets in zip(changes, written, strict=True):
-            before = tables.get(change.table.name, {})
-            after = {b: writes for b, writes in before.items() if int(b) not in change.replaced}
-            for bucket in buckets:
-                after[bucket] = [*after.get(bucket, []), write]
-            tables[change.table.name] = after
+        for (region, _), added in zip(changes, written, strict=True):
+            kept = set(self.whole(region.table).files) - set(region.files)
+            tables[region.table.name] = sorted([*kept, *added])
         last_trigger = self._state["last_trigger"] if trigger_id is None else trigger_id
         state = {"last_trigger": last_trigger, "tables": tables}
         files.create_text(self.spark, self._commit_file(self.version + 1), json.dumps(state))
         self.version, self._state = self.version + 1, state
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that the current version does not use, for a retention job to expire."""
-        return [
-            f"{self.location}/{name}/{write}/bucket={bucket}"
-            for name, current in self._state["tables"].items()
-            for write in files.names_in(self.spark, f"{self.location}/{name}")
-            if int(write.split("-")[0]) <= self.version
-            for bucket in self._buckets_in(f"{self.location}/{name}/{write}")
-            if write not in current.get(bucket, [])
-        ]
-
-    def _write(self, change: Change, write: str) -> list[str]:
-        folder = f"{self.location}/{change.table.name}/{write}"
-        rows = change.rows.selectExpr(*change.table.columns, f"{change.table.bucket} AS bucket")
-        if not 0 < len(change.replaced) <= FEW_BUCKETS:
-            rows = rows.hint("rebalance", "bucket")
-        rows.write.parquet(folder, partitionBy="bucket")
-        return self._buckets_in(folder)
-
-    def _buckets_in(self, folder: str) -> list[str]:
-        return files.partition_values(self.spark, folder, "bucket")
+    def superseded_files(self) -> list[str]:
+        """Files that the current version does not use, for a retention job to expire."""
+        found = []
+        for name, stored in self._state["tables"].items():
+            folder, current = f"{self.location}/{name}", {file[0] for file in stored}
+            for write in files.names_in(self.spark, folder):
+                if int(write.split("-")[0]) <= self.version:
+                    names = files.names_in(self.spark, f"{folder}/{write}")
+                    paths = (f"{write}/{file}" for file in names)
+                    found += [f"{folder}/{path}" for path in paths if path not in current]
+        return found
+
+    def _write(self, change: Change, write: str) -> list[StoredFile]:
+        table, replaced, n_incoming = change.region
+        folder = f"{self.location}/{table.name}/{write}"
+        n_rows = n_incoming + sum(file.n_rows for file in replaced)
+        rows = change.rows.select(*table.columns)
+        if table.apart:
+            rows.withColumn("key", F.col(table.key)).hint("rebalance", "key").write.parquet(
+                folder, partitionBy="key"
+            )
+            counts = self.spark.read.schema(table.ddl).parquet(folder).groupBy(table.key).count()
+            return [StoredFile(f"{write}/key={key}", key, key, n) for key, n in counts.collect()]
+        ranged = rows.repartitionByRange(max(math.ceil(n_rows / ROWS_PER_FILE), 1), table.key)
+        writer = ranged.sortWithinPartitions(table.key).write
+        writer.option("maxRecordsPerFile", 2 * ROWS_PER_FILE).parquet(folder)
+        by_file = self.spark.read.schema(table.ddl).parquet(folder).groupBy("_metadata.file_name")
+        ranges = by_file.agg(F.min(table.key), F.max(table.key), F.count("*")).collect()
+        return [StoredFile(f"{write}/{name}", *numbers) for name, *numbers in ranges]
 
     def _commit_file(self, version: int) -> str:
         return f"{self.location}/commits/{version:010d}"
+
+
+def _edges_passed(edges: list[int], key: str) -> Column:
+    """How many of the sorted `edges` are at most the key, by binary search."""
+    known = F.from_json(F.lit(json.dumps(edges)), "array<bigint>")
+    steps = F.lit([1 << bit for bit in reversed(range(len(edges).bit_length() + 1))])
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda n, step: F.when(F.get(known, n + step - 1) <= F.col(key), n + step).otherwise(n),
+    ).alias("edges_passed")

@@ -1,8 +1,8 @@
 """Tables that follow Bronze as its documents arrive, in any order and however late.
 
 A correction may come after any delay, so no watermark could release state. The stored tables are
-the state instead: each trigger reduces its own rows, reads only the buckets that they touch, and
-commits its changes together with its id, so that a repeated trigger is recognised and skipped.
+the state instead: each trigger reduces its own rows, reads only the files that hold their keys,
+and commits its changes together with its id, so that a repeated trigger is recognised and skipped.
 """
 
 from __future__ import annotations
@@ -23,10 +23,9 @@ from checklake.operators.versions import CHECK_ID, VERSION_ORDER, identified, ne
 from checklake.schemas import STORE, STRING, Table, TableColumn
 from checklake.session import persisted
 from checklake.sources.documents import source_paths
-from checklake.sources.versioned import BUCKETS, BucketedTable, Change, VersionedStore, id_ranges
+from checklake.sources.versioned import Change, KeyedTable, VersionedStore
 from checklake.streaming.triggers import file_stream, start
 
-_BY_ID = id_ranges(CHECK_ID)
 _VERSION = "guestCheckId bigint, lastUpdatedUTC string, doc_id bigint, check_pos int"
 
 
@@ -71,11 +70,11 @@ class CurrentChecks(LiveTable):
 
     state = ("clsdFlag", "chkTtl", "payTtl", "balDueTtl")
     source = versions_table(*state)
-    checks = BucketedTable(
+    checks = KeyedTable(
         "checks",
         f"{_VERSION}, locRef string, clsdFlag boolean, chkTtl double, payTtl double, "
         "balDueTtl double, n_received bigint, first_ingested date",
-        _BY_ID,
+        CHECK_ID,
     )
 
     def update(self, store: VersionedStore, rows: DataFrame, trigger_id: int) -> None:
@@ -86,15 +85,15 @@ class CurrentChecks(LiveTable):
             F.expr("1L AS n_received"),
             F.expr("ingestion_date AS first_ingested"),
         )
-        touched = self.checks.buckets_of(versions)
+        touched = store.region(self.checks, versions)
         merged = newest(
-            store.read(self.checks, touched).unionByName(versions),
+            store.read(touched).unionByName(versions),
             [CHECK_ID],
             VERSION_ORDER,
             n_received="sum(n_received)",
             first_ingested="min(first_ingested)",
         )
-        store.commit(Change(self.checks, merged, touched), trigger_id=trigger_id)
+        store.commit(Change(touched, merged), trigger_id=trigger_id)
 
     def read(self) -> DataFrame:
         columns = (CHECK_ID, "doc_id", "locRef", "lastUpdatedUTC", *self.state)
@@ -102,22 +101,23 @@ class CurrentChecks(LiveTable):
 
 
 class DistinctVersions(LiveTable):
-    """Each version of a check once, appended by the trigger in which it first appears."""
+    """Each version of a check once, added by the trigger in which it first appears."""
 
     source = versions_table("clsdFlag", "chkTtl")
-    versions = BucketedTable(
-        "versions", f"{_VERSION}, locRef string, clsdFlag boolean, chkTtl double", _BY_ID
+    versions = KeyedTable(
+        "versions", f"{_VERSION}, locRef string, clsdFlag boolean, chkTtl double", CHECK_ID
     )
 
     def update(self, store: VersionedStore, rows: DataFrame, trigger_id: int) -> None:
         key = [CHECK_ID, "lastUpdatedUTC"]
         appearances = identified(rows, "locRef", "clsdFlag", "chkTtl")
-        seen = store.read(self.versions, self.versions.buckets_of(appearances))
+        touched = store.region(self.versions, appearances)
+        seen = store.read(touched)
         same_version = F.expr(f"{CHECK_ID} = seen_id AND lastUpdatedUTC <=> seen_time")
         unseen = newest(appearances, key, ["doc_id", "check_pos"]).join(
             seen.select(*key).toDF("seen_id", "seen_time"), same_version, "anti"
         )
-        store.commit(Change(self.versions, unseen), trigger_id=trigger_id)
+        store.commit(Change(touched, seen.unionByName(unseen)), trigger_id=trigger_id)
 
     def read(self) -> DataFrame:
         return self.open().read(self.versions).drop("check_pos")
@@ -130,20 +130,14 @@ class HourlySales(LiveTable):
     """
 
     source = versions_table("clsdFlag", "clsdUTC", "chkTtl")
-    checks = BucketedTable(
-        "checks", f"{_VERSION}, locRef string, hour bigint, total bigint", _BY_ID
-    )
-    hours = BucketedTable(
-        "hours",
-        "locRef string, hour bigint, n_checks bigint, total bigint",
-        f"pmod(hour div (24 * 7), {BUCKETS})",
-    )
+    checks = KeyedTable("checks", f"{_VERSION}, locRef string, hour bigint, total bigint", CHECK_ID)
+    hours = KeyedTable("hours", "locRef string, hour bigint, n_checks bigint, total bigint", "hour")
 
     def update(self, store: VersionedStore, rows: DataFrame, trigger_id: int) -> None:
         hour = F.when(F.col("clsdFlag"), F.floor(epoch_seconds("clsdUTC") / SECONDS_PER_HOUR))
         versions = identified(rows, "locRef", hour.alias("hour"), cents("chkTtl").alias("total"))
-        touched = self.checks.buckets_of(versions)
-        stored = store.read(self.checks, touched).withColumn("stored", F.lit(True))
+        touched = store.region(self.checks, versions)
+        stored = store.read(touched).withColumn("stored", F.lit(True))
         merged = newest(
             stored.unionByName(versions.withColumn("stored", F.lit(False))),
             [CHECK_ID],
@@ -159,16 +153,16 @@ class HourlySales(LiveTable):
                 .toDF(*self.hours.columns)
                 .where("hour IS NOT NULL")
             )
-            weeks = self.hours.buckets_of(differences)
+            restated = store.region(self.hours, differences)
             hours = summarize(
-                store.read(self.hours, weeks).unionByName(differences),
+                store.read(restated).unionByName(differences),
                 ["locRef", "hour"],
                 n_checks="sum(n_checks)",
                 total="sum(total)",
             )
             store.commit(
-                Change(self.checks, current, touched),
-                Change(self.hours, hours.where("n_checks > 0"), weeks),
+                Change(touched, current),
+                Change(restated, hours.where("n_checks > 0")),
                 trigger_id=trigger_id,
             )
 
@@ -188,8 +182,8 @@ class StoreSilences(LiveTable):
     max_silence = 26 * SECONDS_PER_HOUR
     source = Table("answers", (), (STORE, TableColumn("curUTC", STRING, "curUTC")))
     # Every trigger hears from most stores, and spells are few, so both tables are written whole.
-    spells = BucketedTable("spells", "locRef string, since bigint, until bigint", "0")
-    alerts = BucketedTable("alerts", "locRef string, since bigint, until bigint", "0")
+    spells = KeyedTable("spells", "locRef string, since bigint, until bigint", "since")
+    alerts = KeyedTable("alerts", "locRef string, since bigint, until bigint", "since")
 
     def update(self, store: VersionedStore, rows: DataFrame, trigger_id: int) -> None:
         answers = rows.select("locRef", epoch_seconds("curUTC").alias("second")).dropna()
@@ -210,8 +204,8 @@ class StoreSilences(LiveTable):
         gaps = spells.selectExpr("locRef", "until", f"lead(since) OVER ({in_order})")
         alerts = gaps.toDF(*self.alerts.columns).where("until IS NOT NULL")
         store.commit(
-            Change(self.spells, spells, replaced={0}),
-            Change(self.alerts, alerts, replaced={0}),
+            Change(store.whole(self.spells), spells),
+            Change(store.whole(self.alerts), alerts),
             trigger_id=trigger_id,
         )
 

@@ -7,9 +7,10 @@ import pytest
 from checklake.plans import expected, merging
 from checklake.plans.compaction import REPAIRABLE, compact
 from checklake.plans.merging import CHECKS, LINES, TAXES, merge_checks, merge_children
+from checklake.sources import versioned
 from checklake.sources.dataset import read_bronze, read_silver
 from checklake.sources.documents import Documents
-from checklake.sources.versioned import IDS_PER_RANGE, VersionedStore
+from checklake.sources.versioned import Change, KeyedTable, VersionedStore
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.samples import bronze_frame, check, document, landed, line
 
@@ -48,23 +49,41 @@ def test_a_stale_version_does_not_bring_removed_children_back(spark, store):
     assert store.read(LINES).isEmpty() and store.read(TAXES).isEmpty()
 
 
-def test_a_merge_rewrites_only_the_id_ranges_that_it_touches(spark, store):
-    merge_checks(store, delivery(spark, 1, check(1), check(IDS_PER_RANGE)))
-    before = set(store.read(CHECKS).inputFiles())
-    merge_checks(store, delivery(spark, 2, check(1, chkTtl=5.0)))
+def test_a_merge_of_consecutive_ids_leaves_most_files_untouched(spark, store, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 20)
+    merge_checks(store, delivery(spark, 1, *map(check, range(200))))
+    before = set(store.whole(CHECKS).files)
+    corrections = [check(number, chkTtl=5.0) for number in (3, 198)]
+    merge_checks(store, delivery(spark, 2, *corrections, *map(check, range(200, 210))))
 
-    (kept,) = before & set(store.read(CHECKS).inputFiles())
-    (superseded,) = store.superseded_folders()
-    assert "bucket=1/" in kept and superseded.endswith("bucket=0")
+    assert len(before) == 10 and len(before - set(store.whole(CHECKS).files)) == 2
+    assert len(store.superseded_files()) == 2
     totals = store.read(CHECKS).select("guestCheckId", "chkTtl")
-    assert_same_rows(totals, [(1, 5.0), (IDS_PER_RANGE, 11.0)])
+    assert_same_rows(totals, [(n, 5.0 if n in (3, 198) else 11.0) for n in range(210)])
+
+
+def test_the_files_of_a_table_stay_few_over_many_changes(spark, store):
+    table, most_files = KeyedTable("ids", "id bigint", "id"), 0
+    ids = [2**63 - 1, -(2**63), *range(48)]
+    for new_id in ids:
+        rows = spark.sql(f"SELECT {new_id}L AS id")
+        region = store.region(table, rows)
+        store.commit(Change(region, store.read(region).union(rows)))
+        most_files = max(most_files, len(store.whole(table).files))
+    assert most_files <= versioned.MAX_SMALL_FILES + 1
+    assert_same_rows(reopened(store).read(table), [(new_id,) for new_id in ids])
+
+
+def test_a_single_batch_is_split_into_two_periods(spark):
+    documents = Documents.of(bronze_frame(spark, landed(document(), document(), document())))
+    assert [period.whole().count() for period in documents.split_by_date(2)] == [2, 1]
 
 
 def test_a_stopped_merge_leaves_all_tables_as_they_were(spark, store, monkeypatch):
     write = VersionedStore._write
 
     def failing(self, change, name):
-        if change.table is TAXES:
+        if change.region.table is TAXES:
             raise OSError("storage unreachable")
         return write(self, change, name)
 
