@@ -7,21 +7,22 @@ from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
-from uuid import uuid4
+from uuid import NAMESPACE_URL, uuid4, uuid5
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from checklake.functions.fields import identifier
-from checklake.schemas import SILVER_TABLES
 
 STAGING_ATTEMPTS = 3
 SETTINGS_PREFIX = "spark.checklake.serving."
+PUBLISHES = "checklake_publishes"
 
-_AMOUNTS = [table.control_amount for table in SILVER_TABLES]
+# The SQL states for a missing table: standard and MySQL, PostgreSQL, Derby, H2, DB2, SQL Server.
+_MISSING_TABLE_STATES = {"42S02", "42P01", "42X05", "42Y07", "42S04", "42704", "S0002"}
+_ORACLE_MISSING_TABLE = ("42000", 942)
 
 
 @dataclass(frozen=True)
@@ -41,12 +42,16 @@ class DatabaseTables:
     partition: str | None = None
 
     def exists(self, table: str) -> bool:
-        try:
-            self._scan(_checked(table))
-        except (Py4JJavaError, PySparkException):
-            # A database that cannot be reached is an error, not a missing table.
-            with self._connection():
-                return False
+        """Whether the table exists. Any other failure, such as a missing permission, is raised."""
+        with self._connection() as connection:
+            try:
+                _has_row(connection, f"SELECT 1 FROM {_checked(table)} WHERE 1 = 0")
+            except Py4JJavaError as error:
+                cause = error.java_exception
+                state, code = cause.getSQLState(), cause.getErrorCode()
+                if state in _MISSING_TABLE_STATES or (state, code) == _ORACLE_MISSING_TABLE:
+                    return False
+                raise
         return True
 
     def create_database(self) -> None:
@@ -60,32 +65,64 @@ class DatabaseTables:
             empty = empty.withColumn(self.partition, F.lit(""))
         self._write(empty, table, "ignore")
 
-    def read(self, table: str) -> DataFrame:
-        """A table by name, read over several connections at once.
+    def read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
+        """A table by name, read by one task for each of `predicates` in the database's own SQL.
 
-        It has no key to make ranges of, so rows are split by the last digit of their amount.
+        They must cover every row once. By default there is one for each batch of a partitioned
+        table, which an index on that column can serve, and any other table is scanned once.
         """
         if not self.exists(table):
             raise LookupError(f"There is no table {table!r} in the serving database")
-        columns = self._scan(table).columns
-        amount = next((name for name in _AMOUNTS if name in columns), columns[0])
-        endings = [f"{self._quoted(amount)} LIKE '%{digit}'" for digit in range(10)]
-        others = f"{self._quoted(amount)} IS NULL OR NOT ({' OR '.join(endings)})"
-        return self._scan(table, [*endings, others])
+        if predicates is None and self.partition:
+            column = self._quoted(self.partition)
+            values = self._scan(f"(SELECT DISTINCT {column} FROM {table}) batches").collect()
+            predicates = [_equals(column, value) for (value,) in values]
+        return self._scan(table, predicates or None)
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add all rows or, if anything fails, none."""
-        self._publish(table, rows)
+    def append(self, table: str, rows: DataFrame, publish_id: str | None = None) -> None:
+        """Add all rows or, if anything fails, none.
+
+        A `publish_id` is recorded in the same transaction, and is not appended to a table twice.
+        """
+        if publish_id is None or not self._was_published(table, publish_id):
+            self._publish(table, rows, publish_id=publish_id)
 
     def replace(self, table: str, rows: DataFrame, value: str) -> None:
         """Make `rows` the only ones that have `value` in the partition column."""
-        self._publish(table, rows.withColumn(self.partition, F.lit(value)), value)
+        self._publish(table, rows.withColumn(self.partition, F.lit(value)), replaced=value)
 
-    def _publish(self, table: str, rows: DataFrame, replaced: str | None = None) -> None:
-        staging = f"staging_{uuid4().hex[:16]}"
+    def _was_published(self, table: str, publish_id: str) -> bool:
+        is_new = not self.exists(PUBLISHES)
+        with self._connection() as connection:
+            if is_new:
+                columns = "publish_id VARCHAR(128) NOT NULL, table_name VARCHAR(128) NOT NULL"
+                key = "PRIMARY KEY (publish_id, table_name)"
+                _execute(connection, f"CREATE TABLE {PUBLISHES} ({columns}, {key})")
+            query = f"SELECT 1 FROM {PUBLISHES} WHERE publish_id = ? AND table_name = ?"
+            return _has_row(connection, query, publish_id, table)
+
+    def _publish(
+        self,
+        table: str,
+        rows: DataFrame,
+        replaced: str | None = None,
+        publish_id: str | None = None,
+    ) -> None:
+        # A restart takes over the staging table that a killed run of the same publish has left.
+        attempt = uuid5(NAMESPACE_URL, f"{publish_id}/{table}") if publish_id else uuid4()
+        staging = f"staging_{attempt.hex[:16]}"
         try:
             self._stage(staging, rows)
-            self._commit(table, staging, rows.columns, replaced)
+            with self._transaction() as connection:
+                if replaced is not None:
+                    match = f"{self._quoted(self.partition)} = ?"
+                    _execute(connection, f"DELETE FROM {_checked(table)} WHERE {match}", replaced)
+                if publish_id is not None:
+                    record = f"INSERT INTO {PUBLISHES} VALUES (?, ?)"
+                    _execute(connection, record, publish_id, table)
+                names = ", ".join(map(self._quoted, rows.columns))
+                insert = f"INSERT INTO {_checked(table)} ({names}) SELECT {names} FROM {staging}"
+                _execute(connection, insert)
         finally:
             with suppress(Py4JJavaError), self._connection() as connection:
                 _execute(connection, f"DROP TABLE {staging}")
@@ -100,16 +137,12 @@ class DatabaseTables:
                 return
         raise RuntimeError(f"Could not stage exactly {expected} rows; nothing was published")
 
-    def _commit(self, table: str, staging: str, columns: list[str], replaced: str | None) -> None:
-        names = ", ".join(map(self._quoted, columns))
+    @contextmanager
+    def _transaction(self) -> Iterator:
         with self._connection() as connection:
             connection.setAutoCommit(False)
             try:
-                if replaced is not None:
-                    match = f"{self._quoted(self.partition)} = ?"
-                    _execute(connection, f"DELETE FROM {_checked(table)} WHERE {match}", replaced)
-                insert = f"INSERT INTO {_checked(table)} ({names}) SELECT {names} FROM {staging}"
-                _execute(connection, insert)
+                yield connection
                 connection.commit()
             except BaseException:
                 connection.rollback()
@@ -143,13 +176,30 @@ class DatabaseTables:
             yield connection
 
 
-def _execute(connection, statement: str, *parameters: str) -> None:
+@contextmanager
+def _prepared(connection, statement: str, parameters: tuple[str, ...]) -> Iterator:
     with closing(connection.prepareStatement(statement)) as prepared:
         for position, value in enumerate(parameters, start=1):
             prepared.setString(position, value)
+        yield prepared
+
+
+def _execute(connection, statement: str, *parameters: str) -> None:
+    with _prepared(connection, statement, parameters) as prepared:
         prepared.executeUpdate()
 
 
+def _has_row(connection, query: str, *parameters: str) -> bool:
+    with _prepared(connection, query, parameters) as prepared:
+        return prepared.executeQuery().next()
+
+
+def _equals(column: str, value: str | None) -> str:
+    if value is None:
+        return f"{column} IS NULL"
+    return "{} = '{}'".format(column, value.replace("'", "''"))
+
+
 def _checked(table: str) -> str:
     if not all(part.isidentifier() for part in table.split(".")):
         raise ValueError(f"{table!r} is not a plain table name")

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from checklake.lake import BY_BATCH, Lake
 from checklake.plans import expected
-from checklake.plans.previews import layer_preview, preview_serving
-from checklake.plans.publishing import PublishFailed, publish_tables, read_serving
+from checklake.plans.previews import bronze_day_preview, layer_preview, preview_serving
+from checklake.plans.publishing import PublishFailed, publish_once, publish_tables, read_serving
 from checklake.plans.replay import serving_preview
 from checklake.schemas import SILVER_TABLES
 from checklake.session import report_frame
@@ -89,12 +89,54 @@ def test_a_database_table_is_read_whole_by_several_tasks(spark, tmp_path):
     taxes = report_frame(spark, [(1, amount) for amount in amounts], "type int, taxCollTtl double")
     publish_tables(database, {"taxes": taxes})
 
-    stored = database.read("taxes")
+    assert database.read("taxes").rdd.getNumPartitions() == 1
+    endings = [f"\"taxCollTtl\" LIKE '%{digit}'" for digit in range(10)]
+    others = f'"taxCollTtl" IS NULL OR NOT ({" OR ".join(endings)})'
+    stored = database.read("taxes", [*endings, others])
     assert_same_rows(stored, [("1", None if a is None else repr(a)) for a in amounts])
     per_task = stored.groupBy(F.spark_partition_id()).count().collect()
     assert max(row["count"] for row in per_task) < len(amounts) / 5
 
 
+def test_a_partitioned_database_table_is_read_by_batch(spark, tmp_path):
+    url = embedded_database_url(spark, str(tmp_path / "db"))
+    database = DatabaseTables(spark, url, partition="batch_key")
+    for key in ("20250303", "it's odd"):
+        publish_tables(database, {"taxes": rows(spark, (1, True))}, key)
+    stored = database.read("taxes").select("batch_key", F.spark_partition_id()).collect()
+    assert len({key for key, _ in stored}) == len({task for _, task in stored}) == 2
+
+
+def test_only_a_missing_table_counts_as_missing(spark, tmp_path):
+    database = DatabaseTables(spark, embedded_database_url(spark, str(tmp_path / "db")))
+    assert not database.exists("taxes") and not database.exists("elsewhere.taxes")
+    with pytest.raises(Py4JJavaError, match="Syntax error"):
+        database.exists("select")
+
+
+def test_a_publish_with_an_id_is_appended_once_beside_earlier_ones(spark, tmp_path):
+    database = DatabaseTables(spark, embedded_database_url(spark, str(tmp_path / "db")))
+    for publish_id in ("monday", "monday", "tuesday"):
+        publish_once(database, {"taxes": rows(spark, (1, True), (1, True))}, publish_id)
+    assert_same_rows(database.read("taxes"), [("1", "True")] * 4)
+
+
+def test_a_day_preview_shows_the_first_documents_of_that_day(spark, data_dir):
+    documents = pq.read_table(f"{data_dir}/bronze_docs.parquet").to_pylist()
+    sizes = Counter(sorted(doc["ingestion_date"] for doc in documents))
+    busiest = max(sizes, key=sizes.get, default=None)
+    first = sorted(
+        (doc["doc_id"], doc["ingestion_date"], doc["guestChecks"] is None)
+        for doc in documents
+        if doc["ingestion_date"] == busiest
+    )
+    shown = bronze_day_preview(spark, data_dir).collect()
+    assert sorted((r.doc_id, r.ingestion_date, r.guestChecks is None) for r in shown) == first[:20]
+    assert all(len(cell or "") <= 20 for row in shown for cell in row[3:])
+    with pytest.raises(LookupError, match="19990101"):
+        bronze_day_preview(spark, data_dir, "19990101")
+
+
 def test_a_database_out_of_reach_is_not_taken_for_a_missing_table(spark, tmp_path):
     never_created = embedded_database_url(spark, str(tmp_path / "db")).removesuffix(";create=true")
     with pytest.raises(Py4JJavaError, match="not found"):
