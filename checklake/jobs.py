@@ -9,19 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from checklake.models import anomalies, durations, forecast, segments
 from checklake.plans import (
     compaction,
+    deliveries,
     flat_tables,
     history,
     keyed,
     merging,
+    migration,
     previews,
     quarantine,
+    release,
     replay,
+    restatement,
     schemaless,
     steps,
     typed,
 )
 from checklake.quality import batches, raw_files, reconciliation, silver
-from checklake.reports import baskets, dining_room, estimates, menu, sales
+from checklake.reports import baskets, dining_room, estimates, menu, sales, star
 from checklake.streaming import replay as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -65,6 +69,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         reconciliation.check_total_reconciliation,
         reconciliation.tax_reconciliation,
         previews.layer_preview,
+        previews.bronze_day_preview,
     ),
     "Tables": (
         flat_tables.flatten_guest_checks,
@@ -81,6 +86,8 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         merging.check_lines_merge,
         history.check_version_history,
         compaction.silver_dedup_compaction,
+        restatement.daily_sales_restatement,
+        star.sales_star_schema,
     ),
     "Replays": (
         replay.raw_to_bronze,
@@ -93,8 +100,12 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         replay.serving_database_publish,
         replay.raw_to_serving_menu_items,
         replay.daily_load_end_to_end,
+        deliveries.daily_load_incremental,
+        deliveries.same_day_second_delivery,
         replay.json_lines_round_trip,
         quarantine.quarantine_load,
+        release.quarantine_release,
+        migration.silver_schema_migration,
         keyed.keyed_silver_load,
         streams.stream_raw_ingest_once,
         streams.stream_current_checks,

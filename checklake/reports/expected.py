@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from checklake.sql_fragments import CURRENT, amount, current_in_silver, day, moment, total
+from checklake.sql_fragments import CURRENT, amount, current_in_silver, day, moment, total, unnested
 
 _CLOSED = f"""{CURRENT},
 closed AS (
@@ -196,3 +196,53 @@ SELECT c.guestCheckId, locRef, c.empNum, {day("c.opnBusDt")} AS business_date,
        ((SELECT max(ingestion_date) FROM bronze_docs) - business_date)::INT AS days_open,
        {amount("c.balDueTtl")} AS balance_due
 FROM current WHERE NOT c.clsdFlag"""
+
+SALES_FACT = f"""
+WITH {CURRENT},
+weighed AS (
+    SELECT c.guestCheckId, line_pos::INT AS line_pos, locRef, {day("c.opnBusDt")} AS business_date,
+           l.menuItem.miNum, l.chkEmpId, l.aggQty, {amount("l.aggTtl")} AS gross,
+           ({amount("c.dscTtl")}::DECIMAL(30, 2) * 100)::HUGEINT AS owed,
+           (greatest(gross, 0)::DECIMAL(30, 2) * 100)::HUGEINT AS weight,
+           nullif(sum(weight) OVER (PARTITION BY c.guestCheckId), 0) AS weights
+    FROM current_lines WHERE c.clsdFlag AND l IS NOT NULL
+), cut AS (
+    SELECT *, abs(owed) * weight // weights AS share, abs(owed) * weight % weights AS remainder
+    FROM weighed
+), spread AS (
+    SELECT *, row_number() OVER (PARTITION BY guestCheckId ORDER BY remainder DESC, line_pos)
+                  <= abs(owed) - sum(share) OVER (PARTITION BY guestCheckId) AS goes_up,
+           (sign(owed) * coalesce(share + goes_up::INT, 0))::DECIMAL(30, 0) * 0.01 AS discount
+    FROM cut
+)
+SELECT guestCheckId, line_pos, locRef, business_date, miNum, chkEmpId, aggQty,
+       gross::DECIMAL(18, 2) AS gross, discount::DECIMAL(18, 2) AS discount,
+       (gross + discount)::DECIMAL(18, 2) AS net
+FROM spread"""
+
+SALES_RESTATEMENTS = f"""
+WITH {unnested()},
+batches AS (SELECT DISTINCT ingestion_date AS batch FROM bronze_docs),
+known AS (
+    SELECT *, {day("c.opnBusDt")} AS business_date
+    FROM batches JOIN checks ON ingestion_date <= batch WHERE c.guestCheckId IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY batch, c.guestCheckId
+        ORDER BY c.lastUpdatedUTC DESC NULLS LAST, doc_id DESC, check_pos DESC
+    ) = 1
+), figures AS (
+    SELECT batch, locRef, business_date, count(*) AS n, {total("c.chkTtl")} AS sales FROM known
+    WHERE c.clsdFlag AND business_date IS NOT NULL GROUP BY ALL
+), filled AS (
+    SELECT batches.batch, days.*, coalesce(n, 0) AS n, coalesce(sales, 0) AS sales
+    FROM batches CROSS JOIN (SELECT DISTINCT locRef, business_date FROM figures) days
+    LEFT JOIN figures ON figures.batch = batches.batch
+        AND figures.business_date = days.business_date
+        AND figures.locRef IS NOT DISTINCT FROM days.locRef
+)
+SELECT batch AS ingestion_date, locRef, business_date,
+       lag(n, 1, 0) OVER in_order AS checks_before, n AS checks_after,
+       (lag(sales, 1, 0) OVER in_order)::DECIMAL(18, 2) AS sales_before,
+       sales::DECIMAL(18, 2) AS sales_after
+FROM filled WINDOW in_order AS (PARTITION BY locRef, business_date ORDER BY batch)
+QUALIFY checks_before <> checks_after OR sales_before <> sales_after"""

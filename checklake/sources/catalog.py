@@ -38,19 +38,21 @@ class CatalogTables:
     """The tables of one layer, each in a folder of its own under `location`.
 
     With `partition`, every table gets one more text column of that name, by whose value rows can
-    be replaced. That is what makes a load safe to repeat.
+    be replaced. That is what makes a load safe to repeat. Each `version` of the tables' schemas
+    has folders of its own.
     """
 
     spark: SparkSession
     database: str
     location: str
     partition: str | None = None
+    version: int = 1
 
     def full_name(self, table: str) -> str:
         return f"{identifier(self.database)}.{identifier(table)}"
 
     def folder(self, table: str) -> str:
-        return f"{self.location}/{table}"
+        return f"{self.location}/{table}" + (f"_v{self.version}" if self.version > 1 else "")
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.full_name(table))
@@ -79,6 +81,10 @@ class CatalogTables:
         if self.partition and files.partition_values(self.spark, folder, self.partition):
             self.spark.catalog.recoverPartitions(self.full_name(table))
 
+    def forget(self, table: str) -> None:
+        """Take a table's name out of the catalog. The table is external, so its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
+
     def read(self, table: str) -> DataFrame:
         """A table by name, with all that has been written to it so far."""
         if not self.exists(table):

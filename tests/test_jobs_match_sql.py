@@ -74,6 +74,8 @@ EXPECTED = {
     "open_check_aging": reports.OPEN_CHECKS,
     "table_turnover": reports.TABLE_TURNOVER,
     "peak_open_checks": reports.PEAK_OCCUPANCY,
+    "sales_star_schema": reports.SALES_FACT,
+    "daily_sales_restatement": reports.SALES_RESTATEMENTS,
     "stream_current_checks": streaming.CURRENT_CHECKS,
     "stream_hourly_sales": streaming.HOURLY_SALES,
     "stream_store_silence": streaming.STORE_SILENCES,
