@@ -47,8 +47,8 @@ BASE = (
 )
 
 DENIALS = (
-    ("not", r"not (?:\w+ )?(?:licen[sc]ed|released|distributed) under (?:the |a )?\w+(?: \w+)?"),
-    ("longer", r"no longer (?:licen[sc]ed|released|available) under (?:the |a )?\w+(?: \w+)?"),
+    ("not", r"not (?:\w+ )?(?:licen[sc]ed|released|distributed) under (?:the |a )?\w+"),
+    ("longer", r"no longer (?:licen[sc]ed|released|available) under (?:the |a )?\w+"),
     ("incompatible", r"incompatible with (?:the )?(?:gnu )?(?:[al]?gpl(?:v\d)?|general public)"),
     ("compatible", r"(?:[al]?gpl|dfsg) compatible"),
     ("domain", "not (?:yet )?in the public domain"),

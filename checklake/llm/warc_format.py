@@ -62,7 +62,7 @@ def _read_fields(stream: BinaryIO) -> Fields:
     values: list[str] = []
     while line := stream.readline(MAX_HEADER_LINE).decode(errors="replace").rstrip("\r\n"):
         if line[0] in " \t" and values:
-            values[-1] += " " + line.strip()
+            values[-1] = f"{values[-1]} {line.strip()}".strip()
         else:
             name, _, value = line.partition(":")
             values = fields.setdefault(name.strip().lower(), [])
