@@ -14,6 +14,8 @@ from checklake.workers import ship_library
 
 # A task works on this much text at a time, or on one longer text, whatever Spark hands it.
 SLICE_BYTES = 2 << 20
+# Spark's own batches of up to 64 MB are held several times over, in the JVM and in Python.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 

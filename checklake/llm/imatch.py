@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from checklake.llm.batches import (
     GOLDEN,
     SLICE_BYTES,
+    SMALL_BATCHES,
     Texts,
     as_lists,
     byte_set,
@@ -36,6 +37,7 @@ from checklake.llm.batches import (
     windows,
 )
 from checklake.llm.skew import salted_lookup, unused_name
+from checklake.session import under_settings
 from checklake.sources.scratch import materialize
 from checklake.workers import ship_library
 
@@ -97,9 +99,14 @@ def with_fingerprints(
         for name, text in columns.items():
             rows = _with_joined_fingerprint(rows, lexicon, name, text)
         return rows
-    sign = partial(_sign_texts, np.sort(lexicon.terms.toArrow()["term"].to_numpy()))
-    signed = {name: text_function(sign, "string", F.col(text)) for name, text in columns.items()}
-    return rows.withColumns(signed)
+    # One function signs all columns, since each further one would need a Python worker of its own.
+    sign = partial(_sign_columns, np.sort(lexicon.terms.toArrow()["term"].to_numpy()))
+    texts = (F.col(text).cast("string").cast("binary") for text in columns.values())
+    signed = unused_name("fingerprints")
+    with under_settings(rows, SMALL_BATCHES) as batched:
+        added = {name: F.col(signed)[place] for place, name in enumerate(columns)}
+        with_all = batched.withColumn(signed, text_function(sign, "array<string>", *texts))
+        return with_all.withColumns(added).drop(signed)
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -153,13 +160,27 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from summed()
 
 
-def _sign_texts(lexicon: np.ndarray, texts: Texts) -> pa.Array:
+def _sign_columns(lexicon: np.ndarray, first: Texts, *others: pa.Array) -> pa.Array:
+    columns = [
+        [
+            fingerprint
+            for rows in windows(texts.bounds, SLICE_BYTES)
+            for fingerprint in _sign_texts(lexicon, texts.rows(rows))
+        ]
+        for texts in (first, *map(Texts.of, others))
+    ]
+    return pa.array(list(zip(*columns, strict=True)), pa.list_(pa.string()))
+
+
+def _sign_texts(lexicon: np.ndarray, texts: Texts) -> list[str]:
     hashes, terms, bounds = _terms(texts)
     in_lexicon = np.searchsorted(lexicon, hashes, "right") > np.searchsorted(lexicon, hashes)
     return _sign(hashes, terms, in_lexicon[terms], bounds)
 
 
-def _sign(hashes: np.ndarray, terms: np.ndarray, known: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def _sign(
+    hashes: np.ndarray, terms: np.ndarray, known: np.ndarray, bounds: np.ndarray
+) -> list[str]:
     """Fingerprints from each text's sorted `terms`, and which of them the lexicon knows."""
     n_texts, text_of = len(bounds) - 1, owners(bounds)
     counted = known | (np.bincount(text_of[known], minlength=n_texts) < MIN_TERMS)[text_of]
@@ -177,7 +198,7 @@ def _sign(hashes: np.ndarray, terms: np.ndarray, known: np.ndarray, bounds: np.n
         digests = map(xxhash.xxh32_intdigest, map(content.__getitem__, runs))
         # The lowest bit is set, so that no subset with terms looks like one without.
         signatures[filled, number] = np.fromiter(digests, np.uint32) | 1
-    return pa.array([row.tobytes().hex() for row in signatures], pa.string())
+    return [row.tobytes().hex() for row in signatures]
 
 
 def _list_terms(texts: Texts) -> pa.Array:
@@ -188,7 +209,7 @@ def _list_terms(texts: Texts) -> pa.Array:
 def _sign_lists(terms: pa.Array, known: pa.Array) -> pa.Array:
     hashes, bounds = from_lists(terms)
     is_known = known.flatten().to_numpy(zero_copy_only=False)
-    return _sign(hashes, np.arange(len(hashes)), is_known, bounds)
+    return pa.array(_sign(hashes, np.arange(len(hashes)), is_known, bounds), pa.string())
 
 
 def _with_joined_fingerprint(rows: DataFrame, lexicon: Lexicon, name: str, text: str) -> DataFrame:
