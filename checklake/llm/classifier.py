@@ -40,7 +40,7 @@ REPEATED_PAIR = np.uint64(1)
 
 @dataclass(frozen=True)
 class Settings:
-    """`max_examples` bounds the labelled rows that are learnt from, and so the driver's memory."""
+    """`max_examples` bounds the labelled rows that are gathered in one place to be learnt from."""
 
     max_examples: int = 5000
     bucket_bits: int = 18
@@ -178,12 +178,16 @@ def _count_buckets(settings: Settings, texts: Texts) -> pa.Array:
     found = _features(settings, texts)
     by_word = found.subword_buckets[np.argsort(found.subword_words, kind="stable")]
     bounds = bounds_of(np.bincount(found.subword_words))
-    sizes = np.diff(bounds)[found.word_ids]
-    buckets = np.concatenate([by_word[ranges(bounds[found.word_ids], sizes)], found.pair_buckets])
-    text_of = np.concatenate([np.repeat(found.word_texts, sizes), found.pair_texts])
-    keys, counts = np.unique(text_of << settings.bucket_bits | buckets, return_counts=True)
+    # A word is spelt out once per text and weighed by its count, so long texts stay small.
+    used, n_uses = np.unique(found.word_texts << 32 | found.word_ids, return_counts=True)
+    word_ids = used & 0xFFFFFFFF
+    sizes = np.diff(bounds)[word_ids]
+    buckets = np.concatenate([by_word[ranges(bounds[word_ids], sizes)], found.pair_buckets])
+    text_of = np.concatenate([np.repeat(used >> 32, sizes), found.pair_texts])
+    weights = np.concatenate([np.repeat(n_uses, sizes), np.ones_like(found.pair_texts)])
+    keys, places = np.unique(text_of << settings.bucket_bits | buckets, return_inverse=True)
     key_texts = keys >> settings.bucket_bits
-    shares = counts / np.bincount(text_of)[key_texts]
+    shares = np.bincount(places, weights) / np.bincount(text_of, weights)[key_texts]
     bounds = np.searchsorted(key_texts, np.arange(texts.count + 1))
     columns = (keys % (1 << settings.bucket_bits)).astype(np.int32), shares.astype(np.float32)
     return pa.StructArray.from_arrays([as_lists(c, bounds) for c in columns], ["buckets", "shares"])

@@ -181,7 +181,7 @@ def _fingerprints(shingle_words: int, texts: Texts) -> pa.Array:
     text_of = owners(bounds_of(n_shingles))
     first = ranges(words.bounds[:-1], n_shingles)
     after = np.minimum(first + shingle_words, words.bounds[text_of + 1])
-    cuts = map(slice, word_starts[first].tolist(), (word_starts[after] - 1).tolist())
+    cuts = map(slice, memoryview(word_starts[first]), memoryview(word_starts[after] - 1))
     digests = map(xxhash.xxh64_intdigest, map(spaced.__getitem__, cuts), repeat(SEED))
     hashes = np.fromiter(digests, "<u8", len(first))
 

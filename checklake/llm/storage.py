@@ -6,7 +6,6 @@ own writer commits. Readers go by those rows, so what a lost attempt left behind
 
 from __future__ import annotations
 
-from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
@@ -48,6 +47,4 @@ def open_seekable(address: str) -> pa.NativeFile:
 
 
 def _locate(address: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = address.partition(":")
-    # Hadoop and Arrow have different names for the same store.
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
+    return fs.FileSystem.from_uri(files.arrow_address(address))
