@@ -27,7 +27,12 @@ from checklake.streaming.ingest import unreadable_files, watch_bronze, watch_raw
 
 log = logging.getLogger("checklake")
 
-LAYOUTS = {"by-batch": BY_BATCH, "by-delivery": BY_DELIVERY, "plain": None, "by-trigger": BY_TRIGGER}
+LAYOUTS = {
+    "by-batch": BY_BATCH,
+    "by-delivery": BY_DELIVERY,
+    "plain": None,
+    "by-trigger": BY_TRIGGER,
+}
 
 _EXPECTED_FAILURES = (StageFailed, BatchRejected, PublishFailed, LookupError)
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType, Vari
 
 from checklake.functions.fields import Field, identifier
 from checklake.functions.lists import list_length, sum_over
+from checklake.operators import lookup
 from checklake.operators.json_documents import each_document, gathered, without_twins
 from checklake.operators.json_shapes import LIST, Shape
 from checklake.operators.running import SLICE, Running, with_running
@@ -58,19 +59,22 @@ def _lossless(shape: Shape, seen: DataType, declared: DataType | None) -> DataTy
     return VariantType() if declared == BIGINT or seen == STRING else seen
 
 
-def number_files(parsed: DataFrame, first_id: int) -> DataFrame:
-    """The files, without their documents, with the `first_doc_id` of each.
+def number_files(parsed: DataFrame, n_files: int, first_id: int) -> DataFrame:
+    """The `n_files` files, without their documents, with the `first_doc_id` of each.
 
     Ids go on from `first_id` in order of modification time, then path, then position in the file,
-    so they do not depend on how Spark deals the files out.
+    so they do not depend on how Spark deals the files out. A list that is short enough to be
+    broadcast is counted off in one task, and a longer one minute by minute.
     """
-    files = parsed.select(*FILE, "n_bytes", "status", "n_docs")
-    by_minute = files.withColumn(SLICE, F.expr("unix_seconds(modified_at) div 60"))
-    order = ["modified_at", "path"]
-    counted = with_running(
-        by_minute.withColumn("run", F.lit(0)), ["run"], order, before=Running("sum", "n_docs")
-    )
-    return counted.select(*files.columns, (F.col("before") + first_id).alias("first_doc_id"))
+    files = parsed.selectExpr(*FILE, "n_bytes", "status", "n_docs", "0 AS run")
+    order, earlier = ["modified_at", "path"], Running("sum", "n_docs")
+    if n_files <= lookup.MAX_BROADCAST_FILES:
+        counted = files.withColumn("earlier", F.expr(earlier.over("n_docs", ["run"], order)))
+    else:
+        by_minute = files.withColumn(SLICE, F.expr("unix_seconds(modified_at) div 60"))
+        counted = with_running(by_minute, ["run"], order, earlier=earlier)
+    first_doc_id = F.expr(f"{first_id}L + coalesce(earlier, 0)")
+    return counted.withColumn("first_doc_id", first_doc_id).drop("run", "earlier")
 
 
 def stamp_documents(

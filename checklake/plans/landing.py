@@ -89,7 +89,7 @@ def _land(lake: Lake, folders: list[str], day: date) -> Landing:
         landing = Landing(key, last.landing_no + 1, *tally[:3])
         first_id = (day.toordinal() << DOCUMENT_BITS) + last.n_numbered
         schema = lossless_schema(discover_shape(each_part(parsed)), tally.any_split)
-        with persisted(number_files(parsed, first_id)) as numbered:
+        with persisted(number_files(parsed, tally.n_files, first_id)) as numbered:
             readable = join_files(parsed, numbered.select(*FILE, "first_doc_id"), tally.n_files)
             documents = stamp_documents(
                 readable, schema, landing.landing_no, F.lit(day), tally.n_bytes

@@ -86,7 +86,11 @@ def frequent_sets(
     if n_baskets < needed:
         return empty_frame(spark, _ITEM_SET_SCHEMA)
     # The miner rounds its share up to a count; half a basket less keeps float error out of that.
-    miner = FPGrowth(itemsCol="items", minSupport=(needed - 0.5) / n_baskets)
+    miner = FPGrowth(
+        itemsCol="items",
+        minSupport=(needed - 0.5) / n_baskets,
+        numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
+    )
     sets = miner.fit(baskets.select("items")).freqItemsets
     return sets.where("array_size(items) > 1").selectExpr(
         "array_join(CAST(sort_array(items) AS ARRAY<STRING>), ',') AS item_set",

@@ -72,7 +72,7 @@ class FileLedger:
         return self.read().where(F.col("n_docs").isNull())
 
     def closed_folders(self) -> set[str]:
-        """The names of Raw's daily folders that have been taken in full and are not listed again."""
+        """Raw's daily folders that have been taken in full and are not listed again."""
         return set(files.names_in(self.spark, f"{self.location}/closed"))
 
     def close_folder(self, name: str) -> None:

@@ -36,12 +36,13 @@ def read_json_documents(
     A `schema` saves the pass that infers one, but drops the fields that it does not name. Of names
     that differ only in case, all but one get an underscore added, as they do in Bronze.
     """
-    documents = session_with(spark, CASE_SENSITIVE).read.json(
-        path, schema, multiLine=multiline, mode="FAILFAST", recursiveFileLookup=True
-    )
-    distinct = without_twins(documents.schema, KNOWN_NAMES)
-    if distinct.simpleString() == documents.schema.simpleString():
-        return documents
+    options = {"multiLine": multiline, "mode": "FAILFAST", "recursiveFileLookup": True}
+    if schema is None:
+        schema = session_with(spark, CASE_SENSITIVE).read.json(path, **options).schema
+    distinct = without_twins(schema, KNOWN_NAMES)
+    if distinct.simpleString() == schema.simpleString():
+        return spark.read.json(path, schema, **options)
+    documents = session_with(spark, CASE_SENSITIVE).read.json(path, schema, **options)
     return documents.select(F.struct("*").cast(distinct).alias("document")).select("document.*")
 
 
@@ -81,36 +82,32 @@ def read_raw_files(spark: SparkSession, *folders: str) -> DataFrame:
 
 def list_raw_files(spark: SparkSession, *folders: str) -> Listing:
     """Like `read_raw_files`, with the files of zero bytes too."""
-
-    def tally(listed: DataFrame) -> Listing:
-        totals = listed.selectExpr("count(*)", "min(unix_micros(modified_at))")
-        return Listing(listed, *totals.first())
-
-    listing = tally(read_raw_files(spark, *folders))
+    scanned = read_raw_files(spark, *folders)
+    n_files, oldest = scanned.selectExpr("count(*)", "min(unix_micros(modified_at))").first()
     # Spark's index of the folders has the empty files too. It goes to a table within the JVM.
-    indexed = listing.files._jdf.inputFiles()
-    if len(indexed) == listing.n_files:
-        return listing
+    indexed = scanned._jdf.inputFiles()
+    if len(indexed) == n_files:
+        return Listing(scanned, n_files, oldest)
     addresses = spark._jsparkSession.createDataset(
         spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(indexed),
         spark._jvm.org.apache.spark.sql.Encoders.STRING(),
     )
-    empty = empty_files(DataFrame(addresses.toDF(), spark), listing.files)
-    return tally(listing.files.unionByName(empty))
+    empty = empty_files(DataFrame(addresses.toDF(), spark), scanned)
+    oldest = min((t for t in (oldest, empty.oldest) if t is not None), default=None)
+    return Listing(scanned.unionByName(empty.files), n_files + empty.n_files, oldest)
 
 
-def empty_files(addresses: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Rows like those of `scanned`, for the files of zero bytes among a column of URIs."""
+def empty_files(addresses: DataFrame, scanned: DataFrame) -> Listing:
+    """The files of zero bytes among a column of URIs, of which `scanned` has all the others."""
     spark = addresses.sparkSession
     path = "regexp_replace(url_decode(replace(address, '+', '%2B')), '^file:/+', 'file:/') AS path"
     unscanned = addresses.toDF("address").selectExpr(path).join(scanned, "path", "anti")
-    described = [(row.path, *files.size_and_time(spark, row.path)) for row in unscanned.collect()]
-    found = report_frame(spark, described, "path string, length bigint, millis bigint")
-    return describe_files(
-        found.where("length = 0").selectExpr(
-            "path", "timestamp_millis(millis) AS modificationTime", "length", "X'' AS content"
-        )
+    described = {row.path: files.size_and_time(spark, row.path) for row in unscanned.collect()}
+    times = {path: 1000 * millis for path, (size, millis) in described.items() if size == 0}
+    rows = report_frame(spark, times.items(), "path string, micros bigint").selectExpr(
+        "path", "timestamp_micros(micros) AS modificationTime", "0L AS length", "X'' AS content"
     )
+    return Listing(describe_files(rows), len(times), min(times.values(), default=None))
 
 
 def folder_day(name: str) -> date | None:

@@ -53,7 +53,7 @@ def watch_raw(
         addresses = logged.where(F.col("batchId") == trigger_id).select("path")
         with persisted(parsed_files(arrived)) as parsed:
             _land(lake, parsed, schema, trigger_id)
-            empty = empty_files(addresses, parsed).withColumn("status", F.lit(EMPTY))
+            empty = empty_files(addresses, parsed).files.withColumn("status", F.lit(EMPTY))
             report = parsed.where(F.col("status") != READABLE).select(*_REPORT)
             report = report.unionByName(empty.select(*_REPORT)).hint("rebalance")
             report.write.mode("overwrite").parquet(f"{_reports(lake)}/{BY_TRIGGER}={trigger_id}")
@@ -68,7 +68,7 @@ def _land(lake: Lake, parsed: DataFrame, schema: StructType, trigger_id: int) ->
     first_id = int(files.read_text(lake.spark, before)) if trigger_id else 0
     totals = ("count(*)", "coalesce(sum(n_bytes), 0)", "coalesce(sum(n_docs), 0)")
     n_files, n_bytes, n_documents = parsed.selectExpr(*totals).first()
-    numbers = number_files(parsed, first_id).select(*FILE, "first_doc_id")
+    numbers = number_files(parsed, n_files, first_id).select(*FILE, "first_doc_id")
     documents = stamp_documents(
         join_files(parsed, numbers, n_files), schema, trigger_id + 1, F.col("arrival_date"), n_bytes
     )

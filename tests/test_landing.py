@@ -128,9 +128,10 @@ def test_a_second_delivery_is_added_with_greater_ids_and_wins_ties(spark, lake):
     assert daily_store_sales(spark, lake.root).first().net_sales == 20
 
 
-@pytest.mark.parametrize("max_partition_bytes", ["1k", "1g"])
-def test_ids_follow_arrival_whatever_the_sizes_and_tasks(spark, max_partition_bytes):
-    settings = {"spark.sql.files.maxPartitionBytes": max_partition_bytes}
+@pytest.mark.parametrize(("task_size", "max_broadcast"), [("1k", 0), ("1g", 10)])
+def test_ids_follow_arrival_whatever_the_tasks(spark, monkeypatch, task_size, max_broadcast):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_FILES", max_broadcast)
+    settings = {"spark.sql.files.maxPartitionBytes": task_size}
     lake = Lake.scratch(session_with(spark, settings))
     arrivals = [("c", 5, 1), ("a", 4000, 3), ("b", 4000, 2), ("d", 70, 0), ("e", 71, 1)]
     for name, second, size in arrivals:
