@@ -65,7 +65,7 @@ def _daily_load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _land(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(land_raw_files(_lake(spark, options), options.raw, options.date))
+    print(land_raw_files(_lake(spark, options), options.raw, options.date, options.replace))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -157,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     land = command("land", _land, "land new raw files as a Bronze snapshot")
     for sub in (daily, land):
         sub.add_argument("--raw", help="folder of JSON files; default: <lake>/raw")
+    land.add_argument("--replace", action="store_true", help="make the snapshot anew from --raw")
     load = command("load", _load, "load one snapshot into Silver")
     publish = command("publish", _publish, "publish one day or, from plain tables, all of Silver")
     snapshot = command("preview-bronze", _preview_bronze, "show the first documents of a day")

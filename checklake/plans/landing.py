@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checklake.functions.batch_keys import batch_key
-from checklake.lake import Lake
+from checklake.lake import BY_DELIVERY, Lake
 from checklake.operators.json_documents import each_part, parsed_files
 from checklake.operators.json_shapes import discover_shape
 from checklake.operators.lookup import join_files
@@ -43,7 +43,7 @@ class Landing:
 
 
 def land_raw_files(
-    lake: Lake, folder: str | None = None, batch_date: date | None = None
+    lake: Lake, folder: str | None = None, batch_date: date | None = None, replace: bool = False
 ) -> Landing:
     """Add the files that are waiting in Raw to the snapshot of `batch_date`, today by default.
 
@@ -54,11 +54,16 @@ def land_raw_files(
     Subfolders of Raw named `arrival_date=yyyy-MM-dd` are no longer listed after the second day that
     follows theirs, so a run costs the same however old Raw is. A `folder` is listed in full, which
     also picks up a file that was put into an old daily folder.
+
+    To correct a day, pass its `folder` and `replace`. The snapshot is then made anew from the files
+    there that no other batch has taken, and the documents of files that are gone are lost.
     """
+    if replace and (not folder or lake.silver.partition == BY_DELIVERY):
+        raise ValueError("Replacing a snapshot needs its folder, and a lake not stored by delivery")
     day = batch_date or date.today()
     lake.declare_bronze()
     if folder:
-        return _land(lake, [folder], day)
+        return _land(lake, [folder], day, replace)
     closed = lake.ledger.closed_folders()
     names = files.names_in(lake.spark, lake.raw)
     days = {name: folder_day(name) for name in names if name not in closed}
@@ -70,10 +75,11 @@ def land_raw_files(
     return landing
 
 
-def _land(lake: Lake, folders: list[str], day: date) -> Landing:
+def _land(lake: Lake, folders: list[str], day: date, replace: bool = False) -> Landing:
     key, receipts = batch_key(day), lake.ledger.receipts()
     last = max((receipt for receipt in receipts if receipt.batch_key == key), default=Receipt(key))
-    waiting = _waiting_files(lake, folders, receipts)
+    standing = [receipt for receipt in receipts if not (replace and receipt.batch_key == key)]
+    waiting = _waiting_files(lake, folders, standing)
     if waiting is None:
         return Landing(key, last.landing_no)
 
@@ -94,7 +100,10 @@ def _land(lake: Lake, folders: list[str], day: date) -> Landing:
             documents = stamp_documents(
                 readable, schema, landing.landing_no, F.lit(day), tally.n_bytes
             )
-            lake.bronze.add_landing(key, landing.landing_no, documents)
+            if replace:
+                lake.bronze.replace(key, documents)
+            else:
+                lake.bronze.add_landing(key, landing.landing_no, documents)
             n_numbered = last.n_numbered + landing.n_documents
             lake.ledger.record(Receipt(key, landing.landing_no, n_numbered, tally.newest), numbered)
     log.log(logging.WARNING if landing.n_unreadable else logging.INFO, "%s", landing)

@@ -53,6 +53,7 @@ def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
 
 def rows_per_batch(lake: Lake) -> DataFrame:
     """The number of Silver rows per batch and table, in a lake that is stored by batch."""
+    lake.declare_silver()
     tagged = union_all(
         lake.silver.read(table.name).selectExpr("batch_key", f"'{table.name}' AS table_name")
         for table in lake.tables
@@ -65,6 +66,7 @@ def rows_per_day(lake: Lake) -> DataFrame:
 
     The lake's tables must carry `ingestion_date`.
     """
+    lake.declare_silver()
     names = [table.name for table in lake.tables]
     days = lake.bronze.documents().only(()).select("ingestion_date").distinct()
     expected = days.withColumn("table_name", F.explode(F.lit(names)))
@@ -74,10 +76,10 @@ def rows_per_day(lake: Lake) -> DataFrame:
             "ingestion_date", f"{table_name} AS table_name", f"{table != QUARANTINE} AS fits"
         )
 
-    set_aside = rows_of(QUARANTINE, "table_name")
+    set_aside = [rows_of(QUARANTINE, "table_name")] if lake.silver.exists(QUARANTINE) else []
     loaded = [rows_of(name, literal(name)) for name in names]
     return summarize(
-        union_all([expected, set_aside, *loaded], fill_missing=True),
+        union_all([expected, *set_aside, *loaded], fill_missing=True),
         ["ingestion_date", "table_name"],
         n_loaded="count_if(fits)",
         n_quarantined="count_if(NOT fits)",

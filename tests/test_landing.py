@@ -128,6 +128,18 @@ def test_a_second_delivery_is_added_with_greater_ids_and_wins_ties(spark, lake):
     assert daily_store_sales(spark, lake.root).first().net_sales == 20
 
 
+def test_a_day_is_made_anew_on_request_and_takes_further_deliveries(lake):
+    first = drop_file(lake.raw, "one.json", document())
+    drop_file(lake.raw, "two.json", document(locRef="B"))
+    land_raw_files(lake, batch_date=DAY)
+    first.write_text(json.dumps(document(locRef="C")))
+    land_raw_files(lake, lake.raw, DAY, replace=True)
+    assert stores(lake) == ["B", "C"]
+    drop_file(lake.raw, "three.json", document(locRef="D"))
+    land_raw_files(lake, batch_date=DAY)
+    assert stores(lake) == ["B", "C", "D"]
+
+
 @pytest.mark.parametrize(("task_size", "max_broadcast"), [("1k", 0), ("1g", 10)])
 def test_ids_follow_arrival_whatever_the_tasks(spark, monkeypatch, task_size, max_broadcast):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_FILES", max_broadcast)
