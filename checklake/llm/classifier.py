@@ -33,8 +33,8 @@ from checklake.llm.batches import (
 )
 from checklake.llm.skew import unused_name
 
-# The features of a slice of text take about a hundred times its bytes while they are counted.
-TRAINING_SLICE_BYTES = 256 << 10
+# The features of a slice of text take about a hundred times its bytes.
+SLICE_BYTES = 512 << 10
 REPEATED_PAIR = np.uint64(1)
 
 
@@ -74,9 +74,8 @@ class Classifier(NamedTuple):
         """The probability of each class. A null or empty text gets those of the bias alone."""
         # Averaging is linear, so a bucket's vector can be replaced by what it adds to each class.
         logits = np.ascontiguousarray((self.vectors @ self.weights).T)
-        return text_function(
-            partial(_predict, self.settings, logits, self.bias), "array<double>", text
-        )
+        predict = partial(_predict, self.settings, logits, self.bias)
+        return text_function(predict, "array<double>", text, slice_bytes=SLICE_BYTES)
 
 
 def train_classifier(
@@ -104,7 +103,7 @@ def train_classifier(
         partial(_count_buckets, settings),
         "buckets array<int>, shares array<float>",
         F.col("text"),
-        slice_bytes=TRAINING_SLICE_BYTES,
+        slice_bytes=SLICE_BYTES,
     )
     examples = (
         documents.select("doc_id", "text")
