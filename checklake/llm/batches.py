@@ -53,11 +53,6 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
-def run_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of whole numbers over each run; 0 for an empty one."""
-    return np.diff(bounds_of(values)[bounds])
-
-
 def windows(bounds: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive runs that hold at most `size` elements together, or a single larger run."""
     first = 0
