@@ -9,10 +9,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from checklake.functions.batch_keys import batch_key
+from checklake.functions.batch_keys import batch_key, delivery_key
 from checklake.jobs import GROUPS, JOBS
 from checklake.lake import BY_BATCH, BY_DELIVERY, BY_TRIGGER, Lake
-from checklake.plans.daily import StageFailed, run_daily_load
+from checklake.plans.daily import SILVER, StageFailed, run_daily_load
 from checklake.plans.landing import land_raw_files
 from checklake.plans.loading import BatchRejected, backfill, load_batch
 from checklake.plans.previews import preview_bronze, preview_serving
@@ -82,8 +82,13 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = _lake(spark, options)
     if lake.silver.partition is None:
         publish_history(lake)
+        return
+    key = batch_key(options.date)
+    if lake.silver.partition == BY_DELIVERY:
+        for landing_no in sorted(lake.progress.marked(key, SILVER)):
+            publish_batch(lake, delivery_key(key, landing_no))
     else:
-        publish_batch(lake, batch_key(options.date))
+        publish_batch(lake, key)
 
 
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -7,6 +7,7 @@ from datetime import datetime
 
 import pytest
 
+from checklake.cli import main
 from checklake.lake import BY_DELIVERY, Lake
 from checklake.plans.daily import StageFailed, run_daily_load
 from checklake.plans.deliveries import daily_load_incremental, same_day_second_delivery
@@ -44,6 +45,11 @@ def test_deliveries_of_one_day_do_not_affect_each_other(spark):
     run_daily_load(lake, batch_date=DAY)
     assert files_under(lake.root) == finished
 
+    where = ["--lake", lake.root, "--name", lake.name, "--layout", "by-delivery", "--date"]
+    assert main(["publish", *where, str(DAY)]) == main(["preview-bronze", *where, str(DAY)]) == 0
+    assert main(["preview-bronze", *where, "1999-01-01"]) == 1
+    assert lake.serving.partitions("taxes") == ["20250303-1", "20250303-3"]
+
 
 def test_second_deliveries_are_reported_apart(spark, tmp_path):
     late = document(check(2**53 + 1, TblName="x", promo="a"), check(12.0, tblName="7"), locref=1)
