@@ -13,12 +13,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from checklake.operators.running import SLICE, Running, with_running
+from checklake.operators.running import SLICE, Running, sliced_by_range, with_running
 from checklake.sources.scratch import materialize
 
 # A prefix's key is four sums of 32-bit hashes, which cannot overflow below 2^31 turns.
 LANES = ("lane_1", "lane_2", "lane_3", "lane_4")
 PART_TURNS = 4096
+# About 100 bytes a turn: 10 MB.
+MAX_BROADCAST_TURNS = 100_000
 
 
 class Template(NamedTuple):
@@ -30,7 +32,7 @@ class Template(NamedTuple):
     trained_role: str = "assistant"
 
 
-def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+def maximal_conversations(turns: DataFrame) -> DataFrame:
     """`conv_id`, `n_turns` and `n_copies` of the conversations that no longer one begins with.
 
     Turns are compared by `role` and `text`, in the order of `turn`, whatever their numbers are. Of
@@ -39,32 +41,46 @@ def maximal_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> Dat
     repeated rows count once. Rows without a `conv_id` are one conversation, which counts as the
     smallest. Other columns are ignored.
     """
-    return _maximal(_digests(turns, part_turns))
+    return _maximal(_placed(turns))
 
 
 def format_chats(
-    turns: DataFrame, template: Template = Template(), part_turns: int = PART_TURNS
+    turns: DataFrame,
+    template: Template = Template(),
+    part_turns: int = PART_TURNS,
+    max_broadcast_turns: int = MAX_BROADCAST_TURNS,
 ) -> DataFrame:
     """The `maximal_conversations`, with their `part`, rendered `text` and `trained_spans`.
 
     A span runs from `start` up to `end`, in code points, over the text and closing of a turn of
-    the trained role; it is measured, so markers inside a text do not disturb it. Turn numbers from
-    `part_turns` on go to further rows with higher `part`s, so that no task has to hold a
-    conversation of any length. Texts are never cut.
+    the trained role; it is measured, so markers inside a text do not disturb it. A row holds
+    `part_turns` turns at most, however they are numbered, and further ones go to rows with higher
+    `part`s, so that no task has to hold a conversation of any length. Texts are never cut.
+
+    The parts of those further turns are broadcast if there are at most `max_broadcast_turns`, and
+    else joined, which shuffles the texts a second time and gives the same result.
     """
-    digests = _digests(turns, part_turns)
-    parts = digests.select(F.col("conv_id").alias("id"), SLICE).distinct()
-    wanted = _maximal(digests).join(parts, F.expr("conv_id <=> id")).drop("id")
-    wanted = wanted.withColumns(_join_keys()).drop("conv_id", SLICE)
+    placed = _placed(turns)
+    parts = F.expr(f"explode(sequence(0L, (n_turns - 1) DIV {part_turns}))")
+    wanted = _maximal(placed).withColumn("part", parts).withColumns(_join_keys())
+
+    place = F.struct("conv_id", "turn", "digest")
+    further = placed.where(F.col("position") >= part_turns).select(
+        place.alias("place"), F.expr(f"position DIV {part_turns} AS part")
+    )
+    if further.count() <= max_broadcast_turns:
+        further = F.broadcast(further)
+    in_parts = _normalised(turns).withColumn("place", place).join(further, "place", "left")
 
+    # Gathering comes before the join, so that repeated rows are reduced before the shuffle.
     keys = list(_join_keys())
     in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
     gathered = (
-        _normalised(turns, part_turns)
+        in_parts.fillna({"part": 0})
         .withColumns(_join_keys())
-        .join(wanted, keys)
-        .groupBy(*keys, "conv_id", SLICE, "n_turns", "n_copies")
+        .groupBy(*keys)
         .agg(in_order.alias("turns"))
+        .join(wanted, keys)
     )
 
     def head(turn: Column) -> Column:
@@ -83,7 +99,7 @@ def format_chats(
     nothing_yet = F.struct(F.lit(0).alias("end"), no_spans.alias("spans"))
     return gathered.select(
         "conv_id",
-        F.col(SLICE).alias("part"),
+        "part",
         "n_turns",
         "n_copies",
         F.array_join(F.transform("turns", whole), "").alias("text"),
@@ -92,38 +108,39 @@ def format_chats(
 
 
 def _join_keys() -> dict[str, Column]:
-    """Keys without nulls, so that the join and the grouping after it share one shuffle."""
+    """Keys without nulls, so that the grouping and the join after it share one shuffle."""
     return {
         "id_or_zero": F.coalesce("conv_id", F.lit(0)),
-        "part_key": 2 * F.col(SLICE) + F.isnull("conv_id").cast("long"),
+        "part_key": 2 * F.col("part") + F.isnull("conv_id").cast("long"),
     }
 
 
-def _normalised(turns: DataFrame, part_turns: int) -> DataFrame:
+def _normalised(turns: DataFrame) -> DataFrame:
     return turns.selectExpr(
         "CAST(conv_id AS long) AS conv_id",
         "CAST(turn AS long) AS turn",
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
-        f"greatest(CAST(turn AS long) DIV {part_turns}, 0) AS {SLICE}",
     ).withColumn("digest", F.expr("unhex(md5(concat(length(role), ':', role, text)))"))
 
 
-def _digests(turns: DataFrame, part_turns: int) -> DataFrame:
-    return materialize(_normalised(turns, part_turns).drop("role", "text").distinct(), "turns")
-
-
-def _maximal(digests: DataFrame) -> DataFrame:
+def _placed(turns: DataFrame) -> DataFrame:
+    """Each different turn's digest and `position`, in slices that no numbering can make large."""
     keys, order = ["conv_id"], ["turn", "digest"]
+    digests = sliced_by_range(_normalised(turns).select(*keys, *order).distinct(), keys, order)
     counted = digests.withColumns({"one": F.lit(1), "kept_slice": F.col(SLICE)})
     placed = with_running(counted, keys, order, position=Running("sum", "one"))
+    return materialize(placed.drop("one").withColumnRenamed("kept_slice", SLICE), "turns")
+
+
+def _maximal(placed: DataFrame) -> DataFrame:
+    keys = ["conv_id"]
     terms = placed.selectExpr(
         *keys,
         "position",
-        f"kept_slice AS {SLICE}",
+        SLICE,
         *(f"xxhash64({i}, position, digest) >> 32 AS {lane}_term" for i, lane in enumerate(LANES)),
     )
-    terms = materialize(terms, "turn_hashes")
 
     # The sums over the turns before each turn are the keys of all shorter prefixes.
     sums = {lane: Running("sum", f"{lane}_term") for lane in LANES}

@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from checklake.llm.chats import Template, format_chats, maximal_conversations
-from checklake.session import report_frame
+from checklake.session import report_frame, session_with
 from tests.compare import assert_same_rows
 from tests.llm.corpus import with_clashing
 
 
+@pytest.fixture
+def many_slices(spark):
+    """A session in which even a small table is cut into slices in mid-conversation."""
+    return session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
 def turns(spark, rows):
     frame = report_frame(spark, rows, "conv_id long, turn long, role string, text string")
     return with_clashing(frame.repartition(3))
 
 
-def test_the_maximal_conversations_equal_comparing_all_pairs(spark):
+def test_the_maximal_conversations_equal_comparing_all_pairs(many_slices):
     chance, options = random.Random(0), [("user", "a"), ("user", "b"), ("assistant", "a")]
     lengths = chance.choices(range(1, 7), k=150)
     chats = {n: tuple(chance.choices(options, [6, 1, 1], k=k)) for n, k in enumerate(lengths)}
@@ -26,7 +34,7 @@ def test_the_maximal_conversations_equal_comparing_all_pairs(spark):
         if not any(other != chat == other[: len(chat)] for other in chats.values())
     ]
     assert 10 < len(expected) < len(set(chats.values()))
-    assert_same_rows(maximal_conversations(turns(spark, rows), part_turns=4), expected)
+    assert_same_rows(maximal_conversations(turns(many_slices, rows)), expected)
 
 
 def test_odd_turns_are_rendered_with_exact_spans(spark):
@@ -55,5 +63,24 @@ def test_odd_turns_are_rendered_with_exact_spans(spark):
     assert "Python" not in chats._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("max_broadcast_turns", [0, 1000])
+def test_parts_go_by_the_count_of_turns_and_not_by_their_numbers(many_slices, max_broadcast_turns):
+    timed = [(1, 1_700_000_000 + 60_000 * n, "user", f"t{n}") for n in range(3)]
+    tied = [(2, 7, "user", f"a{n}") for n in range(25)]
+    unnumbered = [(None, None, "user", f"b{n}") for n in range(25)]
+    snapshot = [(3, n, "user", f"c{n}") for n in range(24)]
+    continued = [(4, n, "user", f"c{n}") for n in range(25)]
+    rows = turns(many_slices, timed + 2 * tied + unnumbered + snapshot + continued)
+    chats = format_chats(rows, Template("", ":", " "), 10, max_broadcast_turns).collect()
+
+    found = {}
+    for row in sorted(chats, key=lambda row: row.part):
+        found.setdefault(row.conv_id, []).append(row.text.replace("user:", "").split())
+    sizes = {conv_id: list(map(len, parts)) for conv_id, parts in found.items()}
+    assert sizes == {1: [3], 2: [10, 10, 5], None: [10, 10, 5], 4: [10, 10, 5]}
+    assert sum(found[4], []) == [text for *_, text in continued]
+    assert sorted(sum(found[2] + found[None], [])) == sorted(row[3] for row in tied + unnumbered)
+
+
 def test_no_turns_give_no_chats(spark):
     assert format_chats(turns(spark, [])).collect() == []
