@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from checklake.llm import tokenizing
 from checklake.llm.batches import Texts, as_lists, bounds_of, owners, windows
 from checklake.llm.skew import unused_name
+from checklake.operators.running import SLICE, Running, with_running
 from checklake.sources.scratch import materialize
 from checklake.workers import ship_library
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
 GROUP_PIECES = 16_384
+IDENTITY = ("doc_id", "piece", "length", "ids_crc32")
 
 
 @dataclass(frozen=True)
@@ -76,26 +78,33 @@ def pack_pieces(
 ) -> DataFrame:
     """Give each row a `sequence_id` and its `offset` there, going by its `length`.
 
-    Rows are dealt at random into groups of about `group_pieces`, and each group is packed longest
+    Rows are dealt by a hash into groups of about `group_pieces`, and each group is packed longest
     first. That costs less than one sequence per group against packing all together on typical
     lengths, and only lengths take part in it. Of equally good sequences the earliest is taken.
 
-    Repeated rows are packed like any others, and a null length counts as 0. A length that no
-    sequence can hold raises. Other columns are kept, except earlier ones with the two new names.
+    The hash is of those `IDENTITY` columns that the rows have, so the same pieces give the same
+    sequences however they are partitioned. Rows that agree in them are numbered and spread over the
+    groups like any others. A null length counts as 0, and one that no sequence can hold raises.
+    Other columns are kept, except earlier ones with the two new names.
     """
     ship_library(pieces.sparkSession)
     row = unused_name("row")
     numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
     stored = materialize(numbered, "pieces")
     n_groups = max(math.ceil(stored.count() / group_pieces), 1)
-    lengths = stored.select(
+    keyed = stored.select(
         F.col(row).alias("row"),
         F.coalesce(F.col("length").cast("long"), F.lit(0)).alias("length"),
-        F.pmod(F.xxhash64(row), F.lit(n_groups)).alias("group"),
+        F.xxhash64(*(name for name in IDENTITY if name in stored.columns)).alias("key"),
+        F.lit(1).alias("one"),
+        F.expr(f"{row} DIV {GROUP_PIECES}").alias(SLICE),
     )
+    copies = with_running(keyed, ["key"], ["row"], copy=Running("sum", "one"))
+    lengths = copies.select("row", "length", F.xxhash64("key", "copy").alias("lot"))
+    lengths = lengths.withColumn("group", F.pmod("lot", F.lit(n_groups)))
 
     def pack_group(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("row", "ascending")])
+        group = group.sort_by([("length", "descending"), ("lot", "ascending")])
         sequences, offsets = best_fit(group["length"].to_numpy(), capacity)
         ids = sequences * n_groups + group["group"][0].as_py()
         return pa.table({row: group["row"], "sequence_id": ids, "offset": offsets})

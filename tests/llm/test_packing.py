@@ -88,5 +88,15 @@ def test_many_groups_stay_near_the_fewest_sequences(spark):
     assert assert_gapless(placed, 2048) <= 1.01 * sum(lengths) / 2048
 
 
+def test_sequences_do_not_depend_on_partitioning_and_copies_are_spread(spark):
+    lengths = np.random.default_rng(1).integers(1, 2049, 600).tolist()
+    rows = [*enumerate(lengths), *[(None, 700)] * 400]
+    pieces = report_frame(spark, rows, "doc_id long, length int")
+    one, many = (pack_pieces(pieces.repartition(n), group_pieces=250).collect() for n in (1, 7))
+    assert sorted(one, key=str) == sorted(many, key=str) and len(one) == len(rows)
+    assert_gapless(one, 2048)
+    assert {row.sequence_id % 4 for row in one if row.doc_id is None} == {0, 1, 2, 3}
+
+
 def test_no_rows_give_no_sequences(spark):
     assert pack_pieces(cut_pieces(documents(spark, []), VOCABULARY, 0, 2048)).collect() == []
