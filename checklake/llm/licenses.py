@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from checklake.llm.license_rules import RULES, Priority, Rule
+from checklake.sources.scratch import materialize
 
 # Everything in ASCII but letters and digits lies between words.
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -39,7 +40,8 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] = RULES) -> DataFr
     A null or empty text has no words and empty labels. Repeated rows and null ids are scanned like
     any others, and other columns are ignored.
     """
-    matches = _resolve(_matches(documents, rules))
+    # Once stored, row numbers survive a lost task and can spread the rows that share an id.
+    matches = _resolve(materialize(_matches(documents, rules), "license_matches"))
     stands = F.col("stands") & F.isnotnull("label")
     base_start = F.when(F.col("base"), F.col("start"))
 
@@ -133,6 +135,4 @@ def _resolve(matches: DataFrame) -> DataFrame:
         approach = F.min(F.when(priority == level, start)).over(from_right)
         overlapped = (priority < level) & ((reach > start) | (approach < end))
         beaten |= overlapped | ((priority == level) & (reach >= end))
-    # `row` may differ when a lost task is run again, so it must not decide where a row is sent.
-    by_document = matches.repartition("doc_id")
-    return by_document.withColumn("stands", start.isNotNull() & ~beaten.eqNullSafe(True))
+    return matches.withColumn("stands", start.isNotNull() & ~beaten.eqNullSafe(True))
