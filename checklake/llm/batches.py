@@ -7,9 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from checklake.session import under_settings
 from checklake.workers import ship_library
 
 # A task works on this much text at a time, or on one longer text, whatever Spark hands it.
@@ -19,6 +20,12 @@ SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The rows in a session with `SMALL_BATCHES`, which is the caller's own only if it has them."""
+    with under_settings(rows, SMALL_BATCHES) as batched:
+        return batched
+
+
 def byte_set(members: bytes) -> np.ndarray:
     """A table that says for each byte value whether it is one of `members`."""
     table = np.zeros(256, bool)

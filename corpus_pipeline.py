@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from checklake.llm import classifier, packing, queries, repetition, simhash
+from checklake.llm.batches import in_small_batches
 from checklake.sources.scratch import materialize
 
 
@@ -17,17 +18,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is scored like an empty one. Without any label, every row stays.
     """
+    docs = in_small_batches(docs)
     return classifier.keep_predicted(docs, queries.train_quality_model(docs, sf_dir))
 
 
 def keep_unrepetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, under 50 words long, or made of repeated n-grams or lines."""
-    return repetition.drop_repetitive(docs)
+    return repetition.drop_repetitive(in_small_batches(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies, near copies and repeated rows, keep one with the smallest id."""
-    return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
+    return simhash.drop_near_duplicates(in_small_batches(docs), shingle_words=4, max_distance=4)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,7 +38,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     Only documents longer than a sequence are cut. `packing.join_sequences` makes a row of each
     sequence.
     """
-    return packing.pack_pieces(queries.training_pieces(docs), queries.SEQUENCE)
+    return packing.pack_pieces(queries.training_pieces(in_small_batches(docs)), queries.SEQUENCE)
 
 
 STAGES = [
