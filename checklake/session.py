@@ -82,7 +82,8 @@ def under_settings(frame: DataFrame, settings: dict[str, str]) -> Iterator[DataF
         return
     private = session_with(spark, settings)
     view = f"shared_{uuid4().hex}"
-    frame.createGlobalTempView(view)
+    # Dropping a view unpersists the frame that it was made of, so that must not be the caller's.
+    frame.where("true").createGlobalTempView(view)
     try:
         yield private.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
