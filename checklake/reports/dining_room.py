@@ -11,7 +11,6 @@ from checklake.functions.money import cents, money
 from checklake.operators.aggregates import summarize
 from checklake.operators.running import SLICE, Running, with_running
 from checklake.operators.versions import CHECK_ID, current_checks
-from checklake.session import union_all
 from checklake.sources.dataset import open_bronze, read_check_versions
 
 VISIT_FIELDS = ("clsdFlag", "opnBusDt", "opnUTC", "clsdUTC")
@@ -79,36 +78,34 @@ def turnover(versions: DataFrame) -> DataFrame:
     table = ["locRef", "tblNum"]
     visits = visits_of(versions, "tblNum").where("tblNum IS NOT NULL")
 
-    days = summarize(visits, [*table, "business_date"], n="count(*)").selectExpr(
-        *table, "n AS n_checks", "int(business_date IS NOT NULL) AS n_days"
+    # Dates, lengths and starts share one pass, each as a `kind` of value in seconds.
+    values = visits.selectExpr(
+        *table,
+        f"""stack(3,
+            'date', unix_date(business_date) * {SECONDS_PER_DAY}L, bigint(NULL),
+            'length', closed - opened, bigint(NULL),
+            'start', opened, closed
+        ) AS (kind, seconds, closed)""",
     )
-
-    lengths = summarize(visits, [*table, F.expr("closed - opened AS seconds")], n="count(*)")
+    counted = summarize(values, [*table, "kind", "seconds"], n="count(*)", closed="max(closed)")
     ranked = with_running(
-        _by_day(lengths, "seconds"),
-        table,
+        _by_day(counted, "seconds"),
+        [*table, "kind"],
         ["seconds"],
         shorter=Running("sum", "n"),
         longer=Running("sum", "n", "after"),
+        taken_until=Running("max", "closed"),
     )
     # One or two lengths have no more than half of the visits on either side: the middle ones.
-    middle = ranked.where("abs(shorter - longer) <= n").select(*table, "seconds")
-
-    starts = summarize(visits, [*table, "opened"], closed="max(closed)")
-    reached = with_running(
-        _by_day(starts, "opened"), table, ["opened"], taken_until=Running("max", "closed")
-    )
-    added = reached.selectExpr(
-        *table, "greatest(closed - greatest(opened, taken_until), 0) AS occupied"
-    )
-
+    is_middle = "kind = 'length' AND abs(shorter - longer) <= n"
+    added = "greatest(closed - greatest(seconds, taken_until), 0)"
     return summarize(
-        union_all([days, middle, added], fill_missing=True),
+        ranked,
         table,
-        n_checks="sum(n_checks)",
-        n_days="sum(n_days)",
-        median_seconds="avg(seconds)",
-        occupied_seconds="sum(occupied)",
+        n_checks="sum(n) FILTER (WHERE kind = 'date')",
+        n_days="count(seconds) FILTER (WHERE kind = 'date')",
+        median_seconds=f"avg(seconds) FILTER (WHERE {is_middle})",
+        occupied_seconds=f"sum({added}) FILTER (WHERE kind = 'start')",
     )
 
 
