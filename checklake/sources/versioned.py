@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import math
 from bisect import bisect_left, bisect_right
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 from uuid import uuid4
@@ -97,9 +97,11 @@ class VersionedStore:
             first, last = bisect_right(edges, file.first), bisect_right(edges, file.last)
             return bisect_left(hit, first) < bisect_right(hit, last)
 
-        small = {file for file in stored if file.n_rows < ROWS_PER_FILE / 4}
-        due = small if len(small) > MAX_SMALL_FILES and not table.apart else ()
-        return Region(table, [f for f in stored if f in due or is_touched(f)], sum(counts.values()))
+        return self._with_small_files(table, is_touched, sum(counts.values()))
+
+    def region_from(self, table: KeyedTable, key: int, n_incoming: int) -> Region:
+        """The files that may hold this key or a greater one, and any that are due to be merged."""
+        return self._with_small_files(table, lambda file: file.last >= key, n_incoming)
 
     def read(self, part: KeyedTable | Region) -> DataFrame:
         """A table, or only a region of it."""
@@ -132,6 +134,14 @@ class VersionedStore:
                     found += [f"{folder}/{path}" for path in paths if path not in current]
         return found
 
+    def _with_small_files(
+        self, table: KeyedTable, is_touched: Callable[[StoredFile], bool], n_incoming: int
+    ) -> Region:
+        stored = self.whole(table).files
+        small = {file for file in stored if file.n_rows < ROWS_PER_FILE / 4}
+        due = small if len(small) > MAX_SMALL_FILES and not table.apart else ()
+        return Region(table, [f for f in stored if f in due or is_touched(f)], n_incoming)
+
     def _write(self, change: Change, write: str) -> list[StoredFile]:
         table, replaced, n_incoming = change.region
         folder = f"{self.location}/{table.name}/{write}"

@@ -176,14 +176,17 @@ class StoreSilences(LiveTable):
     """Alerts for stores that went more than 26 hours without answering.
 
     Answers are not kept, only the spells in which a store answered regularly. The alerts are the
-    gaps between spells, so a late answer that falls into one shortens, splits or closes it.
+    gaps between spells, so a late answer that falls into one shortens, splits or closes it. A row
+    holds a spell and when the store `resumed` after it. An answer cannot change a row that resumed
+    before it, so a trigger rewrites only the files from its earliest answer on.
     """
 
     max_silence = 26 * SECONDS_PER_HOUR
     source = Table("answers", (), (STORE, TableColumn("curUTC", STRING, "curUTC")))
-    # Every trigger hears from most stores, and spells are few, so both tables are written whole.
-    spells = KeyedTable("spells", "locRef string, since bigint, until bigint", "since")
-    alerts = KeyedTable("alerts", "locRef string, since bigint, until bigint", "since")
+    silences = KeyedTable(
+        "silences", "locRef string, since bigint, until bigint, resumed bigint", "resumed"
+    )
+    not_yet = 2**63 - 1
 
     def update(self, store: VersionedStore, rows: DataFrame, trigger_id: int) -> None:
         answers = rows.select("locRef", epoch_seconds("curUTC").alias("second")).dropna()
@@ -192,28 +195,32 @@ class StoreSilences(LiveTable):
         period = F.floor(F.col("second") / self.max_silence).alias("period")
         brief = summarize(answers, ["locRef", period], since="min(second)", until="max(second)")
 
-        in_order = "PARTITION BY locRef ORDER BY since, until"
-        heard = f"max(until) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-        numbered = (
-            store.read(self.spells)
-            .unionByName(brief.drop("period"))
-            .selectExpr("*", f"since - {heard} > {self.max_silence} AS after_silence")
-            .selectExpr("*", f"count_if(after_silence) OVER ({in_order}) AS spell")
-        )
-        spells = summarize(numbered, ["locRef", "spell"], since="min(since)", until="max(until)")
-        gaps = spells.selectExpr("locRef", "until", f"lead(since) OVER ({in_order})")
-        alerts = gaps.toDF(*self.alerts.columns).where("until IS NOT NULL")
-        store.commit(
-            Change(store.whole(self.spells), spells),
-            Change(store.whole(self.alerts), alerts),
-            trigger_id=trigger_id,
-        )
+        with persisted(brief.drop("period")) as heard:
+            earliest, n_heard = heard.agg(F.min("since"), F.count("*")).first()
+            if not n_heard:
+                store.commit(trigger_id=trigger_id)
+                return
+            touched = store.region_from(self.silences, earliest, n_heard)
+            stored, is_settled = store.read(touched), F.col("resumed") < earliest
+            merged = self._merge(stored.where(~is_settled).drop("resumed").unionByName(heard))
+            change = Change(touched, stored.where(is_settled).unionByName(merged))
+            store.commit(change, trigger_id=trigger_id)
 
     def read(self) -> DataFrame:
-        alerts = self.open().read(self.alerts)
+        alerts = self.open().read(self.silences).where(F.col("resumed") < self.not_yet)
         return alerts.select(
             "locRef",
-            clock_time_at(F.col("since")).alias("silent_from"),
-            clock_time_at(F.col("until")).alias("silent_to"),
-            F.expr("until - since AS silent_seconds"),
+            clock_time_at(F.col("until")).alias("silent_from"),
+            clock_time_at(F.col("resumed")).alias("silent_to"),
+            F.expr("resumed - until AS silent_seconds"),
         )
+
+    def _merge(self, spells: DataFrame) -> DataFrame:
+        """Join the spells that no silence parts, and note when the next one begins."""
+        in_order = "PARTITION BY locRef ORDER BY since, until"
+        heard = f"max(until) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        marked = spells.selectExpr("*", f"since - {heard} > {self.max_silence} AS after_silence")
+        numbered = marked.selectExpr("*", f"count_if(after_silence) OVER ({in_order}) AS spell")
+        joined = summarize(numbered, ["locRef", "spell"], since="min(since)", until="max(until)")
+        resumed = f"lead(since, 1, {self.not_yet}) OVER ({in_order}) AS resumed"
+        return joined.selectExpr("locRef", "since", "until", resumed)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +14,8 @@ from checklake.operators.flatten import flatten
 from checklake.operators.versions import versions_table
 from checklake.quality.inventory import rows_per_day
 from checklake.schemas import DATED_TABLES
+from checklake.session import report_frame
+from checklake.sources import versioned
 from checklake.sources.bronze import Bronze
 from checklake.sources.catalog import CatalogTables
 from checklake.sql_fragments import unnested
@@ -135,6 +137,24 @@ def test_a_late_answer_splits_and_then_withdraws_an_alert(spark, tmp_path):
     assert answers(2, "02T02", "04T03") == [27]
 
 
+def test_old_silences_are_rewritten_only_for_an_answer_as_old(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 4)
+    table, start = StoreSilences(spark, str(tmp_path)), datetime(2025, 1, 1)
+
+    def files_after(trigger_id: int, *answers: tuple[str, int]) -> set:
+        rows = [(store, (start + timedelta(days)).isoformat()) for store, days in answers]
+        table.apply(report_frame(spark, rows, "locRef string, curUTC string"), trigger_id)
+        return set(table.open().whole(table.silences).files)
+
+    history = files_after(0, ("b", 0), *(("a", day) for day in range(0, 40, 2)))
+    recent = files_after(1, ("a", 41), ("b", 41))
+    assert len(history) > 3 and len(history - recent) == 1
+    assert files_after(2) == recent and table.open().has_applied(2)
+    files_after(3, ("a", 11), ("b", 20))
+    silent_days = table.read().selectExpr("locRef", "silent_seconds DIV 86400")
+    assert_same_rows(silent_days, [("a", 2)] * 18 + [("a", 3), ("b", 20), ("b", 21)])
+
+
 def test_each_version_is_passed_on_once(spark, data_dir):
     emitted = tuples(stream_drop_resent_checks(spark, data_dir).toArrow())
     columns = "c.guestCheckId, c.lastUpdatedUTC, doc_id, locRef, c.clsdFlag, c.chkTtl"
