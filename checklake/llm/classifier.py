@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from checklake.llm.batches import (
@@ -40,9 +40,14 @@ REPEATED_PAIR = np.uint64(1)
 
 @dataclass(frozen=True)
 class Settings:
-    """`max_examples` bounds the labelled rows that are gathered in one place to be learnt from."""
+    """The labelled rows to be learnt from are gathered in one place, so they are bounded.
+
+    There are at most `max_examples`, with at most `max_text_bytes` of text together. A feature
+    takes 8 bytes, and each n-gram size adds about one per byte of text, fewer where they repeat.
+    """
 
     max_examples: int = 5000
+    max_text_bytes: int = 32 << 20
     bucket_bits: int = 18
     dimensions: int = 8
     character_ngrams: tuple[int, ...] = (2, 3, 4)
@@ -84,20 +89,24 @@ def train_classifier(
     """Learn the `label`, from 0, that `labels` gives to a `doc_id`, from the `text` alone.
 
     The sample is the labelled documents with the smallest hashes of their ids, so it does not
-    depend on partitioning. Null ids and labels outside the classes are ignored. Of several labels
-    for one id the lowest counts, and of several texts that with the smallest hash. Without any
-    example, all classes are equally likely. Other columns are ignored.
+    depend on partitioning. If their texts are too long together, the longest are left out; none is
+    cut. Null ids and labels outside the classes are ignored. Of several labels for one id the
+    lowest counts, and of several texts that with the smallest hash. Without any example, all
+    classes are equally likely. Other columns are ignored.
     """
     usable = labels.select("doc_id", F.col("label").cast("int")).where(
         F.col("label").between(0, n_classes - 1)
     )
     order = (F.xxhash64("doc_id", F.lit(settings.seed)), "doc_id")
+    n_bytes = F.coalesce(F.max(F.octet_length("text")), F.lit(0)).alias("n_bytes")
     sample = (
         usable.groupBy("doc_id")
         .agg(F.min("label").alias("label"))
-        .join(documents.select("doc_id").distinct(), "doc_id")
+        .join(documents.groupBy("doc_id").agg(n_bytes), "doc_id")
         .orderBy(*order)
         .limit(settings.max_examples)
+        .withColumn("n_bytes", F.sum("n_bytes").over(Window.orderBy("n_bytes", *order)))
+        .where(F.col("n_bytes") <= settings.max_text_bytes)
     )
     counted = text_function(
         partial(_count_buckets, settings),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -68,6 +70,17 @@ def test_training_does_not_depend_on_partitioning(spark, examples):
     assert np.array_equal(one.vectors, many.vectors)
 
 
+def test_the_longest_examples_are_left_out_once_the_sample_is_too_large(spark, examples):
+    short, long = examples[:40], [(number, prose(number, 5000)) for number in (1, 2)]
+    labels = labelled(spark, [(number, number % 2) for number, _ in short + long])
+    tight = replace(SMALL, max_text_bytes=sum(len(text.encode()) for _, text in short))
+    bounded = train_classifier(documents(spark, short + long), labels, tight)
+    without_long = train_classifier(documents(spark, short), labels, SMALL)
+    with_long = train_classifier(documents(spark, short + long), labels, SMALL)
+    assert np.array_equal(bounded.vectors, without_long.vectors)
+    assert not np.array_equal(bounded.vectors, with_long.vectors)
+
+
 def test_without_examples_every_row_scores_one_half(spark):
     blank = train_classifier(documents(spark, []), labelled(spark, []), SMALL)
     scores = score_documents(documents(spark, odd_rows()), blank).collect()
