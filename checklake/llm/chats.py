@@ -10,14 +10,15 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from checklake.operators.running import SLICE, Running, sliced_by_range, with_running
+from checklake.operators.lookup import look_up
+from checklake.operators.running import Running, sliced_by_range, with_running
 from checklake.sources.scratch import materialize
 
-# A prefix's key is four sums of 32-bit hashes, which cannot overflow below 2^31 turns.
-LANES = ("lane_1", "lane_2", "lane_3", "lane_4")
+# A prefix's key is 128 bits: in each lane, the XOR of the hashes of its turns with their positions.
+LANES = ("lane_1", "lane_2")
 PART_TURNS = 4096
 # About 100 bytes a turn: 10 MB.
 MAX_BROADCAST_TURNS = 100_000
@@ -41,7 +42,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     repeated rows count once. Rows without a `conv_id` are one conversation, which counts as the
     smallest. Other columns are ignored.
     """
-    return _maximal(_placed(turns))
+    return _maximal(_in_parts(turns, PART_TURNS, MAX_BROADCAST_TURNS), PART_TURNS)
 
 
 def format_chats(
@@ -60,27 +61,22 @@ def format_chats(
     The parts of those further turns are broadcast if there are at most `max_broadcast_turns`, and
     else joined, which shuffles the texts a second time and gives the same result.
     """
-    placed = _placed(turns)
+    in_parts = _in_parts(turns, part_turns, max_broadcast_turns)
     parts = F.expr(f"explode(sequence(0L, (n_turns - 1) DIV {part_turns}))")
-    wanted = _maximal(placed).withColumn("part", parts).withColumns(_join_keys())
+    wanted = _maximal(in_parts, part_turns).withColumn("part", parts).withColumns(_join_keys())
 
-    place = F.struct("conv_id", "turn", "digest")
-    further = placed.where(F.col("position") >= part_turns).select(
-        place.alias("place"), F.expr(f"position DIV {part_turns} AS part")
-    )
-    if further.count() <= max_broadcast_turns:
-        further = F.broadcast(further)
-    in_parts = _normalised(turns).withColumn("place", place).join(further, "place", "left")
+    def ranked(turn: Column) -> Column:
+        role, text = turn.role.alias("role"), turn.text.alias("text")
+        return F.struct(turn.turn, _digest(turn.role, turn.text), role, text)
 
     # Gathering comes before the join, so that repeated rows are reduced before the shuffle.
     keys = list(_join_keys())
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
     gathered = (
-        in_parts.fillna({"part": 0})
-        .withColumns(_join_keys())
+        in_parts.withColumns(_join_keys())
         .groupBy(*keys)
-        .agg(in_order.alias("turns"))
+        .agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
         .join(wanted, keys)
+        .withColumn("turns", F.sort_array(F.transform("turns", ranked)))
     )
 
     def head(turn: Column) -> Column:
@@ -115,42 +111,75 @@ def _join_keys() -> dict[str, Column]:
     }
 
 
-def _normalised(turns: DataFrame) -> DataFrame:
-    return turns.selectExpr(
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.md5(F.concat(F.length(role), F.lit(":"), role, text)))
+
+
+def _in_parts(turns: DataFrame, part_turns: int, max_broadcast_turns: int) -> DataFrame:
+    """The turns with their `digest` and `part`. Only long conversations have to be counted off."""
+    rows = turns.selectExpr(
         "CAST(conv_id AS long) AS conv_id",
         "CAST(turn AS long) AS turn",
         "coalesce(role, 'unknown') AS role",
         "coalesce(text, '') AS text",
-    ).withColumn("digest", F.expr("unhex(md5(concat(length(role), ':', role, text)))"))
+    ).withColumn("digest", _digest(F.col("role"), F.col("text")))
+    keys, order = ["conv_id"], ["turn", "digest"]
+    long = materialize(rows.groupBy(*keys).count().where(F.col("count") > part_turns), "long_chats")
+    of_long = look_up(rows, long, keys, "turn, digest").where(F.isnotnull("count"))
+    sliced = sliced_by_range(of_long.select(*keys, *order).distinct(), keys, order)
+    placed = with_running(
+        sliced.withColumn("one", F.lit(1)), keys, order, position=Running("sum", "one")
+    )
 
+    place = F.struct(*keys, *order)
+    further = placed.where(F.col("position") >= part_turns).select(
+        place.alias("place"), F.expr(f"position DIV {part_turns} AS part")
+    )
+    further = materialize(further, "further_turns")
+    if further.count() <= max_broadcast_turns:
+        further = F.broadcast(further)
+    return rows.withColumn("place", place).join(further, "place", "left").fillna({"part": 0})
 
-def _placed(turns: DataFrame) -> DataFrame:
-    """Each different turn's digest and `position`, in slices that no numbering can make large."""
-    keys, order = ["conv_id"], ["turn", "digest"]
-    digests = sliced_by_range(_normalised(turns).select(*keys, *order).distinct(), keys, order)
-    counted = digests.withColumns({"one": F.lit(1), "kept_slice": F.col(SLICE)})
-    placed = with_running(counted, keys, order, position=Running("sum", "one"))
-    return materialize(placed.drop("one").withColumnRenamed("kept_slice", SLICE), "turns")
-
-
-def _maximal(placed: DataFrame) -> DataFrame:
-    keys = ["conv_id"]
-    terms = placed.selectExpr(
-        *keys,
-        "position",
-        SLICE,
-        *(f"xxhash64({i}, position, digest) >> 32 AS {lane}_term" for i, lane in enumerate(LANES)),
+
+def _rolled(in_parts: DataFrame, part_turns: int) -> DataFrame:
+    """The hashes of a part's turns before each turn, and in the row that `ends_part` of them all.
+
+    `n_turns` counts from the start of the conversation.
+    """
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest"))).digest
+    each = (
+        in_parts.groupBy("conv_id", "part")
+        .agg(in_order.alias("digests"))
+        .selectExpr("conv_id", "part", "posexplode(array_append(digests, NULL)) AS (step, digest)")
+        .withColumn("n_turns", F.col("part") * part_turns + F.col("step"))
+    )
+    within = Window.partitionBy("conv_id", "part").orderBy("step")
+    before = within.rowsBetween(Window.unboundedPreceding, -1)
+    terms = {lane: F.xxhash64(F.lit(lane), "n_turns", "digest") for lane in LANES}
+    lanes = {lane: F.coalesce(F.bit_xor(t).over(before), F.lit(0)) for lane, t in terms.items()}
+    rolled = each.withColumns(lanes | {"ends_part": F.isnull("digest")}).drop("step", "digest")
+    return materialize(rolled.where("n_turns > 0"), "prefixes")
+
+
+def _maximal(in_parts: DataFrame, part_turns: int) -> DataFrame:
+    rolled, key = _rolled(in_parts, part_turns), ["n_turns", *LANES]
+    ends, inner = rolled.where("ends_part"), rolled.where("NOT ends_part")
+
+    # A full part hands the hashes of all turns so far on to the next.
+    carried = ends.where(F.col("n_turns") >= part_turns).selectExpr(
+        "conv_id AS carried_id",
+        "part + 1 AS next_part",
+        *(f"bit_xor({n}) OVER (PARTITION BY conv_id ORDER BY part) AS carried_{n}" for n in LANES),
     )
+    follows = F.expr("conv_id <=> carried_id AND part = next_part")
+    later = inner.where("part > 0").join(carried, follows)
+    later = later.selectExpr("n_turns", *(f"{lane} ^ carried_{lane}" for lane in LANES))
+    prefixes = inner.where("part = 0").select(*key).union(later).distinct()
 
-    # The sums over the turns before each turn are the keys of all shorter prefixes.
-    sums = {lane: Running("sum", f"{lane}_term") for lane in LANES}
-    rolled = with_running(terms, keys, ["position"], **sums).where("position > 0")
-    prefixes = rolled.select(F.col("position").alias("n_turns"), *LANES).distinct()
-    whole = terms.groupBy("conv_id").agg(
-        F.count("*").alias("n_turns"), *(F.sum(f"{lane}_term").alias(lane) for lane in LANES)
+    whole = ends.groupBy("conv_id").agg(
+        F.max("n_turns").alias("n_turns"), *(F.bit_xor(lane).alias(lane) for lane in LANES)
     )
-    different = whole.groupBy("n_turns", *LANES).agg(
+    different = whole.groupBy(*key).agg(
         F.min(F.struct("conv_id")).conv_id.alias("conv_id"), F.count("*").alias("n_copies")
     )
-    maximal = different.join(prefixes, ["n_turns", *LANES], "left_anti")
-    return maximal.select("conv_id", "n_turns", "n_copies")
+    return different.join(prefixes, key, "left_anti").select("conv_id", "n_turns", "n_copies")

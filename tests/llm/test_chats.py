@@ -35,6 +35,16 @@ def test_the_maximal_conversations_equal_comparing_all_pairs(many_slices):
     ]
     assert 10 < len(expected) < len(set(chats.values()))
     assert_same_rows(maximal_conversations(turns(many_slices, rows)), expected)
+    # With two turns to a part, snapshots end before, at and after the borders between parts.
+    in_parts = format_chats(turns(many_slices, rows), part_turns=2)
+    assert_same_rows(in_parts.where("part = 0").select("conv_id", "n_turns", "n_copies"), expected)
+
+
+def test_the_same_turns_in_another_order_are_another_conversation(spark):
+    chats = {1: "abcd", 2: "cdab", 3: "badc", 4: "aabb", 5: "bbaa", 6: "cdabe", None: "abcde"}
+    rows = [(n, i, "user", text) for n, chat in chats.items() for i, text in enumerate(chat)]
+    kept = format_chats(turns(spark, rows), part_turns=2).select("conv_id").collect()
+    assert {row.conv_id for row in kept} == {3, 4, 5, 6, None}
 
 
 def test_odd_turns_are_rendered_with_exact_spans(spark):
