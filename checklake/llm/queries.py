@@ -1,27 +1,34 @@
 """The operators with production settings, over the tables of a data folder.
 
-The folder holds `documents`, `labels`, `pages` and `conversations` as Parquet tables.
+The folder holds `documents`, `labels`, `pages`, `conversations` and `embeddings` as Parquet tables.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checklake.llm import (
+    centroids,
     chats,
     classifier,
     licenses,
+    line_dedup,
     packing,
     piece_sampling,
     record_files,
     repetition,
     simhash,
+    vector_codes,
     warc,
 )
 from checklake.llm.captures import assemble_captures
 from checklake.llm.skew import salted_lookup
 from checklake.llm.tokenizing import read_vocabulary
+from checklake.operators.lookup import look_up
 from checklake.sources.scratch import materialize, scratch_folder
 
 RECORD_TOKENIZER, RECORD_END_ID = "byte_bpe_50k.json", 2
@@ -29,6 +36,27 @@ PACKING_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
 PIECE_MODEL = "piece_bpe_32k.model"
 SEQUENCE = packing.Capacity(tokens=2048)
 
+# What `deduplicated_lines` computes, for DuckDB.
+TEXTS_WITHOUT_COMMON_LINES = """
+WITH split AS (
+    SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents
+), lines AS (
+    SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS position FROM split
+), keyed AS (
+    SELECT *, translate(
+        trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)),
+        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS key
+    FROM lines
+), judged AS (
+    SELECT *, key <> '' AND count(DISTINCT doc_id) OVER (PARTITION BY key) >= 10 AS goes FROM keyed
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY position) FILTER (NOT goes), ''))
+        AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -130,3 +158,47 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash fingerprint and the smallest id in its group of near copies."""
     return simhash.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable vector's cluster among eight, with its distance and the clusters' inertia."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    clustering = centroids.fit_centroids(embeddings)
+    inertias = F.lit(clustering.inertias).cast("array<long>")
+    digests = F.lit(list(map(_digest, clustering.centroids))).cast("array<string>")
+    return centroids.assign_clusters(embeddings, clustering).select(
+        "vec_id",
+        "cluster",
+        "distance",
+        F.get(inertias, "cluster").alias("cluster_inertia"),
+        F.lit(sum(clustering.inertias)).cast("long").alias("inertia"),
+        F.get(digests, "cluster").alias("centroid_sha256"),
+    )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents share."""
+    documents = read_table(spark, data_dir, "documents")
+    kept = line_dedup.apply_bitmaps(documents, line_dedup.keep_bitmaps(documents))
+    digest = "sha2(coalesce(text, ''), 256) AS kept_sha256"
+    return kept.selectExpr("doc_id", "n_lines", "n_dropped", digest)
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every finite vector's code of four bytes, with its error and that of all with its label."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    codebooks = vector_codes.train_codebooks(embeddings)
+    encoded = vector_codes.encode_vectors(embeddings, codebooks)
+    codes = materialize(encoded.select("vec_id", "label", "code", "error"), "codes")
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    return look_up(codes, materialize(by_label, "label_errors"), ["label"], "vec_id").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(_digest(codebooks.entries)).alias("codebooks_sha256"),
+    )
+
+
+def _digest(integers: np.ndarray) -> str:
+    return sha256(",".join(map(str, integers.ravel().tolist())).encode()).hexdigest()
