@@ -48,8 +48,6 @@ SUBSET_SHARES = np.geomspace(1, 1 / 1024, 64)
 SUBSET_SALTS = np.arange(len(SUBSET_SHARES), dtype=np.uint64) * GOLDEN
 SIGNATURE_DIGITS = 8
 COMPARED_SIGNATURES = 16
-# A text with fewer lexicon terms is signed by all its terms, lest unrelated short texts be equal.
-MIN_TERMS = 5
 # 8 bytes a term: 32 MB.
 MAX_BROADCAST_TERMS = 4_000_000
 TERMS_HELD = 500_000
@@ -71,14 +69,20 @@ def build_lexicon(
     Terms are runs between ASCII white space and punctuation, with A to Z lower-cased. Every row
     counts as a document, also a repeated, null or empty one. The band's upper end keeps the lexicon
     from growing with the corpus: it holds at most e^idf times the terms of an average document.
+
+    A term is never too common unless it is in more documents than `min_documents` and than the
+    square root of their number, so that a small corpus has a lexicon too.
     """
     ship_library(documents.sparkSession)
     n_documents = documents.count()
     texts = documents.select(F.col("text").cast("string").cast("binary"))
     frequencies = texts.mapInArrow(_count_terms, "term long, n long").groupBy("term").sum("n")
     idf = F.log(F.lit(n_documents) / F.col("n"))
-    in_band = frequencies.toDF("term", "n").where(idf.between(*idf_band))
-    terms = materialize(in_band.where(F.col("n") >= min_documents).select("term"), "lexicon")
+    fewest = min(min_documents, n_documents)
+    too_common = (idf < idf_band[0]) & (F.col("n") > max(fewest, math.isqrt(n_documents)))
+    too_rare = (idf > idf_band[1]) | (F.col("n") < fewest)
+    in_band = frequencies.toDF("term", "n").where(~too_common & ~too_rare)
+    terms = materialize(in_band.select("term"), "lexicon")
     return Lexicon(terms, terms.count())
 
 
@@ -90,10 +94,11 @@ def with_fingerprints(
 ) -> DataFrame:
     """Add a fingerprint in hex under each key of `columns`, for the text column that it names.
 
-    Equal texts get equal fingerprints, and whole texts count. A subset in which a text has no term
-    gives zeros, so a null or empty text is all zeros. All rows and other columns stay, but one with
-    a new column's name is replaced. A lexicon beyond `max_broadcast_terms` is joined instead of
-    broadcast, with the same result.
+    Only a text's lexicon terms count, however few they are, and all of the text is read. A subset
+    in which it has no term gives zeros, so a text without lexicon terms, like a null or empty one,
+    is all zeros and should not be taken for a copy of another. All rows and other columns stay, but
+    one with a new column's name is replaced. A lexicon beyond `max_broadcast_terms` is joined
+    instead of broadcast, with the same result.
     """
     if lexicon.size > max_broadcast_terms:
         for name, text in columns.items():
@@ -175,19 +180,14 @@ def _sign_columns(lexicon: np.ndarray, first: Texts, *others: pa.Array) -> pa.Ar
 def _sign_texts(lexicon: np.ndarray, texts: Texts) -> list[str]:
     hashes, terms, bounds = _terms(texts)
     in_lexicon = np.searchsorted(lexicon, hashes, "right") > np.searchsorted(lexicon, hashes)
-    return _sign(hashes, terms, in_lexicon[terms], bounds)
-
-
-def _sign(
-    hashes: np.ndarray, terms: np.ndarray, known: np.ndarray, bounds: np.ndarray
-) -> list[str]:
-    """Fingerprints from each text's sorted `terms`, and which of them the lexicon knows."""
-    n_texts, text_of = len(bounds) - 1, owners(bounds)
-    counted = known | (np.bincount(text_of[known], minlength=n_texts) < MIN_TERMS)[text_of]
-    terms, used = pd.factorize(terms[counted])
-    hashes = hashes[used].view(np.uint64)
-    bounds = np.searchsorted(np.flatnonzero(counted), bounds)
-    signatures = np.zeros((n_texts, len(SUBSET_SHARES)), ">u4")
+    known = np.flatnonzero(in_lexicon[terms])
+    return _sign(hashes[terms[known]], np.searchsorted(known, bounds))
+
+
+def _sign(known_terms: np.ndarray, bounds: np.ndarray) -> list[str]:
+    """Fingerprints from each text's sorted, distinct lexicon terms."""
+    terms, hashes = pd.factorize(known_terms.view(np.uint64))
+    signatures = np.zeros((len(bounds) - 1, len(SUBSET_SHARES)), ">u4")
     for number, (share, salt) in enumerate(zip(SUBSET_SHARES, SUBSET_SALTS, strict=True)):
         in_subset = mix(hashes + salt) >> np.uint64(32) < np.uint64(share * 2**32)
         chosen = np.flatnonzero(in_subset.take(terms))
@@ -206,10 +206,8 @@ def _list_terms(texts: Texts) -> pa.Array:
     return as_lists(hashes[terms], bounds)
 
 
-def _sign_lists(terms: pa.Array, known: pa.Array) -> pa.Array:
-    hashes, bounds = from_lists(terms)
-    is_known = known.flatten().to_numpy(zero_copy_only=False)
-    return pa.array(_sign(hashes, np.arange(len(hashes)), is_known, bounds), pa.string())
+def _sign_lists(terms: pa.Array) -> pa.Array:
+    return pa.array(_sign(*from_lists(terms)), pa.string())
 
 
 def _with_joined_fingerprint(rows: DataFrame, lexicon: Lexicon, name: str, text: str) -> DataFrame:
@@ -220,10 +218,9 @@ def _with_joined_fingerprint(rows: DataFrame, lexicon: Lexicon, name: str, text:
     listed = F.explode(text_function(_list_terms, "array<long>", F.col(text))).alias("term")
     terms = stored.select(key, text).dropDuplicates([key]).select(key, listed)
     known = lexicon.terms.withColumn("known", F.lit(True))
-    looked_up = salted_lookup(materialize(terms, "terms"), known, "term", key)
-    entry = F.struct("term", F.col("known").isNotNull().alias("known"))
-    gathered = looked_up.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("terms"))
-    fingerprint = F.arrow_udf(_sign_lists, "string")("terms.term", "terms.known")
+    looked_up = salted_lookup(materialize(terms, "terms"), known, "term", key).where("known")
+    gathered = looked_up.groupBy(key).agg(F.sort_array(F.collect_list("term")).alias("terms"))
+    fingerprint = F.arrow_udf(_sign_lists, "string")("terms")
     fingerprints = gathered.select(key, fingerprint.alias(signed))
     no_terms = F.lit("0" * SIGNATURE_DIGITS * len(SUBSET_SHARES))
     joined = salted_lookup(stored, fingerprints, key, row)

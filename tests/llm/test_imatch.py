@@ -28,9 +28,7 @@ def terms_of(text: str | None) -> set[int]:
 
 
 def fingerprint(text: str | None, lexicon: set[int]) -> str:
-    terms = terms_of(text)
-    kept = terms & lexicon if len(terms & lexicon) >= imatch.MIN_TERMS else terms
-    hashes, signatures = np.array(sorted(kept), np.int64).view(np.uint64), []
+    hashes, signatures = np.array(sorted(terms_of(text) & lexicon), np.int64).view(np.uint64), []
     for share, salt in zip(imatch.SUBSET_SHARES, imatch.SUBSET_SALTS, strict=True):
         subset = hashes[mix(hashes + salt) >> np.uint64(32) < int(share * 2**32)]
         signatures.append(xxhash.xxh32_intdigest(subset.tobytes()) | 1 if len(subset) else 0)
@@ -74,6 +72,17 @@ def test_likeness_falls_as_more_is_changed(spark, lexicon):
     assert found[0] == 1 > found[1] > found[2] and found[3:] == [1, 0]
 
 
+@pytest.mark.parametrize("n_terms", [1, 4, 5])
+def test_stop_words_never_count_however_few_terms_a_small_corpus_has(spark, n_terms):
+    shared = " ".join(f"term{n}" for n in range(n_terms))
+    rows = [(0, f"the of {shared}"), (1, f"{shared} and a"), *((9, "the of and a"),) * 8]
+    frame = documents(spark, rows)
+    small = build_lexicon(frame)
+    prints = with_fingerprints(frame.where("doc_id < 2"), small, {"print": "text"}).collect()
+    assert small.size == n_terms
+    assert prints[0].print == prints[1].print == fingerprint(shared, terms_of(shared))
+
+
 def test_no_rows_give_an_empty_lexicon(spark):
     empty = build_lexicon(documents(spark, []))
     assert empty.size == 0
