@@ -35,14 +35,14 @@ class Capacity:
 
     `attention` defaults to that of one full piece. Residuals are taken as shares of their capacity
     and weighed by `weights`. "residual_norm" picks the smallest squared norm of what would be left;
-    "dot_product" the smallest product of the piece's demand with what is left now. By default
-    tokens decide, and documents and attention settle close calls.
+    "dot_product" the smallest product of the piece's demand with what is left now. By default a
+    share of the documents weighs half as much as one of the tokens, and one of attention a quarter.
     """
 
     tokens: int = 2048
     documents: int = 256
     attention: int | None = None
-    weights: tuple[float, float, float] = (1.0, 1e-7, 1e-7)
+    weights: tuple[float, float, float] = (1.0, 0.5, 0.25)
     rule: Literal["residual_norm", "dot_product"] = "residual_norm"
 
     def __post_init__(self) -> None:

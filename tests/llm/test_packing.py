@@ -55,6 +55,15 @@ def test_every_piece_takes_the_best_sequence_under_all_three_limits(lengths, rul
     assert sequences.tolist() == one_by_one(lengths, capacity)
 
 
+def test_the_production_weights_change_choices_and_waste_next_to_nothing():
+    drawn = np.random.default_rng(0).lognormal(5.5, 1.2, 5000)
+    lengths = np.sort(np.clip(drawn, 1, 2048).astype(np.int64))[::-1]
+    sequences, _ = best_fit(lengths, queries.SEQUENCE)
+    by_tokens, _ = best_fit(lengths, Capacity(weights=(1.0, 0.0, 0.0)))
+    assert np.count_nonzero(sequences != by_tokens) > 100
+    assert sequences.max() + 1 <= 1.01 * lengths.sum() / 2048
+
+
 def test_a_piece_that_cannot_fit_and_unknown_rules_are_refused():
     with pytest.raises(ValueError, match="between 0 and 10"):
         best_fit(np.array([11]), Capacity(16, attention=100))
