@@ -14,6 +14,8 @@ from checklake.sources.scratch import materialize
 from checklake.workers import ship_library
 
 LINKS = "node long, root long"
+# A task holds its links in memory, at about a hundred bytes each while they are merged.
+LINKS_PER_TASK = 1_000_000
 
 
 def to_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,8 +42,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     are stored, and a lost executor costs part of one.
     """
     ship_library(links.sparkSession)
+    stars = links = materialize(links, "links")
     while True:
-        stars = materialize(links.repartition("node").mapInArrow(_merge, LINKS), "components")
+        by_node = links.repartition(stars.count() // LINKS_PER_TASK + 1, "node")
+        stars = materialize(by_node.mapInArrow(_merge, LINKS), "components")
         if _settled(stars):
             return stars
         onward = stars.groupBy("node").agg(F.min("root")).toDF("root", "onward")

@@ -1,9 +1,9 @@
 """Near-duplicate removal by SimHash, with BK-trees to find fingerprints that differ in few bits.
 
 A BK-tree alone prunes little among unrelated fingerprints, so they are first dealt into buckets by
-blocks of their bits (Manku et al. 2007): two that are near share at least one bucket. Each bucket
-is one or more shards of bounded size, each shard gets a tree, and each tree is searched by every
-shard of its bucket. The result is exact at any size.
+blocks of their bits (Manku et al. 2007): two that are near share at least one bucket. Buckets are
+gathered into shards of about a thousand fingerprints, and each shard gets a tree, or several if it
+is crowded. Every fingerprint searches the trees of its shards, so the result is exact at any size.
 """
 
 from __future__ import annotations
@@ -40,7 +40,9 @@ MEAN_BUCKET_SIZE = 128
 MAX_EXTRA_BLOCKS = 4
 # 16 bytes a node: 8 MB.
 MAX_BROADCAST_NODES = 500_000
-TREES = "bucket long, part int, n_parts int, nodes array<long>, edges array<long>"
+# 16 bytes a row, and about 25 MB as a hash table.
+MAX_BROADCAST_ROWS = 400_000
+TREES = "shard long, part int, nodes array<long>, edges array<long>"
 BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(float)
 
 
@@ -79,13 +81,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, that with the smallest id, in full.
 
-    Of several rows with that id, one stays.
+    Of several rows with that id, one stays; all null and empty texts are one group. If the rows
+    that go are counted to be few, their keys are broadcast and no text is shuffled.
     """
-    _, leaders = _find_groups(documents, shingle_words, max_distance, SHARD_SIZE)
+    signed, leaders = _find_groups(documents, shingle_words, max_distance, SHARD_SIZE)
     keys = {unused_name("id"): F.xxhash64("doc_id"), unused_name("row"): _row_hash()}
     staying = leaders.where("leads").select(F.xxhash64("component_id"), "row_hash").toDF(*keys)
-    kept = documents.withColumns(keys).join(staying, list(keys), "left_semi")
-    return kept.dropDuplicates(list(keys)).drop(*keys)
+    staying, keyed = materialize(staying, "staying"), documents.withColumns(keys)
+    if (n_going := signed.count() - staying.count()) <= MAX_BROADCAST_ROWS:
+        every = signed.select(F.xxhash64("doc_id"), "row_hash").toDF(*keys)
+        going = materialize(every.join(staying, list(keys), "anti"), "going")
+        # Repeats of a row that stays have its keys, and can only be told from it side by side.
+        if going.count() == n_going:
+            return keyed.join(F.broadcast(going), list(keys), "anti").drop(*keys)
+    return keyed.join(staying, list(keys), "left_semi").dropDuplicates(list(keys)).drop(*keys)
 
 
 def near_links(
@@ -96,37 +105,39 @@ def near_links(
 ) -> DataFrame:
     """Links that connect the same stored, distinct `fingerprint`s as all near pairs would.
 
-    A task reduces the pairs that it finds to one link per fingerprint. The trees of buckets with
-    several shards are broadcast if they are counted to be small, and else sent through a shuffle.
+    The trees of as many shards as are counted to fit `max_broadcast_nodes` are broadcast to their
+    probes, and the others meet theirs in a shuffle. A task reduces the pairs that it finds to one
+    link per fingerprint.
     """
+    trees = grow_shard_trees(fingerprints, max_distance, shard_size)
+    visited = F.explode(F.sequence(F.lit(0), "part")).alias("part")
+    probes = trees.select("shard", visited, F.col("nodes").alias("probes"))
+    is_sent = F.col("shard") < _shards_that_fit(trees, shard_size, max_broadcast_nodes)
+
+    def spread(rows: DataFrame) -> DataFrame:
+        # A search is few bytes and much work, so Spark must not merge partitions by their size.
+        return rows.repartition(shuffle_partitions(rows), F.xxhash64("probes", "part"))
+
+    sent = spread(probes.where(is_sent)).join(F.broadcast(trees.where(is_sent)), ["shard", "part"])
+    met = spread(probes.where(~is_sent).join(trees.hint("shuffle_hash"), ["shard", "part"]))
+    return sent.unionByName(met).mapInArrow(partial(_search_trees, max_distance), LINKS)
+
+
+def grow_shard_trees(fingerprints: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
+    """Stored `TREES` of about `shard_size` nodes; near fingerprints are in some shard together."""
     ship_library(fingerprints.sparkSession)
-    masks = bucket_masks(fingerprints.count(), max_distance)
-    # Buckets whose hashes collide are merely searched together.
-    buckets = [F.xxhash64(F.lit(m), F.col("fingerprint").bitwiseAND(m)) for m in masks]
-    dealt = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
-    shards = (
-        split_groups(dealt, "bucket", "fingerprint", shard_size)
-        .groupBy("bucket", "part", "n_parts")
+    n_fingerprints = fingerprints.count()
+    masks = bucket_masks(n_fingerprints, max_distance)
+    n_shards = F.lit(max(n_fingerprints * len(masks) // shard_size, 1))
+    buckets = (F.xxhash64(F.lit(m), F.col("fingerprint").bitwiseAND(m)) for m in masks)
+    shards = F.array_distinct(F.array(*(F.pmod(bucket, n_shards) for bucket in buckets)))
+    dealt = fingerprints.select("fingerprint", F.explode(shards).alias("shard"))
+    members = (
+        split_groups(dealt, "shard", "fingerprint", 2 * shard_size)
+        .groupBy("shard", "part")
         .agg(F.collect_set("fingerprint").alias("members"))
-        .where("size(members) > 1 OR n_parts > 1")
     )
-    trees = materialize(shards.mapInArrow(_grow_trees, TREES), "trees")
-
-    crowded = trees.where("n_parts > 1")
-    visits = crowded.where("part > 0").select(
-        "bucket", F.explode(F.sequence(F.lit(0), F.col("part") - 1)).alias("part"), "nodes"
-    )
-    visited = crowded.select("bucket", "part", "nodes", "edges")
-    if (visited.agg(F.sum(F.size("nodes"))).first()[0] or 0) <= max_broadcast_nodes:
-        visited = F.broadcast(visited)
-    across = visits.withColumnRenamed("nodes", "probes").join(visited, ["bucket", "part"])
-    within = trees.withColumn("probes", F.col("nodes"))
-    searches = within.select("probes", "nodes", "edges").union(
-        across.select("probes", "nodes", "edges")
-    )
-    # A search is few bytes and much work, so Spark must not merge partitions by their size.
-    spread = searches.repartition(shuffle_partitions(trees), F.xxhash64("probes", "nodes"))
-    return spread.mapInArrow(partial(_search_trees, max_distance), LINKS)
+    return materialize(members.mapInArrow(_grow_trees, TREES), "trees")
 
 
 def bucket_masks(n_fingerprints: int, max_distance: int) -> list[int]:
@@ -145,6 +156,16 @@ def bucket_masks(n_fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def _shards_that_fit(trees: DataFrame, shard_size: int, max_nodes: int) -> int:
+    """How many of the first shards have at most `max_nodes` nodes together."""
+    candidates = max_nodes // shard_size
+    sizes = trees.where(F.col("shard") < candidates).groupBy("shard").agg(F.sum(F.size("nodes")))
+    for shard, n_nodes in sorted(sizes.collect()):
+        if (max_nodes := max_nodes - n_nodes) < 0:
+            return shard
+    return candidates
+
+
 def _row_hash() -> Column:
     return F.xxhash64("doc_id", "text")
 

@@ -10,15 +10,17 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from checklake.llm import components, simhash
 from checklake.llm.bk_trees import Forest
 from checklake.llm.components import connected_components
 from checklake.llm.simhash import (
     bucket_masks,
     drop_near_duplicates,
+    grow_shard_trees,
     near_duplicate_groups,
     near_links,
 )
-from checklake.session import report_frame, session_with
+from checklake.session import report_frame
 from tests.compare import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -80,7 +82,7 @@ def test_near_fingerprints_share_a_bucket_at_every_size(size, n_masks):
         assert any(difference & mask == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("max_broadcast_nodes", [0, 10**6])
+@pytest.mark.parametrize("max_broadcast_nodes", [0, 400, 10**6])
 def test_crowded_buckets_are_searched_across_their_shards(spark, max_broadcast_nodes):
     chance = random.Random(1)
     values = {flipped(chance, 0, chance.randint(0, 12), among=24) - 2**62 for _ in range(300)}
@@ -89,12 +91,33 @@ def test_crowded_buckets_are_searched_across_their_shards(spark, max_broadcast_n
     assert roots(values, links) == roots(values, near_pairs(values))
 
 
-def test_chains_and_stars_are_joined_across_partitions(spark):
+def test_ordinary_fingerprints_search_deep_broadcast_trees(spark):
+    chance = random.Random(3)
+    values = [chance.getrandbits(63) for _ in range(1500)]
+    values += [flipped(chance, value, chance.randint(1, 6), among=63) for value in values[:500]]
+    frame = report_frame(spark, [(value,) for value in values], "fingerprint long")
+    for tree in grow_shard_trees(frame, 4, simhash.SHARD_SIZE).collect():
+        assert len(tree.nodes) > 500 and sum(map(bool, tree.edges)) > 100
+    links = near_links(frame)
+    assert roots(values, links.collect()) == roots(values, near_pairs(values))
+    executed = links._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in executed.split("Initial Plan")[0]
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_copies_go_whether_or_not_their_keys_are_broadcast(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(simhash, "MAX_BROADCAST_ROWS", max_broadcast)
+    frame = documents(spark, [(n, prose(n % 3, 50)) for n in (0, 1, 2, 3, 4, 4, 8)])
+    kept = drop_near_duplicates(frame)
+    assert kept.columns == frame.columns
+    assert_same_rows(kept.select("doc_id"), [(0,), (1,), (2,)])
+
+
+def test_chains_and_stars_are_joined_across_partitions(spark, monkeypatch):
+    monkeypatch.setattr(components, "LINKS_PER_TASK", 100)
     chain = random.Random(2).sample(range(-30, 30), 60)
     links = [*pairwise(chain), *((999, leaf) for leaf in range(100, 300)), (5, 5)]
-    apart = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    session = session_with(spark, apart | {"spark.sql.shuffle.partitions": "3"})
-    found = connected_components(report_frame(session, links, "node long, root long"))
+    found = connected_components(report_frame(spark, links, "node long, root long"))
     expected = roots({node for link in links for node in link}, links)
     assert_same_rows(found, [(node, root) for node, root in expected.items() if node != root])
 
