@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
 from dataclasses import replace
+from functools import cache, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from checklake.llm import classifier, queries
-from checklake.llm.batches import Texts, from_lists
+from checklake.llm.batches import Texts
 from checklake.llm.classifier import Settings, keep_predicted, score_documents, train_classifier
 from checklake.session import report_frame
 from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
@@ -17,6 +22,40 @@ from tests.llm.corpus import ODD_TEXTS, documents, odd_rows, prose
 SMALL = Settings(max_examples=150, bucket_bits=14)
 
 
+def mixed(value: int) -> int:
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        value %= 2**64
+        value = (value ^ value >> shift) * factor
+    return value
+
+
+def chained(values) -> int:
+    return reduce(lambda total, value: (total * 0x9E3779B97F4A7C15 + value) % 2**64, values)
+
+
+@cache
+def hashes_of_word(word: str) -> list[int]:
+    """The word's own hash, then those of its runs of two to four characters."""
+    letters = [mixed(int.from_bytes(letter.encode(), "little")) for letter in f" {word} "]
+    runs = (letters[i : i + n] for n in (2, 3, 4) for i in range(len(letters) - n + 1))
+    return [sum(mixed(letter + place) for place, letter in enumerate(letters)), *map(chained, runs)]
+
+
+def shares_by_hand(text: str | None) -> dict[int, float]:
+    words = list(map(hashes_of_word, re.findall(r"[^ \t-\r]+", text or "")))
+    pairs = [chained([left[0], right[0]]) for left, right in pairwise(words)]
+    repeated = [1] * (len(pairs) - len(set(pairs)))
+    hashes = [*(value for word in words for value in word), *set(pairs), *repeated]
+    counts = Counter(mixed(value) >> 64 - SMALL.bucket_bits for value in hashes)
+    return {bucket: count / len(hashes) for bucket, count in counts.items()}
+
+
+def score_by_hand(model: classifier.Classifier, shares: dict[int, float]) -> float:
+    average = sum((share * model.vectors[b] for b, share in shares.items()), np.zeros(8))
+    bad, good = average @ model.weights + model.bias
+    return 1 / (1 + math.exp(bad - good))
+
+
 def labelled(spark, rows):
     return report_frame(spark, rows, "doc_id long, label int")
 
@@ -46,15 +85,42 @@ def test_unseen_texts_are_told_apart(spark, model):
     assert sorted(row.doc_id for row in kept.collect()) == list(range(501, 540, 2))
 
 
+def test_features_are_those_of_hashing_each_word_by_hand():
+    counted = classifier._count_buckets(SMALL, Texts.of(pa.array(ODD_TEXTS))).to_pylist()
+    for text, found in zip(ODD_TEXTS, counted, strict=True):
+        assert dict(zip(*found.values(), strict=True)) == pytest.approx(shares_by_hand(text))
+
+
 def test_scores_are_the_softmax_of_the_averaged_vectors(spark, model):
-    counted = classifier._count_buckets(SMALL, Texts.of(pa.array(ODD_TEXTS)))
-    (buckets, bounds), (shares, _) = map(from_lists, counted.flatten())
-    scores = score_documents(documents(spark, enumerate(ODD_TEXTS)), model).collect()
-    for row in scores:
-        own = slice(bounds[row.doc_id], bounds[row.doc_id + 1])
-        logits = shares[own] @ model.vectors[buckets[own]] @ model.weights + model.bias
-        assert row.score == pytest.approx(1 / (1 + np.exp(logits[0] - logits[1])), abs=1e-4)
-    assert len(scores) == len(ODD_TEXTS)
+    scores = sorted(score_documents(documents(spark, enumerate(ODD_TEXTS)), model).collect())
+    expected = [score_by_hand(model, shares_by_hand(text)) for text in ODD_TEXTS]
+    assert [row.score for row in scores] == pytest.approx(expected, abs=1e-4)
+
+
+def test_a_step_goes_down_the_measured_gradient_of_the_log_loss():
+    shares = shares_by_hand("to be to be é")
+    example = (1, np.array(list(shares)), np.array(list(shares.values()), np.float32))
+    before, after = (classifier._descend([example], replace(SMALL, epochs=n), 2) for n in (1, 2))
+
+    def slope(name: str, place: tuple) -> float:
+        losses = []
+        for nudge in (1e-6, -1e-6):
+            nudged = getattr(before, name).astype(float)
+            nudged[place] += nudge
+            losses.append(-math.log(score_by_hand(before._replace(**{name: nudged}), shares)))
+        return (losses[0] - losses[1]) / 2e-6
+
+    rate = SMALL.learning_rate / 2
+    used = [(bucket, dimension) for bucket in shares for dimension in range(8)]
+    for name, places, step in (
+        ("vectors", used, rate / sum(share**2 for share in shares.values())),
+        ("weights", np.ndindex(8, 2), rate / 8),
+        ("bias", np.ndindex(2), rate / 8),
+    ):
+        moved = getattr(before, name) - getattr(after, name)
+        assert moved.any()
+        for place in places:
+            assert moved[place] == pytest.approx(step * slope(name, place), rel=1e-3, abs=1e-7)
 
 
 def test_a_word_has_itself_and_its_character_ngrams_as_features():

@@ -67,6 +67,12 @@ def test_the_library_decodes_any_sample_and_neighbours_do_not_matter(texts):
     assert together == [sampled([text], first_key=key)[0] for key, text in enumerate(texts)]
 
 
+def test_a_megabyte_without_a_break_is_sampled_whole():
+    run = "a" * 2**20
+    (ids,) = sampled([run])
+    assert LIBRARY.decode(list(ids)) == run and len(set(ids[-1000:])) > 1
+
+
 def test_bytes_that_are_no_text_survive():
     broken = Texts.of(pa.array([b"a\x80\x80b\xff", b"\xbf", b"\xe6\x9d"]))
     encoded = piece_sampling._encode(MODEL, 0.5, broken, pa.array([1, 2, 3]))
