@@ -22,7 +22,7 @@ from checklake.llm.skew import unused_name
 from checklake.sources.scratch import materialize
 
 MIN_DOCUMENTS = 10
-# A bitmap takes about 64 bytes and each of its runs 32 more: at most 16 MB.
+# Bitmaps and their runs together. As a hash table, this many take about 25 MB.
 MAX_BROADCAST_RUNS = 250_000
 
 LINE = ("high", "low")

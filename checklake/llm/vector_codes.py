@@ -53,8 +53,8 @@ def train_codebooks(
     floor(scale * x). If lengths differ, the commonest that can be cut is taken, or the longest of
     those. Entries start as the parts of the vectors with the smallest `vec_id`; null ids come last,
     and equal ids go by their vectors. Each round moves every entry to the floor of the mean of the
-    parts nearest to it, or leaves it if there are none. Repeated rows count each time. Fewer vectors
-    than entries give an entry each, so an empty table gives none. Other columns are ignored.
+    parts nearest to it, or leaves it if there are none. Repeated rows count each time. Fewer
+    vectors than entries give an entry each, and an empty table none. Other columns are ignored.
     """
     if n_parts < 1 or not 1 <= n_entries <= MAX_ENTRIES:
         raise ValueError(f"A code has at least one part, and a part 1 to {MAX_ENTRIES} entries")
@@ -80,7 +80,7 @@ def train_codebooks(
 
 
 def encode_vectors(embeddings: DataFrame, codebooks: Codebooks) -> DataFrame:
-    """The rows with a finite `embedding`, with its `code`, a byte per part, and its squared `error`.
+    """The rows with a finite `embedding`, with its `code`, a byte per part, and squared `error`.
 
     Of equally near entries the lower index is taken. A vector whose length is not the codebooks'
     keeps its row, with a null code and error. An error beyond 64 bits raises. Other columns stay,

@@ -55,7 +55,7 @@ def by_hand(rows: list[tuple], min_documents: int, keep_first: bool) -> list[tup
 
 @pytest.mark.parametrize(
     ("min_documents", "keep_first", "n_ranges", "batch_rows", "max_broadcast"),
-    [(10, False, 1, 10_000, 10**6), (10, False, 61, 7, 0), (2, True, 23, 3, 0), (1, True, 2, 50, 0)],
+    [(10, False, 1, 9999, 9999), (10, False, 61, 7, 0), (2, True, 23, 3, 0), (1, True, 2, 50, 0)],
 )
 def test_lines_go_as_by_hand_however_ranges_and_batches_fall(
     spark, min_documents, keep_first, n_ranges, batch_rows, max_broadcast
