@@ -28,14 +28,18 @@ def keep_unrepetitive(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies and repeated rows, keep one with the smallest id."""
+    """Of each group of copies, near copies and repeated rows, keep one with the smallest id.
+
+    Null, empty and blank texts have the same fingerprint, so all of them become one row.
+    """
     return simhash.drop_near_duplicates(in_small_batches(docs), shingle_words=4, max_distance=4)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per piece of a document, with its `ids`, its `sequence_id` and its `offset` there.
 
-    Only documents longer than a sequence are cut. `packing.join_sequences` makes a row of each
+    Only documents longer than a sequence are cut. A null or empty text is one piece with just the
+    end id, and a repeated row is packed each time. `packing.join_sequences` makes a row of each
     sequence.
     """
     return packing.pack_pieces(queries.training_pieces(in_small_batches(docs)), queries.SEQUENCE)
