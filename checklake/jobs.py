@@ -91,6 +91,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
     ),
     "Replays": (
         replay.raw_to_bronze,
+        replay.raw_large_file_landing,
         replay.bronze_to_silver,
         replay.silver_backfill,
         replay.silver_catalog_setup,

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from checklake.functions.conversion import Conversion, any_of, convert
 from checklake.functions.fields import MISSING, Field, identifier, literal
-from checklake.schemas import INT, Table, TableColumn
+from checklake.schemas import CHECKS, CHECKS_BEFORE, INT, Table, TableColumn
 
 OnMisfit = Literal["fail", "skip", "null"]
 
@@ -22,11 +22,13 @@ OnMisfit = Literal["fail", "skip", "null"]
 class Unnested:
     """Documents with one row per element of a table's innermost list.
 
-    A null or empty list gives no rows, and a null element gives a row of nulls.
+    A null or empty list gives no rows, and a null element gives a row of nulls. A document that is
+    stored in sections gives the rows and positions that it would give whole.
     """
 
     def __init__(self, documents: DataFrame, table: Table):
-        self.rows = documents
+        before = f"coalesce({CHECKS_BEFORE}, 0)" if CHECKS_BEFORE in documents.columns else "0"
+        self.rows = documents if table.reads_checks else documents.where(f"{before} = 0")
         self._document = Field.row(documents.schema)
         self._elements: dict[str, Field] = {}
         self._positions: dict[str, Field] = {}
@@ -37,7 +39,8 @@ class Unnested:
                 "*", f"posexplode({items.sql}) AS ({index}, {element})"
             )
             self._elements[level.path] = Field(element, items.type.elementType)
-            self._positions[level.position] = Field(f"({index} + 1)", INT)
+            first = f"{before} + 1" if level == CHECKS else "1"
+            self._positions[level.position] = Field(f"({index} + {first})", INT)
         self.conversions: dict[str, Conversion] = {
             column.name: convert(self.locate(column.source), column.type)
             for column in table.columns

@@ -3,26 +3,33 @@
 A file's body gives documents if it starts with a complete JSON object, or with an array of
 objects. Every other body is empty or malformed and gives none; it never fails the job.
 
-A document is held as a variant, and a variant holds at most 128 MB. The documents of a large file
-are therefore split into a `head` with an empty list of checks, and `checks`, a variant each. For
-all others the head is the whole document and `checks` is null.
+A document is held as a variant, and a variant holds at most 128 MB. A large text is therefore cut
+into pieces first, and a document may then be a `head` with an empty list of checks, and `checks`,
+a variant each. Otherwise the head is the whole document and `checks` is null. Either way the same
+parser reads the original bytes, so size changes no value and no type.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
+from checklake.operators.json_cuts import cut_text
 from checklake.schemas import CHECKS
 from checklake.session import LENIENT_KEYS, under_settings
+from checklake.workers import ship_library
 
 READABLE, EMPTY, MALFORMED = "readable", "empty", "malformed"
 
 # As a variant, JSON can take up to three times its bytes.
-MAX_WHOLE_BYTES = 32 * 2**20
+FITS_A_VARIANT = 32 * 2**20
+# A longer text is cut, in ranges of the second size.
+MAX_WHOLE_BYTES, RANGE_BYTES = FITS_A_VARIANT, 4 * 2**20
+RANGED_JSON_PER_TASK = 64 * 2**20
 # JSON shrinks to about a tenth as Parquet.
 MIN_JSON_PER_TASK, MAX_JSON_PER_TASK = 4 * 2**20, 2**30
 
@@ -32,29 +39,76 @@ PARTS = f"""concat(array(doc.head), coalesce(transform(
     doc.checks, check -> to_variant_object(named_struct('{CHECKS.path}', array(check)))
 ), array()))"""
 
-_IS_OBJECT = r"body RLIKE r'^[ \t\r\n]*+\{'"
+_CUT_TEXT = "array<struct<body: binary, checks: array<binary>>>"
 
 
-def with_documents(files: DataFrame) -> DataFrame:
+def with_documents(files: DataFrame, any_large: bool = True) -> DataFrame:
     """Add `documents`, the objects in `body`, or null if the body is unreadable.
 
-    A file with a single check that is too large to hold fails the job, with its `path` if known.
+    Large bodies take a scan of their own, unless it is known that there is not `any_large`. A file
+    with a single check that is too large to hold fails the job, with its `path` if known.
     """
-    whole = f"""transform(CASE
-        WHEN {_IS_OBJECT} THEN array(_json)
-        WHEN forall(
-            try_cast(_json AS ARRAY<VARIANT>), v -> try_cast(v AS MAP<STRING, VARIANT>) IS NOT NULL
-        ) THEN try_cast(_json AS ARRAY<VARIANT>)
-    END, head -> named_struct('head', head, 'checks', CAST(NULL AS ARRAY<VARIANT>)))"""
-    is_small = f"octet_length(body) <= {MAX_WHOLE_BYTES}"
-    split = _split_documents("path" if "path" in files.columns else "'a file'")
-    documents = f"CASE WHEN _json IS NOT NULL THEN {whole} WHEN NOT {is_small} THEN {split} END"
     with under_settings(files, LENIENT_KEYS) as lenient:
-        # Passing the parsed body through a generator keeps Spark from parsing it for each use.
-        variant = f"try_parse_json({_with_signed_zeros('body')})"
-        parsed = f"explode(array(if({is_small}, {variant}, NULL))) AS _json"
-        with_json = lenient.selectExpr("*", parsed)
-        return with_json.withColumn("documents", F.expr(documents)).drop("_json")
+        if not any_large:
+            return _with_parsed(lenient, _documents("body"))
+        is_large = F.coalesce(F.octet_length("body"), F.lit(0)) > MAX_WHOLE_BYTES
+        whole = _with_parsed(lenient.where(~is_large), _documents("body"))
+        cut = lenient.where(is_large).withColumn("_pieces", _cut_in_task(files))
+        piece = _piece_documents("piece.body", "piece.checks", files)
+        documents = f"flatten(transform(_pieces, piece -> {piece}))"
+        return whole.unionByName(_with_parsed(cut, documents).drop("_pieces"))
+
+
+def _with_parsed(rows: DataFrame, documents: str) -> DataFrame:
+    # Passing the documents through a generator keeps Spark from parsing them for each use.
+    return rows.selectExpr("*", f"explode(array({documents})) AS documents")
+
+
+def _documents(text: str, parsed: str | None = None) -> str:
+    """SQL for the objects that a text starts with, each whole as its `head`."""
+    parsed = parsed or f"try_parse_json({_with_signed_zeros(text)})"
+    elements = f"try_cast({parsed} AS ARRAY<VARIANT>)"
+    all_objects = "forall(found, v -> try_cast(v AS MAP<STRING, VARIANT>) IS NOT NULL)"
+    return rf"""transform(
+        if(
+            {text} RLIKE r'^[ \t\r\n]*+\{{',
+            transform(array({parsed}), found -> if(found IS NULL, NULL, array(found))),
+            transform(array({elements}), found -> if({all_objects}, found, NULL))
+        )[0],
+        head -> named_struct('head', head, 'checks', CAST(NULL AS ARRAY<VARIANT>))
+    )"""
+
+
+def _piece_documents(body: str, checks: str, files: DataFrame) -> str:
+    """SQL for the documents in the bytes of a piece, which is null if any of them is malformed."""
+    file_name = "path" if "path" in files.columns else "'a file'"
+    too_large = f"raise_error('A check or field is too large to hold in ' || {file_name})"
+
+    def parsed(text: str) -> str:
+        # Spark's streaming parser has no size limit, and tells what is too large from what is bad.
+        streamed = f"from_json({text}, 'ARRAY<STRUCT<unused: STRING>>', map({STRICT_JSON}))"
+        overflows = f"octet_length({text}) > {FITS_A_VARIANT} AND {streamed} IS NOT NULL"
+        variant = f"try_parse_json({_with_signed_zeros(text)})"
+        return f"coalesce({variant}, if({overflows}, {too_large}, NULL))"
+
+    heads = _documents(f"string({body})", parsed(f"string({body})"))
+    lists = f"transform({checks}, list -> try_cast({parsed('string(list)')} AS ARRAY<VARIANT>))"
+    return f"""transform(array(flatten({lists})), listed -> if(
+        {checks} IS NOT NULL AND listed IS NULL,
+        NULL,
+        transform({heads}, doc -> named_struct('head', doc.head, 'checks', listed))
+    ))[0]"""
+
+
+def _cut_in_task(files: DataFrame) -> Column:
+    ship_library(files.sparkSession)
+    sizes = RANGE_BYTES, MAX_WHOLE_BYTES
+
+    def cut(bodies: pa.Array) -> pa.Array:
+        kind = pa.struct({"body": pa.binary(), "checks": pa.list_(pa.binary())})
+        return pa.array([list(cut_text(body.as_py(), *sizes)) for body in bodies], pa.list_(kind))
+
+    return F.arrow_udf(cut, _CUT_TEXT)(F.col("body").cast("binary"))
 
 
 def _with_signed_zeros(json: str) -> str:
@@ -65,36 +119,6 @@ def _with_signed_zeros(json: str) -> str:
     return f"if(contains({json}, '-0.0'), {rewritten}, {json})"
 
 
-def _split_documents(file_name: str) -> str:
-    """SQL that takes a large body apart with Spark's streaming parser, which has no size limit."""
-    checks = f"members['{CHECKS.path}']"
-    has_list = rf"""startswith({checks}, '[') AND text RLIKE r'"{CHECKS.path}"\s*:\s*\['"""
-    # The map holds a text member without its quotes, so only the document tells "12" from 12.
-    head = rf"""to_variant_object(transform_values(members, (name, value) -> CASE
-        WHEN name = '{CHECKS.path}' AND has_list THEN parse_json('[]')
-        WHEN text RLIKE r'"\Q' || name || r'\E"\s*:\s*"' THEN CAST(value AS VARIANT)
-        ELSE coalesce(try_parse_json({_with_signed_zeros('value')}), CAST(value AS VARIANT))
-    END))"""
-    too_large = f"raise_error('A check is too large to hold in ' || {file_name})"
-    variants = f"from_json({_with_signed_zeros(checks)}, 'ARRAY<VARIANT>')"
-    listed = f"if(has_list, coalesce({variants}, {too_large}), NULL)"
-    document = f"""transform(
-        array({has_list}), has_list -> named_struct('head', {head}, 'checks', {listed})
-    )[0]"""
-    last_of_each_name = """transform(
-        array(from_json(text, 'MAP<STRING, STRING>')),
-        found -> map_from_entries(filter(
-            map_entries(found),
-            (entry, i) -> NOT array_contains(slice(map_keys(found), i + 2, size(found)), entry.key)
-        ))
-    )"""
-    objects = f"from_json(body, 'ARRAY<STRUCT<`no such field`: STRING>>', map({STRICT_JSON}))"
-    return f"""CASE WHEN forall({objects}, object -> object IS NOT NULL) THEN transform(
-        if({_IS_OBJECT}, array(body), from_json(body, 'ARRAY<STRING>')),
-        text -> transform({last_of_each_name}, members -> {document})[0]
-    ) END"""
-
-
 def readability() -> Column:
     """Whether a file that went through `with_documents` is readable, empty or malformed."""
     return F.expr(
@@ -106,14 +130,22 @@ def readability() -> Column:
     )
 
 
-def parsed_files(files: DataFrame) -> DataFrame:
-    """The files with `documents`, `status`, `n_docs` and `is_split` in place of their `body`."""
-    found = {
-        "status": readability(),
-        "n_docs": F.array_size("documents"),
-        "is_split": F.expr("exists(documents, doc -> doc.checks IS NOT NULL)"),
-    }
-    return with_documents(files).withColumns(found).drop("body")
+def parsed_files(files: DataFrame, any_large: bool = True) -> DataFrame:
+    """The files as one piece each, with `documents`, `status` and `n_docs` in place of `body`."""
+    at_start = {"docs_before": F.lit(0), "checks_before": F.lit(0)}
+    return _judged(with_documents(files, any_large)).withColumns(at_start)
+
+
+def parsed_pieces(pieces: DataFrame) -> DataFrame:
+    """Like `parsed_files`, for the bytes `body` and `checks` that were cut out of files."""
+    with under_settings(pieces, LENIENT_KEYS) as lenient:
+        parsed = _with_parsed(lenient, _piece_documents("body", "checks", pieces))
+        return _judged(parsed.withColumn("body", F.col("body").cast("string"))).drop("checks")
+
+
+def _judged(parsed: DataFrame) -> DataFrame:
+    found = {"status": readability(), "n_docs": F.array_size("documents")}
+    return parsed.withColumns(found).drop("body")
 
 
 def each_document(parsed: DataFrame, *keep: Column | str) -> DataFrame:

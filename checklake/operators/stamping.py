@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
@@ -10,12 +12,17 @@ from checklake.functions.fields import Field, identifier
 from checklake.functions.lists import list_length, sum_over
 from checklake.operators import lookup
 from checklake.operators.json_documents import each_document, gathered, without_twins
-from checklake.operators.json_shapes import LIST, Shape
+from checklake.operators.json_shapes import Shape
 from checklake.operators.running import SLICE, Running, with_running
-from checklake.schemas import BIGINT, BOOLEAN, CHECKS, DOCUMENT, STRING
+from checklake.schemas import BIGINT, BOOLEAN, CHECKS, CHECKS_BEFORE, DOCUMENT, STRING
 
-STAMP_SCHEMA = "doc_id bigint, source_file string, doc_pos int, landing_no int, ingestion_date date"
+STAMP_SCHEMA = (
+    f"doc_id bigint, source_file string, doc_pos int, {CHECKS_BEFORE} int, landing_no int, "
+    "ingestion_date date"
+)
 FILE = ("path", "modified_at")
+# The most checks in one Bronze row: a few megabytes, and more than a store has in a day.
+SECTION_CHECKS = 1024
 
 _ADDED = tuple(column.split()[0] for column in STAMP_SCHEMA.split(", "))
 _FOLDER_COLUMNS = ("batch_key", "trigger_id", "landing")
@@ -33,15 +40,12 @@ def _names_in(kind: DataType) -> set[str]:
 KNOWN_NAMES = _names_in(DOCUMENT) | {"tipTtl"}
 
 
-def lossless_schema(shape: Shape, any_split: bool = False) -> StructType:
+def lossless_schema(shape: Shape) -> StructType:
     """The schema of what was seen, but no declared field loses by being merged into one type.
 
     An id that is sometimes written like 12.0 would become a double and lose digits beyond 2^53, and
-    a number like 5e-05 would no longer be one among texts. Such fields stay variants. The checks of
-    split documents cannot be held as one text, so with those the checks are always a list.
+    a number like 5e-05 would no longer be one among texts. Such fields stay variants.
     """
-    if any_split:
-        shape.members[CHECKS.path].kinds = {LIST}
     return _lossless(shape, shape.struct_type, DOCUMENT)
 
 
@@ -78,34 +82,77 @@ def number_files(parsed: DataFrame, n_files: int, first_id: int) -> DataFrame:
 
 
 def stamp_documents(
-    files: DataFrame, schema: StructType, landing_no: int, day: Column, n_bytes: int
+    pieces: DataFrame,
+    schema: StructType,
+    landing_no: int,
+    day: Column,
+    n_bytes: int,
+    known_names: Collection[str] = KNOWN_NAMES,
 ) -> DataFrame:
     """Bronze rows: each document's fields, with its origin, a `doc_id` and its `ingestion_date`.
 
-    `files` have `path`, `first_doc_id` and `documents`, and hold `n_bytes` of JSON. A value that is
-    no object or list where `schema` has one becomes null by itself, and its neighbours stay.
+    `pieces` are parsed, have their file's `first_doc_id`, and hold `n_bytes` of JSON. A value that
+    is no object or list where `schema` has one becomes null by itself, and its neighbours stay.
+
+    A document with more than `SECTION_CHECKS` checks takes a row for each so many, whatever the
+    size of its file. All have its other fields, so that no later job needs it in a single task.
     """
-    stored = without_twins(schema, KNOWN_NAMES, _ADDED + _FOLDER_COLUMNS)
-    documents = each_document(
-        gathered(files, n_bytes), "path", "first_doc_id", day.alias("ingestion_date")
-    )
+    stored = without_twins(schema, known_names, _ADDED + _FOLDER_COLUMNS)
+    origin = ("path", "first_doc_id", "docs_before", CHECKS_BEFORE, day.alias("ingestion_date"))
+    documents = each_document(gathered(pieces, n_bytes), *origin)
     typed = documents.withColumn("head", F.col("doc.head").try_cast(schema).cast(stored))
-    fields = {name: F.col(f"head.{identifier(name)}") for name in stored.names}
-    if CHECKS.path in fields and isinstance(checks := schema[CHECKS.path].dataType, ArrayType):
-        split_off = F.transform("doc.checks", lambda check: check.try_cast(checks.elementType))
-        fields[CHECKS.path] = F.coalesce(
-            split_off.cast(stored[CHECKS.path].dataType), fields[CHECKS.path]
-        )
-    return typed.select(
-        F.expr("first_doc_id + doc_pos - 1 AS doc_id"),
-        *(value.alias(name) for name, value in fields.items()),
-        F.col("path").alias("source_file"),
-        "doc_pos",
-        F.lit(landing_no).alias("landing_no"),
+    fields = {name: f"head.{identifier(name)}" for name in stored.names}
+    checks_before = CHECKS_BEFORE
+    if CHECKS.path in fields:
+        sections = _sections(schema[CHECKS.path].dataType, stored[CHECKS.path].dataType)
+        typed = typed.select("*", F.posexplode(sections).alias("section_no", "section"))
+        fields[CHECKS.path] = "section"
+        checks_before += f" + section_no * {SECTION_CHECKS}"
+    return typed.selectExpr(
+        "first_doc_id + docs_before + doc_pos - 1 AS doc_id",
+        *(f"{value} AS {identifier(name)}" for name, value in fields.items()),
+        "path AS source_file",
+        "docs_before + doc_pos AS doc_pos",
+        f"{checks_before} AS {CHECKS_BEFORE}",
+        f"{landing_no} AS landing_no",
         "ingestion_date",
     )
 
 
+def _sections(seen: DataType, stored: DataType) -> Column:
+    """A document's checks in their stored type, as a list with one value for each Bronze row."""
+    whole = F.col(f"head.{CHECKS.path}")
+
+    def in_slices(checks: Column, finish: Callable[[Column], Column]) -> Column:
+        def slices(bound: Column) -> Column:
+            last = F.greatest(F.array_size(bound), F.lit(1))
+            starts = F.sequence(F.lit(1), last, F.lit(SECTION_CHECKS))
+            return F.transform(starts, lambda start: finish(F.slice(bound, start, SECTION_CHECKS)))
+
+        return F.transform(F.array(checks), slices)[0]
+
+    if isinstance(seen, ArrayType):
+        split_off = F.transform("doc.checks", lambda check: check.try_cast(seen.elementType))
+        return in_slices(F.coalesce(split_off.cast(stored), whole), lambda part: part)
+    # Some document of the delivery has something else than a list there, so all hold it as JSON.
+    listed = F.try_variant_get("doc.head", f"$.{CHECKS.path}", "array<variant>")
+    return in_slices(
+        F.coalesce("doc.checks", listed),
+        lambda part: F.coalesce(F.to_variant_object(part).try_cast(stored), whole),
+    )
+
+
+def per_document(
+    documents: DataFrame, *fields: Column | str, **totals: tuple[Callable, Column]
+) -> DataFrame:
+    """A row per document: its `fields`, and `totals` as an aggregate and each section's value."""
+    if CHECKS_BEFORE not in documents.columns:
+        return documents.select(*fields, *(value.alias(n) for n, (_, value) in totals.items()))
+    combined = (combine(value).alias(name) for name, (combine, value) in totals.items())
+    by_document = documents.groupBy(F.col("doc_id").alias("_document"), *fields)
+    return by_document.agg(*combined).drop("_document")
+
+
 def count_checks(documents: DataFrame) -> Column:
     """The length of each document's list of checks."""
     return list_length(_checks(documents).sql)

@@ -14,6 +14,7 @@ from checklake.plans.daily import REJECTED
 from checklake.plans.replay import restore_days, try_daily_load
 from checklake.session import report_frame, union_all
 from checklake.sources.dataset import SECOND_FILES, read_deliveries
+from checklake.sources.documents import first_sections
 from checklake.sources.raw import restore_raw_files
 
 RUN_HOUR_UTC = 9
@@ -36,7 +37,7 @@ def describe_deliveries(lake: Lake) -> DataFrame:
     documents = lake.bronze.documents().only(()).withColumn("batch_key", batch_key_of())
     facts = [
         lake.ledger.read().selectExpr(key, "'file' AS kind", "coalesce(n_docs, 0) = 0 AS marked"),
-        documents.selectExpr(key, "'document' AS kind"),
+        first_sections(documents).selectExpr(key, "'document' AS kind"),
         lake.silver.read("guest_checks").selectExpr(
             BY_DELIVERY, "'check' AS kind", "tblName IS NOT NULL AS marked", "guestCheckId"
         ),

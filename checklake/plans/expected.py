@@ -261,3 +261,34 @@ ROWS_AFTER_COMPACTION = _union(
         ("detail_lines", "guestCheckLineItemId", "busDt"),
     )
 )
+
+# DuckDB would read an id like 9007199254740993.0 as a double, so its fraction is taken off first.
+CHECKS_OF_CHAIN_FILES = r"""
+WITH files AS (
+    SELECT file_id, strftime(max(arrived_at), '%Y%m%d') AS batch_key, regexp_replace(
+        string_agg(text, '' ORDER BY block_no, block_id), '("guestCheckId": *\d+)\.0\b', '\1', 'g'
+    ) AS body
+    FROM raw_chain_blocks GROUP BY file_id
+), lists AS (
+    SELECT file_id, batch_key, CASE
+        WHEN NOT json_valid(body) THEN NULL
+        WHEN json_type(body) = 'OBJECT' THEN [body::JSON] ELSE json_extract(body, '$[*]')
+    END AS docs
+    FROM files
+), documents AS (
+    SELECT file_id, batch_key, generate_subscripts(docs, 1)::INT AS doc_pos, unnest(docs) AS doc
+    FROM lists WHERE list_bool_and([json_type(doc) = 'OBJECT' FOR doc IN docs])
+), heads AS (
+    SELECT * EXCLUDE (doc), doc ->> 'locRef' AS locRef, doc ->> 'curUTC' AS curUTC,
+           json_extract(doc, '$.guestChecks[*]') AS listed
+    FROM documents
+), checks AS (
+    SELECT * EXCLUDE (listed), generate_subscripts(listed, 1)::INT AS check_pos, unnest(listed) AS c
+    FROM heads
+)
+SELECT file_id, doc_pos, check_pos, batch_key, locRef, curUTC,
+       (c ->> 'guestCheckId')::BIGINT AS guestCheckId, c ->> 'tblName' AS tblName,
+       (c ->> 'chkTtl')::DOUBLE AS chkTtl, (c ->> 'tipTtl')::DOUBLE AS tipTtl,
+       coalesce(json_array_length(c, '$.taxes'), 0)::BIGINT AS n_taxes,
+       coalesce(json_array_length(c, '$.detailLines'), 0)::BIGINT AS n_lines
+FROM checks"""

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 
 from checklake.functions.batch_keys import batch_key
 from checklake.lake import BY_DELIVERY, Lake
-from checklake.operators.json_documents import each_part, parsed_files
+from checklake.operators.json_documents import each_part
 from checklake.operators.json_shapes import discover_shape
 from checklake.operators.lookup import join_files
 from checklake.operators.stamping import FILE, lossless_schema, number_files, stamp_documents
 from checklake.session import persisted
 from checklake.sources import files
 from checklake.sources.ledger import Receipt
-from checklake.sources.raw import folder_day, list_raw_files
+from checklake.sources.raw import Listing, folder_day, list_raw_files
+from checklake.sources.raw_ranges import parse_raw_files
 
 log = logging.getLogger(__name__)
 
@@ -83,20 +84,20 @@ def _land(lake: Lake, folders: list[str], day: date, replace: bool = False) -> L
     if waiting is None:
         return Landing(key, last.landing_no)
 
-    with persisted(parsed_files(waiting)) as parsed:
-        tally = parsed.selectExpr(
+    with parse_raw_files(waiting) as parsed:
+        tally = parsed.files.selectExpr(
             "count(*) AS n_files",
             "count_if(n_docs IS NULL) AS n_unreadable",
             "coalesce(sum(n_docs), 0) AS n_documents",
             "sum(n_bytes) AS n_bytes",
             "max(unix_micros(modified_at)) AS newest",
-            "bool_or(is_split) AS any_split",
         ).first()
         landing = Landing(key, last.landing_no + 1, *tally[:3])
         first_id = (day.toordinal() << DOCUMENT_BITS) + last.n_numbered
-        schema = lossless_schema(discover_shape(each_part(parsed)), tally.any_split)
-        with persisted(number_files(parsed, tally.n_files, first_id)) as numbered:
-            readable = join_files(parsed, numbered.select(*FILE, "first_doc_id"), tally.n_files)
+        schema = lossless_schema(discover_shape(each_part(parsed.pieces)))
+        with persisted(number_files(parsed.files, tally.n_files, first_id)) as numbered:
+            first_ids = numbered.select(*FILE, "first_doc_id")
+            readable = join_files(parsed.pieces, first_ids, tally.n_files)
             documents = stamp_documents(
                 readable, schema, landing.landing_no, F.lit(day), tally.n_bytes
             )
@@ -110,18 +111,18 @@ def _land(lake: Lake, folders: list[str], day: date, replace: bool = False) -> L
     return landing
 
 
-def _waiting_files(lake: Lake, folders: list[str], receipts: list[Receipt]) -> DataFrame | None:
+def _waiting_files(lake: Lake, folders: list[str], receipts: list[Receipt]) -> Listing | None:
     """The files that no landing has taken, or None if there are none."""
-    listed, n_listed, oldest = list_raw_files(lake.spark, *folders)
-    if not n_listed:
+    listed = list_raw_files(lake.spark, *folders)
+    if not listed.n_files:
         return None
     # A landing whose newest file is older than all that are listed cannot have taken any of them.
-    recent = [receipt for receipt in receipts if receipt.newest >= oldest]
+    recent = [receipt for receipt in receipts if receipt.newest >= listed.oldest]
     if not recent:
         return listed
-    new = listed.select(*FILE).join(lake.ledger.read(recent), list(FILE), "anti")
-    n_new, oldest = new.selectExpr("count(*)", "min(unix_micros(modified_at))").first()
-    if n_new in (0, n_listed):
-        return listed if n_new else None
+    new = Listing.of(listed.files.drop("body").join(lake.ledger.read(recent), list(FILE), "anti"))
+    if new.n_files in (0, listed.n_files):
+        return listed if new.n_files else None
     # This filter reaches the scan, which then does not open the files of earlier days.
-    return join_files(listed.where(f"modified_at >= timestamp_micros({oldest})"), new, n_new)
+    newer = listed.files.where(f"modified_at >= timestamp_micros({new.oldest})")
+    return new._replace(files=join_files(newer, new.files.select(*FILE), new.n_files))

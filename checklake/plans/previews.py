@@ -14,6 +14,7 @@ from checklake.schemas import DOCUMENT, SILVER_TABLES, STRING
 from checklake.session import empty_frame, report_frame
 from checklake.sources.bronze import Bronze, BronzeTable
 from checklake.sources.dataset import BRONZE, open_bronze, read_silver
+from checklake.sources.documents import first_sections
 
 LAYER_ROWS, SERVING_ROWS, BRONZE_CELL_WIDTH = 20, 10, 20
 
@@ -40,11 +41,11 @@ def preview_bronze(bronze: Bronze | BronzeTable, key: str, n_rows: int = LAYER_R
     if key not in bronze.batch_keys():
         raise LookupError(f"Bronze has no snapshot for batch {key}")
     documents = bronze.documents([key])
-    first = documents.only(()).select("doc_id").orderBy("doc_id").take(n_rows)
+    first = first_sections(documents.only(())).select("doc_id").orderBy("doc_id").take(n_rows)
     chosen = documents.where(f"doc_id <= {first[-1].doc_id}" if first else "false").whole()
     row = Field.row(chosen.schema)
     cells = {name: convert(row.child(name), STRING).value for name in DOCUMENT.names}
-    return chosen.selectExpr(
+    return first_sections(chosen).selectExpr(
         "doc_id",
         f"'{key}' AS batch_key",
         "ingestion_date",
@@ -56,7 +57,7 @@ def bronze_day_preview(spark: SparkSession, data_dir: str, key: str | None = Non
     """The first documents of the batch `key`, by default of the day with the most documents."""
     bronze = open_bronze(spark, data_dir)
     if key is None:
-        days = bronze.documents().only(()).groupBy("ingestion_date").count()
+        days = first_sections(bronze.documents().only(())).groupBy("ingestion_date").count()
         busiest = days.orderBy(F.desc("count"), "ingestion_date").first()
         if busiest is None:
             cells = ", ".join(f"{name} string" for name in DOCUMENT.names)

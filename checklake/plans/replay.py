@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from checklake.functions.batch_keys import batch_key
 from checklake.functions.lists import sum_over
 from checklake.lake import Lake
-from checklake.operators.stamping import count_children
+from checklake.operators.stamping import count_children, per_document
 from checklake.plans.daily import StageFailed, run_daily_load
 from checklake.plans.landing import land_raw_files
 from checklake.plans.loading import BatchRejected, backfill, load_batches
@@ -24,6 +24,7 @@ from checklake.plans.publishing import Serving, publish_history, publish_tables,
 from checklake.quality.inventory import (
     count_rows,
     describe_catalog,
+    describe_checks,
     describe_documents,
     describe_text_table,
 )
@@ -32,6 +33,7 @@ from checklake.session import report_frame, run_together, union_all
 from checklake.sources import files
 from checklake.sources.catalog import CatalogTables
 from checklake.sources.dataset import (
+    CHAIN_BLOCKS,
     open_bronze,
     read_bronze,
     read_deliveries,
@@ -39,14 +41,24 @@ from checklake.sources.dataset import (
     silver_folder,
 )
 from checklake.sources.jdbc import DatabaseTables, embedded_database_url, serving_settings
-from checklake.sources.raw import read_json_documents, restore_raw_files, write_json_lines
+from checklake.sources.raw import (
+    read_json_documents,
+    restore_block_files,
+    restore_raw_files,
+    restored_file_id,
+    write_json_lines,
+)
 from checklake.sources.scratch import scratch_folder
 
 
 def restore_days(deliveries: DataFrame, folder: str) -> dict[date, str]:
     """Turn logged deliveries back into files, and return each day's folder, oldest first."""
     restore_raw_files(deliveries, folder)
-    days = files.partition_values(deliveries.sparkSession, folder, "arrival_date")
+    return _daily_folders(deliveries.sparkSession, folder)
+
+
+def _daily_folders(spark: SparkSession, folder: str) -> dict[date, str]:
+    days = files.partition_values(spark, folder, "arrival_date")
     return {date.fromisoformat(day): f"{folder}/arrival_date={day}" for day in days}
 
 
@@ -56,8 +68,12 @@ def restore_raw(lake: Lake, data_dir: str) -> dict[date, str]:
 
 
 def land_deliveries(lake: Lake, data_dir: str) -> None:
-    """Land every logged day. Their folders and snapshots are apart, so days land side by side."""
-    folders = restore_raw(lake, data_dir)
+    """Land every logged day."""
+    _land_days(lake, restore_raw(lake, data_dir))
+
+
+def _land_days(lake: Lake, folders: dict[date, str]) -> None:
+    """The days' folders and snapshots are apart, so they land side by side."""
     lake.declare_bronze()
     run_together(lake.spark, lambda day: land_raw_files(lake, folders[day], day), folders)
 
@@ -80,6 +96,15 @@ def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return describe_documents(lake.bronze.documents())
 
 
+def raw_large_file_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the files for the whole chain, and describe each check that Bronze then holds."""
+    lake = Lake.scratch(spark)
+    restore_block_files(read_deliveries(spark, data_dir, CHAIN_BLOCKS), lake.raw)
+    _land_days(lake, _daily_folders(spark, lake.raw))
+    checks = describe_checks(lake.bronze.documents())
+    return checks.select(restored_file_id("source_file"), *checks.columns[1:])
+
+
 def bronze_to_silver(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Load one batch, or all, into empty tables; report the rows and the amount that each added."""
     lake = Lake.scratch(spark, partition=None, bronze=open_bronze(spark, data_dir))
@@ -216,13 +241,11 @@ def json_lines_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     write_json_lines(documents, folder)
     restored = read_json_documents(spark, folder, documents.schema, multiline=False)
     line_ids = "transform(guestChecks, check -> array_max(check.detailLines.guestCheckLineItemId))"
-    return restored.select(
-        "doc_id",
-        "ingestion_date",
-        "locRef",
-        "curUTC",
-        F.expr("bigint(array_size(guestChecks)) AS n_checks"),
-        count_children(restored, "detailLines").alias("n_lines"),
-        sum_over("guestChecks", "length(item.tblName)").alias("label_chars"),
-        F.expr(f"array_max({line_ids}) AS max_line_id"),
+    return per_document(
+        restored,
+        *("doc_id", "ingestion_date", "locRef", "curUTC"),
+        n_checks=(F.sum, F.expr("bigint(array_size(guestChecks))")),
+        n_lines=(F.sum, count_children(restored, "detailLines")),
+        label_chars=(F.sum, sum_over("guestChecks", "length(item.tblName)")),
+        max_line_id=(F.max, F.expr(f"array_max({line_ids})")),
     )

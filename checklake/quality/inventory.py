@@ -10,10 +10,22 @@ from pyspark.sql import functions as F
 from checklake.functions.batch_keys import batch_key_of
 from checklake.functions.conversion import convert
 from checklake.functions.fields import Field, identifier, literal
+from checklake.functions.lists import list_length
 from checklake.lake import QUARANTINE, Lake
 from checklake.operators.aggregates import summarize
-from checklake.operators.stamping import count_checks, count_children, count_filled
-from checklake.schemas import CHECK_LINES, CHECK_TAXES, STRING
+from checklake.operators.flatten import Unnested
+from checklake.operators.stamping import count_checks, count_children, count_filled, per_document
+from checklake.schemas import (
+    BIGINT,
+    CHECK_LINES,
+    CHECK_TAXES,
+    CHECKS,
+    DOUBLE,
+    STORE,
+    STRING,
+    Table,
+    TableColumn,
+)
 from checklake.session import report_frame, union_all
 from checklake.sources.catalog import session_using
 from checklake.sources.documents import Documents
@@ -30,21 +42,44 @@ def describe_documents(documents: Documents, *keep: str) -> DataFrame:
     def describe(frame: DataFrame) -> DataFrame:
         row = Field.row(frame.schema)
         texts = [f"{convert(row.child(n), STRING).value} AS {n}" for n in ("locRef", "curUTC")]
-        return frame.select(
+        return per_document(
+            frame,
             *keep,
             batch_key_of().alias("batch_key"),
             "ingestion_date",
             *map(F.expr, texts),
-            count_checks(frame).alias("n_checks"),
-            count_children(frame, "taxes").alias("n_taxes"),
-            count_children(frame, "detailLines").alias("n_lines"),
-            count_filled(frame, "tipTtl").alias("n_tipped"),
+            n_checks=(F.sum, count_checks(frame)),
+            n_taxes=(F.sum, count_children(frame, "taxes")),
+            n_lines=(F.sum, count_children(frame, "detailLines")),
+            n_tipped=(F.sum, count_filled(frame, "tipTtl")),
         )
 
     paths = [*keep, "locRef", "curUTC", "guestChecks.tipTtl"]
     return documents.derive(describe, paths, outlines=[CHECK_TAXES.path, CHECK_LINES.path])
 
 
+def describe_checks(documents: Documents) -> DataFrame:
+    """One row per landed check: where it came from, some of its values, and how much it holds."""
+    own = {"guestCheckId": BIGINT, "tblName": STRING, "chkTtl": DOUBLE, "tipTtl": DOUBLE}
+    columns = (TableColumn(name, kind, f"{CHECKS.path}.{name}") for name, kind in own.items())
+    table = Table("checks", (CHECKS,), (STORE, TableColumn("curUTC", STRING, "curUTC"), *columns))
+
+    def describe(frame: DataFrame) -> DataFrame:
+        checks = Unnested(frame, table)
+        return checks.rows.select(
+            "source_file",
+            "doc_pos",
+            F.expr(f"{checks.locate(CHECKS.position).sql} AS {CHECKS.position}"),
+            batch_key_of().alias("batch_key"),
+            *(F.expr(f"{c.value} AS {name}") for name, c in checks.conversions.items()),
+            list_length(checks.locate(CHECK_TAXES.path).as_list().sql).alias("n_taxes"),
+            list_length(checks.locate(CHECK_LINES.path).as_list().sql).alias("n_lines"),
+        )
+
+    paths = ["source_file", "doc_pos", *(column.source for column in table.columns)]
+    return documents.derive(describe, paths, outlines=[CHECK_TAXES.path, CHECK_LINES.path])
+
+
 def count_rows(tables: Mapping[str, DataFrame]) -> dict[str, int]:
     """The number of rows of several tables, found in one job."""
     tagged = union_all(rows.selectExpr(f"{literal(name)} AS name") for name, rows in tables.items())

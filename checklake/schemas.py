@@ -140,6 +140,11 @@ class Table:
     def column_names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    @property
+    def reads_checks(self) -> bool:
+        paths = [level.path for level in self.levels] + [c.source or "" for c in self.columns]
+        return any(path.partition(".")[0] == CHECKS.path for path in paths)
+
     def with_columns(self, *columns: TableColumn) -> Table:
         return replace(self, columns=self.columns + columns)
 
@@ -176,6 +181,9 @@ def widened(kind: DataType) -> DataType:
 CHECKS = Level("guestChecks", "check_pos")
 CHECK_TAXES = Level("guestChecks.taxes", "tax_pos")
 CHECK_LINES = Level("guestChecks.detailLines", "line_pos")
+# Bronze stores a document with very many checks as several rows, its sections. This column counts
+# the checks of the sections before.
+CHECKS_BEFORE = "checks_before"
 
 CHECK = _struct(
     CHECK_FIELDS,

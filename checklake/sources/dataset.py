@@ -2,8 +2,9 @@
 
 Such a folder is either the root of a lake, or an export of one with a Parquet table per layer:
 `raw_files.parquet` (the log of deliveries with their bodies), `raw_second_files.parquet` (those of
-a standby collector), `bronze_docs.parquet`, `bronze_drifted.parquet` (snapshots with the schema
-after an ERP upgrade), `quarantine_fixes.parquet` and `silver_<table>.parquet`.
+a standby collector), `raw_chain_blocks.parquet` (files for the whole chain, in blocks of text),
+`bronze_docs.parquet`, `bronze_drifted.parquet` (snapshots with the schema after an ERP upgrade),
+`quarantine_fixes.parquet` and `silver_<table>.parquet`.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from checklake.sources.bronze import Bronze, BronzeTable
 from checklake.sources.documents import Documents
 
 BRONZE, DRIFTED = "bronze_docs", "bronze_drifted"
-FILES, SECOND_FILES = "raw_files", "raw_second_files"
+FILES, SECOND_FILES, CHAIN_BLOCKS = "raw_files", "raw_second_files", "raw_chain_blocks"
 
 
 def read_deliveries(spark: SparkSession, data_dir: str, name: str = FILES) -> DataFrame:

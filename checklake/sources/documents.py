@@ -17,13 +17,13 @@ from checklake.functions.conversion import convert
 from checklake.functions.fields import Field, prune, scalar_paths
 from checklake.operators.flatten import OnMisfit, flatten
 from checklake.operators.stamping import STAMP_SCHEMA
-from checklake.schemas import STRING, Table
+from checklake.schemas import CHECKS_BEFORE, STRING, Table
 from checklake.session import empty_frame, run_together, union_all
 
 Transform = Callable[[DataFrame], DataFrame]
 
 # Columns that filters may use, whichever fields a job asks for.
-_ALWAYS_READ = ("doc_id", "ingestion_date", "landing_no")
+_ALWAYS_READ = ("doc_id", "ingestion_date", "landing_no", CHECKS_BEFORE)
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class Documents:
         return self.where(f"NOT {_landed_on(days)}")
 
     def whole(self) -> DataFrame:
-        """Every field. Fields that only some folders have are null in the others.
+        """Every stored row and field. Fields that only some folders have are null in the others.
 
         If a field's kinds cannot be reconciled, the columns that differ are given as JSON text.
         """
@@ -134,7 +134,14 @@ def source_paths(table: Table) -> tuple[list[str], list[str]]:
     """The paths of the values that fill a table, and those of the lists that give it rows."""
     columns = [column for column in table.columns if column.source]
     values = [path for column in columns for path in scalar_paths(column.type, column.source)]
-    return values, [level.path for level in table.levels]
+    return [CHECKS_BEFORE, *values], [level.path for level in table.levels]
+
+
+def first_sections(documents: DataFrame) -> DataFrame:
+    """One row per document. One that is stored in sections has only its first checks there."""
+    if CHECKS_BEFORE not in documents.columns:
+        return documents
+    return documents.where(f"coalesce({CHECKS_BEFORE}, 0) = 0")
 
 
 def _as_json(frame: DataFrame, names: set[str]) -> DataFrame:

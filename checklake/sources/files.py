@@ -8,6 +8,8 @@ from __future__ import annotations
 from urllib.parse import quote
 from uuid import uuid4
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +30,20 @@ def arrow_address(qualified_path: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}"
 
 
+def arrow_location(qualified_path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system for a path, and the path's name in it."""
+    return fs.FileSystem.from_uri(arrow_address(qualified_path))
+
+
+def arrow_reaches(qualified_path: str) -> bool:
+    """Whether Arrow finds the path. Some stores are open only to Spark's own readers."""
+    try:
+        store, name = arrow_location(qualified_path)
+        return store.get_file_info(name).type != fs.FileType.NotFound
+    except (OSError, pa.ArrowException):
+        return False
+
+
 def size_and_time(spark: SparkSession, path: str) -> tuple[int, int]:
     """A file's bytes, and when it was last modified in milliseconds."""
     file_system, location = _locate(spark, path)

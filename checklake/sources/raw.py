@@ -6,21 +6,27 @@ import re
 from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date, datetime
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from checklake.operators import json_documents
 from checklake.operators.json_documents import variant_documents, without_twins
 from checklake.operators.json_shapes import discover_shape
 from checklake.operators.stamping import KNOWN_NAMES
 from checklake.session import CASE_SENSITIVE, report_frame, session_with
 from checklake.sources import files
+from checklake.sources.scratch import materialize
+from checklake.workers import ship_library
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Up to this many empty files are looked up without starting a job for it.
+MAX_DRIVER_LOOKUPS = 32
 
 _DAY_IN_PATH = "/arrival_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 _BYTE_ORDER_MARK = "X'EFBBBF'"
@@ -61,11 +67,24 @@ def write_json_lines(documents: DataFrame, location: str) -> None:
 
 
 class Listing(NamedTuple):
-    """Raw files, how many they are, and when the oldest was modified, in microseconds."""
+    """Raw files: how many, the oldest one's time in microseconds, and the large ones' size."""
 
     files: DataFrame
     n_files: int
     oldest: int | None
+    large_bytes: int
+    any_path: str | None
+
+    @classmethod
+    def of(cls, described: DataFrame) -> Listing:
+        """Count files without opening them."""
+        totals = described.selectExpr(
+            "count(*)",
+            "min(unix_micros(modified_at))",
+            f"coalesce(sum(if(n_bytes > {json_documents.MAX_WHOLE_BYTES}, n_bytes, 0)), 0)",
+            "max(path)",
+        )
+        return cls(described, *totals.first())
 
 
 def read_raw_files(spark: SparkSession, *folders: str) -> DataFrame:
@@ -82,32 +101,46 @@ def read_raw_files(spark: SparkSession, *folders: str) -> DataFrame:
 
 def list_raw_files(spark: SparkSession, *folders: str) -> Listing:
     """Like `read_raw_files`, with the files of zero bytes too."""
-    scanned = read_raw_files(spark, *folders)
-    n_files, oldest = scanned.selectExpr("count(*)", "min(unix_micros(modified_at))").first()
+    scanned = Listing.of(read_raw_files(spark, *folders))
     # Spark's index of the folders has the empty files too. It goes to a table within the JVM.
-    indexed = scanned._jdf.inputFiles()
-    if len(indexed) == n_files:
-        return Listing(scanned, n_files, oldest)
+    indexed = scanned.files._jdf.inputFiles()
+    if len(indexed) == scanned.n_files:
+        return scanned
     addresses = spark._jsparkSession.createDataset(
         spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(indexed),
         spark._jvm.org.apache.spark.sql.Encoders.STRING(),
     )
-    empty = empty_files(DataFrame(addresses.toDF(), spark), scanned)
-    oldest = min((t for t in (oldest, empty.oldest) if t is not None), default=None)
-    return Listing(scanned.unionByName(empty.files), n_files + empty.n_files, oldest)
+    empty = empty_files(DataFrame(addresses.toDF(), spark), scanned.files)
+    return Listing.of(scanned.files.unionByName(empty, allowMissingColumns=True))
 
 
-def empty_files(addresses: DataFrame, scanned: DataFrame) -> Listing:
+def empty_files(addresses: DataFrame, scanned: DataFrame) -> DataFrame:
     """The files of zero bytes among a column of URIs, of which `scanned` has all the others."""
-    spark = addresses.sparkSession
+    spark, looked_up = addresses.sparkSession, "path string, length bigint, millis bigint"
     path = "regexp_replace(url_decode(replace(address, '+', '%2B')), '^file:/+', 'file:/') AS path"
     unscanned = addresses.toDF("address").selectExpr(path).join(scanned, "path", "anti")
-    described = {row.path: files.size_and_time(spark, row.path) for row in unscanned.collect()}
-    times = {path: 1000 * millis for path, (size, millis) in described.items() if size == 0}
-    rows = report_frame(spark, times.items(), "path string, micros bigint").selectExpr(
-        "path", "timestamp_micros(micros) AS modificationTime", "0L AS length", "X'' AS content"
+    rows = unscanned.take(MAX_DRIVER_LOOKUPS + 1)
+    if len(rows) > MAX_DRIVER_LOOKUPS and files.arrow_reaches(rows[0].path):
+        ship_library(spark)
+        spread = unscanned.repartition(spark.sparkContext.defaultParallelism)
+        found = materialize(spread.mapInArrow(_look_up_files, looked_up), "empty_files")
+    else:
+        rows = rows if len(rows) <= MAX_DRIVER_LOOKUPS else unscanned.toLocalIterator()
+        described = ((path, *files.size_and_time(spark, path)) for (path,) in rows)
+        found = report_frame(spark, described, looked_up)
+    empty = found.where("length = 0").selectExpr(
+        "path", "timestamp_millis(millis) AS modificationTime", "length", "X'' AS content"
     )
-    return Listing(describe_files(rows), len(times), min(times.values(), default=None))
+    return describe_files(empty)
+
+
+def _look_up_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        locations = map(files.arrow_location, batch["path"].to_pylist())
+        found = [store.get_file_info(name) for store, name in locations]
+        sizes = pa.array([file.size for file in found], pa.int64())
+        millis = pa.array([(file.mtime_ns or 0) // 10**6 for file in found], pa.int64())
+        yield batch.append_column("length", sizes).append_column("millis", millis)
 
 
 def folder_day(name: str) -> date | None:
@@ -135,28 +168,51 @@ def describe_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def restore_raw_files(deliveries: DataFrame, folder: str) -> None:
-    """Turn logged deliveries back into one file each, in a folder `arrival_date=<day>` per day.
+def restore_raw_files(deliveries: DataFrame, folder: str, subfolder: Column | None = None) -> None:
+    """Turn logged deliveries back into one file each, by default under `arrival_date=<day>`."""
+    subfolder = _daily_folder("arrived_at") if subfolder is None else subfolder
+    _write_files(deliveries.select(subfolder, "file_id", "body"), folder)
+
+
+def restore_block_files(blocks: DataFrame, folder: str) -> None:
+    """Put files together from their logged blocks, each under the day on which its last arrived.
+
+    A store takes a file from one writer, so one task streams each, a few blocks at a time.
+    """
+    latest = _daily_folder("max(arrived_at) OVER (PARTITION BY file_id)").alias("subfolder")
+    in_order = blocks.select("*", latest).sortWithinPartitions("file_id", "block_no", "block_id")
+    _write_files(in_order.select("subfolder", "file_id", "text"), folder)
+
+
+def _daily_folder(time: str) -> Column:
+    return F.expr(f"concat('arrival_date=', date({time}))")
+
+
+def _write_files(texts: DataFrame, folder: str) -> None:
+    """Write rows of a subfolder, a file's id and text; consecutive rows of an id are one file.
 
     Spark's writers choose their files' names and cannot write an empty one, so the tasks write
     through Arrow, to any store that it reaches. A task that runs again writes the same names.
     """
-    files.ensure_exists(deliveries.sparkSession, folder)
-    address = files.arrow_address(files.qualified(deliveries.sparkSession, folder))
+    ship_library(texts.sparkSession)
+    files.ensure_exists(texts.sparkSession, folder)
+    address = files.qualified(texts.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = fs.FileSystem.from_uri(address)
-        for batch in batches:
-            for day in batch["day"].unique():
-                store.create_dir(f"{root}/arrival_date={day}")
-            for day, file_id, body in zip(*batch.columns, strict=True):
-                name = f"{root}/arrival_date={day}/file_id={file_id}.json"
-                with store.open_output_stream(name) as file:
-                    file.write(body.as_buffer() or b"")
-            yield batch.select(["file_id"])
-
-    bodies = deliveries.selectExpr("date(arrived_at) AS day", "file_id", "binary(body) AS body")
-    bodies.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
+        (store, root), made = files.arrow_location(address), set()
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for (subfolder, file_id), own in groupby(rows, itemgetter(0, 1)):
+            if subfolder not in made:
+                store.create_dir(f"{root}/{subfolder}")
+                made.add(subfolder)
+            with store.open_output_stream(f"{root}/{subfolder}/file_id={file_id}.json") as file:
+                for *_, text in own:
+                    file.write(text.as_buffer() or b"")
+        return iter(())
+
+    named = texts.toDF("subfolder", "file_id", "text")
+    rows = named.withColumn("text", F.col("text").cast("binary"))
+    rows.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
 def restored_file_id(path: str) -> Column:

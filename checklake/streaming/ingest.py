@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType, VariantType
 
 from checklake.lake import BY_TRIGGER, Lake
-from checklake.operators.json_documents import EMPTY, READABLE, parsed_files
+from checklake.operators import json_documents
+from checklake.operators.json_documents import EMPTY, READABLE
 from checklake.operators.lookup import join_files
 from checklake.operators.stamping import FILE, number_files, stamp_documents
 from checklake.plans.quarantine import load_with_quarantine
@@ -16,7 +17,8 @@ from checklake.schemas import DOCUMENT, STRING, map_scalars
 from checklake.session import persisted
 from checklake.sources import files
 from checklake.sources.documents import Documents
-from checklake.sources.raw import FILE_SCHEMA, describe_files, empty_files
+from checklake.sources.raw import FILE_SCHEMA, Listing, describe_files, empty_files
+from checklake.sources.raw_ranges import Parsed, parse_raw_files
 from checklake.streaming.triggers import file_stream, start
 
 # The declared names and nesting. Numbers and flags keep the JSON type that they came with, so that
@@ -51,27 +53,31 @@ def watch_raw(
             f"{checkpoint}/sources/0/{{{trigger_id},{trigger_id}.compact}}"
         )
         addresses = logged.where(F.col("batchId") == trigger_id).select("path")
-        with persisted(parsed_files(arrived)) as parsed:
+        with persisted(arrived), parse_raw_files(Listing.of(arrived)) as parsed:
             _land(lake, parsed, schema, trigger_id)
-            empty = empty_files(addresses, parsed).files.withColumn("status", F.lit(EMPTY))
-            report = parsed.where(F.col("status") != READABLE).select(*_REPORT)
+            empty = empty_files(addresses, arrived).withColumn("status", F.lit(EMPTY))
+            report = parsed.files.where(F.col("status") != READABLE).select(*_REPORT)
             report = report.unionByName(empty.select(*_REPORT)).hint("rebalance")
             report.write.mode("overwrite").parquet(f"{_reports(lake)}/{BY_TRIGGER}={trigger_id}")
 
-    return start(describe_files(reader.load(lake.raw)), land, checkpoint, every)
+    # A trigger reads every column of its stream, and a large file must not be read as one value.
+    stream = describe_files(reader.load(lake.raw))
+    is_large = F.col("n_bytes") > json_documents.MAX_WHOLE_BYTES
+    if files.arrow_reaches(files.qualified(lake.spark, lake.raw)):
+        stream = stream.where(~is_large).unionByName(stream.where(is_large).drop("body"), True)
+    return start(stream, land, checkpoint, every)
 
 
-def _land(lake: Lake, parsed: DataFrame, schema: StructType, trigger_id: int) -> None:
+def _land(lake: Lake, parsed: Parsed, schema: StructType, trigger_id: int) -> None:
     """Write a trigger's documents, numbered on from those of the trigger before."""
     counts = f"{lake.root}/control/documents_numbered"
     before = f"{counts}/{trigger_id - 1}"
     first_id = int(files.read_text(lake.spark, before)) if trigger_id else 0
     totals = ("count(*)", "coalesce(sum(n_bytes), 0)", "coalesce(sum(n_docs), 0)")
-    n_files, n_bytes, n_documents = parsed.selectExpr(*totals).first()
-    numbers = number_files(parsed, n_files, first_id).select(*FILE, "first_doc_id")
-    documents = stamp_documents(
-        join_files(parsed, numbers, n_files), schema, trigger_id + 1, F.col("arrival_date"), n_bytes
-    )
+    n_files, n_bytes, n_documents = parsed.files.selectExpr(*totals).first()
+    numbers = number_files(parsed.files, n_files, first_id).select(*FILE, "first_doc_id")
+    pieces = join_files(parsed.pieces, numbers, n_files)
+    documents = stamp_documents(pieces, schema, trigger_id + 1, F.col("arrival_date"), n_bytes)
     lake.bronze.add_trigger(documents, trigger_id)
     if not files.exists(lake.spark, f"{counts}/{trigger_id}"):
         files.create_text(lake.spark, f"{counts}/{trigger_id}", str(first_id + n_documents))

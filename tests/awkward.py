@@ -173,11 +173,30 @@ def _deliveries() -> list[dict]:
     ]
 
 
+def _chain_blocks() -> list[dict]:
+    """Files in blocks of seven characters, two to a number, whose last ones come after midnight."""
+    checks = check(2**53 + 1, tblName='"}],[{\\', tipTtl=2), None, check(12.0, taxes=None, locRef=1)
+    whole = json.dumps([{"guestChecks": checks, "locRef": "寿司"}, {}, document(*checks)])
+    bodies = [whole, whole[:-1], json.dumps(document(*checks), indent=1), "[{}, 1]"]
+    return [
+        {
+            "block_id": 10_000 * file_id + start,
+            "file_id": file_id,
+            "arrived_at": datetime(2025, 5, 1 + file_id % 2, 23) + timedelta(minutes=start // 7),
+            "block_no": 1 + start // 14,
+            "text": body[start : start + 7],
+        }
+        for file_id, body in enumerate(bodies)
+        for start in reversed(range(0, len(body), 7))
+    ]
+
+
 def write_export(folder: Path) -> str:
     draw = Draw(7)
     return samples.write_export(
         folder,
         raw_files=_deliveries(),
+        raw_chain_blocks=_chain_blocks(),
         bronze_docs=_bronze(draw),
         bronze_drifted=_drifted(),
         silver_guest_checks=draw.table(CHECK_FIELDS, 300),

@@ -128,6 +128,10 @@ DELIVERIES = pa.schema(
 EXPORT_SCHEMAS = {
     "raw_files": DELIVERIES,
     "raw_second_files": DELIVERIES,
+    "raw_chain_blocks": pa.schema(
+        {"block_id": pa.int64(), "file_id": pa.int64(), "arrived_at": pa.timestamp("us")}
+        | {"block_no": pa.int32(), "text": pa.string()}
+    ),
     "quarantine_fixes": pa.schema(
         {"fix_id": pa.int64(), "fixed_on": pa.date32(), "table_name": pa.string()}
         | {"doc_id": pa.int64(), "check_pos": pa.int32(), "child_pos": pa.int32()}

@@ -14,6 +14,7 @@ from checklake.streaming import expected as streaming
 from tests.compare import assert_matches_sql
 
 EXPECTED = {
+    "raw_large_file_landing": plans.CHECKS_OF_CHAIN_FILES,
     "bronze_to_silver": plans.BATCH_LOAD_TOTALS,
     "silver_to_serving": plans.SERVING_COLUMNS,
     "silver_backfill": plans.ROWS_AFTER_BACKFILL,
