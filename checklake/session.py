@@ -11,7 +11,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -99,6 +99,11 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def observed(observation: Observation) -> dict:
+    """The metrics of a finished write. There are none if Spark could tell that it had no rows."""
+    return observation.get if observation._jo.getRow().length() else {}
+
+
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A handful of status rows, such as one per table and batch, as a DataFrame."""
     schema = StructType.fromDDL(ddl)

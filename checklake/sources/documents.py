@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 from collections.abc import Callable, Collection, Iterable
@@ -19,9 +20,11 @@ from checklake.operators.flatten import OnMisfit, flatten
 from checklake.operators.stamping import STAMP_SCHEMA
 from checklake.schemas import CHECKS_BEFORE, STRING, Table
 from checklake.session import empty_frame, run_together, union_all
+from checklake.sources import files
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_MANIFEST = "_schema.json"
 # Columns that filters may use, whichever fields a job asks for.
 _ALWAYS_READ = ("doc_id", "ingestion_date", "landing_no", CHECKS_BEFORE)
 
@@ -41,10 +44,13 @@ class Documents:
 
     @classmethod
     def at(cls, spark: SparkSession, *folders: str) -> Documents:
-        """The documents in these Parquet folders. The files of one folder share a schema."""
+        """The documents in these Parquet folders. The files of one folder share a schema.
+
+        It is taken from the folder's manifest. Only a folder without one costs a Spark job.
+        """
         if not folders:
             return cls.of(empty_frame(spark, STAMP_SCHEMA))
-        schemas = run_together(spark, lambda folder: _reader(spark).parquet(folder).schema, folders)
+        schemas = run_together(spark, lambda folder: _schema_of(spark, folder), folders)
         return cls(spark, dict(zip(folders, schemas, strict=True)))
 
     @classmethod
@@ -144,6 +150,19 @@ def first_sections(documents: DataFrame) -> DataFrame:
     return documents.where(f"coalesce({CHECKS_BEFORE}, 0) = 0")
 
 
+def write_manifest(spark: SparkSession, folder: str, schema: StructType) -> None:
+    """Record the schema of a folder's files, unless that has been done. It goes with the folder."""
+    if not files.exists(spark, f"{folder}/{_MANIFEST}"):
+        files.create_text(spark, f"{folder}/{_MANIFEST}", schema.toNullable().json())
+
+
+def _schema_of(spark: SparkSession, folder: str) -> StructType:
+    manifest = f"{folder.removesuffix('/*.parquet')}/{_MANIFEST}"
+    if files.exists(spark, manifest):
+        return StructType.fromJson(json.loads(files.read_text(spark, manifest)))
+    return _reader(spark).parquet(folder).schema
+
+
 def _as_json(frame: DataFrame, names: set[str]) -> DataFrame:
     row = Field.row(frame.schema)
     texts = {n: F.expr(convert(row.child(n), STRING).value) for n in names & set(frame.columns)}

@@ -1,10 +1,12 @@
 """Folder listings and small control files on any file system that Spark can reach.
 
-Nothing here deletes or overwrites: control files are written once, under a new name.
+Nothing here overwrites: control files are written once, and moves go only to names that are free.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Mapping
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -13,8 +15,21 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths of a listing, fetched from the JVM at once however many they are."""
+    if not statuses:
+        return []
+    paths = _hadoop(spark, "FileUtil").stat2Paths(statuses)
+    wrapped = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+    return wrapped.mkString("\0").split("\0")
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
@@ -65,14 +80,38 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return _paths(spark, file_system.globStatus(location))
+
 
+def escaped(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
-def ensure_exists(spark: SparkSession, folder: str) -> None:
-    """Create the folder unless something is already there."""
+
+def ensure_exists(spark: SparkSession, first: str, *others: str) -> None:
+    """Create folders of one store, unless something is already there."""
+    file_system, _ = _locate(spark, first)
+    for location in map(_hadoop(spark, "Path"), (first, *others)):
+        if not file_system.exists(location):
+            file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Give files or folders of one store new paths, in order. Fails at one that is taken."""
+    if not targets:
+        return
+    (file_system, _), locate = _locate(spark, next(iter(targets))), _hadoop(spark, "Path")
+    ensure_exists(spark, *{target.rpartition("/")[0] for target in targets.values()})
+    for source, target in targets.items():
+        location = locate(target)
+        if file_system.exists(location) or not file_system.rename(locate(source), location):
+            raise OSError(f"{source} could not be moved to {target}")
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that this very run has named and made."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        file_system.mkdirs(location)
+    file_system.delete(location, True)
 
 
 def names_in(spark: SparkSession, folder: str) -> list[str]:
@@ -80,7 +119,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
+    names = (path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
@@ -115,7 +154,7 @@ def create_text(spark: SparkSession, path: str, text: str = "") -> None:
     This is no lock: two writers that arrive at the same moment may both succeed.
     """
     file_system, location = _locate(spark, path)
-    draft = spark._jvm.org.apache.hadoop.fs.Path(location.getParent(), f"_draft-{uuid4().hex}")
+    draft = _hadoop(spark, "Path")(location.getParent(), f"_draft-{uuid4().hex}")
     create_bytes(spark, draft.toString(), text.encode())
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(f"{path} was written by another run")
