@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import argparse
 import logging
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType
 
 from checklake.functions.batch_keys import batch_key, delivery_key
 from checklake.jobs import GROUPS, JOBS
 from checklake.lake import BY_BATCH, BY_DELIVERY, BY_TRIGGER, Lake
-from checklake.plans.daily import SILVER, StageFailed, run_daily_load
+from checklake.plans.backlog import open_deliveries
+from checklake.plans.daily import StageFailed, run_daily_load
 from checklake.plans.landing import land_raw_files
 from checklake.plans.loading import BatchRejected, backfill, load_batch
+from checklake.plans.migration import TableChange, migrate_silver
 from checklake.plans.previews import preview_bronze, preview_serving
 from checklake.plans.publishing import PublishFailed, publish_batch, publish_history
 from checklake.plans.steps import query_silver
@@ -22,6 +26,7 @@ from checklake.quality.raw_files import with_verdicts
 from checklake.schemas import DATED_TABLES, SILVER_TABLES
 from checklake.session import build_session
 from checklake.sources.jdbc import serving_settings
+from checklake.sources.ledger import SILVER
 from checklake.sources.raw import list_raw_files
 from checklake.streaming.ingest import unreadable_files, watch_bronze, watch_raw
 
@@ -57,7 +62,8 @@ def _lake(spark: SparkSession, options: argparse.Namespace) -> Lake:
     partition, serving = LAYOUTS[options.layout], serving_settings(spark)
     tables = DATED_TABLES if partition == BY_TRIGGER else SILVER_TABLES
     url = serving.pop("url", None)
-    return Lake(spark, options.lake, options.name, partition, tables, url, serving)
+    layout = (options.lake, options.name, partition, tables, url, serving)
+    return Lake(spark, *layout, trust_folder_times=getattr(options, "trust_folder_times", False))
 
 
 def _daily_load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,6 +97,33 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
         publish_batch(lake, key)
 
 
+def _status(spark: SparkSession, options: argparse.Namespace) -> int:
+    lake = _lake(spark, options)
+    waiting = open_deliveries(lake)
+    print(f"Schema version {lake.schema_version}; {len(waiting)} deliveries are not in serving")
+    for delivery in waiting:
+        print(f"{delivery.name}  {delivery.state}")
+    return int(bool(waiting))
+
+
+def _migrate(spark: SparkSession, options: argparse.Namespace) -> int:
+    changes: dict[str, TableChange] = defaultdict(TableChange)
+    try:
+        for kind in ("retyped", "added", "renamed"):
+            for change in getattr(options, kind):
+                name, value = change.split("=")
+                table, column = name.split(".")
+                new = value if kind == "renamed" else DataType.fromDDL(value)
+                getattr(changes[table], kind)[column] = new
+        lake = migrate_silver(_lake(spark, options), changes)
+    except ValueError as refusal:
+        log.error("Nothing was migrated: %s", refusal)
+        return 1
+    lake.declare_serving()
+    print(f"Schema version {lake.schema_version}")
+    return 0
+
+
 def _preview(spark: SparkSession, options: argparse.Namespace) -> None:
     lake = _lake(spark, options)
     lake.declare_serving()
@@ -158,10 +191,15 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--layout", choices=LAYOUTS, default=layout)
         return sub
 
-    daily = command("daily-load", _daily_load, "land, load and publish one day")
+    daily = command("daily-load", _daily_load, "land a day; load and publish all open ones")
     land = command("land", _land, "land new raw files as a Bronze snapshot")
     for sub in (daily, land):
         sub.add_argument("--raw", help="folder of JSON files; default: <lake>/raw")
+        sub.add_argument(
+            "--trust-folder-times",
+            action="store_true",
+            help="list old daily folders only if their time changed; misses files written over",
+        )
     land.add_argument("--replace", action="store_true", help="make the snapshot anew from --raw")
     load = command("load", _load, "load one snapshot into Silver")
     publish = command("publish", _publish, "publish one day or, from plain tables, all of Silver")
@@ -174,6 +212,16 @@ def _parser() -> argparse.ArgumentParser:
     period.add_argument("--last", type=date.fromisoformat, default=date.max)
     command("preview", _preview, "show ten rows of a serving table").add_argument("table")
 
+    command("status", _status, "list the deliveries that are unloaded, unpublished or rejected")
+    migrate = command("migrate", _migrate, "change the Silver and serving tables without loss")
+    for flag, kind, value in (
+        ("--retype", "retyped", "TYPE"),
+        ("--add", "added", "TYPE"),
+        ("--fill-from", "renamed", "FIELD"),
+    ):
+        shown = f"TABLE.COLUMN={value}"
+        migrate.add_argument(flag, dest=kind, action="append", default=[], metavar=shown)
+
     raw = command("watch-raw", _watch_raw, "stream Raw into Bronze", "by-trigger")
     raw.add_argument("--archive", help="folder to move landed files to")
     bronze = command("watch-bronze", _watch_bronze, "stream Bronze into Silver", "by-trigger")

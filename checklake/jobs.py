@@ -107,6 +107,7 @@ GROUPS: dict[str, tuple[Job, ...]] = {
         quarantine.quarantine_load,
         release.quarantine_release,
         migration.silver_schema_migration,
+        migration.serving_schema_migration,
         keyed.keyed_silver_load,
         streams.stream_raw_ingest_once,
         streams.stream_current_checks,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +12,8 @@ from checklake.sources.bronze import Bronze, BronzeTable
 from checklake.sources.catalog import CatalogTables, create_database
 from checklake.sources.jdbc import DatabaseTables
 from checklake.sources.ledger import FileLedger, Progress
+from checklake.sources.raw_folders import RawFolders
+from checklake.sources.schema_history import SchemaHistory
 from checklake.sources.scratch import scratch_folder
 
 BY_BATCH, BY_DELIVERY, BY_TRIGGER = "batch_key", "delivery_key", "trigger_id"
@@ -18,7 +21,7 @@ QUARANTINE = "quarantine"
 
 
 class Lake:
-    """Where each layer lies. Creating the object touches nothing; `declare` sets up the catalog.
+    """Where each layer lies. Creating the object changes nothing; `declare` sets up the catalog.
 
     `partition` chooses the layout of the Silver and serving tables:
 
@@ -30,7 +33,8 @@ class Lake:
     * `BY_TRIGGER`: rows are stored by the trigger of the stream that loads them.
 
     Serving tables are catalog tables too, unless `serving_url` names a JDBC database. To load
-    Silver from snapshots that lie elsewhere, pass those as `bronze`.
+    Silver from snapshots that lie elsewhere, pass those as `bronze`. Once a lake has been migrated,
+    its stored schemas take the place of `tables`. For `trust_folder_times`, see `RawFolders`.
     """
 
     def __init__(
@@ -43,9 +47,10 @@ class Lake:
         serving_url: str | None = None,
         serving_options: dict[str, str] | None = None,
         bronze: Bronze | BronzeTable | None = None,
+        trust_folder_times: bool = False,
     ):
         self.spark, self.root, self.name = spark, root.rstrip("/"), name
-        self.tables = tuple(tables)
+        self.tables, self.schema_version = tuple(tables), 1
         self.raw = f"{self.root}/raw"
         self.bronze = bronze or Bronze(spark, f"{self.root}/bronze")
         self.silver = CatalogTables(spark, f"{name}_silver", f"{self.root}/silver", partition)
@@ -56,6 +61,10 @@ class Lake:
         )
         self.ledger = FileLedger(spark, f"{self.root}/control/files")
         self.progress = Progress(spark, f"{self.root}/control/progress")
+        summaries = f"{self.root}/control/folders"
+        self.raw_folders = RawFolders(spark, self.raw, summaries, trust_folder_times)
+        self.history = SchemaHistory(spark, self.root)
+        self.refresh()
 
     @classmethod
     def scratch(cls, spark: SparkSession, **options) -> Lake:
@@ -67,20 +76,42 @@ class Lake:
     def bronze_database(self) -> str:
         return f"{self.name}_bronze"
 
+    def refresh(self) -> None:
+        """Take over the latest stored schemas, in case another session has migrated the lake."""
+        number = max(self.history.numbers(), default=1)
+        if number > self.schema_version:
+            self.schema_version, self.tables, names = self.history.read(number)
+            folders = {table: f"{self.silver.location}/{name}" for table, name in names.items()}
+            self.silver = replace(self.silver, folders=folders)
+
     def declare_bronze(self) -> None:
         create_database(self.spark, self.bronze_database, f"{self.root}/bronze")
 
     def declare_silver(self, folders: dict[str, str] | None = None) -> None:
-        """Declare the Silver database and its tables, over `folders` where those are given."""
+        """Declare the Silver database and its tables, over `folders` where those are given.
+
+        A table that the catalog still knows from before a migration is brought up to date.
+        """
+        self.refresh()
+        if folders:
+            self.silver = replace(self.silver, folders=folders)
         self.silver.create_database()
         for table in self.tables:
-            self.silver.create(table.name, table.schema, (folders or {}).get(table.name))
+            if self.schema_version > 1 and self.silver.exists(table.name):
+                declared = self.silver.schema(table.name).fields
+                if any(column not in declared for column in table.schema):
+                    self.silver.forget(table.name)
+            self.silver.create(table.name, table.schema)
 
     def declare_serving(self) -> None:
-        """Declare the serving tables, for a session that reads them without having published."""
+        """Create the missing serving tables, and add the columns that migrations have brought."""
+        self.refresh()
         self.serving.create_database()
         for table in self.tables:
-            self.serving.create(table.name, map_scalars(table.schema, lambda _: STRING))
+            text = map_scalars(table.schema, lambda _: STRING)
+            self.serving.create(table.name, text)
+            if self.schema_version > 1:
+                self.serving.add_columns(table.name, text)
 
     def declare(self, silver_folders: dict[str, str] | None = None) -> None:
         """Declare what is missing from the catalog. Safe at the start of every session."""

@@ -94,6 +94,19 @@ def flatten(documents: DataFrame, table: Table, on_misfit: OnMisfit = "fail") ->
     return rows.selectExpr(*values)
 
 
+def flatten_with_faults(documents: DataFrame, table: Table) -> DataFrame:
+    """The table's rows with misfits as null, then `_day` and `_faults`, such as "chkNum,gstCnt"."""
+    unnested = Unnested(documents, table)
+    values = (f"{c.value} AS {identifier(name)}" for name, c in unnested.conversions.items())
+    faults = (
+        f"CASE WHEN {misfit} THEN {literal(name)} END"
+        for name, (_, misfit) in unnested.conversions.items()
+        if misfit
+    )
+    listed = ", ".join(["','", *faults])
+    return unnested.rows.selectExpr(*values, "ingestion_date _day", f"concat_ws({listed}) _faults")
+
+
 def conform(rows: DataFrame, schema: StructType, on_misfit: OnMisfit = "fail") -> DataFrame:
     """Rows that are already flat, brought to `schema` by the same rules as in `flatten`."""
     columns = tuple(TableColumn(field.name, field.dataType, field.name) for field in schema)

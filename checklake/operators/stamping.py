@@ -14,7 +14,7 @@ from checklake.operators import lookup
 from checklake.operators.json_documents import each_document, gathered, without_twins
 from checklake.operators.json_shapes import Shape
 from checklake.operators.running import SLICE, Running, with_running
-from checklake.schemas import BIGINT, BOOLEAN, CHECKS, CHECKS_BEFORE, DOCUMENT, STRING
+from checklake.schemas import BIGINT, BOOLEAN, CHECKS, CHECKS_BEFORE, DOCUMENT, STRING, Table
 
 STAMP_SCHEMA = (
     f"doc_id bigint, source_file string, doc_pos int, {CHECKS_BEFORE} int, landing_no int, "
@@ -40,6 +40,13 @@ def _names_in(kind: DataType) -> set[str]:
 KNOWN_NAMES = _names_in(DOCUMENT) | {"tipTtl"}
 
 
+def names_for(tables: Collection[Table]) -> set[str]:
+    """`KNOWN_NAMES` and the fields that fill these tables, whose spelling wins among twins."""
+    sources = (column.source for table in tables for column in table.columns if column.source)
+    loaded = {name.lower(): name for source in sources for name in source.split(".")}
+    return set(({name.lower(): name for name in KNOWN_NAMES} | loaded).values())
+
+
 def lossless_schema(shape: Shape) -> StructType:
     """The schema of what was seen, but no declared field loses by being merged into one type.
 

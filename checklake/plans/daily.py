@@ -5,90 +5,104 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from datetime import date
 
-from checklake.functions.batch_keys import batch_key, delivery_key
-from checklake.lake import BY_BATCH, BY_DELIVERY, Lake
+from checklake.functions.batch_keys import batch_key
+from checklake.lake import BY_DELIVERY, Lake
+from checklake.plans.backlog import UNLOADED, UNPUBLISHED, OpenDelivery, open_deliveries
 from checklake.plans.landing import Landing, land_raw_files
-from checklake.plans.loading import BatchRejected, load_batch, load_delivery
-from checklake.plans.publishing import publish_batch, publish_history
+from checklake.plans.loading import BatchRejected, finish_stopped_writes, load_batch, load_delivery
+from checklake.plans.publishing import publish_deliveries
+from checklake.sources.ledger import REJECTED, SERVING, SILVER
 
 log = logging.getLogger(__name__)
 
-BRONZE, SILVER, SERVING, REJECTED = "bronze", "silver", "serving", "rejected"
+BRONZE = "bronze"
+
+
+@dataclass
+class DailyRun:
+    """What a run landed, the deliveries that it loaded and published, and those it left open."""
+
+    landing: Landing | None = None
+    loaded: list[str] = field(default_factory=list)
+    published: list[str] = field(default_factory=list)
+    left_open: list[OpenDelivery] = field(default_factory=list)
+    failures: list[StageFailed] = field(default_factory=list)
 
 
 class StageFailed(RuntimeError):
-    """A stage of the daily job failed, for the reason in `__cause__`. Later ones did not run."""
+    """A batch stopped at a stage, for the reason in `__cause__`. `run` tells what else was done."""
 
-    def __init__(self, key: str, stage: str, cause: Exception):
+    def __init__(self, key: str, stage: str, cause: Exception, run: DailyRun):
         super().__init__(f"Batch {key} stopped at the {stage} stage: {cause}")
-        self.batch_key, self.stage = key, stage
+        self.batch_key, self.stage, self.run, self.__cause__ = key, stage, run, cause
 
 
 def run_daily_load(
     lake: Lake, folder: str | None = None, batch_date: date | None = None
-) -> Landing:
-    """Land the new files, load their batch and publish it. Missing tables are created.
+) -> DailyRun:
+    """Land the new files, then load and publish every open batch. Missing tables are created.
+
+    Each stage records what it has finished, so a run also finishes, under their own keys, the days
+    that earlier runs left open, even if their raw files are gone. No row enters a table twice.
 
-    Each stage records what it has finished, so running the same date again picks up where the
-    last run stopped, even if the raw files are gone, and does nothing if the day is complete.
-    In a lake stored by batch or by delivery that is exact. With plain tables, a run that died while
-    appending leaves rows behind that the next run appends again.
+    A batch that stops holds up no other. At the end `StageFailed` is raised for an outage, or else
+    for a misfit in the run's own batch. Other rejected batches are reported, and are tried again
+    only by a run with their date; a delivery that is stored by itself is never tried again.
     """
-    day = batch_date or date.today()
-    with _stage(batch_key(day), BRONZE):
-        landing = land_raw_files(lake, folder, day)
-    if lake.silver.partition == BY_DELIVERY:
-        _load_deliveries(lake, landing.batch_key, landing.landing_no)
-    else:
-        _load_whole_batch(lake, landing.batch_key, landing.landing_no)
-    return landing
-
-
-def _load_whole_batch(lake: Lake, key: str, landing_no: int) -> None:
-    by_batch = lake.silver.partition == BY_BATCH
-    with _stage(key, SILVER):
-        lake.declare_silver()
-        loaded = lake.progress.finished(key, SILVER)
-        if loaded < landing_no:
-            load_batch(lake, key, after_landing=0 if by_batch else loaded)
-            lake.progress.mark(key, SILVER, landing_no)
-
-    with _stage(key, SERVING):
-        if lake.progress.finished(key, SERVING) < landing_no:
-            if by_batch:
-                publish_batch(lake, key)
-            else:
-                publish_history(lake)
-            lake.progress.mark(key, SERVING, landing_no)
-
-
-def _load_deliveries(lake: Lake, key: str, landing_no: int) -> None:
-    """Finish the batch's open deliveries. One with a misfit is reported once, and not retried."""
-    settled = lake.progress.marked(key, SERVING) | lake.progress.marked(key, REJECTED)
-    rejection = None
-    for number in sorted(set(range(1, landing_no + 1)) - settled):
-        with _stage(key, SILVER):
-            try:
-                if number not in lake.progress.marked(key, SILVER):
-                    load_delivery(lake, key, number)
-                    lake.progress.mark(key, SILVER, number)
-            except BatchRejected as error:
-                lake.progress.mark(key, REJECTED, number)
-                rejection = error
-                continue
-        with _stage(key, SERVING):
-            publish_batch(lake, delivery_key(key, number))
-            lake.progress.mark(key, SERVING, number)
-    if rejection:
-        raise StageFailed(key, SILVER, rejection) from rejection
+    day, run = batch_date or date.today(), DailyRun()
+    key = batch_key(day)
+    with _stage(run, key, BRONZE):
+        run.landing = land_raw_files(lake, folder, day)
+    if run.landing:
+        with _stage(run, key, SILVER):
+            finish_stopped_writes(lake)
+            _catch_up(lake, run, key)
+        run.left_open = open_deliveries(lake)
+    for delivery in run.left_open:
+        log.warning("Delivery %s is %s", delivery.name, delivery.state)
+    outages = [each for each in run.failures if not isinstance(each.__cause__, BatchRejected)]
+    for failure in outages or (each for each in run.failures if each.batch_key == key):
+        raise failure
+    return run
+
+
+def _catch_up(lake: Lake, run: DailyRun, own_key: str) -> None:
+    layout = lake.silver.partition
+    if layout is None:
+        # A publish of the whole history that was stopped must end before that history grows.
+        _publish(lake, run)
+    for delivery in open_deliveries(lake, UNLOADED, REJECTED):
+        key, landing_no, state = delivery
+        if state == REJECTED and (key != own_key or layout == BY_DELIVERY):
+            continue
+        with _stage(run, key, SILVER):
+            if layout == BY_DELIVERY:
+                load_delivery(lake, key, landing_no)
+            elif lake.progress.finished(key, SILVER) < max(landing_no, 1):
+                load_batch(lake, key, 0 if layout else lake.progress.finished(key, SILVER))
+            run.loaded.append(delivery.name)
+    if not any(failure.stage == SERVING for failure in run.failures):
+        _publish(lake, run)
+
+
+def _publish(lake: Lake, run: DailyRun) -> None:
+    waiting = open_deliveries(lake, UNPUBLISHED)
+    together = [[each] for each in waiting] if lake.silver.partition else filter(None, [waiting])
+    for deliveries in together:
+        with _stage(run, deliveries[-1].batch_key, SERVING):
+            publish_deliveries(lake, deliveries)
+            run.published += [delivery.name for delivery in deliveries]
 
 
 @contextmanager
-def _stage(key: str, stage: str) -> Iterator[None]:
+def _stage(run: DailyRun, key: str, stage: str) -> Iterator[None]:
+    """Note a failure of the block in `run`, and go on after it."""
     log.info("Batch %s: %s", key, stage)
     try:
         yield
     except Exception as error:
-        raise StageFailed(key, stage, error) from error
+        run.failures.append(StageFailed(key, stage, error, run))
+        log.warning("%s", run.failures[-1])

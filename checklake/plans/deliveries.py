@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from checklake.functions.batch_keys import batch_key, batch_key_of, delivery_key
 from checklake.lake import BY_DELIVERY, Lake
 from checklake.operators.aggregates import summarize
-from checklake.plans.daily import REJECTED
 from checklake.plans.replay import restore_days, try_daily_load
 from checklake.session import report_frame, union_all
 from checklake.sources.dataset import SECOND_FILES, read_deliveries
 from checklake.sources.documents import first_sections
+from checklake.sources.ledger import REJECTED
 from checklake.sources.raw import restore_raw_files
 
 RUN_HOUR_UTC = 9
@@ -78,7 +78,7 @@ def same_day_second_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the files arrive in Raw, and run the daily job at 09:00 UTC on whatever is waiting."""
-    lake = Lake.scratch(spark, partition=BY_DELIVERY)
+    lake = Lake.scratch(spark, partition=BY_DELIVERY, trust_folder_times=True)
     next_run = F.expr(f"date(arrived_at + INTERVAL {24 - RUN_HOUR_UTC} HOURS)")
     deliveries = read_deliveries(spark, data_dir).withColumn("run", next_run)
     runs: list[date] = sorted(row.run for row in deliveries.select("run").distinct().collect())

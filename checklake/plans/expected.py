@@ -74,6 +74,45 @@ def _keyed(table: str, *keys: str) -> str:
     FROM {relation}"""
 
 
+# The columns whose types the ERP's upgrade widens, so that nothing misfits them any more.
+_WIDENED = {"chkNum": "BIGINT", "gstCnt": "VARCHAR"} | dict.fromkeys(
+    ("dscTtl", "taxRate", "dspQty", "aggQty"), "DOUBLE"
+)
+
+
+def _served_after_upgrade(table: str) -> str:
+    """A profile of the old rows' text together with that of the drifted batches which now fit."""
+    relation, element, _ = ORIGINS[table]
+    names = silver_table(table).column_names
+    changed = {name: f"{element}.{name}::{_WIDENED[name]}" for name in names if name in _WIDENED}
+    if table == "guest_checks":
+        names.append("tipTtl")
+        changed |= {"tblName": "c.TblName", "tipTtl": "c.tipTtl"}
+    rejected = " UNION ".join(
+        f"SELECT ingestion_date FROM {ORIGINS[other][0]} WHERE {test}"
+        for other in ORIGINS
+        for name, test in misfits(other, _DRIFTED).items()
+        if name not in _WIDENED
+    )
+    new = ", ".join(
+        f'{changed[name] + "::VARCHAR" if name in changed else as_text(table, name)} AS "{name}"'
+        for name in names
+    )
+    totals = ", ".join(
+        f"""{{column_name: '{name}', position: {position}, n_rows: count(*),
+            n_null: count(*) - count("{name}"), n_distinct: count(DISTINCT "{name}")}}"""
+        for position, name in enumerate(names, start=1)
+    )
+    return f"""
+    WITH {unnested(_DRIFTED)}, served AS (
+        {table_as_text(table)} UNION ALL BY NAME
+        SELECT {new} FROM (SELECT *, {typed_columns(table, _DRIFTED)} FROM {relation})
+        WHERE ingestion_date NOT IN ({rejected})
+    )
+    SELECT '{table}' AS table_name, unnest([{totals}], recursive := true) FROM served"""
+
+
+SERVING_COLUMNS_AFTER_UPGRADE = _union(map(_served_after_upgrade, ORIGINS))
 LOADED_GUEST_CHECKS = _loaded("guest_checks")
 LOADED_TAXES = _loaded("taxes")
 LOADED_DETAIL_LINES = _loaded("detail_lines")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checklake.lake import Lake
-from checklake.plans.loading import load_documents
+from checklake.plans.loading import backfill
 from checklake.schemas import SILVER_TABLES, with_parent_keys
-from checklake.sources.dataset import read_bronze
+from checklake.sources.dataset import open_bronze
 
 KEYED_TABLES = tuple(map(with_parent_keys, SILVER_TABLES))
 
@@ -45,6 +45,7 @@ def lines_in_context(lake: Lake) -> DataFrame:
 
 def keyed_silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all of Bronze into an empty keyed lake, and join its four tables back together."""
-    lake = Lake.scratch(spark, partition=None, tables=KEYED_TABLES)
-    load_documents(lake, read_bronze(spark, data_dir), keys=())
+    bronze = open_bronze(spark, data_dir)
+    lake = Lake.scratch(spark, partition=None, tables=KEYED_TABLES, bronze=bronze)
+    backfill(lake)
     return lines_in_context(lake)

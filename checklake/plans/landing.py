@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from checklake.functions.batch_keys import batch_key
@@ -14,17 +13,22 @@ from checklake.lake import BY_DELIVERY, Lake
 from checklake.operators.json_documents import each_part
 from checklake.operators.json_shapes import discover_shape
 from checklake.operators.lookup import join_files
-from checklake.operators.stamping import FILE, lossless_schema, number_files, stamp_documents
+from checklake.operators.stamping import (
+    FILE,
+    lossless_schema,
+    names_for,
+    number_files,
+    stamp_documents,
+)
 from checklake.session import persisted
-from checklake.sources import files
 from checklake.sources.ledger import Receipt
-from checklake.sources.raw import Listing, folder_day, list_raw_files
+from checklake.sources.raw import Listing, list_raw_files
 from checklake.sources.raw_ranges import parse_raw_files
 
 log = logging.getLogger(__name__)
 
-# A daily folder of Raw is still listed by the runs of this many later days, for late uploads.
-GRACE = timedelta(days=2)
+# Up to this many new files are picked from among consumed ones by name, and more by their time.
+MAX_PICKED_FILES = 20_000
 # A doc_id is the batch's day followed by this many bits that count the batch's documents.
 DOCUMENT_BITS = 40
 
@@ -52,9 +56,8 @@ def land_raw_files(
     documents are written. Unreadable ones are reported by `lake.ledger.unreadable()`. What earlier
     runs landed is neither read nor changed, and later documents get greater ids.
 
-    Subfolders of Raw named `arrival_date=yyyy-MM-dd` are no longer listed after the second day that
-    follows theirs, so a run costs the same however old Raw is. A `folder` is listed in full, which
-    also picks up a file that was put into an old daily folder.
+    A file is waiting if its path and modification time are new, in a folder of any age. Only the
+    folders of Raw that have changed are compared with the ledger; a given `folder` always is.
 
     To correct a day, pass its `folder` and `replace`. The snapshot is then made anew from the files
     there that no other batch has taken, and the documents of files that are gone are lost.
@@ -62,25 +65,19 @@ def land_raw_files(
     if replace and (not folder or lake.silver.partition == BY_DELIVERY):
         raise ValueError("Replacing a snapshot needs its folder, and a lake not stored by delivery")
     day = batch_date or date.today()
+    lake.refresh()
     lake.declare_bronze()
     if folder:
         return _land(lake, [folder], day, replace)
-    closed = lake.ledger.closed_folders()
-    names = files.names_in(lake.spark, lake.raw)
-    days = {name: folder_day(name) for name in names if name not in closed}
-    is_dated = bool(closed) or any(days.values())
-    landing = _land(lake, [f"{lake.raw}/{name}" for name in days] if is_dated else [lake.raw], day)
-    for name, arrived in days.items():
-        if arrived and arrived + GRACE <= min(day, date.today()):
-            lake.ledger.close_folder(name)
-    return landing
+    with lake.raw_folders.changed(min(day, date.today())) as folders:
+        return _land(lake, folders, day)
 
 
 def _land(lake: Lake, folders: list[str], day: date, replace: bool = False) -> Landing:
     key, receipts = batch_key(day), lake.ledger.receipts()
     last = max((receipt for receipt in receipts if receipt.batch_key == key), default=Receipt(key))
     standing = [receipt for receipt in receipts if not (replace and receipt.batch_key == key)]
-    waiting = _waiting_files(lake, folders, standing)
+    waiting = _waiting_files(lake, folders, standing) if folders else None
     if waiting is None:
         return Landing(key, last.landing_no)
 
@@ -92,14 +89,17 @@ def _land(lake: Lake, folders: list[str], day: date, replace: bool = False) -> L
             "sum(n_bytes) AS n_bytes",
             "max(unix_micros(modified_at)) AS newest",
         ).first()
+        if tally.n_files != waiting.n_files:
+            raise OSError(f"{waiting.n_files} files were waiting, but {tally.n_files} were read")
         landing = Landing(key, last.landing_no + 1, *tally[:3])
         first_id = (day.toordinal() << DOCUMENT_BITS) + last.n_numbered
         schema = lossless_schema(discover_shape(each_part(parsed.pieces)))
+        known_names = names_for(lake.tables)
         with persisted(number_files(parsed.files, tally.n_files, first_id)) as numbered:
             first_ids = numbered.select(*FILE, "first_doc_id")
             readable = join_files(parsed.pieces, first_ids, tally.n_files)
             documents = stamp_documents(
-                readable, schema, landing.landing_no, F.lit(day), tally.n_bytes
+                readable, schema, landing.landing_no, F.lit(day), tally.n_bytes, known_names
             )
             if replace:
                 lake.bronze.replace(key, documents)
@@ -107,6 +107,8 @@ def _land(lake: Lake, folders: list[str], day: date, replace: bool = False) -> L
                 lake.bronze.add_landing(key, landing.landing_no, documents)
             n_numbered = last.n_numbered + landing.n_documents
             lake.ledger.record(Receipt(key, landing.landing_no, n_numbered, tally.newest), numbered)
+    # Without its receipt a landing stays hidden, so its files can be landed by any later day's run.
+    lake.bronze.reveal([] if replace else [(key, landing.landing_no)])
     log.log(logging.WARNING if landing.n_unreadable else logging.INFO, "%s", landing)
     return landing
 
@@ -123,6 +125,9 @@ def _waiting_files(lake: Lake, folders: list[str], receipts: list[Receipt]) -> L
     new = Listing.of(listed.files.drop("body").join(lake.ledger.read(recent), list(FILE), "anti"))
     if new.n_files in (0, listed.n_files):
         return listed if new.n_files else None
-    # This filter reaches the scan, which then does not open the files of earlier days.
+    # Either filter reaches the scan, which then passes over the files that were taken before.
+    if new.n_files <= MAX_PICKED_FILES:
+        addresses = ", ".join(f"{row.address}L" for row in new.files.select("address").collect())
+        return new._replace(files=listed.files.where(f"address IN ({addresses})"))
     newer = listed.files.where(f"modified_at >= timestamp_micros({new.oldest})")
     return new._replace(files=join_files(newer, new.files.select(*FILE), new.n_files))

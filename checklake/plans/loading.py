@@ -1,4 +1,8 @@
-"""Bronze to Silver: unnest snapshots into the flat tables. A batch loads whole or not at all."""
+"""Bronze to Silver: unnest snapshots into the flat tables. A batch loads whole or not at all.
+
+Each table takes one scan of Bronze, which stages its rows and observes their counts and misfits on
+the way. The batches without a misfit in any table are then committed to all tables together.
+"""
 
 from __future__ import annotations
 
@@ -6,20 +10,27 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from itertools import chain
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 from checklake.functions.batch_keys import batch_date, batch_key, batch_key_of, delivery_key
 from checklake.lake import BY_BATCH, Lake
-from checklake.operators.flatten import batch_totals
-from checklake.schemas import INGESTION_DATE, Table
-from checklake.session import run_together
-from checklake.sources.catalog import CatalogTables
+from checklake.operators.flatten import batch_totals, flatten_with_faults
+from checklake.schemas import Table
+from checklake.session import observed, run_together
+from checklake.sources.catalog import PART
 from checklake.sources.documents import Documents
+from checklake.sources.ledger import REJECTED, SILVER
+from checklake.sources.staging import Staging, finish_commits, staging
 
 log = logging.getLogger(__name__)
 
+# A longer backfill is committed in steps of this many batches, so a failure costs only one step.
+BATCHES_PER_COMMIT = 64
+
 
 @dataclass
 class BatchLoad:
@@ -49,28 +60,18 @@ def load_batch(lake: Lake, key: str, after_landing: int = 0) -> BatchLoad:
     `after_landing` passes over the documents of the landings up to that number, for tables that
     are appended to and hold those already.
     """
+    finish_stopped_writes(lake)
     documents = lake.bronze.documents([key])
     if after_landing:
         documents = documents.where(f"landing_no > {after_landing}")
-    (load,) = load_documents(lake, documents, [key])
-    if not load.loaded:
-        raise BatchRejected(load)
-    return load
+    return _accepted(*_load_batches(lake, documents, [key]))
 
 
 def load_delivery(lake: Lake, key: str, landing_no: int) -> BatchLoad:
     """Load one delivery into a partition of its own, or raise `BatchRejected`."""
-    lake.declare_silver()
-    documents, partition = lake.bronze.landing(key, landing_no), delivery_key(key, landing_no)
-    (load,) = inspect_batches(documents, lake.tables, [key])
-    if not load.loaded:
-        raise BatchRejected(load)
-
-    def write(table: Table) -> None:
-        lake.silver.replace(table.name, documents.flatten(table), partition)
-
-    run_together(lake.spark, write, lake.tables)
-    return load
+    finish_stopped_writes(lake)
+    documents = lake.bronze.delivered([(key, landing_no)])
+    return _accepted(*_load(lake, documents, {key: landing_no}, delivery_key(key, landing_no)))
 
 
 def backfill(lake: Lake, first: date = date.min, last: date = date.max) -> list[BatchLoad]:
@@ -80,25 +81,27 @@ def backfill(lake: Lake, first: date = date.min, last: date = date.max) -> list[
 
 
 def load_batches(lake: Lake, keys: Sequence[str]) -> list[BatchLoad]:
-    """Load these snapshots. Rejected ones are reported in the result and do not stop the others.
-
-    However many there are, they are read once to be validated and once for each table.
-    """
-    return load_documents(lake, lake.bronze.documents(keys), keys) if keys else []
+    """Load these snapshots. Rejected ones are reported in the result and stop no other."""
+    finish_stopped_writes(lake)
+    loads = []
+    for first in range(0, len(keys), BATCHES_PER_COMMIT):
+        step = keys[first : first + BATCHES_PER_COMMIT]
+        loads += _load_batches(lake, lake.bronze.documents(step), step)
+    return loads
 
 
 def load_documents(lake: Lake, documents: Documents, keys: Sequence[str]) -> list[BatchLoad]:
-    """Validate the batches `keys` against all tables, then write the ones that fit."""
+    """Like `load_batches`, for given documents of the batches `keys`, such as corrected ones."""
+    finish_stopped_writes(lake)
+    return _load_batches(lake, documents, keys) if keys else []
+
+
+def finish_stopped_writes(lake: Lake) -> None:
+    """Declare Silver, and complete the landings and loads that a run died in after their commit."""
     lake.declare_silver()
-    loads = inspect_batches(documents, lake.tables, keys)
-    accepted = [load for load in loads if load.loaded]
-    rejected = [load for load in loads if not load.loaded]
-    for load in rejected:
-        log.warning("Batch %s is rejected for %s", load.batch_key, ", ".join(load.faults))
-    if accepted:
-        fitting = documents.without_batches([batch_date(load.batch_key) for load in rejected])
-        run_together(lake.spark, lambda t: _write(lake.silver, t, fitting, accepted), lake.tables)
-    return loads
+    if receipts := lake.ledger.receipts():
+        lake.bronze.reveal(receipt[:2] for receipt in receipts)
+    finish_commits(lake.silver, then=partial(_mark_loaded, lake))
 
 
 def inspect_batches(
@@ -125,27 +128,71 @@ def rows_of_sound_batches(documents: Documents, table: Table) -> DataFrame:
     return documents.without_batches([batch_date(r.batch_key) for r in rejected]).flatten(table)
 
 
-def _write(
-    silver: CatalogTables, table: Table, documents: Documents, loads: Sequence[BatchLoad]
-) -> None:
-    if silver.partition is None:
-        silver.append(table.name, documents.flatten(table))
-    elif silver.partition != BY_BATCH:
-        raise ValueError(f"Tables stored by {silver.partition} are not loaded by whole batches")
-    elif len(loads) == 1:
-        silver.replace(table.name, documents.flatten(table), loads[0].batch_key)
-    else:
-        _replace_batches(silver, table, documents, loads)
-
-
-def _replace_batches(
-    silver: CatalogTables, table: Table, documents: Documents, loads: Sequence[BatchLoad]
+def _accepted(load: BatchLoad) -> BatchLoad:
+    if not load.loaded:
+        raise BatchRejected(load)
+    return load
+
+
+def _load_batches(lake: Lake, documents: Documents, keys: Sequence[str]) -> list[BatchLoad]:
+    if lake.silver.partition not in (None, BY_BATCH):
+        raise ValueError(f"Tables stored by {lake.silver.partition} do not load whole batches")
+    latest = dict(receipt[:2] for receipt in lake.ledger.receipts())
+    landings = {key: latest.get(key, 0) for key in sorted(keys)}
+    return _load(lake, documents, landings, keys[0] if len(keys) == 1 else None)
+
+
+def _load(
+    lake: Lake, documents: Documents, landings: dict[str, int], part: str | None
+) -> list[BatchLoad]:
+    """Load each batch up to its landing, under its own key or, if it is the only one, as `part`."""
+    loads = {key: BatchLoad(key) for key in landings}
+    with staging(lake.silver) as area:
+        stage = partial(_stage, area, documents, list(landings), part)
+        metrics = run_together(lake.spark, stage, lake.tables)
+        for table, seen in zip(lake.tables, metrics, strict=True):
+            _add_metrics(loads, table, **seen)
+        if accepted := {key: landings[key] for key, load in loads.items() if load.loaded}:
+            parts = [part] if part else list(accepted)
+            area.commit(parts, note=accepted, then=partial(_mark_loaded, lake))
+    for key in sorted(loads.keys() - accepted):
+        log.warning("Batch %s is rejected for %s", key, ", ".join(loads[key].faults))
+        lake.progress.mark(key, REJECTED, landings[key])
+    return list(loads.values())
+
+
+def _stage(
+    area: Staging, documents: Documents, keys: list[str], part: str | None, table: Table
+) -> dict:
+    """Write a table's rows aside, and tell each batch's `totals` and the `faults` that were met."""
+    days = {key: batch_date(key) for key in keys}
+    totals = ", ".join(
+        f"""struct(
+            '{key}',
+            count_if(_day = DATE '{day}'),
+            coalesce(sum(if(_day = DATE '{day}', {table.control_amount or 0}, NULL)), 0D)
+        )"""
+        for key, day in days.items()
+    )
+    fault = F.struct(batch_key_of("_day"), "_faults")
+    seen, faults = Observation(), F.collect_set(F.when(F.col("_faults") != "", fault))
+    rows = documents.of_batches(days.values()).for_table(table, flatten_with_faults)
+    rows = rows.observe(seen, F.expr(f"array({totals}) AS totals"), faults.alias("faults"))
+    if part is None:
+        rows = rows.withColumn(PART, batch_key_of("_day"))
+    area.write(table.name, rows.drop("_day", "_faults"), part)
+    return observed(seen)
+
+
+def _add_metrics(
+    loads: dict[str, BatchLoad], table: Table, totals: Sequence = (), faults: Sequence = ()
 ) -> None:
-    dated = table if INGESTION_DATE in table.columns else table.with_columns(INGESTION_DATE)
-    rows = documents.flatten(dated).select(*table.column_names, batch_key_of().alias(BY_BATCH))
-    filled = {load.batch_key for load in loads if load.n_rows.get(table.name)}
-    if filled:
-        silver.replace_each(table.name, rows, filled)
-    emptied = {load.batch_key for load in loads} - filled
-    for key in emptied.intersection(silver.partitions(table.name)):
-        silver.replace(table.name, rows.limit(0), key)
+    for key, n_rows, amount in totals:
+        if n_rows:
+            loads[key].n_rows[table.name], loads[key].amounts[table.name] = n_rows, amount
+        bad = {name for batch, names in faults if batch == key for name in names.split(",")}
+        loads[key].faults += [f"{table.name}.{name}" for name in table.column_names if name in bad]
+
+
+def _mark_loaded(lake: Lake, landings: dict[str, int]) -> None:
+    run_together(lake.spark, lambda key: lake.progress.mark(key, SILVER, landings[key]), landings)

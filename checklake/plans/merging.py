@@ -16,18 +16,22 @@ from checklake.operators.versions import (
     newest,
     versions_table,
 )
-from checklake.schemas import CHECK_POS, DOC_ID, GUEST_CHECKS, TAX_FIELDS
+from checklake.schemas import CHECK_POS, DOC_ID, GUEST_CHECKS, TAX_FIELDS, Table
 from checklake.session import persisted
-from checklake.sources.dataset import read_bronze, read_silver
+from checklake.sources.dataset import read_bronze, read_silver, stored_table
 from checklake.sources.documents import Documents
 from checklake.sources.scratch import scratch_folder
 from checklake.sources.versioned import Change, KeyedTable, Region, VersionedStore
 
-_CHECK_COLUMNS = ", ".join(f"{c.name} {c.type.simpleString()}" for c in GUEST_CHECKS.columns)
 
-CHECKS = KeyedTable(
-    "checks", f"{_CHECK_COLUMNS}, doc_id bigint, check_pos int, in_history boolean", CHECK_ID
-)
+def stored_checks(table: Table = GUEST_CHECKS) -> KeyedTable:
+    """The current checks with the columns of Silver's `table`, and where each came from."""
+    columns = ", ".join(f"{column.name} {column.type.simpleString()}" for column in table.columns)
+    origin = "doc_id bigint, check_pos int, in_history boolean"
+    return KeyedTable("checks", f"{columns}, {origin}", CHECK_ID)
+
+
+CHECKS = stored_checks()
 # A check stays here when its current version has no children, to keep older versions out.
 VERSIONS = KeyedTable(
     "versions", "guestCheckId bigint, lastUpdatedUTC string, doc_id bigint, check_pos int", CHECK_ID
@@ -54,23 +58,24 @@ _CHILD_FIELDS = (
 )
 
 
-def seed_checks(store: VersionedStore, history: DataFrame) -> None:
+def seed_checks(store: VersionedStore, history: DataFrame, table: Table = GUEST_CHECKS) -> None:
     """Start an empty store's checks from the Silver history, with the newest row of each id."""
     if store.version:
         raise ValueError(f"{store.location} already holds checks")
-    current = current_rows(history, CHECK_ID, "lastUpdatedUTC", GUEST_CHECKS.column_names[1:])
+    current = current_rows(history, CHECK_ID, "lastUpdatedUTC", table.column_names[1:])
     origin = ("bigint(NULL) AS doc_id", "int(NULL) AS check_pos", "true AS in_history")
-    store.commit(Change(Region(CHECKS, (), history.count()), current.selectExpr("*", *origin)))
+    empty = Region(stored_checks(table), (), history.count())
+    store.commit(Change(empty, current.selectExpr("*", *origin)))
 
 
-def merge_checks(store: VersionedStore, documents: Documents) -> None:
+def merge_checks(store: VersionedStore, documents: Documents, table: Table = GUEST_CHECKS) -> None:
     """Merge the documents' checks in. Those without an id or with a misfit are passed over.
 
     Rows from the history have no `doc_id`, so a document's version wins a tie against them.
     """
-    versions = documents.flatten(GUEST_CHECKS.with_columns(DOC_ID, CHECK_POS), on_misfit="skip")
+    versions = documents.flatten(table.with_columns(DOC_ID, CHECK_POS), on_misfit="skip")
     incoming = versions.where(f"{CHECK_ID} IS NOT NULL").selectExpr("*", "false AS in_history")
-    touched = store.region(CHECKS, _check_ids(documents))
+    touched = store.region(stored_checks(table), _check_ids(documents))
     candidates = store.read(touched).unionByName(incoming)
     merged = newest(candidates, [CHECK_ID], VERSION_ORDER, in_history="bool_or(in_history)")
     store.commit(Change(touched, merged))
@@ -112,15 +117,19 @@ def _children(checks: DataFrame, items: str, position: str) -> DataFrame:
 def guest_checks_upsert(
     spark: SparkSession, data_dir: str, location: str | None = None
 ) -> DataFrame:
-    """The current checks after Bronze is merged into the history, with what happened to each."""
+    """The current checks after Bronze is merged into the history, with what happened to each.
+
+    They have Silver's latest columns, so after a migration they need a new `location`.
+    """
+    table, _ = stored_table(spark, data_dir, GUEST_CHECKS)
     store = VersionedStore(spark, location or scratch_folder(spark, "current_checks"))
     if not store.version:
-        seed_checks(store, read_silver(spark, data_dir, GUEST_CHECKS))
-    merge_checks(store, read_bronze(spark, data_dir))
+        seed_checks(store, read_silver(spark, data_dir, table), table)
+    merge_checks(store, read_bronze(spark, data_dir), table)
     action = """CASE
         WHEN NOT in_history THEN 'inserted' WHEN doc_id IS NULL THEN 'kept' ELSE 'updated'
     END"""
-    return store.read(CHECKS).selectExpr(*GUEST_CHECKS.column_names, f"{action} AS action")
+    return store.read(stored_checks(table)).selectExpr(*table.column_names, f"{action} AS action")
 
 
 def check_lines_merge(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

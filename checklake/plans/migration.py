@@ -1,12 +1,12 @@
 """Changing the schema of stored Silver tables, so that history and new batches read as one.
 
-The history is rewritten into new folders beside the old ones. Only when all tables are complete do
-their names in the catalog move over; the old files stay where they are.
+Only a table whose types change is rewritten, into a new folder beside the old one. When all are
+complete, one file in the lake's schema history makes the change count for every session. Serving
+holds text, so its tables only gain the new columns. No old file is removed.
 """
 
 from __future__ import annotations
 
-import copy
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from checklake.lake import BY_BATCH, Lake
-from checklake.plans.loading import backfill
+from checklake.plans.loading import backfill, finish_stopped_writes
+from checklake.plans.publishing import publish_backlog, publish_batch, read_serving
+from checklake.quality.silver import profile_columns
 from checklake.schemas import BIGINT, DOUBLE, GUEST_CHECKS, INT, STRING, Table, TableColumn
-from checklake.session import run_together
-from checklake.sources.dataset import DRIFTED, open_bronze, read_silver
+from checklake.session import run_together, union_all
+from checklake.sources.dataset import DRIFTED, open_bronze, read_silver, stored_tables
+from checklake.sources.schema_history import SchemaVersion
 
 # The batch under which rows go that were loaded without one.
 HISTORY = "history"
@@ -34,9 +37,14 @@ class TableChange:
     renamed: Mapping[str, str] = field(default_factory=dict)
 
     def apply(self, table: Table) -> Table:
-        """The changed table. A change that could lose a value raises `ValueError`."""
-        unknown = {*self.retyped, *self.renamed} - set(table.column_names)
-        if clashing := unknown | (set(self.added) & set(table.column_names)):
+        """The changed table, which is the same if it has the changes already.
+
+        A change that could lose a value raises `ValueError`.
+        """
+        present = {column.name: column.type for column in table.columns}
+        new = {name: kind for name, kind in self.added.items() if present.get(name) != kind}
+        taken = {name for name in new if name.lower() in map(str.lower, present)}
+        if clashing := taken | ({*self.retyped, *self.renamed} - set(present)):
             raise ValueError(f"{table.name} cannot take changes to {sorted(clashing)}")
 
         def changed(column: TableColumn) -> TableColumn:
@@ -49,8 +57,9 @@ class TableChange:
             parent = column.source.rpartition(".")[0]
             return TableColumn(column.name, kind, f"{parent}.{self.renamed[column.name]}")
 
-        parent = table.columns[0].source.rpartition(".")[0]
-        added = (TableColumn(name, kind, f"{parent}.{name}") for name, kind in self.added.items())
+        # A table's own fields lie deeper in the document than the keys of its parents.
+        parent = max((c.source.rpartition(".")[0] for c in table.columns if c.source), key=len)
+        added = (TableColumn(name, kind, f"{parent}.{name}") for name, kind in new.items())
         return replace(table, columns=(*map(changed, table.columns), *added))
 
 
@@ -66,44 +75,80 @@ ERP_UPGRADE = {
 
 
 def migrate_silver(lake: Lake, changes: Mapping[str, TableChange]) -> Lake:
-    """The lake with its Silver tables changed and stored by batch. It can be repeated."""
-    migrated = copy.copy(lake)
-    migrated.tables = tuple(changes.get(t.name, TableChange()).apply(t) for t in lake.tables)
-    partition, version = lake.silver.partition or BY_BATCH, lake.silver.version + 1
-    migrated.silver = replace(lake.silver, partition=partition, version=version)
-
-    def rewrite(table: Table) -> None:
-        rows = lake.silver.read(table.name)
-        values = (
-            (rows[c.name] if c.name in rows.columns else F.lit(None)).cast(c.type).alias(c.name)
-            for c in table.columns
-        )
-        batch = rows[partition] if lake.silver.partition else F.lit(HISTORY)
-        writer = rows.select(*values, batch.alias(partition)).write.mode("overwrite")
-        writer.parquet(migrated.silver.folder(table.name), partitionBy=partition)
-
-    if lake.progress.finished("silver", "version") < version:
-        lake.declare_silver()
-        run_together(lake.spark, rewrite, migrated.tables)
-        lake.progress.mark("silver", "version", version)
-    migrated.silver.create_database()
-    for table in migrated.tables:
-        lake.silver.forget(table.name)
-        migrated.silver.create(table.name, table.schema)
-    return migrated
+    """Change the Silver tables for good, keeping their layout, and return the lake.
+
+    Changes that it has already are passed over, so a migration can be repeated or restarted.
+    Serving follows with the next publish, or at once by `lake.declare_serving()`.
+    """
+    finish_stopped_writes(lake)
+    if unknown := set(changes) - {table.name for table in lake.tables}:
+        raise ValueError(f"The lake has no tables {sorted(unknown)}")
+    tables = tuple(changes.get(table.name, TableChange()).apply(table) for table in lake.tables)
+    if tables == lake.tables:
+        return lake
+    number, silver = lake.schema_version + 1, lake.silver
+    folders = {table.name: silver.folder(table.name).rpartition("/")[2] for table in tables}
+    if not lake.history.numbers():
+        lake.history.record(SchemaVersion(1, lake.tables, folders))
+
+    def rewrite(table: Table) -> str:
+        rows = silver.read(table.name)
+        kept = (column for column in table.schema if column.name in rows.columns)
+        casts = {c.name: F.col(c.name).cast(c.dataType) for c in kept if c not in rows.schema}
+        if not casts:
+            return folders[table.name]
+        folder, writer = f"{table.name}_v{number}", rows.withColumns(casts).write
+        writer.parquet(f"{silver.location}/{folder}", "overwrite", silver.partition)
+        return folder
+
+    rewritten = dict(zip(folders, run_together(lake.spark, rewrite, tables), strict=True))
+    lake.history.record(SchemaVersion(number, tables, rewritten))
+    lake.declare_silver()
+    return lake
 
 
 def silver_schema_migration(
     spark: SparkSession, data_dir: str, changes: Mapping[str, TableChange] = ERP_UPGRADE
 ) -> DataFrame:
     """Migrate a copy of the Silver history, append the drifted batches, and return the checks."""
-    lake = Lake.scratch(spark, partition=None, bronze=open_bronze(spark, data_dir, DRIFTED))
+    lake = migrate_silver(_copy_of_history(spark, data_dir), changes)
+    backfill(lake)
+    return lake.silver.read(GUEST_CHECKS.name).drop(BY_BATCH)
+
+
+def serving_schema_migration(
+    spark: SparkSession, data_dir: str, changes: Mapping[str, TableChange] = ERP_UPGRADE
+) -> DataFrame:
+    """Migrate a published copy of the history, publish the drifted batches, and profile serving."""
+    before = _copy_of_history(spark, data_dir)
+    publish_batch(before, HISTORY)
+    backfill(migrate_silver(before, changes))
+
+    lake = Lake(spark, before.root, before.name)
+    lake.declare_serving()
+    publish_backlog(lake)
+
+    def profile(table: Table) -> DataFrame:
+        rows = read_serving(lake.serving, table.name)
+        position = F.array_position(F.lit(rows.columns), F.col("column_name"))
+        return profile_columns(rows).select(
+            F.lit(table.name).alias("table_name"),
+            "column_name",
+            position.cast("int").alias("position"),
+            *("n_rows", "n_null", "n_distinct"),
+        )
+
+    return union_all(map(profile, lake.tables))
+
+
+def _copy_of_history(spark: SparkSession, data_dir: str) -> Lake:
+    """A new lake with the folder's Silver rows, which loads from its drifted snapshots."""
+    tables, drifted = stored_tables(spark, data_dir), open_bronze(spark, data_dir, DRIFTED)
+    lake = Lake.scratch(spark, tables=tables, bronze=drifted)
     lake.declare_silver()
 
-    def copy_history(table: Table) -> None:
-        lake.silver.append(table.name, read_silver(spark, data_dir, table))
+    def copy_table(table: Table) -> None:
+        lake.silver.replace(table.name, read_silver(spark, data_dir, table), HISTORY)
 
-    run_together(spark, copy_history, lake.tables)
-    migrated = migrate_silver(lake, changes)
-    backfill(migrated)
-    return migrated.silver.read(GUEST_CHECKS.name).drop(BY_BATCH)
+    run_together(spark, copy_table, tables)
+    return lake

@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from uuid import NAMESPACE_URL, uuid5
 
 from pyspark.sql import DataFrame
 
 from checklake.functions.text import as_text
 from checklake.lake import BY_BATCH, BY_DELIVERY, Lake
+from checklake.plans.backlog import UNPUBLISHED, OpenDelivery, open_deliveries
+from checklake.session import run_together
 from checklake.sources.catalog import CatalogTables
 from checklake.sources.jdbc import DatabaseTables
+from checklake.sources.ledger import SERVING
+from checklake.sources.staging import finish_commits, is_committed, staging
 
 log = logging.getLogger(__name__)
 
@@ -38,14 +43,28 @@ def publish_tables(
         _publish_each(serving, tables, lambda name, text: serving.replace(name, text, batch_key))
 
 
-def publish_once(
-    database: DatabaseTables, tables: Mapping[str, DataFrame], publish_id: str
-) -> None:
-    """Append each table's rows as text, unless the database has them under this id already.
+def publish_once(serving: Serving, tables: Mapping[str, DataFrame], publish_id: str) -> None:
+    """Append each table's rows as text, unless serving has them under this id already.
 
-    After a stop, call it again with the same id: it goes on with the first table not committed.
+    After a stop, call it again with the same id. A database goes on with the first table that was
+    not committed; catalog tables are staged side by side and committed together.
     """
-    _publish_each(database, tables, lambda name, text: database.append(name, text, publish_id))
+    if isinstance(serving, DatabaseTables):
+        _publish_each(serving, tables, lambda name, text: serving.append(name, text, publish_id))
+        return
+    texts = {name: as_text(rows) for name, rows in tables.items()}
+    serving.create_database()
+    for name, text in texts.items():
+        serving.create(name, text.schema)
+    finish_commits(serving)
+    if not is_committed(serving, publish_id):
+        with staging(serving) as area:
+
+            def stage(name: str) -> None:
+                area.write(name, serving.in_table_order(name, texts[name]), publish_id)
+
+            run_together(serving.spark, stage, texts)
+            area.commit([publish_id], name=publish_id)
 
 
 def _publish_each(
@@ -64,12 +83,19 @@ def _publish_each(
         log.info("Published %s", name)
 
 
-def publish_history(lake: Lake) -> None:
-    """Append all of Silver, read by path, to the serving tables. Doing it twice doubles them."""
+def publish_history(lake: Lake, publish_id: str | None = None) -> None:
+    """Append all of Silver, read by path, to the serving tables.
+
+    Doing it twice doubles them, unless it is done under the same `publish_id`.
+    """
     if lake.serving.partition is not None:
         raise ValueError("These serving tables are stored by batch; publish batch by batch")
+    _follow_migrations(lake)
     tables = {table.name: lake.silver.read_files(table.name, table.schema) for table in lake.tables}
-    publish_tables(lake.serving, tables)
+    if publish_id:
+        publish_once(lake.serving, tables, publish_id)
+    else:
+        publish_tables(lake.serving, tables)
 
 
 def publish_batch(lake: Lake, key: str) -> None:
@@ -78,6 +104,7 @@ def publish_batch(lake: Lake, key: str) -> None:
     if column not in (BY_BATCH, BY_DELIVERY):
         raise ValueError("These Silver tables do not record the batch; publish their history")
     lake.declare_silver()
+    _follow_migrations(lake)
     tables = {
         table.name: lake.silver.read(table.name).where(f"{column} = '{key}'").drop(column)
         for table in lake.tables
@@ -85,6 +112,32 @@ def publish_batch(lake: Lake, key: str) -> None:
     publish_tables(lake.serving, tables, key)
 
 
+def publish_backlog(lake: Lake) -> list[OpenDelivery]:
+    """Publish what has been loaded but not published, going by stored state, and return that."""
+    if waiting := open_deliveries(lake, UNPUBLISHED):
+        publish_deliveries(lake, waiting)
+    return waiting
+
+
+def publish_deliveries(lake: Lake, deliveries: Sequence[OpenDelivery]) -> None:
+    """Publish loaded deliveries, from plain tables as one history, and record that it was done."""
+    layout = lake.silver.partition
+    if layout is None:
+        # The same deliveries of the same lake give the same id, also in a later run.
+        digest = uuid5(NAMESPACE_URL, " ".join([lake.root, *(d.name for d in deliveries)])).hex
+        publish_history(lake, f"{deliveries[-1].name}-{digest[:16]}")
+    for delivery in deliveries:
+        if layout:
+            publish_batch(lake, delivery.name if layout == BY_DELIVERY else delivery.batch_key)
+        lake.progress.mark(delivery.batch_key, SERVING, delivery.landing_no)
+
+
+def _follow_migrations(lake: Lake) -> None:
+    lake.refresh()
+    if lake.schema_version > 1:
+        lake.declare_serving()
+
+
 def read_serving(serving: Serving, table: str) -> DataFrame:
     """A serving table by name, with the columns of its Silver table. Unknown names are an error."""
     rows = serving.read(table)

@@ -38,7 +38,8 @@ from checklake.sources.dataset import (
     read_bronze,
     read_deliveries,
     read_silver,
-    silver_folder,
+    stored_table,
+    stored_tables,
 )
 from checklake.sources.jdbc import DatabaseTables, embedded_database_url, serving_settings
 from checklake.sources.raw import (
@@ -123,7 +124,8 @@ def silver_backfill(
     spark: SparkSession, data_dir: str, first: date = date.min, last: date = date.max
 ) -> DataFrame:
     """Append the batches of a period to a copy of the Silver history, and count the outcome."""
-    lake = Lake.scratch(spark, partition=None, bronze=open_bronze(spark, data_dir))
+    tables, bronze = stored_tables(spark, data_dir), open_bronze(spark, data_dir)
+    lake = Lake.scratch(spark, partition=None, tables=tables, bronze=bronze)
     lake.declare()
     history = {table.name: read_silver(spark, data_dir, table) for table in lake.tables}
     run_together(spark, lambda name: lake.silver.append(name, history[name]), history)
@@ -146,8 +148,8 @@ def silver_backfill(
 
 def silver_catalog_setup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare databases and tables over the existing Silver folders, as each new session does."""
-    lake = Lake.scratch(spark, partition=None)
-    folders = {table.name: silver_folder(spark, data_dir, table) for table in lake.tables}
+    lake = Lake.scratch(spark, partition=None, tables=stored_tables(spark, data_dir))
+    folders = {table.name: stored_table(spark, data_dir, table)[1] for table in lake.tables}
     lake.declare(folders)
     # A session that finds everything declared must leave it as it is.
     lake.declare(folders)

@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checklake.functions.clock import clock_time, valid_date
+from checklake.functions.conversion import convert
+from checklake.functions.fields import Field
 from checklake.functions.lists import list_length
 from checklake.functions.money import cents, money, total_cents
 from checklake.operators.aggregates import summarize
 from checklake.operators.versions import CHECK_ID, current_checks, current_rows
-from checklake.schemas import DETAIL_LINES, GUEST_CHECKS
+from checklake.schemas import BIGINT, DETAIL_LINES, GUEST_CHECKS
 from checklake.sources.dataset import read_check_versions, read_silver
 from checklake.sources.scratch import scratch_folder, write_table
 
@@ -146,6 +148,8 @@ def rollup_of_sales(history: DataFrame) -> DataFrame:
                 "business_date": valid_date("opnBusDt"),
                 "total": cents("chkTtl"),
                 "discount": cents("dscTtl"),
+                # After a migration this may be text, and one like "2+1" counts as unknown.
+                "gstCnt": F.expr(convert(Field.row(history.schema).child("gstCnt"), BIGINT).value),
             }
         )
         .where("clsdFlag AND business_date IS NOT NULL")

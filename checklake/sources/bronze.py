@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from checklake.functions.batch_keys import batch_date, batch_key, batch_key_of
+from checklake.functions.batch_keys import batch_date, batch_key, batch_key_of, delivery_key
+from checklake.session import observed
 from checklake.sources import files
-from checklake.sources.documents import Documents
+from checklake.sources.documents import Documents, write_manifest
+
+# A batch key and a landing's number, which is 0 for a snapshot that was written as a whole.
+Delivery = tuple[str, int]
 
 
 @dataclass(frozen=True)
@@ -32,13 +36,23 @@ class Bronze:
         """Write one batch's snapshot, dated with the batch's day, in place of its earlier one."""
         dated = documents.withColumn("ingestion_date", F.lit(batch_date(key)))
         dated.write.mode("overwrite").parquet(self.folder(key))
+        write_manifest(self.spark, self.folder(key), dated.schema)
 
     def add_landing(self, key: str, landing_no: int, documents: DataFrame) -> None:
-        """Add a delivery to a batch, in a folder and with a schema of its own.
+        """Write a delivery, with a schema of its own, where it is not read until it is revealed.
 
         Only what an unfinished attempt at the same landing left behind is replaced.
         """
-        documents.write.mode("overwrite").parquet(self._landing_folder(key, landing_no))
+        folder = f"{self.location}/_incoming/{delivery_key(key, landing_no)}"
+        documents.write.mode("overwrite").parquet(folder)
+        write_manifest(self.spark, folder, documents.schema)
+
+    def reveal(self, landings: Iterable[Delivery]) -> None:
+        """Make written deliveries part of their batches. Those that already are stay so."""
+        incoming = f"{self.location}/_incoming"
+        hidden = set(files.names_in(self.spark, incoming))
+        named = {delivery_key(*landing): self._landing_folder(*landing) for landing in landings}
+        files.move(self.spark, {f"{incoming}/{name}": named[name] for name in hidden & set(named)})
 
     def replace_each(self, documents: DataFrame) -> None:
         """Replace, in one pass, the snapshot of every batch that `documents` has rows for."""
@@ -60,9 +74,14 @@ class Bronze:
         keys = self.batch_keys() if keys is None else keys
         return Documents.at(self.spark, *(part for key in keys for part in self._parts(key)))
 
-    def landing(self, key: str, landing_no: int) -> Documents:
-        """The documents that one delivery added to a batch."""
-        return Documents.at(self.spark, self._landing_folder(key, landing_no))
+    def deliveries(self, keys: Iterable[str]) -> list[Delivery]:
+        """What these batches are made of, from the names of their folders alone."""
+        return sorted(self._delivery_paths(keys))
+
+    def delivered(self, deliveries: Collection[Delivery]) -> Documents:
+        """The documents that these deliveries added to their batches."""
+        paths = self._delivery_paths({key for key, _ in deliveries})
+        return Documents.at(self.spark, *(paths[delivery] for delivery in sorted(deliveries)))
 
     def read(self, key: str) -> DataFrame:
         """One batch's snapshot with all its fields."""
@@ -71,6 +90,15 @@ class Bronze:
     def _landing_folder(self, key: str, landing_no: int) -> str:
         return f"{self.folder(key)}/landing={landing_no}"
 
+    def _delivery_paths(self, keys: Iterable[str]) -> dict[Delivery, str]:
+        paths = {}
+        for key in keys:
+            for name in files.names_in(self.spark, self.folder(key)):
+                kind, is_folder, number = name.partition("=")
+                landing_no = int(number) + (kind == "trigger_id") if is_folder else 0
+                paths[key, landing_no] = f"{self.folder(key)}/{name if is_folder else '*.parquet'}"
+        return paths
+
     def _parts(self, key: str) -> list[str]:
         """The folders, or patterns, within which a batch's files share a schema."""
         landings = sorted(map(int, files.partition_values(self.spark, self.folder(key), "landing")))
@@ -81,8 +109,12 @@ class Bronze:
         return parts + [self._landing_folder(key, landing_no) for landing_no in landings]
 
     def _write_folders(self, documents: DataFrame, *columns: str) -> None:
-        writer = documents.write.partitionBy(*columns).mode("overwrite")
+        written = Observation()
+        rows = documents.observe(written, F.collect_set("batch_key").alias("keys"))
+        writer = rows.write.partitionBy(*columns).mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.location)
+        for key in observed(written).get("keys", ()):
+            write_manifest(self.spark, self.folder(key), documents.drop(*columns).schema)
 
 
 @dataclass(frozen=True)
@@ -104,6 +136,13 @@ class BronzeTable:
         documents = Documents.at(self.spark, self.location)
         return documents if keys is None else documents.of_batches(list(map(batch_date, keys)))
 
+    def deliveries(self, keys: Iterable[str]) -> list[Delivery]:
+        """An exported batch is a single delivery."""
+        return [(key, 0) for key in keys]
+
+    def delivered(self, deliveries: Collection[Delivery]) -> Documents:
+        return self.documents(key for key, _ in deliveries)
+
     def read(self, key: str) -> DataFrame:
         """One batch's documents with all their fields."""
         return self.documents([key]).whole()

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from dataclasses import dataclass
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from checklake.functions.fields import identifier, literal
 from checklake.session import session_with
 from checklake.sources import files
 
+# The name of the folders, `staged_part=<value>`, in which rows wait to be taken into a table.
+PART = "staged_part"
+
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
     """Create a database if it is missing. One of that name that lies elsewhere is an error."""
@@ -38,21 +41,21 @@ class CatalogTables:
     """The tables of one layer, each in a folder of its own under `location`.
 
     With `partition`, every table gets one more text column of that name, by whose value rows can
-    be replaced. That is what makes a load safe to repeat. Each `version` of the tables' schemas
-    has folders of its own.
+    be replaced. That is what makes a load safe to repeat. Tables that lie elsewhere, as after a
+    migration, are named in `folders`.
     """
 
     spark: SparkSession
     database: str
     location: str
     partition: str | None = None
-    version: int = 1
+    folders: Mapping[str, str] = field(default_factory=dict)
 
     def full_name(self, table: str) -> str:
         return f"{identifier(self.database)}.{identifier(table)}"
 
     def folder(self, table: str) -> str:
-        return f"{self.location}/{table}" + (f"_v{self.version}" if self.version > 1 else "")
+        return self.folders.get(table, f"{self.location}/{table}")
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.full_name(table))
@@ -60,19 +63,15 @@ class CatalogTables:
     def create_database(self) -> None:
         create_database(self.spark, self.database, self.location)
 
-    def create(self, table: str, schema: StructType, folder: str | None = None) -> None:
+    def create(self, table: str, schema: StructType) -> None:
         """Declare a table over its folder if it is missing. Tables and files stay as they are."""
         if self.exists(table):
             return
-        if folder is None:
+        if self.folder(table).startswith(f"{self.location}/"):
             self._refuse_other_layout(table)
-        folder = files.qualified(self.spark, folder or self.folder(table))
+        folder = files.qualified(self.spark, self.folder(table))
         files.ensure_exists(self.spark, folder)
-        columns = ", ".join(
-            f"{identifier(field.name)} {field.dataType.simpleString()}"
-            for field in schema
-            if field.name != self.partition
-        )
+        columns = _column_list(column for column in schema if column.name != self.partition)
         partitioning = f"PARTITIONED BY ({self.partition} STRING)" if self.partition else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.full_name(table)} ({columns}) "
@@ -81,6 +80,15 @@ class CatalogTables:
         if self.partition and files.partition_values(self.spark, folder, self.partition):
             self.spark.catalog.recoverPartitions(self.full_name(table))
 
+    def schema(self, table: str) -> StructType:
+        return self.spark.table(self.full_name(table)).schema
+
+    def add_columns(self, table: str, schema: StructType) -> None:
+        """Give a table the columns of `schema` that it lacks. They are null in its stored rows."""
+        present = self.schema(table).names
+        if added := _column_list(column for column in schema if column.name not in present):
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({added})")
+
     def forget(self, table: str) -> None:
         """Take a table's name out of the catalog. The table is external, so its files stay."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
@@ -100,29 +108,54 @@ class CatalogTables:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add rows. Their columns are matched by name and must be exactly the table's."""
-        self._in_table_order(table, rows).write.insertInto(self.full_name(table))
+        self.in_table_order(table, rows).write.insertInto(self.full_name(table))
 
     def replace(self, table: str, rows: DataFrame, value: str) -> None:
         """Make `rows` the whole content of one partition, also if there are none."""
-        ordered = self._in_table_order(table, rows.withColumn(self.partition, F.lit(value)))
+        ordered = self.in_table_order(table, rows.withColumn(self.partition, F.lit(value)))
         rows.sparkSession.sql(
             f"INSERT OVERWRITE {self.full_name(table)} "
             f"PARTITION ({self.partition} = {literal(value)}) SELECT * FROM {{rows}}",
             rows=ordered.drop(self.partition),
         )
 
-    def replace_each(self, table: str, rows: DataFrame, values: Collection[str]) -> None:
-        """Replace several partitions in one pass. `values` are those that `rows` has rows for."""
-        writer = self._in_table_order(table, rows).write.partitionBy(self.partition)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder(table))
-        added = " ".join(f"PARTITION ({self.partition} = {literal(value)})" for value in values)
-        self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {added}")
+    def take_in(self, table: str, staged: str, parts: Collection[str], replaced: str) -> None:
+        """Move in these `PART` folders of `staged`. After a failure, it can be called again.
+
+        A plain table gets their files, named after their part. In a partitioned one each becomes a
+        partition, and what that held before is kept under `replaced`.
+        """
+        folder, moves = self.folder(table), {}
+        if self.partition is None:
+            for path in files.matches(self.spark, f"{files.escaped(staged)}/{PART}=*/*.parquet"):
+                part, name = path.rpartition(f"/{PART}=")[2].split("/")
+                if part in parts:
+                    moves[path] = f"{folder}/{part}-{name}"
+            files.move(self.spark, moves)
+        else:
+            present = self.partitions(table)
+            for part in set(files.partition_values(self.spark, staged, PART)).intersection(parts):
+                name = f"{self.partition}={part}"
+                if part in present:
+                    moves[f"{folder}/{name}"] = f"{replaced}/{name}"
+                moves[f"{staged}/{PART}={part}"] = f"{folder}/{name}"
+            files.move(self.spark, moves)
+            added = " ".join(f"PARTITION ({self.partition} = {literal(part)})" for part in parts)
+            self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {added}")
+        self.spark.catalog.refreshTable(self.full_name(table))
 
     def partitions(self, table: str) -> list[str]:
         """The values of the partition column that have been written."""
         return files.partition_values(self.spark, self.folder(table), self.partition)
 
+    def in_table_order(self, table: str, rows: DataFrame) -> DataFrame:
+        """The rows with their columns, which must be exactly the table's, in its order."""
+        columns = self.schema(table).names
+        if sorted(columns) != sorted(rows.columns):
+            differing = sorted(set(columns) ^ set(rows.columns))
+            raise ValueError(f"{self.database}.{table} and its new rows differ in {differing}")
+        return rows.selectExpr(*map(identifier, columns))
+
     def _refuse_other_layout(self, table: str) -> None:
         """A catalog forgets how a table was stored, and mixing layouts would make it unreadable."""
         folder = self.folder(table)
@@ -132,9 +165,6 @@ class CatalogTables:
         if any(files.has_match(self.spark, f"{folder}/{pattern}") for pattern in others):
             raise ValueError(f"{folder} was written in another layout than the one asked for")
 
-    def _in_table_order(self, table: str, rows: DataFrame) -> DataFrame:
-        columns = self.spark.table(self.full_name(table)).columns
-        if sorted(columns) != sorted(rows.columns):
-            differing = sorted(set(columns) ^ set(rows.columns))
-            raise ValueError(f"{self.database}.{table} and its new rows differ in {differing}")
-        return rows.selectExpr(*map(identifier, columns))
+
+def _column_list(columns: Iterable[StructField]) -> str:
+    return ", ".join(f"{identifier(c.name)} {c.dataType.simpleString()}" for c in columns)

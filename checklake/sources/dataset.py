@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from checklake.operators.versions import versions_table
-from checklake.schemas import Table
+from checklake.schemas import SILVER_TABLES, Table
 from checklake.sources import files
 from checklake.sources.bronze import Bronze, BronzeTable
 from checklake.sources.documents import Documents
+from checklake.sources.schema_history import SchemaHistory
 
 BRONZE, DRIFTED = "bronze_docs", "bronze_drifted"
 FILES, SECOND_FILES, CHAIN_BLOCKS = "raw_files", "raw_second_files", "raw_chain_blocks"
@@ -38,16 +39,24 @@ def read_bronze(spark: SparkSession, data_dir: str, name: str = BRONZE) -> Docum
     return open_bronze(spark, data_dir, name).documents()
 
 
-def silver_folder(spark: SparkSession, data_dir: str, table: Table) -> str:
-    """Where a Silver table's files lie."""
+def stored_table(spark: SparkSession, data_dir: str, table: Table) -> tuple[Table, str]:
+    """A Silver table as the latest migration, if any, has left it, and where its files lie."""
+    if version := SchemaHistory(spark, data_dir).latest():
+        table = next((each for each in version.tables if each.name == table.name), table)
+        return table, f"{data_dir}/silver/{version.folders.get(table.name, table.name)}"
     exported = f"{data_dir}/silver_{table.name}.parquet"
-    return exported if files.exists(spark, exported) else f"{data_dir}/silver/{table.name}"
+    return table, exported if files.exists(spark, exported) else f"{data_dir}/silver/{table.name}"
+
+
+def stored_tables(spark: SparkSession, data_dir: str) -> list[Table]:
+    """The four Silver tables with the columns that they have now."""
+    return [stored_table(spark, data_dir, table)[0] for table in SILVER_TABLES]
 
 
 def read_silver(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A Silver table's whole history, by its path and without the catalog."""
-    stored = spark.read.schema(table.schema).parquet(silver_folder(spark, data_dir, table))
-    return stored.selectExpr(*table.column_names)
+    """A Silver table's whole history in its latest schema, by its path and without the catalog."""
+    table, folder = stored_table(spark, data_dir, table)
+    return spark.read.schema(table.schema).parquet(folder).selectExpr(*table.column_names)
 
 
 def read_check_versions(spark: SparkSession, data_dir: str, *fields: str) -> DataFrame:

@@ -65,6 +65,14 @@ class DatabaseTables:
             empty = empty.withColumn(self.partition, F.lit(""))
         self._write(empty, table, "ignore")
 
+    def add_columns(self, table: str, schema: StructType) -> None:
+        """Give a table, as text, the columns of `schema` that it lacks. Its rows stay."""
+        present = self._scan(_checked(table)).columns
+        with self._transaction() as connection:
+            for name in (name for name in schema.names if name not in present):
+                statement = self._dialect().getAddColumnQuery(table, name, self._text_type())
+                _execute(connection, statement)
+
     def read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         """A table by name, read by one task for each of `predicates` in the database's own SQL.
 
@@ -162,9 +170,17 @@ class DatabaseTables:
         options = {"fetchsize": "10000"} | self.options
         return self.spark.read.jdbc(self.url, source, predicates=slices, properties=options)
 
+    def _dialect(self):
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
     def _quoted(self, column: str) -> str:
-        dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        return dialect.quoteIdentifier(column)
+        return self._dialect().quoteIdentifier(column)
+
+    def _text_type(self) -> str:
+        """What Spark declares a text column as in this database."""
+        helpers = self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils
+        text = self.spark._jsparkSession.parseDataType('"string"')
+        return helpers.getJdbcType(text, self._dialect()).databaseTypeDefinition()
 
     @contextmanager
     def _connection(self) -> Iterator:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,6 +15,9 @@ LEDGER_SCHEMA = (
     "path string, modified_at timestamp, n_bytes bigint, status string, n_docs int, "
     "first_doc_id bigint, landing_no int, batch_key string"
 )
+# What a delivery can be marked with.
+SILVER, SERVING, REJECTED = "silver", "serving", "rejected"
+
 _RECORDED = ("path", "modified_at", "n_bytes", "status", "n_docs", "first_doc_id")
 
 
@@ -71,13 +75,6 @@ class FileLedger:
         """The files that gave no documents because they were empty or malformed."""
         return self.read().where(F.col("n_docs").isNull())
 
-    def closed_folders(self) -> set[str]:
-        """Raw's daily folders that have been taken in full and are not listed again."""
-        return set(files.names_in(self.spark, f"{self.location}/closed"))
-
-    def close_folder(self, name: str) -> None:
-        files.create_text(self.spark, f"{self.location}/closed/{name}")
-
     def _folder(self, receipt: Receipt) -> str:
         return f"{self.location}/entries/{receipt.batch_key}_{receipt.landing_no}"
 
@@ -92,6 +89,15 @@ class Progress:
     def marked(self, key: str, stage: str) -> set[int]:
         return set(map(int, files.names_in(self.spark, f"{self.location}/{key}/{stage}")))
 
+    def all_marks(self, *stages: str) -> dict[tuple[str, str], set[int]]:
+        """`marked` for every batch and each of these stages, from one listing."""
+        pattern = f"{files.escaped(self.location)}/*/{{{','.join(stages)}}}/[0-9]*"
+        marks = defaultdict(set)
+        for path in files.matches(self.spark, pattern):
+            key, stage, landing_no = path.split("/")[-3:]
+            marks[key, stage].add(int(landing_no))
+        return marks
+
     def finished(self, key: str, stage: str) -> int:
         """The last such landing's number, or 0 if the stage has not finished any."""
         return max(self.marked(key, stage), default=0)

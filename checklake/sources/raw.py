@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import suppress
 from datetime import date, datetime
@@ -93,10 +92,10 @@ def read_raw_files(spark: SparkSession, *folders: str) -> DataFrame:
     Spark passes over files of zero bytes, for which there is `list_raw_files`, and over names that
     start with an underscore or a dot, behind which an upload in progress can hide.
     """
-    plain = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) for folder in folders]
-    return describe_files(
-        spark.read.load(plain, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
-    )
+    patterns = list(map(files.escaped, folders))
+    found = spark.read.load(patterns, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+    # A filter on this column is applied to Spark's index, before any file is opened.
+    return describe_files(found, "xxhash64(_metadata.file_path) AS address")
 
 
 def list_raw_files(spark: SparkSession, *folders: str) -> Listing:
@@ -111,7 +110,7 @@ def list_raw_files(spark: SparkSession, *folders: str) -> Listing:
         spark._jvm.org.apache.spark.sql.Encoders.STRING(),
     )
     empty = empty_files(DataFrame(addresses.toDF(), spark), scanned.files)
-    return Listing.of(scanned.files.unionByName(empty, allowMissingColumns=True))
+    return Listing.of(scanned.files.unionByName(empty.withColumn("address", F.xxhash64("path"))))
 
 
 def empty_files(addresses: DataFrame, scanned: DataFrame) -> DataFrame:
@@ -150,7 +149,7 @@ def folder_day(name: str) -> date | None:
     return None
 
 
-def describe_files(binary_files: DataFrame) -> DataFrame:
+def describe_files(binary_files: DataFrame, *more: str) -> DataFrame:
     """Spark's binary file rows as `path`, `modified_at`, `arrival_date`, `n_bytes` and `body`.
 
     A file arrived on the day that a folder `arrival_date=yyyy-MM-dd` in its path names, or else on
@@ -165,6 +164,7 @@ def describe_files(binary_files: DataFrame) -> DataFrame:
         "AS arrival_date",
         "length AS n_bytes",
         f"CAST({text} AS STRING) AS body",
+        *more,
     )
 
 

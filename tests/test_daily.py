@@ -10,8 +10,8 @@ from checklake.cli import main
 from checklake.plans.daily import StageFailed, run_daily_load
 from checklake.quality.inventory import compare_layers, count_rows
 from checklake.reports.sales import daily_store_sales
-from checklake.sources.catalog import CatalogTables
 from tests.compare import assert_same_rows
+from tests.outages import lines_unreachable
 from tests.samples import DAY, check, document, drop_file, files_under
 
 NEXT_DAY = DAY + timedelta(1)
@@ -47,17 +47,9 @@ def test_a_misfit_stops_the_run_after_bronze(lake):
 
 
 @pytest.mark.parametrize("stage", ["silver", "serving"])
-def test_a_run_that_stopped_between_tables_is_finished_without_its_files(lake, monkeypatch, stage):
-    replace = CatalogTables.replace
-
-    def failing(tables, name, rows, value):
-        if tables.database.endswith(stage) and name == "detail_lines":
-            raise OSError("storage unreachable")
-        replace(tables, name, rows, value)
-
+def test_a_run_that_stopped_between_tables_is_finished_without_its_files(lake, stage):
     raw_file = drop_file(lake.raw, "one.json", document(check(1), check(2)))
-    with monkeypatch.context() as patch, pytest.raises(StageFailed) as failure:
-        patch.setattr(CatalogTables, "replace", failing)
+    with lines_unreachable(stage), pytest.raises(StageFailed) as failure:
         run_daily_load(lake, batch_date=DAY)
     assert failure.value.stage == stage
     assert getattr(lake, stage).read("guest_checks").count() == 2

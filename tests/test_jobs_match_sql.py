@@ -37,6 +37,7 @@ EXPECTED = {
     "check_lines_merge": plans.CURRENT_LINES,
     "check_version_history": plans.VERSION_HISTORY,
     "silver_dedup_compaction": plans.ROWS_AFTER_COMPACTION,
+    "serving_schema_migration": plans.SERVING_COLUMNS_AFTER_UPGRADE,
     "latest_snapshot": plans.LATEST_SNAPSHOT,
     "checks_as_stored": plans.STORED_DRIFTED_CHECKS,
     "checks_that_fit": plans.DRIFTED_CHECKS_THAT_FIT,

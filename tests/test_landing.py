@@ -22,7 +22,6 @@ from checklake.session import LENIENT_KEYS, report_frame, session_with
 from checklake.sources import raw
 from checklake.sources.bronze import Bronze
 from checklake.sources.documents import Documents
-from checklake.sources.ledger import FileLedger
 from checklake.sources.raw import read_json_documents
 from tests.compare import assert_same_rows, tuples
 from tests.samples import (
@@ -155,20 +154,6 @@ def test_ids_follow_arrival_whatever_the_tasks(spark, monkeypatch, task_size, ma
     assert [row.doc_id for row in rows] == [(DAY.toordinal() << 40) + n for n in range(7)]
 
 
-def test_a_run_lists_and_reads_only_the_last_days(lake, monkeypatch):
-    listed, ledgers = [], []
-    list_files, read_ledger = raw.read_raw_files, FileLedger.read
-    monkeypatch.setattr(raw, "read_raw_files", lambda s, *f: listed.append(f) or list_files(s, *f))
-    monkeypatch.setattr(FileLedger, "read", lambda s, r: ledgers.append(r) or read_ledger(s, r))
-    for day in (DAY + timedelta(n) for n in range(5)):
-        drop_file(lake.raw, f"arrival_date={day}/erp.json", document())
-        assert land_raw_files(lake, batch_date=day).n_documents == 1
-    assert list(map(len, listed)) == [1, 2, 3, 3, 3] and list(map(len, ledgers)) == [1, 2, 2, 2]
-
-    drop_file(lake.raw, f"arrival_date={DAY}/forgotten.json", document())
-    assert land_raw_files(lake, lake.raw, day).n_documents == 1
-
-
 def test_a_file_beyond_the_size_of_a_variant_lands_whole(lake):
     checks = [check(number, tblName="x" * 100_000) for number in range(1400)]
     assert drop_file(lake.raw, "chain.json", document(*checks)).stat().st_size > 140e6
