@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
-from checklake.schemas import SILVER_TABLES, STRING, Table, map_scalars
+from checklake.schemas import SILVER_TABLES, Table
 from checklake.sources.bronze import Bronze, BronzeTable
 from checklake.sources.catalog import CatalogTables, create_database
 from checklake.sources.jdbc import DatabaseTables
@@ -108,10 +108,9 @@ class Lake:
         self.refresh()
         self.serving.create_database()
         for table in self.tables:
-            text = map_scalars(table.schema, lambda _: STRING)
-            self.serving.create(table.name, text)
+            self.serving.create_as_text(table.name, table.schema)
             if self.schema_version > 1:
-                self.serving.add_columns(table.name, text)
+                self.serving.add_columns(table.name, table.schema)
 
     def declare(self, silver_folders: dict[str, str] | None = None) -> None:
         """Declare what is missing from the catalog. Safe at the start of every session."""

@@ -52,18 +52,17 @@ def publish_once(serving: Serving, tables: Mapping[str, DataFrame], publish_id:
     if isinstance(serving, DatabaseTables):
         _publish_each(serving, tables, lambda name, text: serving.append(name, text, publish_id))
         return
-    texts = {name: as_text(rows) for name, rows in tables.items()}
     serving.create_database()
-    for name, text in texts.items():
-        serving.create(name, text.schema)
+    for name, rows in tables.items():
+        serving.create_as_text(name, rows.schema)
     finish_commits(serving)
     if not is_committed(serving, publish_id):
         with staging(serving) as area:
 
             def stage(name: str) -> None:
-                area.write(name, serving.in_table_order(name, texts[name]), publish_id)
+                area.write(name, serving.in_table_order(name, as_text(tables[name])), publish_id)
 
-            run_together(serving.spark, stage, texts)
+            run_together(serving.spark, stage, tables)
             area.commit([publish_id], name=publish_id)
 
 
@@ -74,9 +73,8 @@ def _publish_each(
     published: list[str] = []
     for name, rows in tables.items():
         try:
-            text = as_text(rows)
-            serving.create(name, text.schema)
-            write(name, text)
+            serving.create_as_text(name, rows.schema)
+            write(name, as_text(rows))
         except Exception as error:
             raise PublishFailed(name, published) from error
         published.append(name)

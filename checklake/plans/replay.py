@@ -200,7 +200,7 @@ def serving_database_publish(
 ) -> DataFrame:
     """Publish a table to a relational database, and return it as read from there.
 
-    Pass `predicates` that suit the database, such as ranges of row addresses, to read in parallel.
+    It is read in ranges of its index, or by `predicates` such as ranges of row addresses.
     """
     database = serving_database(spark, url)
     publish_tables(database, {table: read_silver(spark, data_dir, silver_table(table))})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from checklake.functions.fields import identifier, literal
+from checklake.schemas import STRING, map_scalars
 from checklake.session import session_with
 from checklake.sources import files
 
@@ -80,13 +81,16 @@ class CatalogTables:
         if self.partition and files.partition_values(self.spark, folder, self.partition):
             self.spark.catalog.recoverPartitions(self.full_name(table))
 
+    def create_as_text(self, table: str, schema: StructType) -> None:
+        self.create(table, _as_text(schema))
+
     def schema(self, table: str) -> StructType:
         return self.spark.table(self.full_name(table)).schema
 
     def add_columns(self, table: str, schema: StructType) -> None:
-        """Give a table the columns of `schema` that it lacks. They are null in its stored rows."""
+        """Give a table, as text, the columns of `schema` that it lacks. Its rows stay."""
         present = self.schema(table).names
-        if added := _column_list(column for column in schema if column.name not in present):
+        if added := _column_list(c for c in _as_text(schema) if c.name not in present):
             self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD COLUMNS ({added})")
 
     def forget(self, table: str) -> None:
@@ -168,3 +172,7 @@ class CatalogTables:
 
 def _column_list(columns: Iterable[StructField]) -> str:
     return ", ".join(f"{identifier(c.name)} {c.dataType.simpleString()}" for c in columns)
+
+
+def _as_text(schema: StructType) -> StructType:
+    return map_scalars(schema, lambda _: STRING)

@@ -6,6 +6,7 @@ import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlparse
 from uuid import NAMESPACE_URL, uuid4, uuid5
 
@@ -15,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from checklake.functions.fields import identifier
+from checklake.schemas import BIGINT, DOUBLE, INT
 
 STAGING_ATTEMPTS = 3
+MAX_DEFAULT_RANGES = 32
 SETTINGS_PREFIX = "spark.checklake.serving."
 PUBLISHES = "checklake_publishes"
+# Unlike a database's longest text type, this one can be indexed. It holds any number's text.
+KEY_TYPE = "VARCHAR(255)"
 
 # The SQL states for a missing table: standard and MySQL, PostgreSQL, Derby, H2, DB2, SQL Server.
 _MISSING_TABLE_STATES = {"42S02", "42P01", "42X05", "42Y07", "42S04", "42704", "S0002"}
@@ -33,7 +38,7 @@ class DatabaseTables:
     target. Readers never see part of a publish, and a task that runs twice cannot double rows.
 
     `options` go to Spark's JDBC source: `user`, `password`, `batchsize`, and `numPartitions`,
-    which limits the number of connections that write.
+    which limits the number of connections that write or read.
     """
 
     spark: SparkSession
@@ -57,13 +62,23 @@ class DatabaseTables:
     def create_database(self) -> None:
         """Nothing to do: the address names a database that its administrator has created."""
 
-    def create(self, table: str, schema: StructType) -> None:
-        """Create the table if it is missing. An existing table is never altered."""
-        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        empty = self.spark.range(0, numPartitions=1).select(*columns)
-        if self.partition:
-            empty = empty.withColumn(self.partition, F.lit(""))
-        self._write(empty, table, "ignore")
+    def create_as_text(self, table: str, schema: StructType) -> None:
+        """Create a table with these columns as text, if it is missing; one that exists stays as is.
+
+        One column is indexed, for reading in ranges: the partition column, or else the first 64-bit
+        id, the first amount or the first other number.
+        """
+        if self.exists(table):
+            return
+        numbers = (c.name for kind in (BIGINT, DOUBLE, INT) for c in schema if c.dataType == kind)
+        key = self.partition or next(numbers, None)
+        types = dict.fromkeys(schema.names, self._text_type()) | ({key: KEY_TYPE} if key else {})
+        columns = ", ".join(f"{self._quoted(name)} {kind}" for name, kind in types.items())
+        with self._transaction() as connection:
+            _execute(connection, f"CREATE TABLE {_checked(table)} ({columns})")
+            if key:
+                index = f"{_index_name(table)} ON {table} ({self._quoted(key)})"
+                _execute(connection, f"CREATE INDEX {index}")
 
     def add_columns(self, table: str, schema: StructType) -> None:
         """Give a table, as text, the columns of `schema` that it lacks. Its rows stay."""
@@ -76,17 +91,45 @@ class DatabaseTables:
     def read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         """A table by name, read by one task for each of `predicates` in the database's own SQL.
 
-        They must cover every row once. By default there is one for each batch of a partitioned
-        table, which an index on that column can serve, and any other table is scanned once.
+        They must cover every row once, and default to the table's `ranges`.
         """
         if not self.exists(table):
             raise LookupError(f"There is no table {table!r} in the serving database")
-        if predicates is None and self.partition:
-            column = self._quoted(self.partition)
-            values = self._scan(f"(SELECT DISTINCT {column} FROM {table}) batches").collect()
-            predicates = [_equals(column, value) for (value,) in values]
+        if predicates is None and (ranges := self.ranges(table)):
+            return self._scan(self.through_index(table), ranges)
         return self._scan(table, predicates or None)
 
+    def ranges(self, table: str) -> list[str]:
+        """Disjoint conditions on the indexed column, with about equally many rows each.
+
+        The database finds the bounds by walking its index, so they follow its own collation and no
+        row is read. Rows with one value stay together. A table without the index has no ranges.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        n_ranges = int(self.options.get("numPartitions", min(cores, MAX_DEFAULT_RANGES)))
+        with self._connection() as connection:
+            if not (name := _indexed_column(connection, _checked(table))):
+                return []
+            key, source, bounds = self._quoted(name), self.through_index(table), []
+            step = int(_first_value(connection, f"SELECT COUNT({key}) FROM {source}")) // n_ranges
+            skip = f"OFFSET {step} ROWS FETCH FIRST 1 ROWS ONLY"
+            if self.url.startswith(("jdbc:mysql", "jdbc:sqlite")):
+                skip = f"LIMIT 1 OFFSET {step}"
+            while len(bounds) < n_ranges - 1:
+                beyond = f"{key} > ?" if bounds else f"{key} IS NOT NULL"
+                query = f"SELECT {key} FROM {source} WHERE {beyond} ORDER BY {key} {skip}"
+                if (bound := _first_value(connection, query, *bounds[-1:])) is None:
+                    break
+                bounds.append(bound)
+        between = pairwise([None, *bounds, None])
+        return [f"{key} IS NULL", *(_in_range(key, *pair) for pair in between)]
+
+    def through_index(self, table: str) -> str:
+        """The table for a FROM clause. Left to itself, Derby would scan it for every wide range."""
+        if self.url.startswith("jdbc:derby"):
+            return f"(SELECT * FROM {table} --DERBY-PROPERTIES index={_index_name(table)}\n) t"
+        return table
+
     def append(self, table: str, rows: DataFrame, publish_id: str | None = None) -> None:
         """Add all rows or, if anything fails, none.
 
@@ -129,12 +172,19 @@ class DatabaseTables:
                     record = f"INSERT INTO {PUBLISHES} VALUES (?, ?)"
                     _execute(connection, record, publish_id, table)
                 names = ", ".join(map(self._quoted, rows.columns))
-                insert = f"INSERT INTO {_checked(table)} ({names}) SELECT {names} FROM {staging}"
+                values = ", ".join(self._assignable(connection, _checked(table), rows.columns))
+                insert = f"INSERT INTO {table} ({names}) SELECT {values} FROM {staging}"
                 _execute(connection, insert)
         finally:
             with suppress(Py4JJavaError), self._connection() as connection:
                 _execute(connection, f"DROP TABLE {staging}")
 
+    def _assignable(self, connection, table: str, names: list[str]) -> Iterator[str]:
+        """The staged columns as values for the table. A CLOB must be cast to go into its key."""
+        key = _indexed_column(connection, table) if self._text_type() == "CLOB" else None
+        for name, column in zip(names, map(self._quoted, names), strict=True):
+            yield f"CAST({column} AS VARCHAR(32672))" if name == key else column
+
     def _stage(self, staging: str, rows: DataFrame) -> None:
         # A task commits its own rows. If its executor is lost just after that, the task runs again
         # and its rows are there twice, which the count reveals.
@@ -171,7 +221,7 @@ class DatabaseTables:
         return self.spark.read.jdbc(self.url, source, predicates=slices, properties=options)
 
     def _dialect(self):
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
 
     def _quoted(self, column: str) -> str:
         return self._dialect().quoteIdentifier(column)
@@ -210,10 +260,36 @@ def _has_row(connection, query: str, *parameters: str) -> bool:
         return prepared.executeQuery().next()
 
 
-def _equals(column: str, value: str | None) -> str:
-    if value is None:
-        return f"{column} IS NULL"
-    return "{} = '{}'".format(column, value.replace("'", "''"))
+def _first_value(connection, query: str, *parameters: str) -> str | None:
+    with _prepared(connection, query, parameters) as prepared:
+        found = prepared.executeQuery()
+        return found.getString(1) if found.next() else None
+
+
+def _index_name(table: str) -> str:
+    return f"{table.rpartition('.')[2]}_ranges"
+
+
+def _indexed_column(connection, table: str) -> str | None:
+    """The first column of the index `<table>_ranges`, whoever has made it."""
+    catalog = connection.getMetaData()
+    stored = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+    schema, _, name = stored.rpartition(".")
+    with closing(catalog.getIndexInfo(None, schema or None, name, False, True)) as columns:
+        while columns.next():
+            if (columns.getString("INDEX_NAME") or "").lower() == _index_name(table).lower():
+                return columns.getString("COLUMN_NAME")
+    return None
+
+
+def _in_range(column: str, above: str | None, up_to: str | None) -> str:
+    limits = {">": above, "<=": up_to}
+    tests = [
+        "{} {} '{}'".format(column, comparison, bound.replace("'", "''"))
+        for comparison, bound in limits.items()
+        if bound is not None
+    ]
+    return " AND ".join(tests) or f"{column} IS NOT NULL"
 
 
 def _checked(table: str) -> str:

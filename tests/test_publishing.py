@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter, defaultdict
+from contextlib import closing
 
 import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from checklake.functions.text import as_text
 from checklake.lake import BY_BATCH, Lake
 from checklake.plans import expected
 from checklake.plans.previews import bronze_day_preview, layer_preview, preview_serving
@@ -84,18 +87,50 @@ def test_rows_that_a_repeated_task_wrote_twice_do_not_reach_the_database(
 
 
 def test_a_database_table_is_read_whole_by_several_tasks(spark, tmp_path):
-    database = DatabaseTables(spark, embedded_database_url(spark, str(tmp_path / "db")))
+    url = embedded_database_url(spark, str(tmp_path / "db"))
+    database = DatabaseTables(spark, url, {"numPartitions": "8"})
     amounts = [None, math.nan, -math.inf, 5e-05, *(n / 100 for n in range(200))]
     taxes = report_frame(spark, [(1, amount) for amount in amounts], "type int, taxCollTtl double")
     publish_tables(database, {"taxes": taxes})
 
-    assert database.read("taxes").rdd.getNumPartitions() == 1
     endings = [f"\"taxCollTtl\" LIKE '%{digit}'" for digit in range(10)]
     others = f'"taxCollTtl" IS NULL OR NOT ({" OR ".join(endings)})'
-    stored = database.read("taxes", [*endings, others])
-    assert_same_rows(stored, [("1", None if a is None else repr(a)) for a in amounts])
-    per_task = stored.groupBy(F.spark_partition_id()).count().collect()
-    assert max(row["count"] for row in per_task) < len(amounts) / 5
+    for stored in (database.read("taxes"), database.read("taxes", [*endings, others])):
+        assert_same_rows(stored, [("1", None if a is None else repr(a)) for a in amounts])
+        per_task = stored.groupBy(F.spark_partition_id()).count().collect()
+        assert max(row["count"] for row in per_task) < len(amounts) / 5
+
+
+def test_the_database_visits_only_a_ranges_own_rows(spark, tmp_path):
+    url = embedded_database_url(spark, str(tmp_path / "db"))
+    database = DatabaseTables(spark, url, {"numPartitions": "6"})
+    ids = spark.range(3000).selectExpr("if(id % 3 = 0, 7, nullif(id, 5)) AS id", "'x' AS label")
+    publish_tables(database, {"checks": ids})
+    assert_same_rows(database.read("checks"), as_text(ids).collect())
+
+    visited = []
+    with closing(spark._jvm.java.sql.DriverManager.getConnection(url)) as connection:
+        statement = connection.createStatement()
+        statement.execute("CALL SYSCS_UTIL.SYSCS_SET_RUNTIMESTATISTICS(1)")
+        for condition in database.ranges("checks"):
+            source = database.through_index("checks")
+            query = f'SELECT SUM(LENGTH("label")) FROM {source} WHERE {condition}'
+            with closing(statement.executeQuery(query)) as result:
+                result.next()
+            report = statement.executeQuery("VALUES SYSCS_UTIL.SYSCS_GET_RUNTIMESTATISTICS()")
+            report.next()
+            assert "Table Scan" not in (plan := report.getString(1))
+            visited += map(int, re.findall(r"Number of rows visited=(\d+)", plan))
+    assert len(visited) > 4 and sum(visited) <= 3000 + len(visited)
+
+
+def test_a_table_that_has_no_index_is_read_in_one_scan(spark, tmp_path):
+    url = embedded_database_url(spark, str(tmp_path / "db"))
+    as_text(rows(spark, (1, True))).write.jdbc(url, "taxes")
+    database = DatabaseTables(spark, url)
+    publish_tables(database, {"taxes": rows(spark, (2, None))})
+    assert database.ranges("taxes") == []
+    assert_same_rows(database.read("taxes"), [("1", "True"), ("2", None)])
 
 
 def test_a_partitioned_database_table_is_read_by_batch(spark, tmp_path):
