@@ -6,6 +6,7 @@ its own, in Silver and in the quarantine, so stopping or repeating it loses and
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +22,10 @@ from checklake.session import run_together, union_all
 from checklake.sources.dataset import DRIFTED, read_bronze
 from checklake.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 BY_STEP, LOAD = "step", "load"
-PENDING = "quarantine_pending"
+PENDING, CONSIDERED = "quarantine_pending", "quarantine_fixes_considered"
 ADDRESS = ["table_name", "doc_id", "check_pos", "child_pos"]
 
 # Silver with each row's place in Bronze, by which a released row can be found again.
@@ -43,14 +46,26 @@ def pending_rows(lake: Lake) -> DataFrame:
     return _step(lake, QUARANTINE, LOAD).withColumn("fixes", no_fixes)
 
 
+def late_fixes(lake: Lake, fixes: DataFrame) -> DataFrame:
+    """The fixes that came after their day was applied. To count, they must be entered anew."""
+    last_day = lake.progress.finished(QUARANTINE, "released")
+    if not last_day:
+        return fixes.where("false")
+    closed = fixes.where(F.col("fixed_on") <= date.fromordinal(last_day))
+    considered = lake.silver.read_files(CONSIDERED, fixes.select("fix_id").schema)
+    return closed.join(considered, "fix_id", "anti")
+
+
 def release_rows(lake: Lake, fixes: DataFrame) -> None:
     """Apply the days of `fixes` that come after the last one applied, in order.
 
     A fix counts only for a value that misfitted in a row still in quarantine. It replaces the value
     even if it is null or misfits too, and within a day the greatest `fix_id` wins. After each day,
-    the rows without a misfit move to Silver.
+    the rows without a misfit move to Silver. Any `late_fixes` are reported with a warning.
     """
     applied = lake.progress.finished(QUARANTINE, "released")
+    if applied and (n_late := late_fixes(lake, fixes).count()):
+        log.warning("%d fixes came after their day was applied, and do not count", n_late)
     for (day,) in sorted(fixes.select("fixed_on").distinct().collect()):
         if day.toordinal() > applied:
             _release_day(lake, fixes.where(F.col("fixed_on") == day), day)
@@ -108,11 +123,13 @@ def _release_day(lake: Lake, fixes: DataFrame, day: date) -> None:
     still_bad = " ".join(f"WHEN '{t.name}' THEN {_has_misfit(t)}" for t in lake.tables)
     fixed = pending_rows(lake).join(latest, ADDRESS, "left").withColumn("fixes", F.expr(merged))
     judged = fixed.drop("entered").withColumn("is_bad", F.expr(f"CASE table_name {still_bad} END"))
-    lake.silver.create(PENDING, judged.drop("is_bad").schema)
 
     rows = materialize(judged, "release")
     outputs = {table.name: _typed(rows.where("NOT is_bad"), table) for table in lake.tables}
     outputs[PENDING] = rows.where("is_bad").drop("is_bad")
+    outputs[CONSIDERED] = fixes.select("fix_id")
+    for name in (PENDING, CONSIDERED):
+        lake.silver.create(name, outputs[name].schema)
     run_together(lake.spark, lambda n: lake.silver.replace(n, outputs[n], str(day)), outputs)
     lake.progress.mark(QUARANTINE, "released", day.toordinal())
 

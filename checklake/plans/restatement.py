@@ -2,11 +2,12 @@
 
 What each check has added is stored, so a refresh reads no earlier snapshot: a newer version
 withdraws the stored one, also from another store or day. The checks, the sales and the log are
-committed together with the last batch that they include.
+committed together with the list of deliveries that they include.
 """
 
 from __future__ import annotations
 
+import json
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,8 @@ from checklake.operators.aggregates import summarize
 from checklake.operators.running import Running
 from checklake.operators.versions import CHECK_ID, VERSION_ORDER, identified, newest, versions_table
 from checklake.session import persisted
-from checklake.sources.bronze import Bronze, BronzeTable
+from checklake.sources import files
+from checklake.sources.bronze import Bronze, BronzeTable, Delivery
 from checklake.sources.dataset import open_bronze
 from checklake.sources.scratch import scratch_folder
 from checklake.sources.versioned import Change, KeyedTable, VersionedStore
@@ -46,19 +48,27 @@ def refresh_sales(
     first: date = date.min,
     last: date = date.max,
 ) -> None:
-    """Take in the batches from `first` to `last`, passing over those up to the last one taken."""
-    days = {key: batch_date(key) for key in bronze.batch_keys()}
-    keys = [k for k, d in days.items() if first <= d <= last and not store.has_applied(int(k))]
-    if not keys:
+    """Take in those deliveries of the batches from `first` to `last` that are not included yet.
+
+    A further delivery of a batch, or a batch that was backfilled, is logged with the latest batch
+    that was taken before it, so that the log stays continuous. A snapshot that was made anew can
+    have lost checks; after that, refresh into a new store.
+    """
+    applied, number = _applied_deliveries(store)
+    keys = [key for key in bronze.batch_keys() if first <= batch_date(key) <= last]
+    if not (new := set(bronze.deliveries(keys)) - applied):
         return
+    latest = F.lit(batch_date(max(applied)[0]) if applied else None).cast("date")
     source = versions_table("clsdFlag", "opnBusDt", "chkTtl")
     versions = identified(
-        bronze.documents(keys).flatten(source, on_misfit="null"),
+        bronze.delivered(new).flatten(source, on_misfit="null"),
         "locRef",
         F.when(F.col("clsdFlag"), F.unix_date(valid_date("opnBusDt"))).alias("day"),
         cents("chkTtl").alias("total"),
-        F.unix_date("ingestion_date").alias("batch"),
+        F.unix_date(F.greatest("ingestion_date", latest)).alias("batch"),
     )
+    included = json.dumps(sorted(applied | new))
+    files.create_text(store.spark, f"{store.location}/deliveries/{number}", included)
     touched = store.region(CHECKS, versions)
     candidates = store.read(touched).unionByName(versions, allowMissingColumns=True)
     with persisted(newest(candidates, [CHECK_ID, "batch"], VERSION_ORDER)) as by_batch:
@@ -69,11 +79,21 @@ def refresh_sales(
             store.commit(
                 Change(touched, newest(by_batch.drop("batch"), [CHECK_ID], VERSION_ORDER)),
                 Change(restated, sales.where("n > 0")),
-                Change(logged, store.read(logged).unionByName(_log_entries(figures))),
-                trigger_id=int(keys[-1]),
+                Change(logged, _extended(store.read(logged), _log_entries(figures))),
+                trigger_id=number,
             )
 
 
+def _applied_deliveries(store: VersionedStore) -> tuple[set[Delivery], int]:
+    """The list that the last commit names by its number, and the number for the next list."""
+    n_lists = len(files.names_in(store.spark, f"{store.location}/deliveries"))
+    committed = max(filter(store.has_applied, range(n_lists)), default=None)
+    if committed is None:
+        return set(), n_lists
+    listed = files.read_text(store.spark, f"{store.location}/deliveries/{committed}")
+    return set(map(tuple, json.loads(listed))), n_lists
+
+
 def _differences(by_batch: DataFrame) -> DataFrame:
     """What each batch adds to each store's day. Stored versions, without a batch, come first."""
     version = f"struct({', '.join(VERSION_ORDER)}, locRef, day, total)"
@@ -102,6 +122,18 @@ def _log_entries(figures: DataFrame) -> DataFrame:
     ).where("batch IS NOT NULL")
 
 
+def _extended(log: DataFrame, entries: DataFrame) -> DataFrame:
+    """The log with new entries. One for a batch and store-day that it has continues that row."""
+    both = log.withColumn("age", F.lit(0)).unionByName(entries.withColumn("age", F.lit(1)))
+    ends = {
+        f"{figure}_{end}": f"{pick}({figure}_{end}, age)"
+        for figure in ("checks", "sales")
+        for end, pick in (("before", "min_by"), ("after", "max_by"))
+    }
+    merged = summarize(both, ["batch", "locRef", "day"], **ends)
+    return merged.where("checks_before <> checks_after OR sales_before <> sales_after")
+
+
 def read_log(store: VersionedStore) -> DataFrame:
     """For each batch, the store-days that it changed, with their figures before and after."""
     return store.read(LOG).select(

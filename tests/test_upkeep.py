@@ -5,19 +5,22 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from checklake.lake import Lake
 from checklake.plans import release
+from checklake.plans.landing import land_raw_files
 from checklake.plans.migration import TableChange, migrate_silver, silver_schema_migration
 from checklake.plans.quarantine import load_with_quarantine
 from checklake.plans.restatement import SALES, read_log, refresh_sales
+from checklake.reports.sales import daily_store_sales
 from checklake.reports.star import CHECK_FIELDS, build_star
 from checklake.schemas import BIGINT, DOUBLE, GUEST_CHECKS, INT, TAXES
 from checklake.sources.catalog import CatalogTables
 from checklake.sources.dataset import DRIFTED, open_bronze, read_bronze, read_check_versions
 from checklake.sources.versioned import VersionedStore
 from tests.compare import assert_same_rows, tuples
-from tests.samples import DAY, check, document, landed, line, tax, write_export
+from tests.samples import DAY, check, document, drop_file, landed, line, tax, write_export
 
 FIRST, SECOND = date(2025, 4, 14), date(2025, 4, 15)
 FIX = ("fix_id", "fixed_on", "table_name", "doc_id", "check_pos", "child_pos", "column_name")
@@ -64,7 +67,7 @@ def test_rows_are_released_on_the_day_that_their_last_misfit_is_fixed(spark, exp
     )
 
 
-def test_a_stopped_release_is_finished_without_doubling(spark, export, monkeypatch):
+def test_a_stopped_release_is_finished_without_doubling(spark, export, monkeypatch, caplog):
     replace = CatalogTables.replace
 
     def failing(tables, name, rows, value):
@@ -92,6 +95,12 @@ def test_a_stopped_release_is_finished_without_doubling(spark, export, monkeypat
     )
     assert release.pending_rows(lake).where("doc_id = 1").first().fixes == {"taxRate": "1e1"}
 
+    assert "came after" not in caplog.text
+    with_late = fixes.union(fixes.where("fix_id = 8").withColumn("fix_id", F.lit(10)))
+    release.release_rows(lake, with_late)
+    assert "1 fixes came after" in caplog.text
+    assert_same_rows(release.late_fixes(lake, with_late).select("fix_id"), [(10,)])
+
 
 def test_history_and_new_batches_read_as_one_table(spark, export):
     checks = silver_schema_migration(spark, export)
@@ -134,6 +143,20 @@ def test_a_refresh_rewrites_only_the_changed_days_and_can_be_repeated(spark, tmp
     assert sorted(row[3:5] for row in tuples(read_log(store).toArrow())) == [(0, 1)] * 3 + [(1, 0)]
 
 
+def test_a_second_delivery_and_a_backfilled_day_are_restated(spark, lake, tmp_path):
+    for number, (days_later, total) in enumerate([(0, 10), (0, 20), (1, 5), (-1, 100)]):
+        drop_file(lake.raw, f"{number}/erp.json", document(check(number, chkTtl=total)))
+        land_raw_files(lake, f"{lake.raw}/{number}", DAY + timedelta(days_later))
+        store = VersionedStore(spark, str(tmp_path))
+        refresh_sales(store, lake.bronze)
+
+    (reported,) = daily_store_sales(spark, lake.root).collect()
+    (stored,) = store.read(SALES).collect()
+    assert (stored.n, stored.total / 100) == (reported.n_checks, reported.net_sales) == (4, 135)
+    logged = sorted((row[0], *row[3:]) for row in read_log(store).collect())
+    assert logged == [(DAY, 0, 2, 0, 30), (DAY + timedelta(1), 2, 4, 30, 135)]
+
+
 def test_a_discount_without_a_positive_line_is_reported(spark, tmp_path):
     checks = check(1, dscTtl=-1, detailLines=[line(aggTtl=-2.0)]), check(2, dscTtl=-1)
     export = write_export(tmp_path, bronze_docs=landed(document(*checks)))
