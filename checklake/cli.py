@@ -22,12 +22,11 @@ from checklake.plans.migration import TableChange, migrate_silver
 from checklake.plans.previews import preview_bronze, preview_serving
 from checklake.plans.publishing import PublishFailed, publish_batch, publish_history
 from checklake.plans.steps import query_silver
-from checklake.quality.raw_files import with_verdicts
+from checklake.quality.raw_files import check_raw_folder
 from checklake.schemas import DATED_TABLES, SILVER_TABLES
 from checklake.session import build_session
 from checklake.sources.jdbc import serving_settings
 from checklake.sources.ledger import SILVER
-from checklake.sources.raw import list_raw_files
 from checklake.streaming.ingest import unreadable_files, watch_bronze, watch_raw
 
 log = logging.getLogger("checklake")
@@ -141,8 +140,7 @@ def _unreadable(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _check_raw(spark: SparkSession, options: argparse.Namespace) -> None:
-    verdicts = with_verdicts(list_raw_files(spark, options.folder).files)
-    _deliver(verdicts.select("path", "status", "n_bytes", "n_docs", "n_checks"), options)
+    _deliver(check_raw_folder(spark, options.folder), options)
 
 
 def _watch_raw(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -15,7 +15,6 @@ from checklake.functions.batch_keys import batch_date, batch_key, batch_key_of
 from checklake.functions.text import as_text
 from checklake.lake import Lake
 from checklake.operators.aggregates import summarize
-from checklake.operators.json_documents import with_documents
 from checklake.plans.landing import land_raw_files
 from checklake.plans.loading import inspect_batches
 from checklake.plans.publishing import publish_tables, read_serving
@@ -44,23 +43,17 @@ from checklake.sources.dataset import (
     read_silver,
 )
 from checklake.sources.documents import Documents
-from checklake.sources.raw import (
-    infer_document_schema,
-    read_json_documents,
-    restore_raw_files,
-    restored_file_id,
-)
+from checklake.sources.raw import restore_raw_files, restored_file_id
+from checklake.sources.raw_documents import scan_documents
 from checklake.sources.scratch import scratch_folder
 
 
 def scan_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What Spark's own multi-line reader finds in the readable files, under an inferred schema."""
-    folder = scratch_folder(spark, "readable")
-    readable = with_documents(read_deliveries(spark, data_dir)).where("array_size(documents) > 0")
-    restore_raw_files(readable, folder)
-    documents = read_json_documents(spark, folder, infer_document_schema(spark, folder))
-    undated = documents.withColumn("ingestion_date", F.expr("date(NULL)"))
-    return describe_documents(Documents.of(undated)).drop("batch_key", "ingestion_date")
+    """What a scan of the files finds under an inferred schema, without landing anything."""
+    folder = scratch_folder(spark, "raw")
+    restore_raw_files(read_deliveries(spark, data_dir), folder)
+    documents = Documents.of(scan_documents(spark, folder))
+    return describe_documents(documents).drop("batch_key", "ingestion_date")
 
 
 def consumed_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import VariantType
 
@@ -27,10 +27,14 @@ from checklake.operators.running import Running, sliced_by_range, with_running
 from checklake.schemas import CHECK_FIELDS, DOCUMENT, ITEM_FIELDS, LINE_FIELDS, TAX_FIELDS
 from checklake.session import report_frame
 from checklake.sources.dataset import read_deliveries
+from checklake.sources.raw import list_raw_files
+from checklake.sources.raw_ranges import parse_raw_files
 from checklake.sources.scratch import materialize, scratch_folder
 
 NO_CHECKS, MISFIT, OK = "no_checks", "misfit", "ok"
 
+_PART = Field("item", VariantType())
+_HAS_MISFIT = f"exists(parts, item -> {convert(_PART, DOCUMENT).misfit})"
 _DECLARED_KEYS = {
     "check": [*CHECK_FIELDS, "taxes", "detailLines"],
     "tax": [*TAX_FIELDS],
@@ -44,30 +48,47 @@ def with_verdicts(files: DataFrame) -> DataFrame:
 
     The status is the first that applies: empty, malformed, no_checks, misfit or ok.
     """
-    document = Field("item", VariantType())
-    checks = document.child("guestChecks").as_list()
-    parts = F.expr(f"flatten(transform(documents, doc -> {PARTS}))")
-    parsed = with_documents(files).withColumn("parts", parts)
-    counted = parsed.withColumns(
+    counted = _with_parts(with_documents(files)).withColumns(
         {
             "status": readability(),
             "n_bytes": F.expr("bigint(coalesce(octet_length(body), 0))"),
             "n_docs": list_length("documents"),
-            "n_checks": sum_over("parts", f"array_size({checks.sql})"),
         }
     )
     # Nearly every file parses under the declared types, which rules out a misfit in one cheap
     # pass. Only the others are tested value by value, which accepts 2.0 as an int, for one.
     strict = f"STRUCT<guestChecks: {DOCUMENT['guestChecks'].dataType.simpleString()}, _bad: STRING>"
     options = "map('columnNameOfCorruptRecord', '_bad', 'allowNonNumericNumbers', 'false')"
-    status = f"""CASE
-        WHEN status <> '{READABLE}' THEN status
-        WHEN n_checks = 0 THEN '{NO_CHECKS}'
-        WHEN from_json(body, '{strict}', {options})._bad IS NULL THEN '{OK}'
-        WHEN exists(parts, item -> {convert(document, DOCUMENT).misfit}) THEN '{MISFIT}'
-        ELSE '{OK}'
-    END"""
-    return counted.withColumn("status", F.expr(status)).drop("documents", "parts")
+    is_suspect = f"from_json(body, '{strict}', {options})._bad IS NOT NULL"
+    status = _status(f"if({is_suspect}, {_HAS_MISFIT}, false)")
+    return counted.withColumn("status", status).drop("documents", "parts")
+
+
+def check_raw_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """What `with_verdicts` tells, for each `path` in a folder. Many tasks share a large file."""
+    with parse_raw_files(list_raw_files(spark, folder)) as parsed:
+        pieces = _with_parts(parsed.pieces)
+        found = summarize(pieces, ["path"], n="sum(n_checks)", is_bad=f"bool_or({_HAS_MISFIT})")
+        counted = parsed.files.drop("documents").join(found, "path", "left").fillna(0)
+        judged = counted.withColumnRenamed("n", "n_checks").withColumn("status", _status("is_bad"))
+        return materialize(judged.select("path", "status", "n_bytes", "n_docs", "n_checks"), "raw")
+
+
+def _with_parts(parsed: DataFrame) -> DataFrame:
+    with_parts = parsed.selectExpr("*", f"flatten(transform(documents, doc -> {PARTS})) AS parts")
+    checks = _PART.child("guestChecks").as_list()
+    return with_parts.withColumn("n_checks", sum_over("parts", f"array_size({checks.sql})"))
+
+
+def _status(has_misfit: str) -> Column:
+    return F.expr(
+        f"""CASE
+            WHEN status <> '{READABLE}' THEN status
+            WHEN n_checks = 0 THEN '{NO_CHECKS}'
+            WHEN {has_misfit} THEN '{MISFIT}'
+            ELSE '{OK}'
+        END"""
+    )
 
 
 def quarantine_files(files: DataFrame, location: str) -> DataFrame:

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from checklake.operators import json_documents
-from checklake.operators.json_documents import variant_documents, without_twins
-from checklake.operators.json_shapes import discover_shape
+from checklake.operators.json_documents import without_twins
 from checklake.operators.stamping import KNOWN_NAMES
 from checklake.session import CASE_SENSITIVE, report_frame, session_with
 from checklake.sources import files
@@ -36,8 +35,8 @@ def read_json_documents(
 ) -> DataFrame:
     """One row per document in the JSON files under `path`; a file that cannot be read is an error.
 
-    A multi-line file holds one document or an array of them, and is read by one task. Pass
-    `multiline=False` for JSON Lines, of which only the first line would be read otherwise.
+    This is Spark's own reader, which gives a multi-line file to one task; `scan_documents` splits
+    it. Pass `multiline=False` for JSON Lines, of which only the first line would be read otherwise.
     A `schema` saves the pass that infers one, but drops the fields that it does not name. Of names
     that differ only in case, all but one get an underscore added, as they do in Bronze.
     """
@@ -51,15 +50,6 @@ def read_json_documents(
     return documents.select(F.struct("*").cast(distinct).alias("document")).select("document.*")
 
 
-def infer_document_schema(spark: SparkSession, folder: str) -> StructType:
-    """The schema that holds every document in the readable files under `folder`.
-
-    Spark's multi-line reader can infer it too, but gives one task up to 128 MB of files however
-    many they are, and is slow to open each. Here small files are spread over all cores.
-    """
-    return discover_shape(variant_documents(read_raw_files(spark, folder))).struct_type
-
-
 def write_json_lines(documents: DataFrame, location: str) -> None:
     """Write one line of JSON per document, null fields included. Such files can be split."""
     documents.write.json(location, ignoreNullFields=False)

@@ -23,6 +23,7 @@ from checklake.sources import raw
 from checklake.sources.bronze import Bronze
 from checklake.sources.documents import Documents
 from checklake.sources.raw import read_json_documents
+from checklake.sources.raw_documents import infer_document_schema
 from tests.compare import assert_same_rows, tuples
 from tests.samples import (
     DAY,
@@ -64,7 +65,7 @@ def test_the_schema_is_the_one_that_sparks_reader_infers(lake):
     land_raw_files(lake, batch_date=DAY)
     inferred = read_json_documents(lake.spark, lake.raw)
     assert lake.bronze.read(KEY).select(inferred.columns).dtypes == inferred.dtypes
-    assert raw.infer_document_schema(lake.spark, lake.raw) == inferred.schema
+    assert infer_document_schema(lake.spark, lake.raw) == inferred.schema
 
 
 def test_the_batch_date_defaults_to_today(lake):

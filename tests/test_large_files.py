@@ -27,7 +27,9 @@ from checklake.quality import raw_files
 from checklake.quality.batches import batch_key_calendar
 from checklake.quality.inventory import describe_documents
 from checklake.sources import files
+from checklake.sources.documents import Documents
 from checklake.sources.raw import list_raw_files
+from checklake.sources.raw_documents import scan_documents
 from checklake.sources.raw_ranges import parse_raw_files
 from tests.by_hand import Delivery
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
@@ -173,6 +175,20 @@ def test_a_document_is_parsed_by_several_tasks_and_read_as_one(spark, monkeypatc
     assert preview_bronze(lake.bronze, KEY).count() == 1
 
 
+def test_a_folder_is_checked_and_scanned_in_pieces(spark, tmp_path, monkeypatch, cut_everything):
+    monkeypatch.setattr(stamping, "SECTION_CHECKS", 2)
+    cut_everything()
+    late_misfit = document(*map(check, range(4)), check(gstCnt=2.5))
+    bodies = {"ok": TRAPS, "misfit": late_misfit, "malformed": TRAPS[:-1], "no_checks": [{}, {}]}
+    for status, body in (bodies | {"empty": ""}).items():
+        drop_file(tmp_path, status, body)
+    verdicts = raw_files.check_raw_folder(spark, str(tmp_path)).collect()
+    assert all(row.path.endswith(f"/{row.status}") for row in verdicts)
+    assert sorted(row[3:] for row in verdicts) == [(0, 0), (0, 0), (1, 3), (1, 5), (2, 0)]
+    scanned = describe_documents(Documents.of(scan_documents(spark, str(tmp_path))))
+    assert sorted(row.n_checks for row in scanned.collect()) == [0, 0, 3, 5]
+
+
 def test_chain_files_match_their_sql_when_cut(spark, typical_dir, monkeypatch, cut_everything):
     monkeypatch.setattr(stamping, "SECTION_CHECKS", 50)
     cut_everything(range_bytes=100_003, max_whole_bytes=200_000)

@@ -39,12 +39,12 @@ def test_bronze_holds_every_document_of_every_readable_file(spark, data_dir):
     assert_same_rows(replay.raw_to_bronze(spark, data_dir), expected)
 
 
-def test_the_plain_json_reader_finds_the_same_documents(spark, data_dir):
+def test_a_scan_without_a_lake_finds_the_same_documents(spark, data_dir):
     expected = [_sizes(doc) for _, _, doc in by_hand.documents(data_dir)]
     assert_same_rows(steps.scan_json_documents(spark, data_dir), expected)
 
 
-def test_the_plain_json_reader_is_not_given_unreadable_files(spark, tmp_path):
+def test_a_scan_passes_over_unreadable_files(spark, tmp_path):
     # The cut-off and blank bodies are made up for the test.
     docs = [samples.document(None, samples.check(taxes=None)), {"status": 429}, {}]
     bodies = [json.dumps(docs[0], indent=1), json.dumps(docs[1:]), '{"cut": ', "[]", " ", None]
