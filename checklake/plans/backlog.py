@@ -39,7 +39,7 @@ def open_deliveries(lake: Lake, *states: str) -> list[OpenDelivery]:
         return landing_no in numbers if apart else landing_no <= max(numbers, default=-1)
 
     # Snapshots that lie outside the lake have no receipt, and are known once they are loaded.
-    known = {(key, n) for (key, stage), numbers in marks.items() for n in numbers}
+    known = {(key, n) for (key, _), numbers in marks.items() for n in numbers}
     found = {}
     for delivery in sorted(known.union(receipt[:2] for receipt in lake.ledger.receipts())):
         if not has_mark(*delivery, SILVER):
@@ -48,5 +48,6 @@ def open_deliveries(lake: Lake, *states: str) -> list[OpenDelivery]:
             state = UNPUBLISHED
         else:
             continue
-        found[delivery if apart else delivery[0], state] = OpenDelivery(*delivery, state)
+        unit = delivery if apart else delivery[0]
+        found[unit, state == UNPUBLISHED] = OpenDelivery(*delivery, state)
     return sorted(each for each in found.values() if each.state in states or not states)

@@ -81,7 +81,7 @@ def _catch_up(lake: Lake, run: DailyRun, own_key: str) -> None:
         with _stage(run, key, SILVER):
             if layout == BY_DELIVERY:
                 load_delivery(lake, key, landing_no)
-            elif lake.progress.finished(key, SILVER) < max(landing_no, 1):
+            else:
                 load_batch(lake, key, 0 if layout else lake.progress.finished(key, SILVER))
             run.loaded.append(delivery.name)
     if not any(failure.stage == SERVING for failure in run.failures):

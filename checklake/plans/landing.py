@@ -122,7 +122,8 @@ def _waiting_files(lake: Lake, folders: list[str], receipts: list[Receipt]) -> L
     recent = [receipt for receipt in receipts if receipt.newest >= listed.oldest]
     if not recent:
         return listed
-    new = Listing.of(listed.files.drop("body").join(lake.ledger.read(recent), list(FILE), "anti"))
+    untaken = listed.files.drop("body").join(lake.ledger.read(recent), list(FILE), "anti")
+    new = Listing.of(untaken, listed.by_ranges)
     if new.n_files in (0, listed.n_files):
         return listed if new.n_files else None
     # Either filter reaches the scan, which then passes over the files that were taken before.

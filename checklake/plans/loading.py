@@ -21,6 +21,7 @@ from checklake.lake import BY_BATCH, Lake
 from checklake.operators.flatten import batch_totals, flatten_with_faults
 from checklake.schemas import Table
 from checklake.session import observed, run_together
+from checklake.sources.bronze import Bronze
 from checklake.sources.catalog import PART
 from checklake.sources.documents import Documents
 from checklake.sources.ledger import REJECTED, SILVER
@@ -99,8 +100,8 @@ def load_documents(lake: Lake, documents: Documents, keys: Sequence[str]) -> lis
 def finish_stopped_writes(lake: Lake) -> None:
     """Declare Silver, and complete the landings and loads that a run died in after their commit."""
     lake.declare_silver()
-    if receipts := lake.ledger.receipts():
-        lake.bronze.reveal(receipt[:2] for receipt in receipts)
+    if isinstance(lake.bronze, Bronze):
+        lake.bronze.reveal(receipt[:2] for receipt in lake.ledger.receipts())
     finish_commits(lake.silver, then=partial(_mark_loaded, lake))
 
 

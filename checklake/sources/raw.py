@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from checklake.operators import json_documents
 from checklake.operators.json_documents import without_twins
+from checklake.operators.lookup import look_up
 from checklake.operators.stamping import KNOWN_NAMES
 from checklake.session import CASE_SENSITIVE, report_frame, session_with
 from checklake.sources import files
@@ -56,24 +57,26 @@ def write_json_lines(documents: DataFrame, location: str) -> None:
 
 
 class Listing(NamedTuple):
-    """Raw files: how many, the oldest one's time in microseconds, and the large ones' size."""
+    """Raw files: how many, the oldest one's time in microseconds, and the large ones' size.
+
+    `by_ranges` says whether Arrow reaches their store, so that a large one can be read in ranges.
+    """
 
     files: DataFrame
+    by_ranges: bool
     n_files: int
     oldest: int | None
     large_bytes: int
-    any_path: str | None
 
     @classmethod
-    def of(cls, described: DataFrame) -> Listing:
+    def of(cls, described: DataFrame, by_ranges: bool) -> Listing:
         """Count files without opening them."""
         totals = described.selectExpr(
             "count(*)",
             "min(unix_micros(modified_at))",
             f"coalesce(sum(if(n_bytes > {json_documents.MAX_WHOLE_BYTES}, n_bytes, 0)), 0)",
-            "max(path)",
         )
-        return cls(described, *totals.first())
+        return cls(described, by_ranges, *totals.first())
 
 
 def read_raw_files(spark: SparkSession, *folders: str) -> DataFrame:
@@ -89,8 +92,9 @@ def read_raw_files(spark: SparkSession, *folders: str) -> DataFrame:
 
 
 def list_raw_files(spark: SparkSession, *folders: str) -> Listing:
-    """Like `read_raw_files`, with the files of zero bytes too."""
-    scanned = Listing.of(read_raw_files(spark, *folders))
+    """Like `read_raw_files`, for folders of one store, with the files of zero bytes too."""
+    by_ranges = files.arrow_reaches(files.qualified(spark, folders[0]))
+    scanned = Listing.of(read_raw_files(spark, *folders), by_ranges)
     # Spark's index of the folders has the empty files too. It goes to a table within the JVM.
     indexed = scanned.files._jdf.inputFiles()
     if len(indexed) == scanned.n_files:
@@ -100,7 +104,8 @@ def list_raw_files(spark: SparkSession, *folders: str) -> Listing:
         spark._jvm.org.apache.spark.sql.Encoders.STRING(),
     )
     empty = empty_files(DataFrame(addresses.toDF(), spark), scanned.files)
-    return Listing.of(scanned.files.unionByName(empty.withColumn("address", F.xxhash64("path"))))
+    addressed = empty.withColumn("address", F.xxhash64("path"))
+    return Listing.of(scanned.files.unionByName(addressed), by_ranges)
 
 
 def empty_files(addresses: DataFrame, scanned: DataFrame) -> DataFrame:
@@ -169,8 +174,9 @@ def restore_block_files(blocks: DataFrame, folder: str) -> None:
 
     A store takes a file from one writer, so one task streams each, a few blocks at a time.
     """
-    latest = _daily_folder("max(arrived_at) OVER (PARTITION BY file_id)").alias("subfolder")
-    in_order = blocks.select("*", latest).sortWithinPartitions("file_id", "block_no", "block_id")
+    latest = blocks.groupBy("file_id").agg(_daily_folder("max(arrived_at)").alias("subfolder"))
+    dated = look_up(blocks, materialize(latest, "arrivals"), ["file_id"], "block_id")
+    in_order = dated.repartition("file_id").sortWithinPartitions("file_id", "block_no", "block_id")
     _write_files(in_order.select("subfolder", "file_id", "text"), folder)
 
 

@@ -56,10 +56,9 @@ class Parsed(NamedTuple):
 def parse_raw_files(listing: Listing) -> Iterator[Parsed]:
     """Parse the files once, for one block of work. One bad piece makes a whole file unreadable.
 
-    Ranges are read through Arrow. On a store that Arrow does not reach, a large file is cut within
-    one task instead, with the same result.
+    A large file that cannot be read by ranges is cut within one task, with the same result.
     """
-    if not listing.large_bytes or not files.arrow_reaches(listing.any_path):
+    if not (listing.large_bytes and listing.by_ranges):
         with persisted(parsed_files(listing.files, any_large=listing.large_bytes > 0)) as whole:
             yield Parsed(whole, whole)
         return

@@ -46,6 +46,7 @@ def watch_raw(
     if archive:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
     checkpoint = f"{lake.root}/control/raw_stream"
+    by_ranges = files.arrow_reaches(files.qualified(lake.spark, lake.raw))
 
     def land(arrived: DataFrame, trigger_id: int) -> None:
         # Spark logs a trigger's files of zero bytes with the others, but makes no rows of them.
@@ -53,7 +54,7 @@ def watch_raw(
             f"{checkpoint}/sources/0/{{{trigger_id},{trigger_id}.compact}}"
         )
         addresses = logged.where(F.col("batchId") == trigger_id).select("path")
-        with persisted(arrived), parse_raw_files(Listing.of(arrived)) as parsed:
+        with persisted(arrived), parse_raw_files(Listing.of(arrived, by_ranges)) as parsed:
             _land(lake, parsed, schema, trigger_id)
             empty = empty_files(addresses, arrived).withColumn("status", F.lit(EMPTY))
             report = parsed.files.where(F.col("status") != READABLE).select(*_REPORT)
@@ -63,7 +64,7 @@ def watch_raw(
     # A trigger reads every column of its stream, and a large file must not be read as one value.
     stream = describe_files(reader.load(lake.raw))
     is_large = F.col("n_bytes") > json_documents.MAX_WHOLE_BYTES
-    if files.arrow_reaches(files.qualified(lake.spark, lake.raw)):
+    if by_ranges:
         stream = stream.where(~is_large).unionByName(stream.where(is_large).drop("body"), True)
     return start(stream, land, checkpoint, every)
 
