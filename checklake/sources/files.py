@@ -39,6 +39,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The name under which the operating system knows a path, or None if it is in another store."""
+    scheme, _, name = qualified(spark, path).partition(":")
+    return name if scheme == "file" else None
+
+
 def arrow_address(qualified_path: str) -> str:
     """The URI under which Arrow's file systems, which executors can use, know a path."""
     scheme, _, rest = qualified_path.partition(":")

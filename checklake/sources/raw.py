@@ -7,6 +7,7 @@ from contextlib import suppress
 from datetime import date, datetime
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from checklake.operators import json_documents
 from checklake.operators.json_documents import without_twins
 from checklake.operators.lookup import look_up
+from checklake.operators.running import SLICE, Running, with_running
 from checklake.operators.stamping import KNOWN_NAMES
 from checklake.session import CASE_SENSITIVE, report_frame, session_with
 from checklake.sources import files
@@ -26,6 +28,8 @@ from checklake.workers import ship_library
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 # Up to this many empty files are looked up without starting a job for it.
 MAX_DRIVER_LOOKUPS = 32
+# Consecutive blocks of a file that one task writes: about 2 MB.
+BLOCKS_PER_SLICE = 64
 
 _DAY_IN_PATH = "/arrival_date=([0-9]{4}-[0-9]{2}-[0-9]{2})/"
 _BYTE_ORDER_MARK = "X'EFBBBF'"
@@ -172,12 +176,34 @@ def restore_raw_files(deliveries: DataFrame, folder: str, subfolder: Column | No
 def restore_block_files(blocks: DataFrame, folder: str) -> None:
     """Put files together from their logged blocks, each under the day on which its last arrived.
 
-    A store takes a file from one writer, so one task streams each, a few blocks at a time.
+    On a shared mount, many tasks write their blocks into place. Other stores take a file from one
+    writer only, so there one task streams each. A task that runs again writes the same bytes.
     """
+    spark, order = blocks.sparkSession, ["block_no", "block_id"]
     latest = blocks.groupBy("file_id").agg(_daily_folder("max(arrived_at)").alias("subfolder"))
     dated = look_up(blocks, materialize(latest, "arrivals"), ["file_id"], "block_id")
-    in_order = dated.repartition("file_id").sortWithinPartitions("file_id", "block_no", "block_id")
-    _write_files(in_order.select("subfolder", "file_id", "text"), folder)
+    files.ensure_exists(spark, folder)
+    if (root := files.mounted_path(spark, folder)) is None:
+        in_order = dated.repartition("file_id").sortWithinPartitions("file_id", *order)
+        _write_files(in_order.select("subfolder", "file_id", "text"), folder)
+        return
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.columns, strict=True))
+        for (subfolder, file_id), own in groupby(rows, itemgetter(0, 1)):
+            path = Path(f"{root}/{subfolder}/file_id={file_id}.json")
+            path.parent.mkdir(exist_ok=True)
+            path.touch()
+            with path.open("r+b") as file:
+                for *_, start, text in own:
+                    file.seek(start.as_py())
+                    file.write(text.as_buffer() or b"")
+        return iter(())
+
+    sliced = dated.withColumn(SLICE, F.expr(f"block_no div {BLOCKS_PER_SLICE}"))
+    placed = with_running(sliced, ["file_id"], order, start=Running("sum", "octet_length(text)"))
+    rows = placed.selectExpr("subfolder", "file_id", "start", "binary(text) AS text")
+    rows.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
 
 
 def _daily_folder(time: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import os
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from hypothesis import given, settings
@@ -26,7 +26,8 @@ from checklake.plans.schemaless import shred_nested_lists
 from checklake.quality import raw_files
 from checklake.quality.batches import batch_key_calendar
 from checklake.quality.inventory import describe_documents
-from checklake.sources import files
+from checklake.session import report_frame
+from checklake.sources import files, raw
 from checklake.sources.documents import Documents
 from checklake.sources.raw import list_raw_files
 from checklake.sources.raw_documents import scan_documents
@@ -194,3 +195,16 @@ def test_chain_files_match_their_sql_when_cut(spark, typical_dir, monkeypatch, c
     cut_everything(range_bytes=100_003, max_whole_bytes=200_000)
     checks = replay.raw_large_file_landing(spark, typical_dir)
     assert_matches_sql(checks, CHECKS_OF_CHAIN_FILES, typical_dir)
+
+
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_blocks_become_the_same_file_on_any_store(spark, tmp_path, monkeypatch, is_mounted):
+    monkeypatch.setattr(raw, "BLOCKS_PER_SLICE", 3)
+    if not is_mounted:
+        monkeypatch.setattr(files, "mounted_path", lambda *_: None)
+    texts = ["寿司", "", "a\r\n", "é"] * 10
+    rows = [(n, 7, DAY + timedelta(n == 5), n // 2, text) for n, text in enumerate(texts)]
+    columns = "block_id long, file_id long, arrived_at date, block_no int, text string"
+    raw.restore_block_files(report_frame(spark, rows[::-1], columns), str(tmp_path / "a b"))
+    restored = tmp_path / f"a b/arrival_date={DAY + timedelta(1)}/file_id=7.json"
+    assert restored.read_bytes() == "".join(texts).encode()
