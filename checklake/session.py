@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -30,6 +31,8 @@ DEFAULT_SETTINGS = LENIENT_KEYS | {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_companions: WeakKeyDictionary[SparkSession, dict] = WeakKeyDictionary()
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -73,6 +76,19 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return private
 
 
+def _companion(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    """Like `session_with`, but the same session for as long as neither one's settings change.
+
+    Spark compiles its generated code anew for every session, on the driver and on each executor.
+    """
+    known, wanted = _companions.setdefault(spark, {}), frozenset(settings.items())
+    private, as_made = known.get(wanted, (None, None))
+    if private is None or as_made != (spark.conf.getAll, private.conf.getAll):
+        private = session_with(spark, settings)
+        known[wanted] = private, (spark.conf.getAll, private.conf.getAll)
+    return private
+
+
 @contextmanager
 def under_settings(frame: DataFrame, settings: dict[str, str]) -> Iterator[DataFrame]:
     """The frame in a session with these settings. The caller's session stays as it is."""
@@ -80,7 +96,7 @@ def under_settings(frame: DataFrame, settings: dict[str, str]) -> Iterator[DataF
     if all(spark.conf.get(name) == value for name, value in settings.items()):
         yield frame
         return
-    private = session_with(spark, settings)
+    private = _companion(spark, settings)
     view = f"shared_{uuid4().hex}"
     # Dropping a view unpersists the frame that it was made of, so that must not be the caller's.
     frame.where("true").createGlobalTempView(view)

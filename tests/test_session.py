@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from checklake.session import CASE_SENSITIVE, persisted, under_settings
+from checklake.session import CASE_SENSITIVE, persisted, session_with, under_settings
 
 
 def test_a_frame_under_other_settings_stays_persisted(spark):
@@ -11,3 +11,18 @@ def test_a_frame_under_other_settings_stays_persisted(spark):
             assert exact.sparkSession.conf.get("spark.sql.caseSensitive") == "true"
         assert frame.storageLevel.useMemory and exact.collect() == frame.collect()
     assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_the_other_session_is_used_again_until_a_setting_changes(spark):
+    own, zone = session_with(spark, {}), "spark.sql.session.timeZone"
+
+    def other():
+        with under_settings(own.range(1), CASE_SENSITIVE) as exact:
+            return exact.sparkSession
+
+    first = other()
+    assert other() is first
+    own.conf.set(zone, "Asia/Tokyo")
+    assert other().conf.get(zone) == "Asia/Tokyo" != first.conf.get(zone)
+    other().conf.set("spark.sql.caseSensitive", "false")
+    assert other().conf.get("spark.sql.caseSensitive") == "true"
