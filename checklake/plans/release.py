@@ -1,7 +1,7 @@
 """Releasing quarantined rows into Silver once clerks have corrected their values.
 
-Each day's release is worked out from the quarantine of the day before and replaces partitions of
-its own, in Silver and in the quarantine, so stopping or repeating it loses and doubles nothing.
+The quarantine is never rewritten. A day stores the fixes so far of just the rows that it corrects,
+and replaces partitions of its own, so stopping or repeating it loses and doubles nothing.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from checklake.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 BY_STEP, LOAD = "step", "load"
-PENDING, CONSIDERED = "quarantine_pending", "quarantine_fixes_considered"
+CORRECTED, CONSIDERED = "quarantine_corrected", "quarantine_fixes_considered"
 ADDRESS = ["table_name", "doc_id", "check_pos", "child_pos"]
 
 # Silver with each row's place in Bronze, by which a released row can be found again.
@@ -39,11 +39,18 @@ ADDRESSED_TABLES = tuple(
 
 def pending_rows(lake: Lake) -> DataFrame:
     """The rows that are still in quarantine, with their original values and the `fixes` so far."""
-    last_day = lake.progress.finished(QUARANTINE, "released")
-    if last_day:
-        return _step(lake, PENDING, str(date.fromordinal(last_day)))
+    set_aside = _step(lake, QUARANTINE, LOAD)
     no_fixes = F.expr("CAST(map() AS MAP<STRING, STRING>)")
-    return _step(lake, QUARANTINE, LOAD).withColumn("fixes", no_fixes)
+    last_day = lake.progress.finished(QUARANTINE, "released")
+    if not last_day:
+        return set_aside.withColumn("fixes", no_fixes)
+    # A day that was stopped may have stored its corrections, but they count only with its mark.
+    applied = lake.silver.read(CORRECTED).where(F.col(BY_STEP) <= str(date.fromordinal(last_day)))
+    latest = F.max_by(F.struct("fixes", "is_bad"), BY_STEP).alias("latest")
+    rows = set_aside.join(applied.groupBy(*ADDRESS).agg(latest), ADDRESS, "left")
+    return rows.where("latest.is_bad IS NOT FALSE").select(
+        *set_aside.columns, F.coalesce("latest.fixes", no_fixes).alias("fixes")
+    )
 
 
 def late_fixes(lake: Lake, fixes: DataFrame) -> DataFrame:
@@ -117,18 +124,18 @@ def _release_day(lake: Lake, fixes: DataFrame, day: date) -> None:
         .agg(F.expr("map_from_entries(collect_list(struct(column_name, new_value))) AS entered"))
     )
     merged = """map_concat(
-        map_filter(fixes, (name, _) -> map_contains_key(entered, name) IS NOT TRUE),
-        map_filter(coalesce(entered, map()), (name, _) -> array_contains(bad_columns, name))
+        map_filter(fixes, (name, _) -> NOT map_contains_key(entered, name)),
+        map_filter(entered, (name, _) -> array_contains(bad_columns, name))
     )"""
     still_bad = " ".join(f"WHEN '{t.name}' THEN {_has_misfit(t)}" for t in lake.tables)
-    fixed = pending_rows(lake).join(latest, ADDRESS, "left").withColumn("fixes", F.expr(merged))
+    fixed = pending_rows(lake).join(latest, ADDRESS).withColumn("fixes", F.expr(merged))
     judged = fixed.drop("entered").withColumn("is_bad", F.expr(f"CASE table_name {still_bad} END"))
 
     rows = materialize(judged, "release")
     outputs = {table.name: _typed(rows.where("NOT is_bad"), table) for table in lake.tables}
-    outputs[PENDING] = rows.where("is_bad").drop("is_bad")
+    outputs[CORRECTED] = rows.select(*ADDRESS, "fixes", "is_bad")
     outputs[CONSIDERED] = fixes.select("fix_id")
-    for name in (PENDING, CONSIDERED):
+    for name in (CORRECTED, CONSIDERED):
         lake.silver.create(name, outputs[name].schema)
     run_together(lake.spark, lambda n: lake.silver.replace(n, outputs[n], str(day)), outputs)
     lake.progress.mark(QUARANTINE, "released", day.toordinal())

@@ -7,6 +7,7 @@ from one build to the next. Key 0 is the unknown member.
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -100,14 +101,15 @@ def build_star(versions: DataFrame, location: str) -> Star:
 
 
 def confirm_keys(star: Star) -> None:
-    """Raise unless every fact row finds exactly one row in each dimension."""
+    """Raise unless every fact row finds exactly one row in each dimension. The fact is read once."""
 
-    def keys(name: str) -> DataFrame:
-        tagged = (f"'{name}' AS dimension", f"{name}_key AS key")
-        used = star.fact.selectExpr(*tagged, "0 AS n")
-        return used.union(star.dimensions[name].selectExpr(*tagged, "1 AS n"))
+    def keys(table: DataFrame, names: Collection[str], n_rows: int) -> DataFrame:
+        tagged = ", ".join(f"'{name}', {name}_key, {n_rows}" for name in names)
+        return table.selectExpr(f"stack({len(names)}, {tagged}) AS (dimension, key, n)")
 
-    found = union_all(map(keys, MEMBERS)).groupBy("dimension", "key").agg(F.sum("n").alias("n"))
+    offered = union_all(keys(star.dimensions[name], [name], 1) for name in MEMBERS)
+    found = keys(star.fact, MEMBERS, 0).union(offered)
+    found = found.groupBy("dimension", "key").agg(F.sum("n").alias("n"))
     if fault := found.where("n <> 1").first():
         raise RuntimeError(f"Key {fault.key} has {fault.n} rows in the {fault.dimension} dimension")
 

@@ -7,18 +7,20 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from checklake.lake import Lake
+from checklake.lake import QUARANTINE, Lake
 from checklake.plans import release
 from checklake.plans.landing import land_raw_files
 from checklake.plans.migration import TableChange, migrate_silver, silver_schema_migration
 from checklake.plans.quarantine import load_with_quarantine
 from checklake.plans.restatement import SALES, read_log, refresh_sales
 from checklake.reports.sales import daily_store_sales
-from checklake.reports.star import CHECK_FIELDS, build_star
+from checklake.reports.star import CHECK_FIELDS, build_star, confirm_keys
 from checklake.schemas import BIGINT, DOUBLE, GUEST_CHECKS, INT, TAXES
 from checklake.sources.catalog import CatalogTables
 from checklake.sources.dataset import DRIFTED, open_bronze, read_bronze, read_check_versions
+from checklake.sources.ledger import Progress
 from checklake.sources.versioned import VersionedStore
+from tests import outages
 from tests.compare import assert_same_rows, tuples
 from tests.samples import DAY, check, document, drop_file, landed, line, tax, write_export
 
@@ -71,7 +73,7 @@ def test_a_stopped_release_is_finished_without_doubling(spark, export, monkeypat
     replace = CatalogTables.replace
 
     def failing(tables, name, rows, value):
-        if name == release.PENDING and value == str(SECOND):
+        if name == release.CORRECTED and value == str(SECOND):
             raise OSError("storage unreachable")
         replace(tables, name, rows, value)
 
@@ -102,6 +104,28 @@ def test_a_stopped_release_is_finished_without_doubling(spark, export, monkeypat
     assert_same_rows(release.late_fixes(lake, with_late).select("fix_id"), [(10,)])
 
 
+def test_a_day_stores_only_what_it_corrects_and_counts_once_it_is_marked(spark, export):
+    lake = Lake.scratch(spark, partition=release.BY_STEP, tables=release.ADDRESSED_TABLES)
+    load_with_quarantine(lake, read_bronze(spark, export, DRIFTED), release.LOAD)
+    fixes = spark.read.parquet(f"{export}/quarantine_fixes.parquet")
+    unmarked = outages.failing(Progress, "mark", lambda *call: SECOND.toordinal() in call)
+    with unmarked, pytest.raises(OSError):
+        release.release_rows(lake, fixes)
+
+    stored = lake.silver.read(release.CORRECTED).selectExpr("date(step)", "check_pos", "is_bad")
+    assert_same_rows(
+        stored, [(FIRST, 1, True), (FIRST, 2, True), (FIRST, 3, False), (SECOND, 1, False)]
+    )
+    pending = {(r.doc_id, r.check_pos): r.fixes for r in release.pending_rows(lake).collect()}
+    assert pending == {
+        (1, 1): {"gstCnt": "3.0"},
+        (1, 2): {"taxRate": "1e1"},
+        (2, 1): {},
+        (3, 1): {},
+    }
+    assert lake.silver.partitions(QUARANTINE) == [release.LOAD]
+
+
 def test_history_and_new_batches_read_as_one_table(spark, export):
     checks = silver_schema_migration(spark, export)
     assert checks.columns == [*GUEST_CHECKS.column_names, "tipTtl"]
@@ -163,3 +187,8 @@ def test_a_discount_without_a_positive_line_is_reported(spark, tmp_path):
     star = build_star(read_check_versions(spark, export, *CHECK_FIELDS), str(tmp_path / "gold"))
     assert [(row.guestCheckId, row.discount) for row in star.unallocated.collect()] == [(1, -1)]
     assert {row.miNum for row in star.dimensions["item"].collect()} == {7, None}
+
+    items = star.dimensions["item"]
+    for faulty, n_rows in ((items.where("miNum IS NULL"), 0), (items.union(items), 2)):
+        with pytest.raises(RuntimeError, match=f"{n_rows} rows in the item dimension"):
+            confirm_keys(star._replace(dimensions=star.dimensions | {"item": faulty}))
