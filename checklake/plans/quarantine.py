@@ -2,22 +2,30 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from checklake.lake import QUARANTINE, Lake
 from checklake.operators.flatten import batch_totals, misfit_rows
+from checklake.plans.loading import finish_stopped_writes
 from checklake.schemas import Table
 from checklake.session import run_together, union_all
 from checklake.sources.dataset import DRIFTED, read_bronze
 from checklake.sources.documents import Documents
+from checklake.sources.staging import is_committed, staging
 
 
-def load_with_quarantine(lake: Lake, documents: Documents, partition: str | None = None) -> None:
+def load_with_quarantine(
+    lake: Lake, documents: Documents, partition: str | None = None, load_id: str | None = None
+) -> None:
     """Write the fitting rows to Silver and the others, with their values, to its quarantine table.
 
     A row is judged alone, whatever becomes of its parent and children. In a partitioned lake the
     rows replace those under `partition`, a batch key or trigger id, so the load can be repeated.
+    Plain tables and their quarantine are staged and committed together, and only once for a given
+    `load_id`: after a stop, load again with the same one.
     """
     if (partition is None) != (lake.silver.partition is None):
         raise ValueError("Name a partition if, and only if, the lake's tables have partitions")
@@ -25,14 +33,10 @@ def load_with_quarantine(lake: Lake, documents: Documents, partition: str | None
     outputs = {table.name: documents.flatten(table, on_misfit="skip") for table in lake.tables}
     outputs[QUARANTINE] = union_all(documents.for_table(t, misfit_rows) for t in lake.tables)
     lake.silver.create(QUARANTINE, outputs[QUARANTINE].schema)
-
-    def write(name: str) -> None:
-        if partition is None:
-            lake.silver.append(name, outputs[name])
-        else:
-            lake.silver.replace(name, outputs[name], partition)
-
-    run_together(lake.spark, write, outputs)
+    if partition is None:
+        _append_once(lake, outputs, load_id or uuid4().hex[:16])
+    else:
+        run_together(lake.spark, lambda n: lake.silver.replace(n, outputs[n], partition), outputs)
 
 
 def confirm_complete(lake: Lake, documents: Documents, partition: str | None = None) -> None:
@@ -70,3 +74,16 @@ def quarantine_load(spark: SparkSession, data_dir: str) -> DataFrame:
         "child_pos",
         "array_join(bad_columns, ',') AS bad_columns",
     )
+
+
+def _append_once(lake: Lake, outputs: dict[str, DataFrame], load_id: str) -> None:
+    finish_stopped_writes(lake)
+    if is_committed(lake.silver, load_id):
+        return
+    with staging(lake.silver) as area:
+
+        def stage(name: str) -> None:
+            area.write(name, lake.silver.in_table_order(name, outputs[name]), load_id)
+
+        run_together(lake.spark, stage, outputs)
+        area.commit([load_id], name=load_id)

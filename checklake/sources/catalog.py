@@ -146,7 +146,9 @@ class CatalogTables:
             files.move(self.spark, moves)
             added = " ".join(f"PARTITION ({self.partition} = {literal(part)})" for part in parts)
             self.spark.sql(f"ALTER TABLE {self.full_name(table)} ADD IF NOT EXISTS {added}")
-        self.spark.catalog.refreshTable(self.full_name(table))
+        # A session that finishes another one's commit need not know all of its plain tables.
+        if self.exists(table):
+            self.spark.catalog.refreshTable(self.full_name(table))
 
     def partitions(self, table: str) -> list[str]:
         """The values of the partition column that have been written."""

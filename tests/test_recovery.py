@@ -11,14 +11,16 @@ import pytest
 
 from checklake.cli import main
 from checklake.functions.batch_keys import batch_key
-from checklake.lake import BY_BATCH, BY_DELIVERY, Lake
+from checklake.lake import BY_BATCH, BY_DELIVERY, QUARANTINE, Lake
 from checklake.plans import loading
 from checklake.plans.backlog import open_deliveries
 from checklake.plans.daily import StageFailed, run_daily_load
 from checklake.plans.landing import land_raw_files
 from checklake.plans.loading import BatchRejected, backfill, load_batch
+from checklake.plans.quarantine import confirm_complete, load_with_quarantine
 from checklake.quality.inventory import count_rows
 from checklake.sources.bronze import Bronze
+from checklake.sources.documents import Documents
 from checklake.sources.ledger import FileLedger, Progress
 from checklake.sources.staging import Staging
 from tests.compare import assert_same_rows
@@ -93,6 +95,22 @@ def test_a_run_finishes_all_open_days_and_a_rejected_one_blocks_none(spark, layo
     assert f"{KEYS[0]}-1  rejected" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("outage", ["while staging", "between Silver tables"])
+def test_a_stopped_load_with_quarantine_is_repeated_without_doubling(spark, plain_lake, outage):
+    rows = landed(document(check(1), check(2, chkNum=2**40)))
+    documents = Documents.of(bronze_frame(spark, rows))
+    with OUTAGES[outage](), pytest.raises(OSError, match="unreachable"):
+        load_with_quarantine(plain_lake, documents, load_id=KEYS[0])
+
+    lake = Lake(spark, plain_lake.root, f"{plain_lake.name}_again", partition=None)
+    loading.finish_stopped_writes(lake)
+    for _ in range(2):
+        load_with_quarantine(lake, documents, load_id=KEYS[0])
+    confirm_complete(lake, documents)
+    assert_same_rows(lake.silver.read("guest_checks").select("guestCheckId"), [(1,)])
+    assert_same_rows(lake.silver.read(QUARANTINE).select("check_pos"), [(2,)])
+
+
 def test_days_that_were_loaded_by_hand_are_only_published(plain_lake, monkeypatch):
     monkeypatch.setattr(loading, "BATCHES_PER_COMMIT", 2)
     for day in range(3):
