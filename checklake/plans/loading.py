@@ -1,7 +1,7 @@
 """Bronze to Silver: unnest snapshots into the flat tables. A batch loads whole or not at all.
 
-Each table takes one scan of Bronze, which stages its rows and observes their counts and misfits on
-the way. The batches without a misfit in any table are then committed to all tables together.
+Each table takes one scan of Bronze, which stages its rows and observes their misfits on the way.
+The batches without a misfit in any table are then committed to all tables together.
 """
 
 from __future__ import annotations
@@ -166,23 +166,20 @@ def _stage(
     area: Staging, documents: Documents, keys: list[str], part: str | None, table: Table
 ) -> dict:
     """Write a table's rows aside, and tell each batch's `totals` and the `faults` that were met."""
-    days = {key: batch_date(key) for key in keys}
-    totals = ", ".join(
-        f"""struct(
-            '{key}',
-            count_if(_day = DATE '{day}'),
-            coalesce(sum(if(_day = DATE '{day}', {table.control_amount or 0}, NULL)), 0D)
-        )"""
-        for key, day in days.items()
-    )
-    fault = F.struct(batch_key_of("_day"), "_faults")
-    seen, faults = Observation(), F.collect_set(F.when(F.col("_faults") != "", fault))
-    rows = documents.of_batches(days.values()).for_table(table, flatten_with_faults)
-    rows = rows.observe(seen, F.expr(f"array({totals}) AS totals"), faults.alias("faults"))
-    if part is None:
-        rows = rows.withColumn(PART, batch_key_of("_day"))
-    area.write(table.name, rows.drop("_day", "_faults"), part)
-    return observed(seen)
+    days, amount = list(map(batch_date, keys)), table.control_amount or 0
+    totals = F.count("*"), F.expr(f"coalesce(sum({amount}), 0D)")
+    fault = F.when(F.col("_faults") != "", F.struct(batch_key_of("_day"), "_faults"))
+    seen, faults = Observation(), F.collect_set(fault).alias("faults")
+    rows = documents.of_batches(days).for_table(table, flatten_with_faults)
+    if part:
+        only_batch = F.array(F.struct(F.lit(keys[0]), *totals)).alias("totals")
+        area.write(table.name, rows.observe(seen, only_batch, faults).drop("_day", "_faults"), part)
+        return observed(seen)
+    keyed = rows.observe(seen, faults).withColumn(PART, batch_key_of("_day"))
+    area.write(table.name, keyed.drop("_day", "_faults"))
+    # An observation has no groups, and a metric per batch would cost every row a step for each.
+    by_batch = area.read(table.name, table.schema).groupBy(PART).agg(*totals)
+    return observed(seen) | {"totals": by_batch.collect()}
 
 
 def _add_metrics(

@@ -13,7 +13,9 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructField, StructType
 
+from checklake.schemas import STRING
 from checklake.session import run_together
 from checklake.sources import files
 from checklake.sources.catalog import PART, CatalogTables
@@ -39,6 +41,11 @@ class Staging:
             rows.write.parquet(f"{self.folder}/{table}/{PART}={part}")
         self.tables.append(table)
 
+    def read(self, table: str, schema: StructType) -> DataFrame:
+        """A table's staged rows, with their `PART`."""
+        with_part = StructType([*schema, StructField(PART, STRING)])
+        return self.layer.spark.read.schema(with_part).parquet(f"{self.folder}/{table}")
+
     def commit(
         self,
         parts: Sequence[str],
