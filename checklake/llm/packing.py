@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from checklake.llm import tokenizing
 from checklake.llm.batches import Texts, as_lists, bounds_of, owners, windows
+from checklake.llm.side_columns import store_numbered, with_values
 from checklake.llm.skew import unused_name
 from checklake.operators.running import SLICE, Running, with_running
-from checklake.sources.scratch import materialize
 from checklake.workers import ship_library
 
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
@@ -80,7 +80,7 @@ def pack_pieces(
 
     Rows are dealt by a hash into groups of about `group_pieces`, and each group is packed longest
     first. That costs less than one sequence per group against packing all together on typical
-    lengths, and only lengths take part in it. Of equally good sequences the earliest is taken.
+    lengths, and token ids are never shuffled. Of equally good sequences the earliest is taken.
 
     The hash is of those `IDENTITY` columns that the rows have, so the same pieces give the same
     sequences however they are partitioned. Rows that agree in them are numbered and spread over the
@@ -89,8 +89,7 @@ def pack_pieces(
     """
     ship_library(pieces.sparkSession)
     row = unused_name("row")
-    numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
-    stored = materialize(numbered, "pieces")
+    stored = store_numbered(pieces.drop("sequence_id", "offset"), row, "pieces")
     n_groups = max(math.ceil(stored.count() / group_pieces), 1)
     keyed = stored.select(
         F.col(row).alias("row"),
@@ -112,7 +111,7 @@ def pack_pieces(
     # A group is few bytes and much work, so Spark must not merge partitions by their size.
     by_group = lengths.repartition(n_groups, "group").groupBy("group")
     places = by_group.applyInArrow(pack_group, f"{row} long, sequence_id long, offset long")
-    return stored.join(places, row).drop(row)
+    return with_values(stored, places, row).drop(row)
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:

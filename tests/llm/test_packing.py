@@ -79,6 +79,7 @@ def test_odd_documents_are_cut_and_packed_without_loss(spark):
     pieces = cut_pieces(documents(spark, odd_rows()), VOCABULARY, 0, 512)
     placed = pack_pieces(pieces, Capacity(512))
     rows = placed.collect()
+    assert "Exchange" not in placed._jdf.queryExecution().executedPlan().toString()
 
     found = [(row.doc_id, row.piece, row.start, row.ids) for row in rows]
     assert sorted(found, key=str) == sorted(expected, key=str)
