@@ -77,10 +77,7 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
 
 
 def _companion(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """Like `session_with`, but the same session for as long as neither one's settings change.
-
-    Spark compiles its generated code anew for every session, on the driver and on each executor.
-    """
+    """Like `session_with`, but the same session for as long as neither one's settings change."""
     known, wanted = _companions.setdefault(spark, {}), frozenset(settings.items())
     private, as_made = known.get(wanted, (None, None))
     if private is None or as_made != (spark.conf.getAll, private.conf.getAll):
