@@ -98,9 +98,11 @@ class CatalogTables:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.full_name(table)}")
 
     def read(self, table: str) -> DataFrame:
-        """A table by name, with all that has been written to it so far."""
+        """A table by name, with all that any session has written to it so far."""
         if not self.exists(table):
             raise LookupError(f"There is no table {table!r} in {self.database}")
+        if self.partition:
+            self._learn_partitions(table)
         self.spark.catalog.refreshTable(self.full_name(table))
         return self.spark.table(self.full_name(table))
 
@@ -162,6 +164,13 @@ class CatalogTables:
             raise ValueError(f"{self.database}.{table} and its new rows differ in {differing}")
         return rows.selectExpr(*map(identifier, columns))
 
+    def _learn_partitions(self, table: str) -> None:
+        """Spark reads only the partitions that its catalog knows; another may have added some."""
+        if stored := self.partitions(table):
+            known = self.spark.sql(f"SHOW PARTITIONS {self.full_name(table)}").collect()
+            if {f"{self.partition}={value}" for value in stored} - {row[0] for row in known}:
+                self.spark.catalog.recoverPartitions(self.full_name(table))
+
     def _refuse_other_layout(self, table: str) -> None:
         """A catalog forgets how a table was stored, and mixing layouts would make it unreadable."""
         folder = self.folder(table)
