@@ -78,7 +78,7 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
-    loads = backfill(_lake(spark, options), options.first, options.last)
+    loads = backfill(_lake(spark, options), options.first, options.last, options.resume)
     print(*loads, sep="\n")
     return int(not all(load.loaded for load in loads))
 
@@ -208,6 +208,7 @@ def _parser() -> argparse.ArgumentParser:
     period = command("backfill", _backfill, "load the snapshots of a period into Silver")
     period.add_argument("--first", type=date.fromisoformat, default=date.min)
     period.add_argument("--last", type=date.fromisoformat, default=date.max)
+    period.add_argument("--resume", action="store_true", help="pass over what is loaded already")
     command("preview", _preview, "show ten rows of a serving table").add_argument("table")
 
     command("status", _status, "list the deliveries that are unloaded, unpublished or rejected")

@@ -7,7 +7,7 @@ The batches without a misfit in any table are then committed to all tables toget
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
@@ -59,10 +59,10 @@ def load_batch(lake: Lake, key: str, after_landing: int = 0) -> BatchLoad:
     """Load one snapshot, or raise `BatchRejected`. No other snapshot is read.
 
     `after_landing` passes over the documents of the landings up to that number, for tables that
-    are appended to and hold those already.
+    are appended to and hold those already. If the last load of the batch stopped after its commit,
+    that one is completed, and plain tables get and report only what has been landed since.
     """
-    finish_stopped_writes(lake)
-    documents = lake.bronze.documents([key])
+    documents = _documents_to_load(lake, [key], finish_stopped_writes(lake))
     if after_landing:
         documents = documents.where(f"landing_no > {after_landing}")
     return _accepted(*_load_batches(lake, documents, [key]))
@@ -75,19 +75,29 @@ def load_delivery(lake: Lake, key: str, landing_no: int) -> BatchLoad:
     return _accepted(*_load(lake, documents, {key: landing_no}, delivery_key(key, landing_no)))
 
 
-def backfill(lake: Lake, first: date = date.min, last: date = date.max) -> list[BatchLoad]:
+def backfill(
+    lake: Lake, first: date = date.min, last: date = date.max, resume: bool = False
+) -> list[BatchLoad]:
     """Load the snapshots from `first` to `last`, passing over days without one."""
     keys = [key for key in lake.bronze.batch_keys() if first <= batch_date(key) <= last]
-    return load_batches(lake, keys)
+    return load_batches(lake, keys, resume)
 
 
-def load_batches(lake: Lake, keys: Sequence[str]) -> list[BatchLoad]:
-    """Load these snapshots. Rejected ones are reported in the result and stop no other."""
-    finish_stopped_writes(lake)
+def load_batches(lake: Lake, keys: Sequence[str], resume: bool = False) -> list[BatchLoad]:
+    """Load these snapshots. Rejected ones are reported in the result and stop no other.
+
+    `resume` passes over what is marked as loaded, so a long backfill that stopped goes on after its
+    last commit, without reading the earlier batches or appending them to plain tables again.
+    """
+    loaded = finish_stopped_writes(lake)
+    if resume:
+        loaded = {key: max(marks) for (key, _), marks in lake.progress.all_marks(SILVER).items()}
+        latest = _latest_landings(lake, keys)
+        keys = [key for key in keys if loaded.get(key, -1) < latest[key]]
     loads = []
     for first in range(0, len(keys), BATCHES_PER_COMMIT):
         step = keys[first : first + BATCHES_PER_COMMIT]
-        loads += _load_batches(lake, lake.bronze.documents(step), step)
+        loads += _load_batches(lake, _documents_to_load(lake, step, loaded), step)
     return loads
 
 
@@ -97,12 +107,22 @@ def load_documents(lake: Lake, documents: Documents, keys: Sequence[str]) -> lis
     return _load_batches(lake, documents, keys) if keys else []
 
 
-def finish_stopped_writes(lake: Lake) -> None:
-    """Declare Silver, and complete the landings and loads that a run died in after their commit."""
+def finish_stopped_writes(lake: Lake) -> dict[str, int]:
+    """Declare Silver, and complete the landings and loads that a run died in after their commit.
+
+    Returns the batches of those loads, each with the last landing that it was loaded up to.
+    """
+    completed: dict[str, int] = {}
+
+    def mark(landings: dict[str, int]) -> None:
+        _mark_loaded(lake, landings)
+        completed.update(landings)
+
     lake.declare_silver()
     if isinstance(lake.bronze, Bronze):
         lake.bronze.reveal(receipt[:2] for receipt in lake.ledger.receipts())
-    finish_commits(lake.silver, then=partial(_mark_loaded, lake))
+    finish_commits(lake.silver, then=mark)
+    return completed
 
 
 def inspect_batches(
@@ -135,12 +155,27 @@ def _accepted(load: BatchLoad) -> BatchLoad:
     return load
 
 
+def _latest_landings(lake: Lake, keys: Sequence[str]) -> dict[str, int]:
+    """Each batch's last landing, in order of the batches. A snapshot without a receipt has 0."""
+    latest = dict(receipt[:2] for receipt in lake.ledger.receipts())
+    return {key: latest.get(key, 0) for key in sorted(keys)}
+
+
+def _documents_to_load(lake: Lake, keys: Sequence[str], loaded: Mapping[str, int]) -> Documents:
+    """These snapshots: whole if they replace partitions, else only after their `loaded` landing."""
+    documents, begun = lake.bronze.documents(keys), [key for key in keys if key in loaded]
+    if lake.silver.partition or not begun:
+        return documents
+    for key, latest in _latest_landings(lake, begun).items():
+        is_later = f"landing_no > {loaded[key]}" if latest > loaded[key] else "false"
+        documents = documents.where(f"ingestion_date != DATE '{batch_date(key)}' OR {is_later}")
+    return documents
+
+
 def _load_batches(lake: Lake, documents: Documents, keys: Sequence[str]) -> list[BatchLoad]:
     if lake.silver.partition not in (None, BY_BATCH):
         raise ValueError(f"Tables stored by {lake.silver.partition} do not load whole batches")
-    latest = dict(receipt[:2] for receipt in lake.ledger.receipts())
-    landings = {key: latest.get(key, 0) for key in sorted(keys)}
-    return _load(lake, documents, landings, keys[0] if len(keys) == 1 else None)
+    return _load(lake, documents, _latest_landings(lake, keys), keys[0] if len(keys) == 1 else None)
 
 
 def _load(

@@ -15,10 +15,10 @@ def failing(owner, name: str, when: Callable[..., bool] = lambda *_: True) -> It
     """Make a method or function raise for the calls that `when` picks."""
     original = getattr(owner, name)
 
-    def replacement(*arguments):
+    def replacement(*arguments, **named):
         if when(*arguments):
             raise OSError("storage unreachable")
-        return original(*arguments)
+        return original(*arguments, **named)
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, name, replacement)

@@ -149,3 +149,42 @@ def test_opening_bronze_takes_no_job_however_its_days_were_written(spark, lake):
     assert jobs == [] and len(documents.schemas) == 4
     for folder, schema in documents.schemas.items():
         assert schema == spark.read.parquet(folder, recursiveFileLookup=True).schema
+
+
+def test_a_batch_that_another_catalog_loaded_is_published_whole(spark, lake):
+    arrive(lake, 0)
+    run_daily_load(lake, batch_date=DAYS[0])
+    other = Lake(spark, lake.root, f"{lake.name}_other")
+    arrive(other, 1)
+    land_raw_files(other, batch_date=DAYS[1])
+    load_batch(other, KEYS[1])
+
+    assert run_daily_load(lake, batch_date=DAYS[2]).published == [f"{KEYS[1]}-1"]
+    assert sizes(lake, lake.silver) == sizes(lake, lake.serving) == {2}
+
+
+@pytest.mark.parametrize("second_delivery", [False, True])
+def test_repeating_a_stopped_load_of_plain_tables_doubles_nothing(plain_lake, second_delivery):
+    arrive(plain_lake, 0)
+    land_raw_files(plain_lake, batch_date=DAYS[0])
+    with OUTAGES["between Silver tables"](), pytest.raises(OSError):
+        load_batch(plain_lake, KEYS[0])
+    if second_delivery:
+        arrive(plain_lake, 1)
+        land_raw_files(plain_lake, batch_date=DAYS[0])
+
+    load_batch(plain_lake, KEYS[0])
+    assert sizes(plain_lake, plain_lake.silver) == {1 + second_delivery}
+
+
+@pytest.mark.parametrize("layout", [None, BY_BATCH])
+def test_a_backfill_resumes_after_its_last_commit(spark, layout, monkeypatch):
+    monkeypatch.setattr(loading, "BATCHES_PER_COMMIT", 2)
+    lake = Lake.scratch(spark, partition=layout)
+    for key, day in zip(KEYS, DAYS, strict=True):
+        lake.bronze.replace(key, bronze_frame(spark, landed(document(check()), day=day)))
+    with failing(Staging, "commit", lambda _, parts: KEYS[2] in parts), pytest.raises(OSError):
+        backfill(lake)
+
+    assert [load.batch_key for load in backfill(lake, resume=True)] == KEYS[2:]
+    assert backfill(lake, resume=True) == [] and sizes(lake, lake.silver) == {4}
