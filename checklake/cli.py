@@ -14,7 +14,7 @@ from pyspark.sql.types import DataType
 from checklake.functions.batch_keys import batch_key, delivery_key
 from checklake.jobs import GROUPS, JOBS
 from checklake.lake import BY_BATCH, BY_DELIVERY, BY_TRIGGER, Lake
-from checklake.plans.backlog import open_deliveries
+from checklake.plans.backlog import describe_state, open_deliveries
 from checklake.plans.daily import StageFailed, run_daily_load
 from checklake.plans.landing import land_raw_files
 from checklake.plans.loading import BatchRejected, backfill, load_batch
@@ -101,7 +101,7 @@ def _status(spark: SparkSession, options: argparse.Namespace) -> int:
     waiting = open_deliveries(lake)
     print(f"Schema version {lake.schema_version}; {len(waiting)} deliveries are not in serving")
     for delivery in waiting:
-        print(f"{delivery.name}  {delivery.state}")
+        print(f"{delivery.name}  {describe_state(lake, delivery)}")
     return int(bool(waiting))
 
 

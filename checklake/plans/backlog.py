@@ -29,7 +29,9 @@ class OpenDelivery(NamedTuple):
 def open_deliveries(lake: Lake, *states: str) -> list[OpenDelivery]:
     """What has not reached serving, oldest first; only that in `states` if any are named.
 
-    It takes two listings of the lake's control files, and reads no data.
+    A rejection holds only under the schema that made it, so a migration makes the delivery
+    `UNLOADED` again. It takes two listings of control files and one more for each rejection, and
+    reads no data.
     """
     marks = lake.progress.all_marks(SILVER, SERVING, REJECTED)
     apart = lake.silver.partition == BY_DELIVERY
@@ -38,12 +40,17 @@ def open_deliveries(lake: Lake, *states: str) -> list[OpenDelivery]:
         numbers = marks.get((key, stage), ())
         return landing_no in numbers if apart else landing_no <= max(numbers, default=-1)
 
+    def is_rejected(key: str, landing_no: int) -> bool:
+        if not has_mark(key, landing_no, REJECTED):
+            return False
+        return lake.progress.rejection(key, landing_no).schema_version >= lake.schema_version
+
     # Snapshots that lie outside the lake have no receipt, and are known once they are loaded.
     known = {(key, n) for (key, _), numbers in marks.items() for n in numbers}
     found = {}
     for delivery in sorted(known.union(receipt[:2] for receipt in lake.ledger.receipts())):
         if not has_mark(*delivery, SILVER):
-            state = REJECTED if has_mark(*delivery, REJECTED) else UNLOADED
+            state = REJECTED if is_rejected(*delivery) else UNLOADED
         elif not has_mark(*delivery, SERVING):
             state = UNPUBLISHED
         else:
@@ -51,3 +58,10 @@ def open_deliveries(lake: Lake, *states: str) -> list[OpenDelivery]:
         unit = delivery if apart else delivery[0]
         found[unit, state == UNPUBLISHED] = OpenDelivery(*delivery, state)
     return sorted(each for each in found.values() if each.state in states or not states)
+
+
+def describe_state(lake: Lake, delivery: OpenDelivery) -> str:
+    """A delivery's state in words, with the columns at fault if it is rejected."""
+    key, landing_no, state = delivery
+    faults = lake.progress.rejection(key, landing_no).faults if state == REJECTED else ()
+    return f"{state} for {', '.join(faults)}" if faults else state

@@ -10,7 +10,13 @@ from datetime import date
 
 from checklake.functions.batch_keys import batch_key
 from checklake.lake import BY_DELIVERY, Lake
-from checklake.plans.backlog import UNLOADED, UNPUBLISHED, OpenDelivery, open_deliveries
+from checklake.plans.backlog import (
+    UNLOADED,
+    UNPUBLISHED,
+    OpenDelivery,
+    describe_state,
+    open_deliveries,
+)
 from checklake.plans.landing import Landing, land_raw_files
 from checklake.plans.loading import BatchRejected, finish_stopped_writes, load_batch, load_delivery
 from checklake.plans.publishing import publish_deliveries
@@ -50,7 +56,7 @@ def run_daily_load(
 
     A batch that stops holds up no other. At the end `StageFailed` is raised for an outage, or else
     for a misfit in the run's own batch. Other rejected batches are reported, and are tried again
-    only by a run with their date; a delivery that is stored by itself is never tried again.
+    once after each migration and, unless deliveries are stored apart, by a run with their date.
     """
     day, run = batch_date or date.today(), DailyRun()
     key = batch_key(day)
@@ -62,7 +68,7 @@ def run_daily_load(
             _catch_up(lake, run, key)
         run.left_open = open_deliveries(lake)
     for delivery in run.left_open:
-        log.warning("Delivery %s is %s", delivery.name, delivery.state)
+        log.warning("Delivery %s is %s", delivery.name, describe_state(lake, delivery))
     outages = [each for each in run.failures if not isinstance(each.__cause__, BatchRejected)]
     for failure in outages or (each for each in run.failures if each.batch_key == key):
         raise failure

@@ -24,7 +24,7 @@ from checklake.session import observed, run_together
 from checklake.sources.bronze import Bronze
 from checklake.sources.catalog import PART
 from checklake.sources.documents import Documents
-from checklake.sources.ledger import REJECTED, SILVER
+from checklake.sources.ledger import SILVER, Rejection
 from checklake.sources.staging import Staging, finish_commits, staging
 
 log = logging.getLogger(__name__)
@@ -193,7 +193,8 @@ def _load(
             area.commit(parts, note=accepted, then=partial(_mark_loaded, lake))
     for key in sorted(loads.keys() - accepted):
         log.warning("Batch %s is rejected for %s", key, ", ".join(loads[key].faults))
-        lake.progress.mark(key, REJECTED, landings[key])
+        rejection = Rejection(lake.schema_version, tuple(loads[key].faults))
+        lake.progress.reject(key, landings[key], rejection)
     return list(loads.values())
 
 

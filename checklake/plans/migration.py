@@ -78,7 +78,8 @@ def migrate_silver(lake: Lake, changes: Mapping[str, TableChange]) -> Lake:
     """Change the Silver tables for good, keeping their layout, and return the lake.
 
     Changes that it has already are passed over, so a migration can be repeated or restarted.
-    Serving follows with the next publish, or at once by `lake.declare_serving()`.
+    Serving follows with the next publish, or at once by `lake.declare_serving()`. The next daily
+    run tries the rejected batches again.
     """
     finish_stopped_writes(lake)
     if unknown := set(changes) - {table.name for table in lake.tables}:

@@ -79,6 +79,13 @@ class FileLedger:
         return f"{self.location}/entries/{receipt.batch_key}_{receipt.landing_no}"
 
 
+class Rejection(NamedTuple):
+    """The schema version under which a delivery was rejected, and the columns at fault."""
+
+    schema_version: int = 1
+    faults: tuple[str, ...] = ()
+
+
 @dataclass(frozen=True)
 class Progress:
     """For each batch and stage, the landings whose documents that stage has finished."""
@@ -105,3 +112,22 @@ class Progress:
     def mark(self, key: str, stage: str, landing_no: int) -> None:
         if landing_no not in self.marked(key, stage):
             files.create_text(self.spark, f"{self.location}/{key}/{stage}/{landing_no}")
+
+    def reject(self, key: str, landing_no: int, rejection: Rejection) -> None:
+        """Mark a delivery as `REJECTED`, and keep the reason, once for each schema version."""
+        path = f"{self._reasons(key, landing_no)}/{rejection.schema_version}"
+        if not files.exists(self.spark, path):
+            files.create_text(self.spark, path, "\n".join(rejection.faults))
+        self.mark(key, REJECTED, landing_no)
+
+    def rejection(self, key: str, landing_no: int) -> Rejection:
+        """Why a delivery was last rejected. A mark without a reason is of the first schema."""
+        folder = self._reasons(key, landing_no)
+        version = max(map(int, files.names_in(self.spark, folder)), default=None)
+        if version is None:
+            return Rejection()
+        faults = files.read_text(self.spark, f"{folder}/{version}").splitlines()
+        return Rejection(version, tuple(faults))
+
+    def _reasons(self, key: str, landing_no: int) -> str:
+        return f"{self.location}/{key}/reasons/{landing_no}"

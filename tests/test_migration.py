@@ -6,10 +6,11 @@ from datetime import timedelta
 
 import pytest
 
-from checklake.cli import main
+from checklake.cli import LAYOUTS, main
+from checklake.functions.batch_keys import batch_key
 from checklake.jobs import JOBS
 from checklake.lake import BY_BATCH, Lake
-from checklake.plans.daily import run_daily_load
+from checklake.plans.daily import StageFailed, run_daily_load
 from checklake.plans.keyed import KEYED_TABLES
 from checklake.plans.migration import ERP_UPGRADE, TableChange, migrate_silver
 from checklake.plans.publishing import publish_backlog, read_serving
@@ -98,6 +99,33 @@ def test_the_old_tables_stand_until_a_migration_is_recorded(spark, lake):
     assert_same_rows(reopened.silver.read("guest_checks").select("gstCnt"), [("4",)])
 
 
+def test_a_migration_keeps_batches_that_another_catalog_loaded(spark, lake):
+    with_first_day(lake)
+    drop_file(lake.raw, "2/erp.json", document(check(2, gstCnt=5)))
+    run_daily_load(Lake(spark, lake.root, f"{lake.name}_other"), batch_date=NEXT_DAY)
+    migrate_silver(lake, ERP_UPGRADE)
+    assert_same_rows(lake.silver.read("guest_checks").select("gstCnt"), [("4",), ("5",)])
+
+
+@pytest.mark.parametrize("layout", ["by-batch", "by-delivery", "plain"])
+def test_a_rejected_batch_gets_one_more_try_after_each_migration(spark, layout, capsys):
+    lake, name = Lake.scratch(spark, partition=LAYOUTS[layout]), f"{batch_key(DAY)}-1"
+    drop_file(lake.raw, "1/erp.json", document(UPGRADED))
+    with pytest.raises(StageFailed, match="gstCnt"):
+        run_daily_load(lake, batch_date=DAY)
+
+    migrate_silver(lake, {"guest_checks": ERP_UPGRADE["guest_checks"]})
+    tries = [len(run_daily_load(lake, batch_date=NEXT_DAY).failures) for _ in range(2)]
+    assert tries == [1, 0]
+    assert main(["status", "--lake", lake.root, "--layout", layout]) == 1
+    assert f"{name}  rejected for detail_lines.aggQty\n" in capsys.readouterr().out
+
+    migrate_silver(lake, ERP_UPGRADE)
+    run = run_daily_load(lake, batch_date=NEXT_DAY)
+    assert (run.loaded, run.published, run.left_open) == ([name], [name], [])
+    assert_same_rows(read_serving(lake.serving, "detail_lines").select("aggQty"), [("0.5",)])
+
+
 def test_a_new_column_is_filled_from_the_tables_own_level():
     added = TableChange(added={"extra": DOUBLE})
     for tables in (SILVER_TABLES, KEYED_TABLES):
