@@ -14,6 +14,9 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
+# The first characters of names that Spark's listings pass over.
+HIDDEN = ("_", ".")
+
 
 def _hadoop(spark: SparkSession, name: str):
     return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
@@ -126,7 +129,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     names = (path.rpartition("/")[2] for path in _paths(spark, file_system.listStatus(location)))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(HIDDEN))
 
 
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:

@@ -73,10 +73,14 @@ class RawFolders:
             files.create_text(self.spark, f"{self.location}/{run}.json", lines)
 
     def _known(self, raw: str, n_runs: int) -> DataFrame:
-        """Each folder that is there now, with its latest summary if it has one."""
+        """Each folder that is there now, with its latest summary if it has one.
+
+        Spark would read a hidden folder that it is given by name, unfinished uploads and all.
+        """
         store, root = files.arrow_location(raw)
         entries = store.get_file_info(fs.FileSelector(root))
-        names = [LOOSE, *(entry.base_name for entry in entries if not entry.is_file)]
+        folders = (entry.base_name for entry in entries if not entry.is_file)
+        names = [LOOSE, *(name for name in folders if not name.startswith(files.HIDDEN))]
         rows = report_frame(self.spark, [(n, True) for n in names], "folder string, here boolean")
         stored = self.spark.read.schema(f"{_SUMMARY}, run int").json([self.location][:n_runs])
         n_tasks = min(len(names), self.spark.sparkContext.defaultParallelism)

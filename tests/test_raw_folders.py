@@ -93,3 +93,13 @@ def test_empty_files_are_known_by_the_same_time_wherever_they_are_looked_up(lake
         patch.delattr(files, "size_and_time")
         assert land_raw_files(lake, lake.raw, DAY).n_unreadable == 2
     assert land_raw_files(lake, lake.raw, DAY).n_files == 0
+
+
+@pytest.mark.parametrize("hidden", ["_uploads", ".uploads"])
+def test_an_upload_in_a_hidden_folder_lands_only_once_it_is_in_place(lake, hidden):
+    first = drop_file(lake.raw, f"{OLD_FOLDER}/first.json", document(locRef="first"))
+    upload = drop_file(lake.raw, f"{hidden}/second.json", document(locRef="second"))
+    land_raw_files(lake, batch_date=DAY)
+    upload.rename(first.with_name(upload.name))
+    land_raw_files(lake, batch_date=DAY)
+    assert stores(lake) == ["first", "second"]
