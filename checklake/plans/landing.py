@@ -60,7 +60,8 @@ def land_raw_files(
     folders of Raw that have changed are compared with the ledger; a given `folder` always is.
 
     To correct a day, pass its `folder` and `replace`. The snapshot is then made anew from the files
-    there that no other batch has taken, and the documents of files that are gone are lost.
+    there that no other batch has taken, without the documents of files that are gone. The old
+    snapshot stands until the new one has its receipt.
     """
     if replace and (not folder or lake.silver.partition == BY_DELIVERY):
         raise ValueError("Replacing a snapshot needs its folder, and a lake not stored by delivery")
@@ -101,14 +102,12 @@ def _land(lake: Lake, folders: list[str], day: date, replace: bool = False) -> L
             documents = stamp_documents(
                 readable, schema, landing.landing_no, F.lit(day), tally.n_bytes, known_names
             )
-            if replace:
-                lake.bronze.replace(key, documents)
-            else:
-                lake.bronze.add_landing(key, landing.landing_no, documents)
+            lake.bronze.add_landing(key, landing.landing_no, documents, replace)
             n_numbered = last.n_numbered + landing.n_documents
             lake.ledger.record(Receipt(key, landing.landing_no, n_numbered, tally.newest), numbered)
     # Without its receipt a landing stays hidden, so its files can be landed by any later day's run.
-    lake.bronze.reveal([] if replace else [(key, landing.landing_no)])
+    # Earlier ones that got no further than their receipt are revealed first.
+    lake.bronze.reveal([*(receipt[:2] for receipt in receipts), (key, landing.landing_no)])
     log.log(logging.WARNING if landing.n_unreadable else logging.INFO, "%s", landing)
     return landing
 

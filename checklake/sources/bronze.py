@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from checklake.sources.documents import Documents, write_manifest
 # A batch key and a landing's number, which is 0 for a snapshot that was written as a whole.
 Delivery = tuple[str, int]
 
+# The file that marks a landing as its batch's whole new snapshot.
+_REPLACES = "_REPLACES"
+
 
 @dataclass(frozen=True)
 class Bronze:
@@ -33,26 +37,41 @@ class Bronze:
         return files.partition_values(self.spark, self.location, "batch_key")
 
     def replace(self, key: str, documents: DataFrame) -> None:
-        """Write one batch's snapshot, dated with the batch's day, in place of its earlier one."""
-        dated = documents.withColumn("ingestion_date", F.lit(batch_date(key)))
-        dated.write.mode("overwrite").parquet(self.folder(key))
-        write_manifest(self.spark, self.folder(key), dated.schema)
+        """Write one batch's snapshot, dated with the batch's day, in place of its earlier one.
 
-    def add_landing(self, key: str, landing_no: int, documents: DataFrame) -> None:
+        The earlier one stands until the new one is complete, so `documents` may be made from it.
+        It is then kept under `_replaced`.
+        """
+        dated = documents.withColumn("ingestion_date", F.lit(batch_date(key)))
+        folder = f"{self.location}/_incoming/{key}-{uuid4().hex}"
+        dated.write.parquet(folder)
+        write_manifest(self.spark, folder, dated.schema)
+        self._swap_in(key, folder)
+
+    def add_landing(
+        self, key: str, landing_no: int, documents: DataFrame, replaces: bool = False
+    ) -> None:
         """Write a delivery, with a schema of its own, where it is not read until it is revealed.
 
-        Only what an unfinished attempt at the same landing left behind is replaced.
+        With `replaces`, it then takes the place of the batch's earlier deliveries. Only what an
+        unfinished attempt at the same landing left behind is written over.
         """
         folder = f"{self.location}/_incoming/{delivery_key(key, landing_no)}"
         documents.write.mode("overwrite").parquet(folder)
         write_manifest(self.spark, folder, documents.schema)
+        if replaces:
+            files.create_text(self.spark, f"{folder}/{_REPLACES}")
 
     def reveal(self, landings: Iterable[Delivery]) -> None:
-        """Make written deliveries part of their batches. Those that already are stay so."""
+        """Make written deliveries part of their batches, in order. Those that are stay so."""
         incoming = f"{self.location}/_incoming"
         hidden = set(files.names_in(self.spark, incoming))
-        named = {delivery_key(*landing): self._landing_folder(*landing) for landing in landings}
-        files.move(self.spark, {f"{incoming}/{name}": named[name] for name in hidden & set(named)})
+        for key, landing_no in sorted({each for each in landings if delivery_key(*each) in hidden}):
+            written = f"{incoming}/{delivery_key(key, landing_no)}"
+            if files.exists(self.spark, f"{written}/{_REPLACES}"):
+                self._swap_in(key, written)
+            else:
+                files.move(self.spark, {written: self._landing_folder(key, landing_no)})
 
     def replace_each(self, documents: DataFrame) -> None:
         """Replace, in one pass, the snapshot of every batch that `documents` has rows for."""
@@ -87,6 +106,14 @@ class Bronze:
         """One batch's snapshot with all its fields."""
         return self.documents([key]).whole()
 
+    def _swap_in(self, key: str, written: str) -> None:
+        """Make a written folder the batch's snapshot. After a failure, it can be called again."""
+        folder = self.folder(key)
+        if files.exists(self.spark, folder):
+            files.move(self.spark, {folder: f"{self.location}/_replaced/{key}-{uuid4().hex}"})
+        files.move(self.spark, {written: folder})
+        self.spark.catalog.refreshByPath(folder)
+
     def _landing_folder(self, key: str, landing_no: int) -> str:
         return f"{self.folder(key)}/landing={landing_no}"
 
