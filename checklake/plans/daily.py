@@ -62,7 +62,10 @@ def run_daily_load(
     key = batch_key(day)
     with _stage(run, key, BRONZE):
         run.landing = land_raw_files(lake, folder, day)
-    if run.landing:
+    if not run.landing:
+        with _stage(run, key, BRONZE):
+            run.left_open = open_deliveries(lake)
+    if run.landing or any(delivery.batch_key != key for delivery in run.left_open):
         with _stage(run, key, SILVER):
             finish_stopped_writes(lake)
             _catch_up(lake, run, key)

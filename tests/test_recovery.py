@@ -188,3 +188,13 @@ def test_a_backfill_resumes_after_its_last_commit(spark, layout, monkeypatch):
 
     assert [load.batch_key for load in backfill(lake, resume=True)] == KEYS[2:]
     assert backfill(lake, resume=True) == [] and sizes(lake, lake.silver) == {4}
+
+
+def test_a_day_that_cannot_land_holds_up_no_earlier_one(lake):
+    arrive(lake, 0)
+    land_raw_files(lake, batch_date=DAYS[0])
+    arrive(lake, 1)
+    with OUTAGES["before the receipt"](), pytest.raises(StageFailed) as failure:
+        run_daily_load(lake, batch_date=DAYS[1])
+    assert (failure.value.stage, failure.value.run.published) == ("bronze", [f"{KEYS[0]}-1"])
+    assert sizes(lake, lake.serving) == {1}
