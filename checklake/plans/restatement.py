@@ -52,11 +52,14 @@ def refresh_sales(
 
     A further delivery of a batch, or a batch that was backfilled, is logged with the latest batch
     that was taken before it, so that the log stays continuous. A snapshot that was made anew can
-    have lost checks; after that, refresh into a new store.
+    have lost checks, so if the store includes the old one, `ValueError` asks for a new store.
     """
     applied, number = _applied_deliveries(store)
     keys = [key for key in bronze.batch_keys() if first <= batch_date(key) <= last]
-    if not (new := set(bronze.deliveries(keys)) - applied):
+    delivered = set(bronze.deliveries(keys))
+    if replaced := sorted({key for key, _ in applied - delivered}.intersection(keys)):
+        raise ValueError(f"The snapshots {replaced} were made anew; refresh into a new store")
+    if not (new := delivered - applied):
         return
     latest = F.lit(batch_date(max(applied)[0]) if applied else None).cast("date")
     source = versions_table("clsdFlag", "opnBusDt", "chkTtl")

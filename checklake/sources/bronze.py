@@ -14,10 +14,10 @@ from checklake.session import observed
 from checklake.sources import files
 from checklake.sources.documents import Documents, write_manifest
 
-# A batch key and a landing's number, which is 0 for a snapshot that was written as a whole.
+# A batch key and a landing's number, which is 0 for a snapshot that no landing has made.
 Delivery = tuple[str, int]
 
-# The file that marks a landing as its batch's whole new snapshot.
+# The file that marks a landing as its batch's whole new snapshot, and holds its number.
 _REPLACES = "_REPLACES"
 
 
@@ -60,7 +60,7 @@ class Bronze:
         documents.write.mode("overwrite").parquet(folder)
         write_manifest(self.spark, folder, documents.schema)
         if replaces:
-            files.create_text(self.spark, f"{folder}/{_REPLACES}")
+            files.create_text(self.spark, f"{folder}/{_REPLACES}", str(landing_no))
 
     def reveal(self, landings: Iterable[Delivery]) -> None:
         """Make written deliveries part of their batches, in order. Those that are stay so."""
@@ -120,9 +120,12 @@ class Bronze:
     def _delivery_paths(self, keys: Iterable[str]) -> dict[Delivery, str]:
         paths = {}
         for key in keys:
+            marker = f"{self.folder(key)}/{_REPLACES}"
+            is_replaced = files.exists(self.spark, marker)
+            whole = int(files.read_text(self.spark, marker)) if is_replaced else 0
             for name in files.names_in(self.spark, self.folder(key)):
                 kind, is_folder, number = name.partition("=")
-                landing_no = int(number) + (kind == "trigger_id") if is_folder else 0
+                landing_no = int(number) + (kind == "trigger_id") if is_folder else whole
                 paths[key, landing_no] = f"{self.folder(key)}/{name if is_folder else '*.parquet'}"
         return paths
 

@@ -9,8 +9,10 @@ from checklake.functions.batch_keys import batch_key
 from checklake.lake import Lake
 from checklake.plans.landing import land_raw_files
 from checklake.plans.loading import finish_stopped_writes
+from checklake.plans.restatement import refresh_sales
 from checklake.sources.bronze import Bronze
 from checklake.sources.ledger import FileLedger
+from checklake.sources.versioned import VersionedStore
 from tests.outages import failing
 from tests.samples import DAY, bronze_frame, document, drop_file, landed
 
@@ -61,3 +63,13 @@ def test_a_failed_write_leaves_the_snapshot_and_a_finished_one_keeps_it_aside(sp
     lake.bronze.replace(KEY, stored.withColumn("locRef", F.upper("locRef")))
     assert stores(lake) == ["OLD"]
     assert spark.read.parquet(f"{lake.bronze.location}/_replaced/*").first().locRef == "old"
+
+
+def test_stored_sales_refuse_to_go_on_after_each_replacement(spark, lake):
+    land(lake, "wrong")
+    for attempt in ("better", "right"):
+        sales = VersionedStore(spark, f"{lake.root}/sales_before_{attempt}")
+        refresh_sales(sales, lake.bronze)
+        land(lake, attempt, replace=True)
+        with pytest.raises(ValueError, match=KEY):
+            refresh_sales(sales, lake.bronze)
