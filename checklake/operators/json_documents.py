@@ -31,7 +31,7 @@ FITS_A_VARIANT = 32 * 2**20
 MAX_WHOLE_BYTES, RANGE_BYTES = FITS_A_VARIANT, 4 * 2**20
 RANGED_JSON_PER_TASK = 64 * 2**20
 # JSON shrinks to about a tenth as Parquet.
-MIN_JSON_PER_TASK, MAX_JSON_PER_TASK = 4 * 2**20, 2**30
+MIN_JSON_PER_TASK = 4 * 2**20
 
 STRICT_JSON = "'allowNonNumericNumbers', 'false', 'allowSingleQuotes', 'false'"
 # SQL for the parts of the document `doc`: its head, then a document for each check split off.
@@ -170,14 +170,12 @@ def variant_documents(files: DataFrame, *keep: Column | str) -> DataFrame:
 
 
 def gathered(files: DataFrame, n_bytes: int) -> DataFrame:
-    """Files of `n_bytes` in all, in as few partitions as keep the cluster busy; no shuffle.
+    """Files of `n_bytes` in all, in partitions that are each worth a Parquet file; no shuffle.
 
-    Spark gives a task some thirty files however small they are, and each task writes a file. Left
-    at that, a day of small deliveries would become thousands of tiny Parquet files.
+    Those that are large enough stay as the scan made them. Gather before a join, not after it: a
+    task would set up the join anew for each partition that it takes over.
     """
-    per_core = n_bytes // files.sparkSession.sparkContext.defaultParallelism
-    per_task = min(max(per_core, MIN_JSON_PER_TASK), MAX_JSON_PER_TASK)
-    return files.coalesce(max(1, round(n_bytes / per_task)))
+    return files.coalesce(max(1, round(n_bytes / MIN_JSON_PER_TASK)))
 
 
 def distinct_names(

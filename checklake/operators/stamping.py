@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType, Vari
 from checklake.functions.fields import Field, identifier
 from checklake.functions.lists import list_length, sum_over
 from checklake.operators import lookup
-from checklake.operators.json_documents import each_document, gathered, without_twins
+from checklake.operators.json_documents import each_document, without_twins
 from checklake.operators.json_shapes import Shape
 from checklake.operators.running import SLICE, Running, with_running
 from checklake.schemas import BIGINT, BOOLEAN, CHECKS, CHECKS_BEFORE, DOCUMENT, STRING, Table
@@ -93,20 +93,19 @@ def stamp_documents(
     schema: StructType,
     landing_no: int,
     day: Column,
-    n_bytes: int,
     known_names: Collection[str] = KNOWN_NAMES,
 ) -> DataFrame:
     """Bronze rows: each document's fields, with its origin, a `doc_id` and its `ingestion_date`.
 
-    `pieces` are parsed, have their file's `first_doc_id`, and hold `n_bytes` of JSON. A value that
-    is no object or list where `schema` has one becomes null by itself, and its neighbours stay.
+    `pieces` are parsed and have their file's `first_doc_id`. A value that is no object or list
+    where `schema` has one becomes null by itself, and its neighbours stay.
 
     A document with more than `SECTION_CHECKS` checks takes a row for each so many, whatever the
     size of its file. All have its other fields, so that no later job needs it in a single task.
     """
     stored = without_twins(schema, known_names, _ADDED + _FOLDER_COLUMNS)
     origin = ("path", "first_doc_id", "docs_before", CHECKS_BEFORE, day.alias("ingestion_date"))
-    documents = each_document(gathered(pieces, n_bytes), *origin)
+    documents = each_document(pieces, *origin)
     typed = documents.withColumn("head", F.col("doc.head").try_cast(schema).cast(stored))
     fields = {name: f"head.{identifier(name)}" for name in stored.names}
     checks_before = CHECKS_BEFORE

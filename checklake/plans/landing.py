@@ -87,7 +87,6 @@ def _land(lake: Lake, folders: list[str], day: date, replace: bool = False) -> L
             "count(*) AS n_files",
             "count_if(n_docs IS NULL) AS n_unreadable",
             "coalesce(sum(n_docs), 0) AS n_documents",
-            "sum(n_bytes) AS n_bytes",
             "max(unix_micros(modified_at)) AS newest",
         ).first()
         if tally.n_files != waiting.n_files:
@@ -100,7 +99,7 @@ def _land(lake: Lake, folders: list[str], day: date, replace: bool = False) -> L
             first_ids = numbered.select(*FILE, "first_doc_id")
             readable = join_files(parsed.pieces, first_ids, tally.n_files)
             documents = stamp_documents(
-                readable, schema, landing.landing_no, F.lit(day), tally.n_bytes, known_names
+                readable, schema, landing.landing_no, F.lit(day), known_names
             )
             lake.bronze.add_landing(key, landing.landing_no, documents, replace)
             n_numbered = last.n_numbered + landing.n_documents

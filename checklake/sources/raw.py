@@ -26,6 +26,9 @@ from checklake.sources.scratch import materialize
 from checklake.workers import ship_library
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Spark counts 4 MB for opening a file, and so gives a task some thirty however small they are.
+# With this, tasks are filled by bytes, up to `spark.sql.files.maxPartitionBytes`.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": str(32 * 2**10)}
 # Up to this many empty files are looked up without starting a job for it.
 MAX_DRIVER_LOOKUPS = 32
 # Consecutive blocks of a file that one task writes: about 2 MB.
@@ -61,7 +64,7 @@ def write_json_lines(documents: DataFrame, location: str) -> None:
 
 
 class Listing(NamedTuple):
-    """Raw files: how many, the oldest one's time in microseconds, and the large ones' size.
+    """Raw files: how many, the oldest one's time in microseconds, their size and the large ones'.
 
     `by_ranges` says whether Arrow reaches their store, so that a large one can be read in ranges.
     """
@@ -70,6 +73,7 @@ class Listing(NamedTuple):
     by_ranges: bool
     n_files: int
     oldest: int | None
+    n_bytes: int
     large_bytes: int
 
     @classmethod
@@ -78,6 +82,7 @@ class Listing(NamedTuple):
         totals = described.selectExpr(
             "count(*)",
             "min(unix_micros(modified_at))",
+            "coalesce(sum(n_bytes), 0)",
             f"coalesce(sum(if(n_bytes > {json_documents.MAX_WHOLE_BYTES}, n_bytes, 0)), 0)",
         )
         return cls(described, by_ranges, *totals.first())

@@ -32,10 +32,10 @@ def scan_documents(spark: SparkSession, folder: str, schema: StructType | None =
     drops the fields that it does not name.
     """
     with parse_raw_files(list_raw_files(spark, folder)) as parsed:
-        n_files, n_bytes = parsed.files.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
+        n_files = parsed.files.count()
         if schema is None:
             schema = lossless_schema(discover_shape(each_part(parsed.pieces)))
         first_ids = number_files(parsed.files, n_files, 0).select(*FILE, "first_doc_id")
         pieces = join_files(parsed.pieces, first_ids, n_files)
-        documents = stamp_documents(pieces, schema, 0, F.col("arrival_date"), n_bytes)
+        documents = stamp_documents(pieces, schema, 0, F.col("arrival_date"))
         return materialize(documents.drop("landing_no"), "documents")

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from checklake.operators import json_cuts, json_documents, stamping
 from checklake.operators.aggregates import summarize
 from checklake.operators.json_cuts import Mark, Piece, Read, State
-from checklake.operators.json_documents import EMPTY, MALFORMED, READABLE, parsed_files
+from checklake.operators.json_documents import EMPTY, MALFORMED, READABLE, gathered, parsed_files
 from checklake.operators.lookup import join_files
 from checklake.session import persisted
 from checklake.sources import files
@@ -45,7 +45,7 @@ class Parsed(NamedTuple):
     """A row per file with its `status` and `n_docs`, and the `documents` of the readable ones.
 
     A file's documents may be in several rows of `pieces`, which tell their place by `docs_before`
-    and `checks_before`.
+    and `checks_before`. The partitions of `pieces` have a size that is fit for writing.
     """
 
     files: DataFrame
@@ -60,7 +60,7 @@ def parse_raw_files(listing: Listing) -> Iterator[Parsed]:
     """
     if not (listing.large_bytes and listing.by_ranges):
         with persisted(parsed_files(listing.files, any_large=listing.large_bytes > 0)) as whole:
-            yield Parsed(whole, whole)
+            yield Parsed(whole, gathered(whole, listing.n_bytes))
         return
     is_large = F.col("n_bytes") > json_documents.MAX_WHOLE_BYTES
     texts = cut_files(listing.files.where(is_large), listing.large_bytes)
@@ -78,9 +78,10 @@ def parse_raw_files(listing: Listing) -> Iterator[Parsed]:
             n_docs=f"if(bool_and(status = '{READABLE}'), max(docs_before + n_docs), NULL)",
         )
         readable = verdicts.where("n_docs IS NOT NULL").select(*stamping.FILE)
+        small = gathered(whole, listing.n_bytes - listing.large_bytes)
         yield Parsed(
             whole.select(verdicts.columns).union(verdicts),
-            whole.select(cut.columns).unionByName(join_files(cut, readable, listing.n_files)),
+            small.select(cut.columns).unionByName(join_files(cut, readable, listing.n_files)),
         )
 
 

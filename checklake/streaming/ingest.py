@@ -17,7 +17,7 @@ from checklake.schemas import DOCUMENT, STRING, map_scalars
 from checklake.session import persisted
 from checklake.sources import files
 from checklake.sources.documents import Documents
-from checklake.sources.raw import FILE_SCHEMA, Listing, describe_files, empty_files
+from checklake.sources.raw import FILE_SCHEMA, SMALL_FILES, Listing, describe_files, empty_files
 from checklake.sources.raw_ranges import Parsed, parse_raw_files
 from checklake.streaming.triggers import file_stream, start
 
@@ -42,7 +42,7 @@ def watch_raw(
     names a folder for Spark to move them to once they are landed.
     """
     lake.declare_bronze()
-    reader = file_stream(lake.spark, FILE_SCHEMA).format("binaryFile")
+    reader = file_stream(lake.spark, FILE_SCHEMA, SMALL_FILES).format("binaryFile")
     if archive:
         reader = reader.options(cleanSource="archive", sourceArchiveDir=archive)
     checkpoint = f"{lake.root}/control/raw_stream"
@@ -74,11 +74,10 @@ def _land(lake: Lake, parsed: Parsed, schema: StructType, trigger_id: int) -> No
     counts = f"{lake.root}/control/documents_numbered"
     before = f"{counts}/{trigger_id - 1}"
     first_id = int(files.read_text(lake.spark, before)) if trigger_id else 0
-    totals = ("count(*)", "coalesce(sum(n_bytes), 0)", "coalesce(sum(n_docs), 0)")
-    n_files, n_bytes, n_documents = parsed.files.selectExpr(*totals).first()
+    n_files, n_documents = parsed.files.selectExpr("count(*)", "coalesce(sum(n_docs), 0)").first()
     numbers = number_files(parsed.files, n_files, first_id).select(*FILE, "first_doc_id")
     pieces = join_files(parsed.pieces, numbers, n_files)
-    documents = stamp_documents(pieces, schema, trigger_id + 1, F.col("arrival_date"), n_bytes)
+    documents = stamp_documents(pieces, schema, trigger_id + 1, F.col("arrival_date"))
     lake.bronze.add_trigger(documents, trigger_id)
     if not files.exists(lake.spark, f"{counts}/{trigger_id}"):
         files.create_text(lake.spark, f"{counts}/{trigger_id}", str(first_id + n_documents))

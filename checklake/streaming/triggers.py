@@ -17,11 +17,13 @@ MAX_BYTES_PER_TRIGGER = 256 * 2**30
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def file_stream(spark: SparkSession, schema: StructType | str) -> DataStreamReader:
-    """A reader of the files that appear anywhere under a folder."""
+def file_stream(
+    spark: SparkSession, schema: StructType | str, settings: dict[str, str] | None = None
+) -> DataStreamReader:
+    """A reader of the files that appear anywhere under a folder, with `settings` of its own."""
     # Spark would otherwise start a task for each of a trigger's files just to look up its size.
     listing_tasks = str(4 * spark.sparkContext.defaultParallelism)
-    session = session_with(spark, {_LISTING_TASKS: listing_tasks})
+    session = session_with(spark, {_LISTING_TASKS: listing_tasks} | (settings or {}))
     return session.readStream.schema(schema).options(
         recursiveFileLookup=True,
         maxBytesPerTrigger=MAX_BYTES_PER_TRIGGER,
