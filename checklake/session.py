@@ -76,7 +76,7 @@ def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     return private
 
 
-def _companion(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+def companion(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """Like `session_with`, but the same session for as long as neither one's settings change."""
     known, wanted = _companions.setdefault(spark, {}), frozenset(settings.items())
     private, as_made = known.get(wanted, (None, None))
@@ -93,7 +93,7 @@ def under_settings(frame: DataFrame, settings: dict[str, str]) -> Iterator[DataF
     if all(spark.conf.get(name) == value for name, value in settings.items()):
         yield frame
         return
-    private = _companion(spark, settings)
+    private = companion(spark, settings)
     view = f"shared_{uuid4().hex}"
     # Dropping a view unpersists the frame that it was made of, so that must not be the caller's.
     frame.where("true").createGlobalTempView(view)

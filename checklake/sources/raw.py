@@ -20,7 +20,7 @@ from checklake.operators.json_documents import without_twins
 from checklake.operators.lookup import look_up
 from checklake.operators.running import SLICE, Running, with_running
 from checklake.operators.stamping import KNOWN_NAMES
-from checklake.session import CASE_SENSITIVE, report_frame, session_with
+from checklake.session import CASE_SENSITIVE, LENIENT_KEYS, companion, report_frame, session_with
 from checklake.sources import files
 from checklake.sources.scratch import materialize
 from checklake.workers import ship_library
@@ -95,7 +95,9 @@ def read_raw_files(spark: SparkSession, *folders: str) -> DataFrame:
     start with an underscore or a dot, behind which an upload in progress can hide.
     """
     patterns = list(map(files.escaped, folders))
-    found = spark.read.load(patterns, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
+    # The session also has what parsing needs, so that the files need not move to a further one.
+    reader = companion(spark, SMALL_FILES | LENIENT_KEYS).read
+    found = reader.load(patterns, "binaryFile", FILE_SCHEMA, recursiveFileLookup=True)
     # A filter on this column is applied to Spark's index, before any file is opened.
     return describe_files(found, "xxhash64(_metadata.file_path) AS address")
 

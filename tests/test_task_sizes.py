@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 
 from checklake.lake import BY_TRIGGER, Lake
 from checklake.schemas import DATED_TABLES
+from checklake.sources import raw_documents
 from checklake.sources.bronze import Bronze
+from checklake.sources.raw import read_raw_files
 from checklake.streaming import ingest
 from tests.samples import DAY, check, document, drop_file
 
@@ -71,3 +73,15 @@ def test_a_trigger_fills_its_tasks_by_bytes_and_joins_once_in_each(streamed, cor
     assert max(tasks) <= 2 * (cores + 1)
     ids = [row.doc_id for row in streamed.bronze.read("20250303").collect()]
     assert sorted(ids) == list(range(64 * cores))
+
+
+def test_a_scan_fills_its_tasks_by_bytes_and_joins_once_in_each(spark, lake, cores, monkeypatch):
+    joins = watch(monkeypatch, raw_documents, "materialize", joins_per_task)
+    settings = spark.conf.getAll
+    drop_files(lake.raw, 64 * cores)
+
+    assert read_raw_files(spark, lake.raw).rdd.getNumPartitions() <= cores + 1
+    ids = [row.doc_id for row in raw_documents.scan_documents(spark, lake.raw).collect()]
+    assert sorted(ids) == list(range(64 * cores))
+    assert joins == [{"one"}]
+    assert spark.conf.getAll == settings
