@@ -7,7 +7,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame
 
-from checklake.lake import BY_TRIGGER, Lake
+from checklake.lake import BY_DELIVERY, BY_TRIGGER, Lake
+from checklake.plans.landing import land_raw_files
 from checklake.schemas import DATED_TABLES
 from checklake.sources import raw_documents
 from checklake.sources.bronze import Bronze
@@ -85,3 +86,13 @@ def test_a_scan_fills_its_tasks_by_bytes_and_joins_once_in_each(spark, lake, cor
     assert sorted(ids) == list(range(64 * cores))
     assert joins == [{"one"}]
     assert spark.conf.getAll == settings
+
+
+def test_waiting_files_land_as_one_file_with_one_join_in_its_task(spark, cores, monkeypatch):
+    joins = watch(monkeypatch, Bronze, "add_landing", joins_per_task)
+    lake = Lake.scratch(spark, partition=BY_DELIVERY, trust_folder_times=True)
+    drop_files(lake.raw, 4 * cores)
+
+    assert land_raw_files(lake, batch_date=DAY).n_documents == 4 * cores
+    assert joins == [{"one"}]
+    assert len(lake.bronze.read("20250303").inputFiles()) == 1
