@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
 
 from checklake.lake import BY_DELIVERY, BY_TRIGGER, Lake
+from checklake.plans import landing
 from checklake.plans.landing import land_raw_files
 from checklake.schemas import DATED_TABLES
 from checklake.sources import raw_documents
@@ -96,3 +98,15 @@ def test_waiting_files_land_as_one_file_with_one_join_in_its_task(spark, cores,
     assert land_raw_files(lake, batch_date=DAY).n_documents == 4 * cores
     assert joins == [{"one"}]
     assert len(lake.bronze.read("20250303").inputFiles()) == 1
+
+
+@pytest.mark.parametrize("max_picked", [0, 10])
+def test_late_files_of_an_old_folder_are_joined_once_in_a_task(lake, monkeypatch, max_picked):
+    monkeypatch.setattr(landing, "MAX_PICKED_FILES", max_picked)
+    drop_files(lake.raw, 3)
+    land_raw_files(lake, batch_date=DAY)
+    joins = watch(monkeypatch, Bronze, "add_landing", joins_per_task)
+    drop_files(lake.raw, 5, "late")
+
+    assert land_raw_files(lake, batch_date=DAY + timedelta(days=1)).n_documents == 5
+    assert joins == [{"one"}]
