@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from checklake.lake import BY_DELIVERY, BY_TRIGGER, Lake
+from checklake.operators import json_documents
 from checklake.plans import landing
+from checklake.plans.daily import run_daily_load
 from checklake.plans.landing import land_raw_files
 from checklake.schemas import DATED_TABLES
 from checklake.sources import raw_documents
@@ -110,3 +112,15 @@ def test_late_files_of_an_old_folder_are_joined_once_in_a_task(lake, monkeypatch
 
     assert land_raw_files(lake, batch_date=DAY + timedelta(days=1)).n_documents == 5
     assert joins == [{"one"}]
+
+
+def test_a_day_of_small_and_large_files_is_joined_once_in_a_task(plain_lake, monkeypatch):
+    monkeypatch.setattr(json_documents, "MAX_WHOLE_BYTES", 20_000)
+    joins = watch(monkeypatch, Bronze, "add_landing", joins_per_task)
+    drop_files(plain_lake.raw, 5)
+    drop_file(plain_lake.raw, "chain.json", document(check(7), check(8), note="x" * 20_000))
+    run_daily_load(plain_lake, plain_lake.raw, DAY)
+
+    assert joins == [{"one"}]
+    ids = [row.guestCheckId for row in plain_lake.silver.read("guest_checks").collect()]
+    assert sorted(ids) == [0, 1, 2, 3, 4, 7, 8]
