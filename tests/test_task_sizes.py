@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from checklake.lake import BY_DELIVERY, BY_TRIGGER, Lake
-from checklake.operators import json_documents
+from checklake.operators import json_documents, lookup
 from checklake.plans import landing
 from checklake.plans.daily import run_daily_load
 from checklake.plans.landing import land_raw_files
@@ -124,3 +124,15 @@ def test_a_day_of_small_and_large_files_is_joined_once_in_a_task(plain_lake, mon
     assert joins == [{"one"}]
     ids = [row.guestCheckId for row in plain_lake.silver.read("guest_checks").collect()]
     assert sorted(ids) == [0, 1, 2, 3, 4, 7, 8]
+
+
+@pytest.mark.parametrize("max_broadcast", [0, 10])
+def test_a_repeated_day_lands_once_with_either_kind_of_join(lake, monkeypatch, max_broadcast):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_FILES", max_broadcast)
+    joins = watch(monkeypatch, Bronze, "add_landing", joins_per_task)
+    drop_files(lake.raw, 5)
+    for _ in range(2):
+        run_daily_load(lake, lake.raw, DAY)
+
+    assert joins == [{"one"}]
+    assert lake.serving.read("guest_checks").count() == 5
