@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass, replace
 from datetime import date
+from itertools import groupby
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -53,9 +54,16 @@ class Documents:
         schemas = run_together(spark, lambda folder: _schema_of(spark, folder), folders)
         return cls(spark, dict(zip(folders, schemas, strict=True)))
 
+    @classmethod
+    def in_files(cls, spark: SparkSession, paths: Collection[str], schema: StructType) -> Documents:
+        """The documents in these Parquet files, which all have `schema`."""
+        if not paths:
+            return cls.of(spark.read.schema(schema).parquet())
+        return cls(spark, dict.fromkeys(map(files.escaped, sorted(paths)), schema))
+
     @classmethod
     def of(cls, frame: DataFrame) -> Documents:
-        """The documents in a DataFrame, such as one trigger of a stream."""
+        """The documents in a DataFrame."""
         return cls(frame.sparkSession, {}, (frame,))
 
     def where(self, condition: str) -> Documents:
@@ -126,9 +134,9 @@ class Documents:
 
     def _frames(self, narrow: Callable[[StructType], StructType]) -> list[DataFrame]:
         alike: dict[str, tuple[StructType, list[str]]] = {}
-        for folder, stored in self.schemas.items():
+        for stored, folders in groupby(self.schemas, self.schemas.get):
             schema = narrow(stored)
-            alike.setdefault(schema.json(), (schema, []))[1].append(folder)
+            alike.setdefault(schema.json(), (schema, []))[1].extend(folders)
         scans = [
             _reader(self.spark).schema(schema).parquet(*folders)
             for schema, folders in alike.values()

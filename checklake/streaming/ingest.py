@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -101,18 +103,23 @@ def watch_bronze(
 
     Every table keeps a trigger's rows in a partition of their own. If a run stops between two
     tables, the repeated trigger replaces what the first attempt wrote.
+
+    Each table reads its own fields from the trigger's files. Keeping the documents for all tables
+    instead would take many times the files' size, since Spark does not compress nested columns.
     """
     if lake.silver.partition != BY_TRIGGER:
         raise ValueError("A stream needs a lake whose tables are stored by trigger")
 
     def load(arrived: DataFrame, trigger_id: int) -> None:
-        with persisted(arrived) as documents:
-            load_with_quarantine(lake, Documents.of(documents), str(trigger_id))
+        paths = [unquote(row.file_path) for row in arrived.distinct().collect()]
+        documents = Documents.in_files(arrived.sparkSession, paths, schema)
+        load_with_quarantine(lake, documents, str(trigger_id))
 
     if schema is None:
         keys = lake.bronze.batch_keys()
         if not keys:
             raise FileNotFoundError("Bronze has no snapshot yet to take the schema from")
         schema = lake.bronze.read(keys[-1]).schema
-    stream = file_stream(lake.spark, schema).parquet(lake.bronze.location)
+    stored = file_stream(lake.spark, schema).parquet(lake.bronze.location)
+    stream = stored.select("_metadata.file_path")
     return start(stream, load, f"{lake.root}/control/bronze_stream", every)

@@ -13,12 +13,13 @@ from checklake.operators import json_documents, lookup
 from checklake.plans import landing
 from checklake.plans.daily import run_daily_load
 from checklake.plans.landing import land_raw_files
-from checklake.schemas import DATED_TABLES
+from checklake.schemas import DATED_TABLES, TAXES
 from checklake.sources import raw_documents
 from checklake.sources.bronze import Bronze
+from checklake.sources.documents import source_paths
 from checklake.sources.raw import read_raw_files
 from checklake.streaming import ingest
-from tests.samples import DAY, check, document, drop_file
+from tests.samples import DAY, bronze_frame, check, document, drop_file, landed
 
 TODAYS_FOLDER = f"arrival_date={DAY}"
 
@@ -136,3 +137,31 @@ def test_a_repeated_day_lands_once_with_either_kind_of_join(lake, monkeypatch, m
 
     assert joins == [{"one"}]
     assert lake.serving.read("guest_checks").count() == 5
+
+
+def test_each_table_reads_only_its_own_fields_from_a_trigger(spark, tmp_path, monkeypatch):
+    bronze = Bronze(spark, f"{tmp_path}/100% + more")
+    lake = Lake.scratch(spark, partition=BY_TRIGGER, tables=DATED_TABLES, bronze=bronze)
+    scans, load = [], ingest.load_with_quarantine
+
+    def watched(lake, documents, partition):
+        taxes = documents.flatten(TAXES)
+        scans.append((steps(taxes)[-1][-1], len(taxes.inputFiles())))
+        assert "detailLines" not in documents.only(*source_paths(TAXES)).schema.simpleString()
+        load(lake, documents, partition)
+
+    monkeypatch.setattr(ingest, "load_with_quarantine", watched)
+    for number in range(2):
+        documents = bronze_frame(spark, landed(document(check(number)), first_id=number))
+        bronze.add_trigger(documents.coalesce(1), number)
+        ingest.watch_bronze(lake).awaitTermination()
+
+    assert scans == [("LogicalRelation", 1)] * 2
+    assert sorted(row.guestCheckId for row in lake.silver.read("guest_checks").collect()) == [0, 1]
+
+
+def test_a_trigger_whose_files_have_no_rows_loads_nothing(spark, streamed):
+    documents = bronze_frame(spark, landed(document(check(1))))
+    streamed.bronze.replace("20250303", documents.limit(0))
+    ingest.watch_bronze(streamed).awaitTermination()
+    assert streamed.silver.read("guest_checks").count() == 0
