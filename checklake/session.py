raw_large_file_landing: cut and parse each raw file once

Symptom: Landing large files took about three times the CPU that it needs when the caller's session had Spark's default for duplicate JSON keys.
Evidence: On the large input the stages that scan byte ranges and parse the pieces ran again for the counts, the schema, the Bronze write and the ledger, with no read from the cache. The parse was persisted under the caller's settings and looked up under those of the parsing session, so it never matched.
Fix: Keep the parsing session active while its frames are persisted, and settle their cache identity before other threads can see them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2236 -> 1196 s, shuffle 1.52 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 10.46 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 11678 -> 5014 s, shuffle 9.11 -> 9.03 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 62.66 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 437 -> 437 MB; with hot keys, at 1 GB of input CPU 3039 -> 1247 s, shuffle 1.52 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 10.51 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 437 -> 437 MB.

@@ -112,6 +112,26 @@ def persisted(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def persisted_in_own_session(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like `persisted`, for a frame whose plan depends on its session's settings, as parsing does.
+
+    Spark knows a persisted frame by a normal form of its plan. That is made once, under the session
+    that is active in the first thread to need it; under another session's settings no query would
+    match it, and each would compute the frame anew. So the frame's session is active for the block.
+    """
+    own = frame.sparkSession._jsparkSession
+    previous = own.getActiveSession()
+    own.setActiveSession(own)
+    try:
+        # This makes the normal form, before the frame is where other threads compare theirs to it.
+        frame.semanticHash()
+        with persisted(frame):
+            yield frame
+    finally:
+        own.setActiveSession(previous.get() if previous.isDefined() else None)
+
+
 def observed(observation: Observation) -> dict:
     """The metrics of a finished write. There are none if Spark could tell that it had no rows."""
     return observation.get if observation._jo.getRow().length() else {}

@@ -27,7 +27,7 @@ from checklake.operators.aggregates import summarize
 from checklake.operators.json_cuts import Mark, Piece, Read, State
 from checklake.operators.json_documents import EMPTY, MALFORMED, READABLE, gathered, parsed_files
 from checklake.operators.lookup import join_files
-from checklake.session import persisted
+from checklake.session import persisted_in_own_session
 from checklake.sources import files
 from checklake.sources.raw import Listing
 from checklake.workers import ship_library
@@ -59,15 +59,15 @@ def parse_raw_files(listing: Listing) -> Iterator[Parsed]:
     A large file that cannot be read by ranges is cut within one task, with the same result.
     """
     if not (listing.large_bytes and listing.by_ranges):
-        with persisted(parsed_files(listing.files, any_large=listing.large_bytes > 0)) as whole:
+        whole = parsed_files(listing.files, any_large=listing.large_bytes > 0)
+        with persisted_in_own_session(whole):
             yield Parsed(whole, gathered(whole, listing.n_bytes))
         return
     is_large = F.col("n_bytes") > json_documents.MAX_WHOLE_BYTES
+    whole = parsed_files(listing.files.where(~is_large), any_large=False)
     texts = cut_files(listing.files.where(is_large), listing.large_bytes)
-    with (
-        persisted(parsed_files(listing.files.where(~is_large), any_large=False)) as whole,
-        persisted(json_documents.parsed_pieces(texts)) as cut,
-    ):
+    cut = json_documents.parsed_pieces(texts)
+    with persisted_in_own_session(whole), persisted_in_own_session(cut):
         verdicts = summarize(
             cut,
             _DESCRIBED,
