raw_to_bronze: do not count a folder again for its empty files

Symptom: A single zero-byte file made a landing go over all other files of its folder once more before parsing them.
Evidence: On the large input, 22 listing stages read 13,982 rows for 4,998 files. In seven of the eight folders, the totals were taken anew over all files after the empty ones had been found.
Fix: Count only the empty files, and add their totals to those of the first pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1329 -> 568 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 10.75 -> 4.70 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 3354 -> 1647 s, shuffle 0.06 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 64.45 -> 26.81 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB; with hot keys, at 1 GB of input CPU 1032 -> 543 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 10.75 -> 4.61 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -87,6 +87,16 @@ class Listing(NamedTuple):
         )
         return cls(described, by_ranges, *totals.first())
 
+    def plus(self, other: Listing) -> Listing:
+        """These files and others of the same store, without counting any of them again."""
+        return self._replace(
+            files=self.files.unionByName(other.files),
+            n_files=self.n_files + other.n_files,
+            oldest=min((each.oldest for each in (self, other) if each.n_files), default=None),
+            n_bytes=self.n_bytes + other.n_bytes,
+            large_bytes=self.large_bytes + other.large_bytes,
+        )
+
 
 def read_raw_files(spark: SparkSession, *folders: str) -> DataFrame:
     """One row per file under the folders. A file is opened only if a query uses its `body`.
@@ -116,7 +126,7 @@ def list_raw_files(spark: SparkSession, *folders: str) -> Listing:
     )
     empty = empty_files(DataFrame(addresses.toDF(), spark), scanned.files)
     addressed = empty.withColumn("address", F.xxhash64("path"))
-    return Listing.of(scanned.files.unionByName(addressed), by_ranges)
+    return scanned.plus(Listing.of(addressed, by_ranges))
 
 
 def empty_files(addresses: DataFrame, scanned: DataFrame) -> DataFrame:

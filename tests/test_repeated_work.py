@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from datetime import timedelta
 
@@ -17,6 +18,7 @@ from checklake.quality.inventory import describe_documents
 from checklake.session import LENIENT_KEYS, persisted, run_together, session_with
 from checklake.sources.bronze import Bronze
 from checklake.sources.ledger import FileLedger
+from checklake.sources.raw import Listing, list_raw_files
 from tests.compare import assert_same_rows
 from tests.samples import DAY, check, document, drop_file
 from tests.test_task_sizes import steps, watch
@@ -69,3 +71,18 @@ def test_a_landing_leaves_the_callers_session_active(strict):
     drop_file(lake.raw, "store.json", EQUAL_KEYS)
     land_raw_files(lake, lake.raw, DAY)
     assert active_session(strict) == strict._jsparkSession
+
+
+@pytest.mark.parametrize(
+    "bodies", [["", "{}", "{}", EQUAL_KEYS], [EQUAL_KEYS, "", " ", ""], ["", ""]]
+)
+def test_empty_files_join_a_listing_without_a_recount(lake, monkeypatch, bodies):
+    monkeypatch.setattr(json_documents, "MAX_WHOLE_BYTES", 10)
+    for number, body in enumerate(bodies):
+        os.utime(drop_file(lake.raw, f"{number}.json", body), (1e9, 1e9 + number))
+    counted = watch(monkeypatch, Listing, "of", sources)
+    listed = list_raw_files(lake.spark, lake.raw)
+
+    assert counted == [{"LogicalRelation"}, {"LocalRelation"}]
+    assert (listed.n_files, listed.oldest) == (len(bodies), 10**15)
+    assert listed[1:] == Listing.of(listed.files, listed.by_ranges)[1:]
